@@ -1,0 +1,112 @@
+"""Live results on a feed in which a file sent again replaces its earlier version.
+
+What a replaced file contributed is not subtracted, which would leave rounding residue and groups that ought
+to vanish. Subtotals are kept per partition of files instead, and summed afresh where a batch changed something.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillroll.functions.file_names import Grain, file_period, is_csv, shop_id
+from tillroll.operators.upsert import UpsertTable, latest_version
+from tillroll.plans.reports.serving import publish_subtotals, read_result_tables
+from tillroll.plans.reports.standard import report_subtotals
+from tillroll.plans.warehouse.file_store import DELIVERY_ORDER
+from tillroll.sinks.parquet_tables import replace_partitions
+from tillroll.sinks.sql_tables import CatalogTables, SqlTables
+from tillroll.sources.files import parse_files
+from tillroll.sources.sales import enrich
+from tillroll.sources.tables import read_table, table_size
+from tillroll.streaming.runner import replay
+from tillroll.workspace import scratch_folder
+
+CORRECTED_REVENUE_TABLE = "corrected_revenue_per_shop"
+
+
+def keep_delivered_reports(deliveries: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
+    """Keep the four served tables current from a stream of deliveries, of which the last per name counts.
+
+    The current lines are stored in ``folder/current``. ``folder`` belongs to the stream's checkpoint: use a
+    new one with a new checkpoint.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.where(is_csv()).selectExpr("file_name", f"{DELIVERY_ORDER} AS version", "content")
+        lines = parse_files(files, ["file_name", "version"]).withColumn("is_line", F.lit(True))
+        # One more row stands for the delivery itself, so that a file without lines also replaces its forerunner.
+        receipts = files.selectExpr("file_name", "version", "false AS is_line")
+        changes = lines.unionByName(receipts, allowMissingColumns=True)
+        subtotals = _replace_files(deliveries.sparkSession, folder, grain, changes, batch_id, summarise)
+        publish_subtotals(subtotals.where("is_line"), tables)
+
+    def summarise(current: DataFrame) -> DataFrame:
+        return report_subtotals(enrich(current, "file_name"), "file_period", "is_line")
+
+    return deliveries.writeStream.foreachBatch(handle)
+
+
+def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
+    """Keep monthly shop revenue current from a stream of enriched lines with a flag ``resent``.
+
+    Any resent version of a file replaces the original, and a later one an earlier one, in whatever order and
+    however divided among batches their lines come. ``folder`` holds each file's current sums, and belongs to
+    the stream's checkpoint.
+    """
+    sums = [F.sum("n_lines").alias("n_lines"), F.sum("total_revenue").alias("total_revenue")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = F.expr(f"if(resent, unix_micros(arrived_at), {-(2**62)}) AS version")
+        changes = batch.groupBy(F.col("input_file").alias("file_name"), version, "order_ym").agg(
+            F.count("*").alias("n_lines"), F.sum("revenue").alias("total_revenue")
+        )
+        subtotals = _replace_files(sales.sparkSession, folder, grain, changes, batch_id, summarise)
+        tables.replace(CORRECTED_REVENUE_TABLE, subtotals.groupBy("order_ym", "shop_id").agg(*sums))
+
+    def summarise(current: DataFrame) -> DataFrame:
+        return current.groupBy("file_period", "order_ym", shop_id("file_name").alias("shop_id")).agg(*sums)
+
+    return sales.writeStream.foreachBatch(handle)
+
+
+def _replace_files(
+    spark: SparkSession,
+    folder: str,
+    grain: Grain,
+    changes: DataFrame,
+    batch_id: int,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Store the highest ``version`` of each ``file_name``, refresh the touched subtotals, and return all subtotals."""
+    changes = changes.withColumn("file_period", file_period("file_name", grain))
+    current = UpsertTable(spark, f"{folder}/current", changes.schema, "file_period")
+    touched = current.upsert(
+        changes, lambda stored, new: latest_version(stored.unionByName(new), "file_name", "version"), str(batch_id)
+    )
+    refreshed = summarise(current.read(touched))
+    replace_partitions(refreshed.hint("rebalance", "file_period"), f"{folder}/subtotals", ["file_period"])
+    return spark.read.schema(refreshed.schema).parquet(f"{folder}/subtotals")
+
+
+def feed_to_result_tables(spark: SparkSession, data_dir: str, tables: SqlTables | None = None) -> DataFrame:
+    """Run the stored deliveries through the whole flow, and return the four served tables at its end."""
+    tables, folder = tables or CatalogTables.scratch(spark), scratch_folder(spark, "delivered-sales")
+    grain = Grain.for_size(table_size(spark, data_dir, "file_deliveries"))
+    history = read_table(spark, data_dir, "file_deliveries")
+    replay(lambda deliveries: keep_delivered_reports(deliveries, folder, tables, grain), history)
+    return read_result_tables(tables)
+
+
+def live_corrected_shop_revenue(spark: SparkSession, data_dir: str, tables: SqlTables | None = None) -> DataFrame:
+    """Stream the sales history and the resent files together, and return the final monthly shop revenue."""
+    tables, folder = tables or CatalogTables.scratch(spark), scratch_folder(spark, "file-sums")
+    grain = Grain.for_size(table_size(spark, data_dir, "order_lines"))
+    original = read_table(spark, data_dir, "order_lines").withColumn("resent", F.lit(False))
+    resent = read_table(spark, data_dir, "resent_lines").withColumn("resent", F.lit(True))
+    history = enrich(original.unionByName(resent)).select("input_file", "resent", "arrived_at", "order_ym", "revenue")
+    replay(lambda sales: keep_corrected_shop_revenue(sales, folder, tables, grain), history)
+    return tables.read(CORRECTED_REVENUE_TABLE)
