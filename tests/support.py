@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.sales import enrich, with_finite_prices
+from tillroll.definitions import with_shared_views
+from tillroll.sources.sales import enrich
 from tillroll.sources.tables import SCHEMAS, table_path
 
 HEADER = "OrderID,ProductID,ProductName,Amount,Price,Discount"
@@ -76,7 +77,7 @@ def table(spark: SparkSession, name: str, values: Iterable[Sequence]) -> DataFra
 
 def sales_of(spark: SparkSession, lines: Iterable[Line]) -> DataFrame:
     """These lines as ``sales_history`` would return them."""
-    return with_finite_prices(enrich(table(spark, "order_lines", lines)))
+    return enrich(table(spark, "order_lines", lines))
 
 
 def write_tables(folder: Path, **values: Iterable[Sequence]) -> str:
@@ -96,6 +97,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the views of the SQL definitions."""
+    return rows(run_sql(with_shared_views(sql), data_dir))
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their own order, with times as naive UTC."""
     arrow = result.toArrow() if isinstance(result, DataFrame) else result

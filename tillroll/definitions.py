@@ -19,4 +19,9 @@ def defined_jobs() -> dict[str, Path]:
 
 def sql_definition(job_name: str) -> str:
     """One statement over the input tables that returns the job's rows."""
-    return f"{_SHARED_VIEWS.read_text('utf-8')}\nSELECT * FROM (\n{defined_jobs()[job_name].read_text('utf-8')})"
+    return with_shared_views(defined_jobs()[job_name].read_text("utf-8"))
+
+
+def with_shared_views(query: str) -> str:
+    """Make a query over the views in ``shared_views.sql`` into one over the input tables."""
+    return f"{_SHARED_VIEWS.read_text('utf-8')}\nSELECT * FROM (\n{query}\n)"

@@ -21,6 +21,11 @@ class HadoopPath:
         """The percent-encoded URI, with its scheme."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def without_scheme(self) -> str:
+        """The absolute path within its file system."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

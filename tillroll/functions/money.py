@@ -12,8 +12,8 @@ def _is_finite(number: str) -> str:
 
 
 def finite(number: str) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.expr(f"if({_is_finite(number)}, {number}, NULL)")
+    """The number, or null if it is NaN or infinite. Adding 0 turns -0.0 into 0.0, which streams tell apart."""
+    return F.expr(f"if({_is_finite(number)}, {number} + 0, NULL)")
 
 
 def revenue(amount: str = "amount", price: str = "price", discount: str = "discount") -> Column:

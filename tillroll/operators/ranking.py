@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from tillroll.workspace import checkpoint
 
+# For a sorted limit, every task reserves room for twice that many rows, however few there are.
+_LARGEST_BUFFERED_LIMIT = 100_000
+
 
 def highest_first(total: str, tie_breakers: Sequence[str]) -> list[Column]:
     """The order of every ranking: by total descending, then by the tie breakers ascending, nulls last."""
     return [F.desc_nulls_last(total), *(F.asc_nulls_last(name) for name in tie_breakers)]
 
 
+def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows, in order, for any ``k``."""
+    if k <= _LARGEST_BUFFERED_LIMIT:
+        return rows.orderBy(*order).limit(k)
+    return with_rank(rows, [], order, "_rank").where(F.col("_rank") <= k).orderBy("_rank").drop("_rank")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank_column: str
 ) -> DataFrame:

@@ -1,100 +1,35 @@
-"""Product categories learnt from what is ordered together, by spectral clustering with landmarks.
-
-The best-selling products are the landmarks. The leading eigenvectors of the small matrix of their links give
-each a position; every product is then placed among the landmarks it is ordered with, and the places are clustered.
-"""
+"""Product categories, which the data lacks, learnt as communities of the products that are ordered together."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.communities import find_communities
 from tillroll.operators.itemsets import both_directions, item_counts, merge_baskets, pair_counts
-from tillroll.operators.kmeans import cluster
 from tillroll.plans.baskets.associations import order_baskets
 from tillroll.sources.tables import read_table
 from tillroll.workspace import checkpoint
 
-N_LANDMARKS = 400
-MAX_CATEGORIES = 24
-
 
-def learn_categories(lines: DataFrame, n_categories: int | None = None) -> DataFrame:
-    """One row per product that was ordered, with ``n_orders``, its ``category_id`` and its ``affinity``.
+def learn_categories(lines: DataFrame, resolution: float = 1.5) -> DataFrame:
+    """One row per product that was ordered, with its ``category_id``, ``n_orders`` and ``affinity``.
 
-    A category's id is that of its most ordered product; it is null for a product never ordered with a
-    categorised one. ``affinity`` is the share of the product's companions that are in its own category.
-    Without ``n_categories``, the widest gap in the spectrum decides how many there are.
+    A category's id is that of its most ordered product; it is null for a product only ever ordered alone.
+    ``affinity`` is the share of the product's companions that are in its own category. A higher
+    ``resolution`` gives more and tighter categories.
     """
     baskets = merge_baskets(order_baskets(lines))
-    products = item_counts(baskets).toDF("item", "n_orders")
     # An order gives each of its products one vote in all, so that bulk orders do not drown the others.
     votes = baskets.rows.where("size(items) > 1").selectExpr("items", "weight / (size(items) - 1) AS weight")
-    links = checkpoint(both_directions(pair_counts(baskets._replace(rows=votes))))
-
-    landmarks, dimensions = _landmark_positions(products, links, n_categories)
-    pull = ", ".join(f"sum(weight * position[{index}])" for index in range(dimensions))
-    places = checkpoint(
-        links.join(F.broadcast(landmarks), "partner")
-        .groupBy("item")
-        .agg(F.expr(f"array({pull}) AS pull"))
-        .withColumn("length", F.expr("sqrt(aggregate(pull, 0D, (total, x) -> total + x * x))"))
-        .where("length > 1e-12")
-        .selectExpr("item", "transform(pull, x -> x / length) AS features")
-    )
-    placed = cluster(places, "item", dimensions, starts=8).select("item", "cluster")
-    members = checkpoint(products.join(_with_affinity(checkpoint(placed), links), "item", "left"))
-    names = members.groupBy("cluster").agg(F.expr("min(struct(-n_orders, item)).item AS category_id"))
-    return members.join(names, "cluster", "left").selectExpr("item AS product_id", "category_id", "n_orders", "affinity")
-
-
-def _landmark_positions(products: DataFrame, links: DataFrame, n_categories: int | None) -> tuple[DataFrame, int]:
-    """At most ``N_LANDMARKS`` rows of ``partner`` and ``position``, and the length of the positions."""
-    ids = sorted(row.item for row in products.orderBy(F.desc("n_orders"), "item").limit(N_LANDMARKS).collect())
-    listed = ", ".join(map(str, ids)) or "NULL"
-    among = links.where(f"item IN ({listed}) AND partner IN ({listed})").toArrow()
-    weights = np.zeros((len(ids), len(ids)))
-    weights[np.searchsorted(ids, among["item"]), np.searchsorted(ids, among["partner"])] = among["weight"]
-
-    # Raising every degree keeps a few thinly linked products from claiming eigenvectors (Qin and Rohe, 2013).
-    degrees = weights.sum(axis=1)
-    scale = 1 / np.sqrt(degrees + (degrees.mean() if degrees.any() else 1.0))
-    values, vectors = np.linalg.eigh(weights * np.outer(scale, scale))
-    values, vectors = values[::-1], vectors[:, ::-1]
-    dimensions = max(min(n_categories or _widest_gap(values), len(ids)), 1)
-    table = pa.table({"partner": ids, "position": (vectors[:, :dimensions] * scale[:, None]).tolist()})
-    return links.sparkSession.createDataFrame(table, "partner bigint, position array<double>"), dimensions
-
-
-def _widest_gap(descending_values: np.ndarray) -> int:
-    """How many eigenvalues, at least two, stand above the widest gap in the positive part of the spectrum."""
-    gaps = -np.diff(descending_values[1 : MAX_CATEGORIES + 1].clip(min=0))
-    return int(gaps.argmax()) + 2 if len(gaps) else 1
-
-
-def _with_affinity(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``affinity``, and put the products that met no landmark in the cluster of most of their companions."""
-    return (
-        links.join(placed.toDF("partner", "partner_cluster"), "partner")
-        .groupBy("item", "partner_cluster")
-        .agg(F.sum("weight").alias("weight"))
-        .join(placed, "item", "left")
-        .groupBy("item", "cluster")
-        .agg(
-            F.expr("max(struct(weight, partner_cluster)) AS strongest"),
-            F.expr("sum(if(partner_cluster = cluster, weight, 0)) AS own_weight"),
-            F.expr("sum(weight) AS all_weight"),
-        )
-        .selectExpr(
-            "item",
-            "coalesce(cluster, strongest.partner_cluster) AS cluster",
-            "if(cluster IS NULL, strongest.weight, own_weight) / all_weight AS affinity",
-        )
+    links = checkpoint(both_directions(pair_counts(baskets._replace(rows=votes))).toDF("node", "neighbour", "weight"))
+    members = checkpoint(item_counts(baskets).toDF("node", "n_orders").join(find_communities(links, resolution), "node", "left"))
+    names = members.groupBy("community").agg(F.expr("min(struct(-n_orders, node)).node AS category_id"))
+    return members.join(names, "community", "left").selectExpr(
+        "node AS product_id", "category_id", "n_orders", "share AS affinity"
     )
 
 
-def product_categories_from_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_categories_from_baskets(spark: SparkSession, data_dir: str, resolution: float = 1.5) -> DataFrame:
     """Learn product categories from what is ordered together, so that reports can be rolled up by them."""
-    return learn_categories(read_table(spark, data_dir, "order_lines"))
+    return learn_categories(read_table(spark, data_dir, "order_lines"), resolution)

@@ -51,7 +51,7 @@ def column_types(files: DataFrame) -> DataFrame:
         "index + 1 AS column_no",
         "column_name",
         "coalesce(n_values, 0) AS n_values",
-        f"coalesce({_TYPES}[type_index], 'string') AS inferred_type",
+        f"get({_TYPES}, coalesce(type_index, 3)) AS inferred_type",
     )
 
 

@@ -11,6 +11,9 @@ from tillroll.sources.sales import sales_history, units_sold
 from tillroll.sources.tables import read_table
 from tillroll.workspace import checkpoint
 
+# A peer that never sold a product has mostly just not stocked it, so its zero counts only this much.
+NON_STOCKIST_WEIGHT = 0.2
+
 
 def _units_by_shop_and_product(sales: DataFrame) -> DataFrame:
     return units_sold(sales).where("shop_id != ''").groupBy("shop_id", "product_id").agg(F.sum("amount").alias("units"))
@@ -40,12 +43,14 @@ def recommend_products(sales: DataFrame, menu: DataFrame, k: int, n_peers: int =
         nearest_neighbours(sold.selectExpr("shop_id AS id", "product_id AS feature", "sqrt(units) AS value"), n_peers)
         .join(sizes.toDF("neighbour", "peer_units"), "neighbour")
         .selectExpr("id AS shop_id", "neighbour AS peer", "pow(similarity, 8) AS trust", "peer_units")
-        .selectExpr("shop_id", "peer", "trust / sum(trust * peer_units) OVER (PARTITION BY shop_id) AS weight")
+        .selectExpr("shop_id", "peer", "peer_units", "trust / sum(trust * peer_units) OVER (PARTITION BY shop_id) AS weight")
     )
+    stocking = "sum(weight * peer_units)"
+    share = f"sum(weight * units) / ({stocking} + {NON_STOCKIST_WEIGHT} * (1 - {stocking}))"
     candidates = (
         peers.join(sold.withColumnRenamed("shop_id", "peer"), "peer")
         .groupBy("shop_id", "product_id")
-        .agg(F.expr("round(sum(weight * units), 12) AS expected_share"), F.count("*").alias("n_peers_selling"))
+        .agg(F.expr(f"round({share}, 12) AS expected_share"), F.count("*").alias("n_peers_selling"))
         .join(sold, ["shop_id", "product_id"], "left_anti")
         .join(menu, "product_id")
     )

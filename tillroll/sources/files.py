@@ -16,30 +16,22 @@ LINES_PER_BLOCK = 2000
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a folder as ``file_name``, ``size_bytes`` and ``modified_at`` without opening its files.
-
-    Scans leave out zero-byte files, so those are taken from Spark's file index and have no ``modified_at``.
-    """
-    scan = spark.read.format("binaryFile").load(folder)
-    sizes = scan.select(
-        base_name("path").alias("file_name"), "length", F.col("modificationTime").alias("modified_at")
-    )
-    indexed = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in scan.inputFiles()], "name string")
-    return (
-        indexed.select(percent_decoded("name").alias("file_name"))
-        .join(sizes, "file_name", "left")
-        .selectExpr("file_name", "coalesce(length, 0) AS size_bytes", "modified_at")
-    )
+    """List a folder as ``file_name``, ``size_bytes`` and ``modified_at`` without opening its files."""
+    return _scan_folder(spark, folder).selectExpr("file_name", "coalesce(length, 0) AS size_bytes", "modified_at")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder as a table of ``file_name``, ``modified_at`` and ``content``, for the file audits."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .withColumn("file_name", base_name("path"))
-        .selectExpr("file_name", "modificationTime AS modified_at", "string(content) AS content")
-    )
+    return _scan_folder(spark, folder).selectExpr("file_name", "modified_at", "coalesce(string(content), '') AS content")
+
+
+def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Scans leave out zero-byte files, so those are added from Spark's file index. They have only a name."""
+    scan = spark.read.format("binaryFile").load(folder)
+    filled = scan.withColumn("file_name", base_name("path")).withColumnRenamed("modificationTime", "modified_at")
+    indexed = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in scan.inputFiles()], "name string")
+    empty = indexed.select(percent_decoded("name").alias("file_name")).join(filled, "file_name", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def header_line(content: str = "content") -> Column:

@@ -46,7 +46,12 @@ def with_finite_prices(lines: DataFrame) -> DataFrame:
 
 
 def enrich(lines: DataFrame, file_column: str = "input_file") -> DataFrame:
-    """Add ``order_ym``, ``order_year``, ``shop_id`` and ``revenue`` to batch or streaming lines.
+    """Batch or streaming lines as the jobs take them: with the derived columns, and prices finite or null."""
+    return with_finite_prices(with_derived_columns(lines, file_column))
+
+
+def with_derived_columns(lines: DataFrame, file_column: str = "input_file") -> DataFrame:
+    """Add ``order_ym``, ``order_year``, ``shop_id`` and ``revenue``.
 
     The period is cut from the order id without a check, and the shop comes from the file's name, even
     where the two disagree.
@@ -62,8 +67,8 @@ def enrich(lines: DataFrame, file_column: str = "input_file") -> DataFrame:
 
 
 def sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched ``order_lines`` table, in which every price and discount is finite or null."""
-    return with_finite_prices(enrich(read_table(spark, data_dir, "order_lines")))
+    """The enriched ``order_lines`` table."""
+    return enrich(read_table(spark, data_dir, "order_lines"))
 
 
 def in_month(sales: DataFrame, month: str) -> DataFrame:
