@@ -2,7 +2,7 @@ from datetime import datetime
 
 from tests.support import HEADER, Line, assert_same_rows, csv_text, rows, table, utc, write_files
 from tillroll.functions.file_names import is_csv
-from tillroll.plans.feed.export import export_shop_hours
+from tillroll.plans.feed.export import export_shop_hours, read_set_aside
 from tillroll.plans.feed.health import hourly_coverage, outages
 from tillroll.plans.feed.layouts import column_types, lines_by_header, load_by_header_names, refused_files
 from tillroll.plans.feed.manifest import folder_manifest, rejected_names
@@ -99,10 +99,10 @@ def test_an_export_has_one_file_per_shop_and_hour_and_loads_unchanged(spark, tmp
     ]
     export_shop_hours(table(spark, "order_lines", [*placed, Line("VOID"), Line(None)]).repartition(5), str(tmp_path))
 
-    files = sorted((tmp_path / "files").glob("*/*.csv"))
-    assert [path.parent.name for path in files] == ["shop_hour=Shop-1234-20210101-08", "shop_hour=Shop-7-20210101-07"]
-    assert all(path.read_text("utf-8").startswith(f"{HEADER}\n") for path in files)
+    files = sorted(tmp_path.glob("*.csv"))
+    assert [path.name for path in files] == ["Shop-1234-20210101-08.csv", "Shop-7-20210101-07.csv"]
+    assert files[0].read_bytes() == csv_text("20210101081234000,2,,1,100.0,0.0").encode()
     assert '" Pie ""XL"", hot "' in files[1].read_text("utf-8")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "set_aside")).select("order_id"), [("VOID",), (None,)])
-    loaded = load_sales(spark, str(tmp_path / "files"), nested=True).select(*LINE_FIELDS, "shop_id")
+    assert_same_rows(read_set_aside(spark, str(tmp_path)).select("order_id"), [("VOID",), (None,)])
+    loaded = load_sales(spark, str(tmp_path)).select(*LINE_FIELDS, "shop_id")
     assert_same_rows(loaded, [(*line[:6], line.order_id[10:-3].lstrip("0")) for line in placed])

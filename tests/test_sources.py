@@ -33,6 +33,12 @@ def test_a_loaded_line_is_typed_and_tagged_with_its_file(spark, tmp_path):
     }
 
 
+def test_in_a_nested_load_a_folder_can_name_the_shop(spark, tmp_path):
+    write_files(tmp_path / "Shop-9-archive", {"monday.csv": csv_text("2021010107001000,1,Tea,1,1,0")})
+    assert load_sales(spark, str(tmp_path)).isEmpty()
+    assert rows(load_sales(spark, str(tmp_path), nested=True).select("shop_id", "file_name")) == [("9", "monday.csv")]
+
+
 def test_folders_and_tables_of_contents_give_the_same_lines(spark, awkward):
     from_table = parse_files(read_table(spark, awkward, "shop_files").where(is_csv()))
     from_folder = load_sales(spark, restore_shop_folder(spark, awkward)).select("file_name", *LINE_FIELDS)

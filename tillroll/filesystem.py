@@ -39,11 +39,14 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that is removed when the application ends. It must not exist yet."""
         if self.exists():
             raise FileExistsError(str(self))
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def touch(self) -> None:

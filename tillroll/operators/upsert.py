@@ -7,13 +7,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.filesystem import HadoopPath
 from tillroll.sinks.parquet_tables import replace_partitions, replace_table
-from tillroll.workspace import cached
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -50,13 +49,12 @@ class UpsertTable:
         """
         self.recover()
         marker = f"change-{quote(change_id or uuid.uuid4().hex, safe='')}"
-        with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition_column).distinct().collect()]
-            if touched and not self._journal("applied", marker).exists():
-                merged = merge(self.read(touched), changes).hint("rebalance", self.partition_column)
-                merged.write.mode("overwrite").parquet(str(self._journal("staged")))
-                self._journal("staged", "_complete", marker).touch()
-                self._apply_staged(marker)
+        received, touched = self._receive(changes)
+        if touched and not self._journal("applied", marker).exists():
+            merged = merge(self.read(touched), received).hint("rebalance", self.partition_column)
+            merged.write.mode("overwrite").parquet(str(self._journal("staged")))
+            self._journal("staged", "_complete", marker).touch()
+            self._apply_staged(marker)
         return touched
 
     def recover(self) -> None:
@@ -65,6 +63,14 @@ class UpsertTable:
             if not self._journal("applied", marker).exists():
                 self._apply_staged(marker)
 
+    def _receive(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Store the changes, so that they are computed once and have a known size, and note their partitions."""
+        seen = Observation()
+        observed = changes.observe(seen, F.collect_set(self.partition_column).alias("partitions"))
+        observed.write.mode("overwrite").parquet(str(self._journal("received")))
+        received = self.spark.read.schema(changes.schema).parquet(str(self._journal("received")))
+        return received, sorted(seen.get["partitions"])
+
     def _apply_staged(self, marker: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(str(self._journal("staged")))
         replace_partitions(staged, self.path, [self.partition_column])

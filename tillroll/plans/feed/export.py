@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.file_names import shop_hour_name
 from tillroll.functions.order_ids import is_well_formed
 from tillroll.operators.upsert import latest_version
-from tillroll.session import session_defaults, small_file_settings
+from tillroll.sinks.landing import land_lines
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sources.csv_folder import CSV_DIALECT, CSV_READ_OPTIONS
-from tillroll.sources.sales import HEADER_NAMES, LINE_FIELDS, with_finite_prices
+from tillroll.sources.sales import HEADER_LINE, LINE_FIELDS, with_finite_prices
 from tillroll.sources.tables import read_table
 from tillroll.workspace import scratch_folder
 
@@ -19,23 +19,25 @@ from tillroll.workspace import scratch_folder
 def export_shop_hours(lines: DataFrame, folder: str) -> DataFrame:
     """Replace an export and return its lines as read back, each with the ``shop_hour`` of its file.
 
-    A line goes to the one file in ``folder/files/shop_hour=Shop-7-20210101-07`` that its order id names.
-    Lines whose id names no shop and hour go to the Parquet table ``folder/set_aside``. The files can be
-    reported on with ``load_sales(..., nested=True)``.
+    A line goes to the file that its order id names, such as ``Shop-7-20210101-07.csv``, so the folder can be
+    handed to any job that takes the feed. Lines whose id names no shop and hour are set aside next to those
+    files as Parquet, which the loaders pass over.
     """
-    spark = lines.sparkSession
     placeable = F.ifnull(is_well_formed(), F.lit(False))
-    replace_table(lines.where(~placeable), f"{folder}/set_aside")
+    # This write comes first because it is the one that replaces the earlier export.
+    replace_table(lines.where(~placeable), folder)
 
-    placed = with_finite_prices(lines.where(placeable)).select(*LINE_FIELDS, shop_hour_name().alias("shop_hour"))
-    # The work lies in the number of files and not in their bytes, so Spark must not merge these tasks.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = placed.repartition(n_tasks, "shop_hour").withColumnsRenamed(HEADER_NAMES).write.partitionBy("shop_hour")
-    writer.options(**CSV_DIALECT, partitionOverwriteMode="static").csv(f"{folder}/files", mode="overwrite")
+    placed = with_finite_prices(lines.where(placeable)).select(*LINE_FIELDS)
+    file_name, line = F.concat(shop_hour_name(), F.lit(".csv")), F.to_csv(F.struct(*LINE_FIELDS), CSV_DIALECT)
+    land_lines(placed.select(file_name.alias("file_name"), line.alias("line")), folder, HEADER_LINE)
 
-    with session_defaults(spark, small_file_settings(spark)):
-        exported = spark.read.options(**CSV_READ_OPTIONS).csv(f"{folder}/files", schema=placed.schema)
-    return exported.select("shop_hour", *LINE_FIELDS)
+    exported = lines.sparkSession.read.options(**CSV_READ_OPTIONS).csv(folder, schema=placed.schema)
+    return exported.selectExpr("replace(_metadata.file_name, '.csv') AS shop_hour", *LINE_FIELDS)
+
+
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that an export could not place in any file."""
+    return spark.read.parquet(folder, pathGlobFilter="*.parquet")
 
 
 def export_shop_hour_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

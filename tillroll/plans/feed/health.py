@@ -9,11 +9,11 @@ from tillroll.functions.dates import SECONDS_PER_HOUR
 from tillroll.functions.file_names import base_name, is_csv
 from tillroll.operators.quantiles import quantile, value_positions
 from tillroll.plans.feed.manifest import well_named_files
-from tillroll.sources.sales import HEADER_NAMES
+from tillroll.sources.sales import HEADER_LINE
 from tillroll.sources.tables import read_table
 
 # What a shop sends for an hour without sales.
-BARE_HEADER_BYTES = len(",".join(HEADER_NAMES.values()) + "\r\n")
+BARE_HEADER_BYTES = len(HEADER_LINE + "\r\n")
 
 
 def hourly_coverage(listing: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import starts_with_month
-from tillroll.operators.arrivals import load_number
+from tillroll.operators.arrivals import load_conditions
 from tillroll.operators.upsert import UpsertTable
 from tillroll.sources.sales import PRODUCT, combined_totals, line_totals, sales_history
 from tillroll.workspace import scratch_folder
@@ -43,9 +43,8 @@ class MonthlyTotals:
         self._table.recover()
         position = self.read().agg(F.unix_micros(F.max("last_arrived_at"))).first()[0]
         waiting = sales if position is None else sales.where(f"arrived_at > timestamp_micros({position})")
-        load = load_number(waiting, "arrived_at", n_loads)
-        for number in range(n_loads):
-            self.apply_load(waiting.where(load == number), f"after-{position}-load-{number}")
+        for number, condition in enumerate(load_conditions(waiting, "arrived_at", n_loads)):
+            self.apply_load(waiting.where(condition), f"after-{position}-load-{number}")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("month")

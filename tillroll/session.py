@@ -10,23 +10,39 @@ from pyspark.sql import SparkSession
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Master and resources are left to ``spark-submit``."""
-    chosen = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **small_file_settings(spark)})
+    return spark
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session does not set itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def copy_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster and catalog that keeps such settings, for work that outlasts a block."""
+    copy = spark.newSession()
+    for key, value in {**settings, **spark.conf.getAll}.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    return copy
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for very many files of a few kilobytes.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.filesystem import HadoopPath
 from tillroll.functions.file_names import percent_decoded
+from tillroll.session import copy_with_defaults, small_file_settings
 from tillroll.sources.sales import HEADER_NAMES, LINE_FIELDS, enrich, parse_numbers
 
 # The feed's dialect, for reading and writing: a header, doubled quotes, and spaces that count.
@@ -42,9 +43,10 @@ def stream_sales(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
     Producers must write a file under another ending and then rename it.
     """
+    reader = copy_with_defaults(spark, small_file_settings(spark)).readStream
+    reader = reader.options(**CSV_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     # Without the recursive lookup, one name with a glob character, as in "a[1].csv", makes Spark read the other
     # files of its batch twice. The files of subfolders that the lookup brings in are left out again by path.
-    reader = spark.readStream.options(**CSV_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     lines = _typed_lines(reader.csv(folder, schema=_TEXT_SCHEMA, recursiveFileLookup=True))
     own_path = F.concat(F.lit(HadoopPath(spark, folder).without_scheme.rstrip("/") + "/"), "file_name")
     return enrich(lines.where(F.col("input_file").endswith(own_path)), "file_name")

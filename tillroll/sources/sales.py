@@ -22,6 +22,7 @@ HEADER_NAMES = {
     "price": "Price",
     "discount": "Discount",
 }
+HEADER_LINE = ",".join(HEADER_NAMES.values())
 LINE_FIELDS = tuple(HEADER_NAMES)
 
 # Reports tell products apart by id and name, so a renamed product gives two rows.

@@ -54,17 +54,20 @@ def keep_price_alerts(sales: DataFrame, menu: DataFrame, path: str) -> DataStrea
     return price_alerts(sales, menu).writeStream.format("parquet").option("path", path)
 
 
-def live_silent_shops(spark: SparkSession, data_dir: str, tables: SqlTables | None = None) -> DataFrame:
+def live_silent_shops(
+    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+) -> DataFrame:
     """Stream the archive's listing through the watch for silent shops, and return the final status."""
     tables = tables or CatalogTables.scratch(spark)
     history = read_table(spark, data_dir, "archive_listing")
-    replay(lambda listing: keep_shop_status(listing, tables), history, "modified_at")
+    replay(lambda listing: keep_shop_status(listing, tables), history, output, "modified_at")
     return tables.read(SHOP_STATUS_TABLE)
 
 
-def live_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_price_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sales history through the price check, and return all alerts that it raised."""
-    path, menu = scratch_folder(spark, "price-alerts"), read_table(spark, data_dir, "menu_products")
+    folder = output or scratch_folder(spark, "price-alerts")
+    path, menu = f"{folder}/alerts", read_table(spark, data_dir, "menu_products")
     history = sales_history(spark, data_dir).select("order_id", "shop_id", "product_id", "price", "arrived_at")
-    replay(lambda sales: keep_price_alerts(sales, menu, path), history)
+    replay(lambda sales: keep_price_alerts(sales, menu, path), history, folder)
     return spark.read.schema(price_alerts(history, menu).schema).parquet(path)

@@ -89,17 +89,20 @@ def keep_hourly_shop_sales(sales: DataFrame, table: UpsertTable) -> DataStreamWr
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def live_deduplicated_units(spark: SparkSession, data_dir: str, tables: SqlTables | None = None) -> DataFrame:
+def live_deduplicated_units(
+    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+) -> DataFrame:
     """Stream the sales history through the live count of units without copies, and return the final totals."""
     tables = tables or CatalogTables.scratch(spark)
     history = sales_history(spark, data_dir).select(*LINE_FIELDS, "arrived_at")
-    replay(lambda sales: keep_deduplicated_units(sales, tables), history)
+    replay(lambda sales: keep_deduplicated_units(sales, tables), history, output)
     return tables.read(DEDUPLICATED_UNITS_TABLE)
 
 
 def live_hourly_shop_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sales history into the table of each shop's sales per hour, and return the final table."""
-    table = hourly_sales_table(spark, output or scratch_folder(spark, "hourly-sales"))
+    folder = output or scratch_folder(spark, "hourly-sales")
+    table = hourly_sales_table(spark, f"{folder}/shop_hours")
     history = sales_history(spark, data_dir).select("shop_id", "order_id", "amount", "revenue", "arrived_at")
-    replay(lambda sales: keep_hourly_shop_sales(sales, table), history)
+    replay(lambda sales: keep_hourly_shop_sales(sales, table), history, folder)
     return table.read().drop("order_ym")

@@ -27,6 +27,8 @@ from tillroll.workspace import scratch_folder
 
 CORRECTED_REVENUE_TABLE = "corrected_revenue_per_shop"
 
+_FILE_VERSION = ("file_period", "file_name", "version")
+
 
 def keep_delivered_reports(deliveries: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
     """Keep the four served tables current from a stream of deliveries, of which the last per name counts.
@@ -36,18 +38,17 @@ def keep_delivered_reports(deliveries: DataFrame, folder: str, tables: SqlTables
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(is_csv()).selectExpr("file_name", f"{DELIVERY_ORDER} AS version", "content")
-        lines = parse_files(files, ["file_name", "version"]).withColumn("is_line", F.lit(True))
+        lines = parse_files(batch, _FILE_VERSION).withColumn("is_line", F.lit(True))
         # One more row stands for the delivery itself, so that a file without lines also replaces its forerunner.
-        receipts = files.selectExpr("file_name", "version", "false AS is_line")
-        changes = lines.unionByName(receipts, allowMissingColumns=True)
-        subtotals = _replace_files(deliveries.sparkSession, folder, grain, changes, batch_id, summarise)
+        changes = lines.unionByName(batch.selectExpr(*_FILE_VERSION, "false AS is_line"), allowMissingColumns=True)
+        subtotals = _replace_files(deliveries.sparkSession, folder, changes, batch_id, summarise)
         publish_subtotals(subtotals.where("is_line"), tables)
 
     def summarise(current: DataFrame) -> DataFrame:
         return report_subtotals(enrich(current, "file_name"), "file_period", "is_line")
 
-    return deliveries.writeStream.foreachBatch(handle)
+    labels = {"version": F.expr(DELIVERY_ORDER), "file_period": file_period("file_name", grain)}
+    return deliveries.where(is_csv()).withColumns(labels).writeStream.foreachBatch(handle)
 
 
 def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
@@ -61,10 +62,12 @@ def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = F.expr(f"if(resent, unix_micros(arrived_at), {-(2**62)}) AS version")
-        changes = batch.groupBy(F.col("input_file").alias("file_name"), version, "order_ym").agg(
-            F.count("*").alias("n_lines"), F.sum("revenue").alias("total_revenue")
+        changes = (
+            batch.groupBy(F.col("input_file").alias("file_name"), version, "order_ym")
+            .agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("total_revenue"))
+            .withColumn("file_period", file_period("file_name", grain))
         )
-        subtotals = _replace_files(sales.sparkSession, folder, grain, changes, batch_id, summarise)
+        subtotals = _replace_files(sales.sparkSession, folder, changes, batch_id, summarise)
         tables.replace(CORRECTED_REVENUE_TABLE, subtotals.groupBy("order_ym", "shop_id").agg(*sums))
 
     def summarise(current: DataFrame) -> DataFrame:
@@ -74,15 +77,9 @@ def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables
 
 
 def _replace_files(
-    spark: SparkSession,
-    folder: str,
-    grain: Grain,
-    changes: DataFrame,
-    batch_id: int,
-    summarise: Callable[[DataFrame], DataFrame],
+    spark: SparkSession, folder: str, changes: DataFrame, batch_id: int, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Store the highest ``version`` of each ``file_name``, refresh the touched subtotals, and return all subtotals."""
-    changes = changes.withColumn("file_period", file_period("file_name", grain))
+    """Store the highest version of each file, refresh the touched subtotals, and return all subtotals."""
     current = UpsertTable(spark, f"{folder}/current", changes.schema, "file_period")
     touched = current.upsert(
         changes, lambda stored, new: latest_version(stored.unionByName(new), "file_name", "version"), str(batch_id)
@@ -92,21 +89,25 @@ def _replace_files(
     return spark.read.schema(refreshed.schema).parquet(f"{folder}/subtotals")
 
 
-def feed_to_result_tables(spark: SparkSession, data_dir: str, tables: SqlTables | None = None) -> DataFrame:
+def feed_to_result_tables(
+    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+) -> DataFrame:
     """Run the stored deliveries through the whole flow, and return the four served tables at its end."""
-    tables, folder = tables or CatalogTables.scratch(spark), scratch_folder(spark, "delivered-sales")
+    tables, folder = tables or CatalogTables.scratch(spark), output or scratch_folder(spark, "delivered-sales")
     grain = Grain.for_size(table_size(spark, data_dir, "file_deliveries"))
     history = read_table(spark, data_dir, "file_deliveries")
-    replay(lambda deliveries: keep_delivered_reports(deliveries, folder, tables, grain), history)
+    replay(lambda deliveries: keep_delivered_reports(deliveries, folder, tables, grain), history, folder)
     return read_result_tables(tables)
 
 
-def live_corrected_shop_revenue(spark: SparkSession, data_dir: str, tables: SqlTables | None = None) -> DataFrame:
+def live_corrected_shop_revenue(
+    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+) -> DataFrame:
     """Stream the sales history and the resent files together, and return the final monthly shop revenue."""
-    tables, folder = tables or CatalogTables.scratch(spark), scratch_folder(spark, "file-sums")
+    tables, folder = tables or CatalogTables.scratch(spark), output or scratch_folder(spark, "file-sums")
     grain = Grain.for_size(table_size(spark, data_dir, "order_lines"))
     original = read_table(spark, data_dir, "order_lines").withColumn("resent", F.lit(False))
     resent = read_table(spark, data_dir, "resent_lines").withColumn("resent", F.lit(True))
     history = enrich(original.unionByName(resent)).select("input_file", "resent", "arrived_at", "order_ym", "revenue")
-    replay(lambda sales: keep_corrected_shop_revenue(sales, folder, tables, grain), history)
+    replay(lambda sales: keep_corrected_shop_revenue(sales, folder, tables, grain), history, folder)
     return tables.read(CORRECTED_REVENUE_TABLE)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.filesystem import HadoopPath
-from tillroll.operators.arrivals import load_number
-from tillroll.session import session_defaults, small_file_settings
+from tillroll.operators.arrivals import load_conditions
+from tillroll.session import session_defaults
 from tillroll.workspace import cached, scratch_folder
 
+REPLAY_LOADS = 3
+
 # A live job says what to do with a stream. Where the stream comes from and how often it runs is left open.
 LiveJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -34,8 +37,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {
         f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **small_file_settings(spark),
     }
 
 
@@ -58,26 +61,38 @@ def on_complete_totals(totals: DataFrame, publish: Callable[[DataFrame], None])
     return totals.writeStream.outputMode("complete").foreachBatch(handle)
 
 
-def replay(job: LiveJob, history: DataFrame, time_column: str = "arrived_at", n_loads: int = 3) -> None:
+def replay(job: LiveJob, history: DataFrame, folder: str | None = None, time_column: str = "arrived_at") -> None:
     """Run a live job over stored history, to backfill or to try it out.
 
-    The history lands in ``n_loads`` loads in order of time. The job drains each, stops, and is resumed from its
-    checkpoint for the next, just as when a scheduler starts it every hour.
+    The history lands in ``REPLAY_LOADS`` loads in order of time, and the job takes each as a batch. Its
+    checkpoint is kept in ``folder``, so a replay that was stopped goes on where it was when it is run again.
     """
     spark = history.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder = folder or scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    history.withColumn("load", load_number(history, time_column, n_loads)).write.partitionBy("load").parquet(waiting)
-    loads = [name for name in HadoopPath(spark, waiting).child_names() if name.startswith("load=")]
-
-    def drain() -> None:
-        source = spark.readStream.schema(history.schema).parquet(landing, recursiveFileLookup=True)
-        start(job, source, f"{folder}/checkpoint").awaitTermination()
-
-    if not loads:
+    if not HadoopPath(spark, landing).exists():
+        _write_loads(history, time_column, waiting)
+        HadoopPath(spark, landing).make_folder()
+
+    source = spark.readStream.schema(history.schema).parquet(landing, recursiveFileLookup=True)
+    query = start(job, source, f"{folder}/checkpoint", every_seconds=0)
+    try:
+        query.processAllAvailable()
+        for name in HadoopPath(spark, waiting).child_names():
+            if name.startswith("load="):
+                HadoopPath(spark, f"{waiting}/{name}").move_to(HadoopPath(spark, f"{landing}/{name}"))
+                query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _write_loads(history: DataFrame, time_column: str, folder: str) -> None:
+    if history.isEmpty():
         # One empty batch makes the job publish its empty tables.
-        history.write.parquet(landing)
-        drain()
-    for load in loads:
-        HadoopPath(spark, f"{waiting}/{load}").move_to(HadoopPath(spark, f"{landing}/{load}"))
-        drain()
+        history.write.parquet(f"{folder}/load=0", mode="overwrite")
+        return
+    conditions = load_conditions(history, time_column, REPLAY_LOADS)
+    load = F.expr(f"CASE {' '.join(f'WHEN {condition} THEN {number}' for number, condition in enumerate(conditions))} END")
+    # With a writer open for every load, the rows need not be sorted first.
+    with session_defaults(history.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(REPLAY_LOADS + 1)}):
+        history.withColumn("load", load).write.partitionBy("load").parquet(folder, mode="overwrite")
