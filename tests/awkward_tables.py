@@ -131,6 +131,9 @@ def _content(draw: random.Random, header: str) -> str:
             "price": _sometimes(draw, "100", ODD_NUMBERS[:-6], 0.15),
             "discount": _sometimes(draw, "25", ODD_NUMBERS[:-6], 0.15),
         }
+        if "214748364" in values["amount"]:
+            # At full price, the largest and smallest amounts would cancel and leave a sum of rounding errors.
+            values["price"] = "1e-6"
         titles = header.replace("Note, long", "Note").lower().split(",")
         line = ",".join(values.get(title.strip(' "'), "7") for title in titles)
         lines.append(_sometimes(draw, line, ODD_CSV_LINES, 0.1))

@@ -45,6 +45,22 @@ def test_folders_and_tables_of_contents_give_the_same_lines(spark, awkward):
     assert_same_rows(from_folder, rows(from_table))
 
 
+def test_small_and_large_files_are_read_alike(spark, awkward, tmp_path):
+    lines = [row.line for row in data_lines(read_table(spark, awkward, "shop_files")).collect()]
+    padding = [" " * 1000] * (LARGE_FILE_BYTES // 1000)
+    folder = write_files(tmp_path, {"small.csv": csv_text(*lines), "large.csv": "\ufeff" + csv_text(*lines, *padding)})
+    small, large = (
+        load_sales(spark, folder).where(f"file_name = '{size}.csv'").select(*LINE_FIELDS) for size in ("small", "large")
+    )
+    assert small.count() == len(lines)
+    assert_same_rows(large, rows(small))
+
+
+def test_a_line_with_very_many_fields_does_not_stop_the_load(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": csv_text("1,2,Tea,3,4,5" + "," * 50_000)})
+    assert rows(load_sales(spark, folder).select(*LINE_FIELDS)) == [("1", 2, "Tea", 3, 4.0, 5.0)]
+
+
 def test_inference_leaves_order_ids_as_written(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": csv_text("2021010107001000,1,Tea,2,100.5,0", "1.5,2,Bun,1,100,0")})
     inferred = read_with_inferred_schema(spark, folder)

@@ -8,14 +8,26 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.samples import CLEAN_FILES, CLEAN_RESULT_TABLES
-from tests.support import Line, arrow_table, assert_same_rows, csv_text, rows, table, utc, write_files
+from tests.support import (
+    Line,
+    arrow_table,
+    assert_same_rows,
+    assert_same_table,
+    csv_text,
+    rows,
+    run_sql,
+    table,
+    utc,
+    write_files,
+)
+from tillroll.definitions import sql_definition
 from tillroll.functions.file_names import Grain
 from tillroll.sources.csv_folder import load_sales, stream_sales
 from tillroll.sources.sales import enrich
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming import alerts, distinct, redelivery, reports
 from tillroll.streaming.ingest import read_ingested, start_ingest
-from tillroll.streaming.runner import replay, start, stop_after_batch
+from tillroll.streaming.runner import REPLAY_LOADS, replay, start, stop_after_batch
 
 
 class Feed:
@@ -44,6 +56,19 @@ class Feed:
         assert query.recentProgress[0].batchId == self.n_batches
 
 
+class FailingOnce:
+    """SQL tables whose connection breaks once, just after a table was replaced."""
+
+    def __init__(self, tables, at_call):
+        self.tables, self.read, self.at_call, self.n_calls = tables, tables.read, at_call, 0
+
+    def replace(self, name, report):
+        self.tables.replace(name, report)
+        self.n_calls += 1
+        if self.n_calls == self.at_call:
+            raise OSError("connection lost")
+
+
 @pytest.fixture
 def sales_feed(spark, tmp_path):
     return lambda job: Feed(spark, tmp_path, "order_lines", lambda lines: job(enrich(lines)))
@@ -124,6 +149,15 @@ def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark):
     assert [f"{moment:%Y-%m-%d}" for batch in batches for (moment,) in sorted(batch)] == days
 
 
+def test_a_stopped_replay_goes_on_where_it_was(spark, awkward, catalog, tmp_path):
+    tables = FailingOnce(catalog, at_call=2)
+    with pytest.raises(StreamingQueryException):
+        reports.live_shop_revenue(spark, awkward, tables, output=str(tmp_path))
+    result = reports.live_shop_revenue(spark, awkward, tables, output=str(tmp_path))
+    assert tables.n_calls == REPLAY_LOADS + 1
+    assert_same_table(result.toArrow(), run_sql(sql_definition("live_shop_revenue"), awkward))
+
+
 def test_a_product_can_leave_the_top_list_and_come_back(sales_feed, catalog):
     feed = sales_feed(lambda sales: reports.keep_top_products(sales, catalog, 1))
     for lines, leader in [
@@ -152,21 +186,11 @@ def test_product_revenue_is_null_until_a_line_has_a_value(sales_feed, catalog):
 
 
 def test_a_batch_whose_publishing_failed_counts_once_after_the_restart(sales_feed, catalog):
-    class Unreliable:
-        down = False
-
-        def replace(self, name, report):
-            catalog.replace(name, report)
-            if self.down:
-                raise ConnectionError
-
-    tables = Unreliable()
+    tables = FailingOnce(catalog, at_call=3)
     feed = sales_feed(lambda sales: reports.keep_shop_revenue(sales, tables))
     feed.send(Line())
-    tables.down = True
     with pytest.raises(StreamingQueryException):
         feed.send(Line())
-    tables.down = False
     feed.drain()
     assert rows(catalog.read(reports.SHOP_REVENUE_TABLE)) == [("202101", "1", 200.0)]
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.workspace import checkpoint, checkpoint_and_measure
+from tillroll.workspace import checkpoint_and_measure, materialize
 
 N_HUBS = 400
 
@@ -26,11 +26,11 @@ def find_communities(links: DataFrame, resolution: float, n_passes: int = 4) ->
         links.groupBy("node").agg(F.sum("weight").alias("strength")), total="sum(strength)"
     )
     penalty = resolution / (measured["total"] or 1)
-    members = nodes.join(F.broadcast(_hub_communities(nodes, links, penalty)), "node", "left")
+    members = materialize(nodes.join(F.broadcast(_hub_communities(nodes, links, penalty)), "node", "left"))
     for number in range(n_passes):
         # Neighbours that all moved at once would swap places, so placed nodes take turns by halves.
         may_move = f"community IS NULL OR (xxhash64(node) < 0) = {number % 2 == 0}"
-        members = checkpoint(_move(members, links, penalty, may_move if number else "community IS NULL"))
+        members = materialize(_move(members, links, penalty, may_move if number else "community IS NULL"))
     inside = (
         _weight_by_community(members, links)
         .join(members, "node")

@@ -28,7 +28,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     ``links`` holds ``node``, ``neighbour`` and a positive ``weight``, once in each direction. The relative
     error of every score is at most ``tolerance``.
     """
-    with cached(links) as links:
+    # The links are shuffled once and then stay in place; each pass moves only a few numbers per node.
+    with cached(links.repartition("node")) as links:
         # Scores are scaled to a mean of 1, so every node's share of the random jump is 1 - damping.
         state = (
             links.groupBy("node")
@@ -45,12 +46,15 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
 
 def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Add ``image``: the direction, less what it sends to each node along the links."""
-    received = (
-        links.join(state.selectExpr("node", "direction / strength AS share"), "node")
-        .groupBy(F.expr("neighbour AS node"))
-        .agg(F.expr("sum(weight * share) AS received"))
+    shares = state.selectExpr("node", f"{damping!r}D * direction / strength AS share").hint("shuffle_hash")
+    sent = links.join(shares, "node").selectExpr("neighbour AS node", "-weight * share AS image")
+    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "node"]
+    return (
+        state.selectExpr("*", "direction AS image")
+        .unionByName(sent, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*carried, F.expr("sum(image) AS image"))
     )
-    return state.join(received, "node").selectExpr(*state.columns, f"direction - {damping!r}D * received AS image")
 
 
 def _advance(state: DataFrame, measured: dict[str, float]) -> DataFrame:

@@ -89,6 +89,16 @@ def replace_by(*keys: str) -> Merge:
     return merge
 
 
+def add_by(*keys: str) -> Merge:
+    """A merge in which the other columns of a changed row are added to those stored for its key."""
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
+
+    return merge
+
+
 def latest_version(rows: DataFrame, key: str, version: str) -> DataFrame:
     """All rows that carry the highest ``version`` of their ``key``. Neither may be null.
 

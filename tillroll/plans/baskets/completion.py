@@ -13,11 +13,13 @@ from tillroll.operators.itemsets import both_directions, item_counts, merge_bask
 from tillroll.plans.baskets.associations import order_baskets
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sources.tables import read_table
-from tillroll.workspace import scratch_folder
+from tillroll.workspace import materialize, scratch_folder
 
 # Every product is taken to have this many extra, average orders, so that a rare one cannot give a high score.
 PRIOR_ORDERS = 20
 
+_ORDINARY_WIDTH = 16
+
 
 def train(baskets: DataFrame) -> DataFrame:
     """One row per ``given`` product, with its ``partners`` and their ``scores``, best first.
@@ -45,7 +47,17 @@ def suggest(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
     """Add ``suggestions`` to distinct rows with ``items``: the ``k`` best products not among them, best first.
 
     A basket's best ``k`` are each among the best ``k`` of one of its products, so no more are looked at.
+    Ordinary baskets therefore need only the head of each list, and the rare wide ones get the whole model.
     """
+    depth = _ORDINARY_WIDTH + k
+    heads = model.selectExpr("given", *(f"slice({name}, 1, {depth}) AS {name}" for name in ("partners", "scores")))
+    is_ordinary = F.size("items") <= _ORDINARY_WIDTH
+    return _best_offers(baskets.where(is_ordinary), materialize(heads), k).union(
+        _best_offers(baskets.where(~is_ordinary), model, k)
+    )
+
+
+def _best_offers(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
     contexts = baskets.withColumn("context", F.expr("explode(array_append(items, NULL))"))
     offered = f"slice(array_except(slice(partners, 1, size(items) + {k:d}), items), 1, {k:d})"
     scored = "partner -> struct(-element_at(scores, int(array_position(partners, partner))), partner)"

@@ -10,8 +10,8 @@ from tillroll.functions.order_ids import is_well_formed
 from tillroll.operators.upsert import latest_version
 from tillroll.sinks.landing import land_lines
 from tillroll.sinks.parquet_tables import replace_table
-from tillroll.sources.csv_folder import CSV_DIALECT, CSV_READ_OPTIONS
-from tillroll.sources.sales import HEADER_LINE, LINE_FIELDS, with_finite_prices
+from tillroll.sources.csv_folder import CSV_READ_OPTIONS
+from tillroll.sources.sales import CSV_DIALECT, HEADER_LINE, LINE_FIELDS, with_finite_prices
 from tillroll.sources.tables import read_table
 from tillroll.workspace import scratch_folder
 

@@ -9,7 +9,7 @@ from tillroll.functions.csv_text import split_fields
 from tillroll.functions.file_names import is_csv
 from tillroll.sources.files import data_line_array
 from tillroll.sources.sales import LINE_FIELDS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_file_table
 from tillroll.workspace import checkpoint
 
 _STATUS = r"""CASE
@@ -60,9 +60,9 @@ def find_copies(files: DataFrame) -> DataFrame:
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every shop file, including skipped, empty and half-written ones."""
-    return audit_files(read_table(spark, data_dir, "shop_files"))
+    return audit_files(read_file_table(spark, data_dir, "shop_files"))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shop files that repeat another file under a different name."""
-    return find_copies(read_table(spark, data_dir, "shop_files"))
+    return find_copies(read_file_table(spark, data_dir, "shop_files"))

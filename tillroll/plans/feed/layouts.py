@@ -13,7 +13,7 @@ from tillroll.functions.money import revenue
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sources.files import data_lines, header_line, with_text_fields
 from tillroll.sources.sales import HEADER_NAMES, LINE_FIELDS, parse_numbers
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_file_table
 from tillroll.workspace import scratch_folder
 
 # Each type can hold all values of those before it, so a column's type is the widest of its values' types.
@@ -81,11 +81,11 @@ def refused_files(files: DataFrame) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each drifted file's column names and types, to spot what would break a load."""
-    return column_types(read_table(spark, data_dir, "drifted_files"))
+    return column_types(read_file_table(spark, data_dir, "drifted_files"))
 
 
 def load_by_header_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the drifted files by their header names, and write the list of files that lack a column."""
-    files = read_table(spark, data_dir, "drifted_files")
+    files = read_file_table(spark, data_dir, "drifted_files")
     replace_table(refused_files(files), output or scratch_folder(spark, "refused-files"))
     return lines_by_header(files)

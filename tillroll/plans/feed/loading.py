@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sinks.landing import land_files
 from tillroll.sources.csv_folder import load_sales
 from tillroll.sources.sales import LINE_FIELDS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_file_table
 from tillroll.workspace import scratch_folder
 
 
 def restore_shop_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpack the ``shop_files`` table into a folder in working storage, for the jobs that read folders."""
     folder = scratch_folder(spark, "shop-files")
-    land_files(read_table(spark, data_dir, "shop_files"), folder)
+    land_files(read_file_table(spark, data_dir, "shop_files"), folder)
     return folder
 
 

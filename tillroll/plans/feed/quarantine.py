@@ -12,7 +12,7 @@ from tillroll.functions.file_names import is_csv
 from tillroll.functions.order_ids import identifies_order
 from tillroll.sources.files import data_lines, with_text_fields
 from tillroll.sources.sales import LINE_FIELDS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_file_table
 from tillroll.workspace import scratch_folder
 
 # What a sound line satisfies, by the reason given if it does not. The first broken rule counts.
@@ -68,5 +68,5 @@ def load_checked(files: DataFrame, folder: str) -> CheckedLoad:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the shop files' lines into a clean and a quarantine table, and return the quarantined ones."""
-    files = read_table(spark, data_dir, "shop_files")
+    files = read_file_table(spark, data_dir, "shop_files")
     return load_checked(files, output or scratch_folder(spark, "checked-lines")).quarantine

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import leading_hour, leading_hour_of_day
+from tillroll.functions.file_names import shop_hour_name
 from tillroll.functions.order_ids import decode_order_id, is_well_formed, order_sequence, order_shop
 from tillroll.sources.tables import read_table
 
@@ -20,14 +21,17 @@ _PROBLEM = """CASE
 
 def audit_order_ids(lines: DataFrame) -> DataFrame:
     """The pairs of file and order id in which the id is malformed or disagrees with the file's name."""
+    in_path = F.regexp_extract("input_file", _SHOP_HOUR_IN_PATH, 0)
     evidence = {
         "well_formed": is_well_formed(),
         "shop": order_shop(),
         "hour": leading_hour_of_day("order_id"),
-        "named": F.split(F.regexp_extract("input_file", _SHOP_HOUR_IN_PATH, 0), "-"),
+        "named": F.split(in_path, "-"),
     }
+    # Nearly all lines are in just the file that their id names, and need no closer look.
     return (
-        lines.withColumns(evidence)
+        lines.where(~in_path.eqNullSafe(shop_hour_name()))
+        .withColumns(evidence)
         .withColumn("problem", F.expr(_PROBLEM))
         .where("problem IS NOT NULL")
         .groupBy("input_file", "order_id", "problem")

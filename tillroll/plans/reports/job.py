@@ -10,7 +10,8 @@ from tillroll.plans.feed.loading import restore_shop_folder
 from tillroll.plans.reports.calls import ReportCall, parse_call
 from tillroll.plans.reports.standard import report_order, with_published_names
 from tillroll.session import session_defaults, small_file_settings
-from tillroll.sources.csv_folder import CSV_DIALECT, load_sales
+from tillroll.sources.csv_folder import load_sales
+from tillroll.sources.sales import CSV_DIALECT
 from tillroll.workspace import cached, scratch_folder
 
 PREVIEW_ROWS = 20

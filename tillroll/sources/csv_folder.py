@@ -9,33 +9,36 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillroll.filesystem import HadoopPath
 from tillroll.functions.file_names import percent_decoded
 from tillroll.session import copy_with_defaults, small_file_settings
-from tillroll.sources.sales import HEADER_NAMES, LINE_FIELDS, enrich, parse_numbers
-
-# The feed's dialect, for reading and writing: a header, doubled quotes, and spaces that count.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from tillroll.sources.files import LARGE_FILE_BYTES, parse_lines, split_in_place
+from tillroll.sources.sales import CSV_DIALECT, HEADER_NAMES, LINE_FIELDS, TEXT_SCHEMA, enrich, parse_numbers
 
 # Spark builds a parser for every file, and its default buffer is far larger than a shop file.
 CSV_READ_OPTIONS = {**CSV_DIALECT, "pathGlobFilter": "*.csv", "inputBufferSize": "16384"}
 
-# Every field is read as text, so that a bad value costs only itself and order ids stay as written.
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in LINE_FIELDS)
-
 # A delivery keeps the file's own time, and by default a stream skips files over a week older than others.
 _ANY_FILE_AGE = "3650000d"
 
+_TAGS = ("input_file", "file_name")
+
 
 def load_sales(spark: SparkSession, folder: str, nested: bool = False) -> DataFrame:
     """Read the ``*.csv`` files of a folder as enriched lines, tagged with ``input_file`` and ``file_name``.
 
     Fields go by position. With ``nested``, subfolders are read too and their names may supply the shop.
+
+    Spark's CSV source copies the Hadoop configuration for every file, under a lock that all tasks of an
+    executor share. That takes far longer than reading an hour's sales, so small files are read whole and
+    their lines handed to the same parser. Large files go through the CSV source, which can split them.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=_TEXT_SCHEMA, recursiveFileLookup=nested)
-    return enrich(_typed_lines(text), "input_file" if nested else "file_name")
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=nested)
+    small = _tagged(files.where(~is_large)).selectExpr(*_TAGS, "string(content) AS content")
+    lines = parse_lines(split_in_place(small, _TAGS)).select(*LINE_FIELDS, *_TAGS)
+    # The filter is answered from the listing, so this runs no job.
+    if files.where(is_large).rdd.getNumPartitions():
+        text = spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=TEXT_SCHEMA, recursiveFileLookup=nested)
+        lines = lines.unionByName(parse_numbers(_tagged(text.where(is_large))))
+    return enrich(lines, "input_file" if nested else "file_name")
 
 
 def stream_sales(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -47,7 +50,7 @@ def stream_sales(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     reader = reader.options(**CSV_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     # Without the recursive lookup, one name with a glob character, as in "a[1].csv", makes Spark read the other
     # files of its batch twice. The files of subfolders that the lookup brings in are left out again by path.
-    lines = _typed_lines(reader.csv(folder, schema=_TEXT_SCHEMA, recursiveFileLookup=True))
+    lines = parse_numbers(_tagged(reader.csv(folder, schema=TEXT_SCHEMA, recursiveFileLookup=True)))
     own_path = F.concat(F.lit(HadoopPath(spark, folder).without_scheme.rstrip("/") + "/"), "file_name")
     return enrich(lines.where(F.col("input_file").endswith(own_path)), "file_name")
 
@@ -65,6 +68,7 @@ def read_with_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=StructType(fields))
 
 
-def _typed_lines(text: DataFrame) -> DataFrame:
-    tags = {"input_file": percent_decoded("_metadata.file_path"), "file_name": percent_decoded("_metadata.file_name")}
-    return parse_numbers(text.withColumns(tags))
+def _tagged(scan: DataFrame) -> DataFrame:
+    return scan.withColumns(
+        {"input_file": percent_decoded("_metadata.file_path"), "file_name": percent_decoded("_metadata.file_name")}
+    )

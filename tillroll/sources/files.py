@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import field_text, split_fields
 from tillroll.functions.file_names import base_name, percent_decoded
-from tillroll.sources.sales import LINE_FIELDS, parse_numbers
+from tillroll.sources.sales import CSV_DIALECT, LINE_FIELDS, TEXT_SCHEMA, parse_numbers
 
 LARGE_FILE_BYTES = 1 << 20
 LINES_PER_BLOCK = 2000
 
+# Twice as fast as splitting at a pattern.
+_ALL_LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
+
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a folder as ``file_name``, ``size_bytes`` and ``modified_at`` without opening its files."""
@@ -34,14 +37,14 @@ def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
-def header_line(content: str = "content") -> Column:
-    """A file's first line, without its byte order mark and line end."""
-    return F.regexp_replace(F.substring_index(content, "\n", 1), r"^\x{FEFF}|\r\z", "")
+def header_line() -> Column:
+    """The first line of ``content``, without its byte order mark and line end."""
+    return F.regexp_replace(F.substring_index("content", "\n", 1), r"^\x{FEFF}|\r\z", "")
 
 
-def data_line_array(content: str = "content") -> Column:
-    """A file's non-blank lines after the first, for light work that need not leave the file's row."""
-    return F.expr(rf"filter(split({content}, '\r?\n'), (line, index) -> index > 0 AND trim(line) != '')")
+def data_line_array() -> Column:
+    """The non-blank lines of ``content`` after the first, for light work that need not leave the file's row."""
+    return F.expr(f"filter({_ALL_LINES}, (line, index) -> index > 0 AND trim(line) != '')")
 
 
 def data_lines(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -50,20 +53,30 @@ def data_lines(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFr
     ``line_no`` counts all of the file's lines from 1. Ordinary files are split where they are read. A large
     one is dealt out in blocks of lines, so that no single task has to parse it.
     """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    lines = F.split("content", "\r?\n").alias("lines")
-    whole = files.where(~is_large).select(*keep, F.lit(0).alias("block"), lines)
-    blocks = F.expr(f"transform(sequence(1, size(lines), {LINES_PER_BLOCK}), i -> slice(lines, i, {LINES_PER_BLOCK}))")
+    is_large = F.expr(f"octet_length(content) > {LARGE_FILE_BYTES}")
+    blocks = f"transform(sequence(1, size(lines), {LINES_PER_BLOCK}), first -> slice(lines, first, {LINES_PER_BLOCK}))"
     dealt = (
-        files.where(is_large)
-        .select(*keep, lines)
-        .select(*keep, F.posexplode(blocks).alias("block", "lines"))
+        _as_one_block(files.where(is_large), keep)
+        .selectExpr(*keep, f"posexplode_outer({blocks}) AS (block, lines)")
         .repartition(*keep, "block")
     )
+    return _numbered_lines(_as_one_block(files.where(~is_large), keep).union(dealt), keep)
+
+
+def split_in_place(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``data_lines`` for files that are known to be small."""
+    return _numbered_lines(_as_one_block(files, keep), keep)
+
+
+def _as_one_block(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return files.selectExpr(*keep, "0 AS block", f"{_ALL_LINES} AS lines")
+
+
+def _numbered_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    # For a plain explode, Spark would split each file a second time to see that it has lines.
     return (
-        whole.unionByName(dealt)
-        .select(*keep, "block", F.posexplode_outer("lines").alias("offset", "line"))
-        .selectExpr(*keep, f"bigint(block) * {LINES_PER_BLOCK} + offset + 1 AS line_no", "line")
+        blocks.selectExpr(*keep, "block", "posexplode_outer(lines) AS (index, line)")
+        .selectExpr(*keep, f"bigint(block) * {LINES_PER_BLOCK} + index + 1 AS line_no", "line")
         .where("line_no > 1 AND trim(line) != ''")
     )
 
@@ -79,6 +92,12 @@ def with_text_fields(lines: DataFrame, positions: str | None = None) -> DataFram
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the six typed sales fields that each ``line`` holds, by position."""
+    fields = F.from_csv("line", TEXT_SCHEMA, {**CSV_DIALECT, "maxColumns": str(LARGE_FILE_BYTES)})
+    return parse_numbers(lines.withColumn("fields", fields).select(*lines.columns, "fields.*"))
+
+
 def parse_files(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """The typed sales lines in the ``content`` of each file, beside its ``keep`` columns."""
-    return parse_numbers(with_text_fields(data_lines(files, keep))).select(*keep, *LINE_FIELDS)
+    return parse_lines(data_lines(files, keep)).select(*keep, *LINE_FIELDS)

@@ -25,6 +25,17 @@ HEADER_NAMES = {
 HEADER_LINE = ",".join(HEADER_NAMES.values())
 LINE_FIELDS = tuple(HEADER_NAMES)
 
+# The feed's dialect, for reading and writing: a header, doubled quotes, and spaces that count.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Every field is first read as text, so that a bad value costs only itself and order ids stay as written.
+TEXT_SCHEMA = ", ".join(f"{name} string" for name in LINE_FIELDS)
+
 # Reports tell products apart by id and name, so a renamed product gives two rows.
 PRODUCT = ("product_id", "product_name")
 

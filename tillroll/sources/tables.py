@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of whole files, spread over all cores even if it is small.
+
+    A row stands for many lines of well-compressed text, so the table's size understates the work in it.
+    """
+    files, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return files.repartition(n_cores, "file_name") if files.rdd.getNumPartitions() < n_cores else files
+
+
 def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
     """The bytes that a table takes on storage."""
     return HadoopPath(spark, table_path(data_dir, name)).size_bytes()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.dates import SECONDS_PER_HOUR, leading_hour, starts_with_hour
-from tillroll.operators.upsert import UpsertTable, replace_by
+from tillroll.operators.upsert import UpsertTable, add_by
 from tillroll.sinks.sql_tables import CatalogTables, SqlTables
 from tillroll.sources.sales import LINE_FIELDS, sales_history
 from tillroll.streaming.runner import on_complete_totals, replay
@@ -64,29 +64,28 @@ def hourly_sales_table(spark: SparkSession, path: str) -> UpsertTable:
 def keep_hourly_shop_sales(sales: DataFrame, table: UpsertTable) -> DataStreamWriter:
     """Upsert each shop's orders, units and revenue per hour of sale, for the shop-hours that a batch changed.
 
-    A line is late if it arrived over an hour after its own hour ended. It counts all the same.
+    A line is late if it arrived over an hour after its own hour ended; it counts all the same. The stream's
+    state holds only the order ids seen. The sums live in the table, which belongs to the stream's checkpoint.
     """
     dated = sales.where(starts_with_hour("order_id"))
     due = F.unix_micros(leading_hour("order_id")) + 2 * SECONDS_PER_HOUR * 10**6
-    lines = dated.select("shop_id", "order_id", "amount", "revenue", (F.unix_micros("arrived_at") > due).alias("late"))
-    new_orders = first_occurrences(dated.select("shop_id", "order_id")).withColumn("new_order", F.lit(True))
-    totals = (
-        lines.unionByName(new_orders, allowMissingColumns=True)
-        .groupBy("shop_id", F.substring("order_id", 1, 10).alias("hour"))
-        .agg(
-            F.count("new_order").alias("n_orders"),
-            F.sum("amount").alias("total_amount"),
-            F.sum("revenue").alias("total_revenue"),
-            F.count_if("late").alias("n_late_lines"),
+    lines = dated.select("order_id", "shop_id", "amount", "revenue", (F.unix_micros("arrived_at") > due).alias("late"))
+    new_orders = first_occurrences(dated.select("order_id", "shop_id")).withColumn("new_order", F.lit(True))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        increments = (
+            batch.groupBy("shop_id", F.substring("order_id", 1, 10).alias("hour"))
+            .agg(
+                F.count("new_order").alias("n_orders"),
+                F.sum("amount").alias("total_amount"),
+                F.sum("revenue").alias("total_revenue"),
+                F.count_if("late").alias("n_late_lines"),
+            )
+            .withColumns({"order_hour": leading_hour("hour"), "order_ym": F.substring("hour", 1, 6)})
         )
-        .withColumns({"order_hour": leading_hour("hour"), "order_ym": F.substring("hour", 1, 6)})
-        .drop("hour")
-    )
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, replace_by("shop_id", "order_hour"))
+        table.upsert(increments.drop("hour"), add_by("order_ym", "shop_id", "order_hour"), str(batch_id))
 
-    return totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return lines.unionByName(new_orders, allowMissingColumns=True).writeStream.foreachBatch(upsert)
 
 
 def live_deduplicated_units(
