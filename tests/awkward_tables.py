@@ -14,7 +14,19 @@ from tests.support import HEADER, Line, utc, write_tables
 NAN, INFINITY = float("nan"), float("inf")
 
 NAMES = ["Tea", "Cà phê", "Bun", "Pie", "Jam", "Egg", "Nut", "Soup", "Roll", "Cake", "Rice", "Ice"]
-ODD_NAMES = [None, "", " ", "TEA", " Tea", "Cà  phê ", 'Pie "XL", hot', "a\\b", "\U0001f375", "～", "#1"]
+ODD_NAMES = [
+    None,
+    "",
+    " ",
+    "TEA",
+    " Tea",
+    "Ca\u0300  phe\u0302 ",
+    'Pie "XL", hot',
+    "a\\b",
+    "\U0001f375",
+    "\uff5e",
+    "#1",
+]
 ODD_ORDER_IDS = [
     *(None, "", "VOID", "2021", "20210", "202101", "2021010", "202101010", "2.02101E+15", " 2021010107001000"),
     *("2021022907001000", "2020022907001000", "2021130107001000", "2021010124001000", "0000010107001000"),
@@ -95,8 +107,12 @@ def _order_lines(draw: random.Random) -> list[Line]:
                 _sometimes(draw, product, [None, product + 100, -1, 2**40]),
                 _sometimes(draw, NAMES[product - 1], ODD_NAMES if product < 4 else [None]),
                 _sometimes(draw, draw.randint(1, 3), [None, 0, -1, -3, 40], 0.12),
-                _sometimes(draw, draw.choice([90.0, 100.0, 110.25, 120.0]), [None, NAN, INFINITY, 0.0, -8.0, 1e6], 0.12),
-                _sometimes(draw, draw.choice([0.0, 0.0, 12.5, 25.0]), [None, NAN, -INFINITY, -25.0, 100.0, 150.0], 0.12),
+                _sometimes(
+                    draw, draw.choice([90.0, 100.0, 110.25, 120.0]), [None, NAN, INFINITY, 0.0, -8.0, 1e6], 0.12
+                ),
+                _sometimes(
+                    draw, draw.choice([0.0, 0.0, 12.5, 25.0]), [None, NAN, -INFINITY, -25.0, 100.0, 150.0], 0.12
+                ),
                 path,
                 arrived_at,
             )
@@ -111,7 +127,9 @@ def _resent_lines(draw: random.Random, lines: list[Line]) -> list[Line]:
     for path in draw.sample(sorted({line.input_file for line in lines}), 60) + ODD_PATHS[:2]:
         original = [line for line in lines if line.input_file == path]
         for days in draw.sample([-30, 1, 200], draw.randint(1, 3)):
-            version = [_sometimes(draw, line, [line._replace(amount=9), line._replace(price=None)], 0.2) for line in original]
+            version = [
+                _sometimes(draw, line, [line._replace(amount=9), line._replace(price=None)], 0.2) for line in original
+            ]
             version = version[draw.randrange(2) :] + draw.sample(lines, draw.randrange(2))
             arrived_at = original[0].arrived_at + timedelta(days=days)
             resent += [line._replace(input_file=path, arrived_at=arrived_at) for line in version]
@@ -138,13 +156,17 @@ def _content(draw: random.Random, header: str) -> str:
         line = ",".join(values.get(title.strip(' "'), "7") for title in titles)
         lines.append(_sometimes(draw, line, ODD_CSV_LINES, 0.1))
     line_end = draw.choice(["\r\n", "\n"])
-    whole = draw.choice(["", "", "﻿"]) + line_end.join(lines) + draw.choice([line_end, line_end, ""])
-    return _sometimes(draw, whole, ["", "﻿", header[:10]])
+    whole = draw.choice(["", "", "\ufeff"]) + line_end.join(lines) + draw.choice([line_end, line_end, ""])
+    return _sometimes(draw, whole, ["", "\ufeff", header[:10]])
 
 
 def _files(draw: random.Random, count: int, headers: list[str]) -> list[tuple]:
-    names = [_file_name(number % 3 + 5, FIRST_HOUR + timedelta(days=number)) for number in range(count)] + ODD_FILE_NAMES
-    return [(name, FIRST_HOUR + timedelta(days=draw.randrange(3)), _content(draw, draw.choice(headers))) for name in names]
+    names = [
+        _file_name(number % 3 + 5, FIRST_HOUR + timedelta(days=number)) for number in range(count)
+    ] + ODD_FILE_NAMES
+    return [
+        (name, FIRST_HOUR + timedelta(days=draw.randrange(3)), _content(draw, draw.choice(headers))) for name in names
+    ]
 
 
 def _copies(draw: random.Random, files: list[tuple]) -> list[tuple]:
@@ -152,14 +174,22 @@ def _copies(draw: random.Random, files: list[tuple]) -> list[tuple]:
     for number, (_, modified_at, content) in enumerate(draw.choices(files[:12], k=15)):
         header, *lines = content.splitlines() or [HEADER]
         lines = draw.sample(lines, len(lines)) + lines[: draw.choice([0, 0, 1])]
-        copies.append((f"copy{number}.csv", modified_at - timedelta(days=draw.randrange(2)), "\n".join([header, *lines])))
+        copies.append(
+            (f"copy{number}.csv", modified_at - timedelta(days=draw.randrange(2)), "\n".join([header, *lines]))
+        )
     return copies
 
 
 def _deliveries(draw: random.Random, stored: list[tuple]) -> list[tuple]:
     files = draw.choices(_files(draw, 40, [HEADER]) + _files(draw, 40, [HEADER]) + stored, k=110)
     return [
-        (number, name, modified_at - timedelta(days=draw.randrange(90)), content, FIRST_HOUR + timedelta(draw.randrange(6)))
+        (
+            number,
+            name,
+            modified_at - timedelta(days=draw.randrange(90)),
+            content,
+            FIRST_HOUR + timedelta(draw.randrange(6)),
+        )
         for number, (name, modified_at, content) in enumerate(files)
     ]
 
@@ -171,5 +201,7 @@ def _listing(draw: random.Random, lines: list[Line]) -> list[tuple]:
     named |= dict.fromkeys(ODD_FILE_NAMES + loaded[:40], hours[7])
     delays = [1800, 3599.999999, 3600, 3900, 7200, 7200.000001, 90_000]
     return [
-        (name, draw.choice([0, 53, 54, 900]), hour + timedelta(seconds=draw.choice(delays))) for name, hour in named.items()
+        (
+            name, draw.choice([0, 53, 54, 900]), hour + timedelta(seconds=draw.choice(delays))
+        ) for name, hour in named.items()
     ]

@@ -28,10 +28,14 @@ def folder(tmp_path):
 def launch(cwd, module, *args):
     environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
     command = [sys.executable, "-m", module, *map(str, args)]
-    return subprocess.Popen(command, cwd=cwd, env=environment, stdout=subprocess.PIPE, stderr=subprocess.DEVNULL, text=True)
+    return subprocess.Popen(
+        command, cwd=cwd, env=environment, stdout=subprocess.PIPE, stderr=subprocess.DEVNULL, text=True
+    )
 
 
-@pytest.mark.parametrize("args", [[], ["e", "4"], ["a"], ["a", "5", "2021"], ["a", "-1"], ["a", "ten"], ["d", "2021-1"]])
+@pytest.mark.parametrize(
+    "args", [[], ["e", "4"], ["a"], ["a", "5", "2021"], ["a", "-1"], ["a", "ten"], ["d", "2021-1"]]
+)
 def test_a_bad_call_prints_the_usage_and_fails(args, capsys):
     assert report.main(args) == 1
     assert "b K MONTH" in capsys.readouterr().out
@@ -58,8 +62,8 @@ def test_ingest_once(spark, folder, tmp_path):
 def test_a_timed_ingest_ends_cleanly_on_sigterm_and_another_run_finishes_its_work(spark, folder, tmp_path):
     target = tmp_path / "sales"
     with launch(tmp_path, "tillroll.cli.ingest", folder, target, "--files", 1, "--seconds", 10**6) as process:
-        deadline = time.monotonic() + 120
-        while not (target / "_spark_metadata" / "0").exists() and process.poll() is None and time.monotonic() < deadline:
+        first_batch, deadline = target / "_spark_metadata" / "0", time.monotonic() + 120
+        while not first_batch.exists() and process.poll() is None and time.monotonic() < deadline:
             time.sleep(0.1)
         process.send_signal(signal.SIGTERM)
         assert process.wait(60) == 0

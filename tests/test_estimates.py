@@ -15,7 +15,8 @@ def test_order_counts_are_close(spark, data_dir):
     exact = query(
         data_dir,
         """SELECT product_id, level, period, count(DISTINCT order_id)
-           FROM (SELECT *, unnest(['month', 'year', 'all']) AS level, unnest([order_ym, order_year, 'all']) AS period FROM sales)
+           FROM (SELECT *, unnest(['month', 'year', 'all']) AS level,
+                        unnest([order_ym, order_year, 'all']) AS period FROM sales)
            WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL""",
     )
     estimates = {tuple(key): estimate for *key, estimate in rows(sketches.approx_orders_per_product(spark, data_dir))}
@@ -49,7 +50,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_popular_baskets_are_all_found_and_rare_ones_are_not(spark, data_dir):
-    baskets = "SELECT string_agg(product_id, ',' ORDER BY product_id) FROM basket_items GROUP BY order_id HAVING count(*) > 1"
+    baskets = """SELECT string_agg(product_id, ',' ORDER BY product_id) FROM basket_items
+                 GROUP BY order_id HAVING count(*) > 1"""
     exact = Counter(basket for (basket,) in query(data_dir, baskets))
     found, n = rows(sketches.approx_frequent_baskets(spark, data_dir)), exact.total()
     assert {basket for basket, count in exact.items() if count >= 0.001 * n} <= {basket for basket, _, _ in found}

@@ -27,7 +27,12 @@ def at(hour):
 
 
 def test_a_real_folder_is_indexed_in_feed_order_and_bad_names_are_set_aside(spark, tmp_path):
-    good = ["Shop-2-20210104-06.csv", "Shop-3-20210104-6.csv", "Shop-10-20210104-06-copy.csv", "Shop-01-20210104-07.csv"]
+    good = [
+        "Shop-2-20210104-06.csv",
+        "Shop-3-20210104-6.csv",
+        "Shop-10-20210104-06-copy.csv",
+        "Shop-01-20210104-07.csv",
+    ]
     bad = {
         "Shop-x-20210104-06.csv": "shop",
         "Shop-1-20210230-06.csv": "date",
@@ -35,7 +40,12 @@ def test_a_real_folder_is_indexed_in_feed_order_and_bad_names_are_set_aside(spar
         "Shop-1-20210104.csv": "hour",
     }
     folder = write_files(tmp_path, dict.fromkeys([*good, *bad, "misc.csv"], HEADER) | {good[0]: ""})
-    expected = [(good[0], 2, at(6), 1, 1), (good[1], 3, at(6), 2, 1), (good[2], 10, at(6), 3, 1), (good[3], 1, at(7), 4, 2)]
+    expected = [
+        (good[0], 2, at(6), 1, 1),
+        (good[1], 3, at(6), 2, 1),
+        (good[2], 10, at(6), 3, 1),
+        (good[3], 1, at(7), 4, 2),
+    ]
     assert_same_rows(folder_manifest(spark, folder, files_per_batch=3), expected)
     assert_same_rows(rejected_names(list_folder(spark, folder)), bad.items())
 
@@ -51,7 +61,7 @@ def test_outages_reach_to_both_ends_of_the_period(spark):
 
 
 def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
-    files = files_of(spark, {"a.csv": "﻿ A ,B,C,D,E\n1,1,1,1\n\n -2 ,2147483648,NaN,x,,extra\n", "empty.csv": ""})
+    files = files_of(spark, {"a.csv": "\ufeff A ,B,C,D,E\n1,1,1,1\n\n -2 ,2147483648,NaN,x,,extra\n", "empty.csv": ""})
     expected = [("A", 2, "int"), ("B", 2, "bigint"), ("C", 2, "double"), ("D", 2, "string"), ("E", 0, "string")]
     assert_same_rows(column_types(files), [("a.csv", number, *column) for number, column in enumerate(expected, 1)])
 
@@ -94,7 +104,7 @@ def test_an_export_has_one_file_per_shop_and_hour_and_loads_unchanged(spark, tmp
     export_shop_hours(table(spark, "order_lines", [Line("2019010100001000"), Line("old")]), str(tmp_path))
     placed = [
         *[Line("2021010107007000", 1, ' Pie "XL", hot ', -1, 0.1, None)] * 20,
-        Line("20210101070007001", None, "Cà phê", None, 1e21, 12.5),
+        Line("20210101070007001", None, "Ca\u0300 phe\u0302", None, 1e21, 12.5),
         Line("20210101081234000", 2, None),
     ]
     export_shop_hours(table(spark, "order_lines", [*placed, Line("VOID"), Line(None)]).repartition(5), str(tmp_path))

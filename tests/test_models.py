@@ -41,7 +41,8 @@ def test_product_rank_solves_the_pagerank_equation(spark, data_dir):
     products, weights = matrix_of(
         query(
             data_dir,
-            """SELECT a.product_id, b.product_id AS other, count(*) FROM basket_items a JOIN basket_items b USING (order_id)
+            """SELECT a.product_id, b.product_id AS other, count(*)
+               FROM basket_items a JOIN basket_items b USING (order_id)
                WHERE a.product_id <> b.product_id GROUP BY ALL""",
         )
     )
@@ -55,7 +56,8 @@ def test_product_rank_solves_the_pagerank_equation(spark, data_dir):
 def test_price_response_equals_least_squares(spark, data_dir):
     observations = defaultdict(list)
     usable = """SELECT product_id, amount, price, discount FROM sales JOIN menu_products USING (product_id)
-                WHERE amount > 0 AND price > 0 AND price BETWEEN min_price AND max_price AND discount BETWEEN 0 AND 100"""
+                WHERE amount > 0 AND price > 0 AND price BETWEEN min_price AND max_price
+                AND discount BETWEEN 0 AND 100"""
     for product, amount, price, discount in query(data_dir, usable):
         observations[product].append((np.log(amount), 1, np.log(price), discount / 100))
     found = {product: rest for product, *rest in rows(price_response_model(spark, data_dir))}
@@ -96,9 +98,11 @@ def test_recommendations_bring_back_good_sellers_that_were_hidden(spark, typical
         typical,
         """SELECT shop_id, product_id FROM sales JOIN menu_products USING (product_id)
            WHERE shop_id SIMILAR TO '[1-9].*' AND amount > 0 GROUP BY 1, 2
-           QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY sum(amount) DESC, product_id) IN (10, 15, 20, 25)""",
+           QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY sum(amount) DESC, product_id)
+                   IN (10, 15, 20, 25)""",
     )
-    visible = sales.join(spark.createDataFrame(hidden, ["shop_id", "product_id"]), ["shop_id", "product_id"], "left_anti")
+    pair = ["shop_id", "product_id"]
+    visible = sales.join(spark.createDataFrame(hidden, pair), pair, "left_anti")
     suggested = set(rows(peers.recommend_products(visible, menu, 10).select("shop_id", "product_id")))
 
     sold = rows(visible.where("amount > 0").join(menu, "product_id", "left_semi").select("shop_id", "product_id"))
@@ -124,7 +128,9 @@ def test_segments_are_a_settled_division_numbered_by_lowest_shop(spark, data_dir
     counts = """SELECT shop, hour(order_hour), count(DISTINCT order_id) AS n FROM sales WHERE well_formed GROUP BY 1, 2
                 QUALIFY sum(n) OVER (PARTITION BY shop) >= 30"""
     shops, matrix = matrix_of(query(data_dir, counts))
-    found_shops, n_orders, segments, distances = map(np.array, zip(*sorted(rows(shop_segments(spark, data_dir))), strict=True))
+    found_shops, n_orders, segments, distances = map(
+        np.array, zip(*sorted(rows(shop_segments(spark, data_dir))), strict=True)
+    )
     assert (list(found_shops), list(n_orders)) == (shops, list(matrix.sum(axis=1)))
     assert list(dict.fromkeys(segments)) == [1, 2, 3, 4]
     profiles = matrix / matrix.sum(axis=1, keepdims=True)
@@ -158,7 +164,9 @@ def test_the_revenue_forecast_learns_a_weekly_pattern_and_a_trend(spark):
         return (1000 + (day - NEW_YEAR).days * shop) * [1, 1, 1, 1, 2, 3, 0][day.weekday()]
 
     days = [NEW_YEAR - timedelta(back) for back in range(1, 351)]
-    lines = [Line(f"{day:%Y%m%d}", price=takings(shop, day), input_file=f"Shop-{shop}-") for shop in (0, 2) for day in days]
+    lines = [
+        Line(f"{day:%Y%m%d}", price=takings(shop, day), input_file=f"Shop-{shop}-") for shop in (0, 2) for day in days
+    ]
     for shop, day, forecast, _ in rows(forecast_revenue(sales_of(spark, lines), NEW_YEAR, 14)):
         assert forecast == pytest.approx(takings(int(shop), day), rel=0.03)
 
@@ -186,13 +194,27 @@ def test_later_lines_never_change_a_forecast(spark, awkward, forecast):
     assert_same_rows(informed.select(informed.columns[:3]), rows(blind.select(blind.columns[:3])))
 
 
+@pytest.mark.parametrize("forecast", [forecast_week, lambda sales, start: forecast_revenue(sales, start, 7)])
+def test_one_absurd_day_hardly_moves_a_forecast(spark, forecast):
+    steady = [Line(f"{NEW_YEAR - timedelta(back):%Y%m%d}", amount=10) for back in range(1, 200)]
+    calm, shaken = (
+        sum(row[2] for row in rows(forecast(sales_of(spark, lines), NEW_YEAR)))
+        for lines in (steady, steady + [Line("20211220", amount=10)] * 5000)
+    )
+    assert shaken == pytest.approx(calm, rel=0.1)
+
+
 def completion_hits(spark, data_dir):
     """Check the form of every suggestion, and count its hits and those of suggesting the most popular products."""
-    baskets = dict(query(data_dir, "SELECT order_id, list(product_id ORDER BY product_id) FROM basket_items GROUP BY 1"))
+    baskets = dict(
+        query(data_dir, "SELECT order_id, list(product_id ORDER BY product_id) FROM basket_items GROUP BY 1")
+    )
     popularity = Counter(product for order_id, items in baskets.items() if order_id < "2022" for product in items)
     popular = [product for product, _ in popularity.most_common()]
     found = rows(completion.basket_completion_model(spark, data_dir))
-    assert sorted(row[0] for row in found) == sorted(key for key, items in baskets.items() if key >= "2022" and items[1:])
+    assert sorted(row[0] for row in found) == sorted(
+        key for key, items in baskets.items() if key >= "2022" and items[1:]
+    )
     hits = popular_hits = 0
     for order_id, hidden, suggestions, hit in found:
         items, suggested = baskets[order_id], set(map(int, suggestions.split(",")))
@@ -254,7 +276,14 @@ def test_every_ordered_product_gets_one_category_row(spark, awkward):
 def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark, no_shortcuts):
     draw = random.Random(9)
     ordinary = [
-        Line(f"202101{day:02d}{hour:02d}001{number:03d}", product, "Tea", draw.randint(1, 3), 100.0 * product + number, 5.0)
+        Line(
+            f"202101{day:02d}{hour:02d}001{number:03d}",
+            product,
+            "Tea",
+            draw.randint(1, 3),
+            100.0 * product + number,
+            5.0,
+        )
         for day in range(1, 29)
         for hour in range(8, 18)
         for number in range(8)

@@ -17,14 +17,16 @@ from tillroll.operators.itemsets import ITEMS_PER_STRIP, frequent_sets, merge_ba
 from tillroll.operators.kmeans import cluster
 from tillroll.operators.pagerank import pagerank
 from tillroll.operators.quantiles import median, quantile, value_positions
-from tillroll.operators.ranking import highest_first, with_rank, with_running_total
+from tillroll.operators.ranking import highest_first, with_rank, with_running_totals
 
 pytestmark = pytest.mark.usefixtures("no_shortcuts")
 
 
 def test_running_totals_are_right_for_groups_that_span_many_ranges(spark):
     draw = random.Random(1)
-    groups = {key: [draw.randint(-5, 9) for _ in range(size)] for key, size in [(None, 150), ("a", 1), ("hot", 400), ("z", 9)]}
+    groups = {
+        key: [draw.randint(-5, 9) for _ in range(size)] for key, size in [(None, 150), ("a", 1), ("hot", 400), ("z", 9)]
+    }
     data = [(key, index, weight) for key, weights in groups.items() for index, weight in enumerate(weights)]
     frame = spark.createDataFrame(draw.sample(data, len(data)), "key string, index int, weight int")
     expected = [
@@ -32,7 +34,7 @@ def test_running_totals_are_right_for_groups_that_span_many_ranges(spark):
         for key, weights in groups.items()
         for index, so_far in enumerate(accumulate(weights))
     ]
-    assert_same_rows(with_running_total(frame, ["key"], ["index"], F.col("weight")), expected)
+    assert_same_rows(with_running_totals(frame, ["key"], ["index"], weight=F.col("weight")), expected)
 
 
 def test_a_whole_table_is_ranked_with_nulls_last_and_ties_by_key(spark):
@@ -114,7 +116,9 @@ def test_kmeans_finds_the_best_of_all_divisions_however_the_points_are_spread(sp
     matrix = np.random.default_rng(6).random((9, 4))
 
     def cost(labels):
-        return sum(((matrix[labels == label] - matrix[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+        return sum(
+            ((matrix[labels == label] - matrix[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels)
+        )
 
     least = min(cost(np.array((0, *labels))) for labels in product(range(3), repeat=8))
     found = cluster(points_of(spark, matrix), "id", 3).select("id", "cluster", "distance")
@@ -131,12 +135,18 @@ def test_neighbours_are_mostly_the_true_ones_with_exact_cosines(spark, monkeypat
     monkeypatch.setattr(neighbours, "TILE_SIDE", 100)
     generator = np.random.default_rng(7)
     tastes = generator.dirichlet(np.full(80, 0.3), size=5)
-    matrix = np.array([generator.multinomial(generator.integers(20, 500), tastes[max(n % 7 - 2, 0)]) for n in range(600)])
-    entries = [(f"{row:03d}", int(column), int(matrix[row, column])) for row, column in zip(*matrix.nonzero(), strict=True)]
+    matrix = np.array(
+        [generator.multinomial(generator.integers(20, 500), tastes[max(n % 7 - 2, 0)]) for n in range(600)]
+    )
+    entries = [
+        (f"{row:03d}", int(column), int(matrix[row, column])) for row, column in zip(*matrix.nonzero(), strict=True)
+    ]
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T - np.eye(len(matrix))
 
-    found = rows(neighbours.nearest_neighbours(spark.createDataFrame(entries, "id string, feature bigint, value bigint"), 3))
+    found = rows(
+        neighbours.nearest_neighbours(spark.createDataFrame(entries, "id string, feature bigint, value bigint"), 3)
+    )
     third_best = np.sort(cosines, axis=1)[:, -3]
     assert len({(a, b) for a, b, _, _ in found}) == len(found) == 3 * len(matrix)
     assert all(math.isclose(similarity, cosines[int(a), int(b)]) for a, b, similarity, _ in found)
@@ -144,7 +154,9 @@ def test_neighbours_are_mostly_the_true_ones_with_exact_cosines(spark, monkeypat
 
 
 def test_tied_neighbours_go_by_id_and_unrelated_vectors_have_none(spark):
-    entries = [(name, feature, scale * feature) for scale, name in enumerate(["9", "10", "2", "3"], 1) for feature in (1, 3)]
+    entries = [
+        (name, feature, scale * feature) for scale, name in enumerate(["9", "10", "2", "3"], 1) for feature in (1, 3)
+    ]
     frame = spark.createDataFrame([*entries, ("alone", -5, 1)], "id string, feature bigint, value bigint")
     found = defaultdict(list)
     for name, neighbour, _, _ in rows(neighbours.nearest_neighbours(frame, 2).orderBy("rank")):

@@ -85,7 +85,10 @@ def test_a_year_of_shop_revenue_adds_up_to_its_product_revenue(spark, typical):
     sales = sales_history(spark, typical)
     months = [standard.shop_revenue_in_month(sales, f"2021-{month:02d}") for month in range(1, 13)]
     *by_shop, by_product = (
-        report.agg(F.sum("total_revenue")).first()[0] for report in [*months, standard.product_revenue_in_year(sales, 2021)]
+        report.agg(F.sum("total_revenue")).first()[0] for report in [
+            *months,
+            standard.product_revenue_in_year(sales, 2021),
+        ]
     )
     assert sum(by_shop) == pytest.approx(by_product)
 
@@ -112,7 +115,9 @@ def test_single_calls_and_tables_of_calls_follow_the_same_rules(spark):
         (["d", "2021-03"], "revenue_per_shop_202103", "ShopID,TotalRevenue", "3,200.0"),
     ],
 )
-def test_the_job_replaces_its_folder_with_one_sorted_file(spark, dirty, tmp_path, no_shortcuts, args, folder, header, first_row):
+def test_the_job_replaces_its_folder_with_one_sorted_file(
+    spark, dirty, tmp_path, no_shortcuts, args, folder, header, first_row
+):
     write_files(tmp_path / "results" / folder, {"stale.csv": "left from an earlier run"})
     call = parse_call(args)
     saved = run_report(spark, call, str(tmp_path / "dirty"), str(tmp_path / "results"))
@@ -125,7 +130,9 @@ def test_the_job_replaces_its_folder_with_one_sorted_file(spark, dirty, tmp_path
 
 def test_the_job_prints_twenty_rows_uncut(spark, tmp_path, capsys):
     lines = [f"2021010107001000,{number},{'long name ' * 9}{number},{number},1,0" for number in range(30)]
-    run_report(spark, parse_call(["a", "25"]), write_files(tmp_path, {"a.csv": csv_text(*lines)}), str(tmp_path / "out"))
+    run_report(
+        spark, parse_call(["a", "25"]), write_files(tmp_path, {"a.csv": csv_text(*lines)}), str(tmp_path / "out")
+    )
     assert capsys.readouterr().out.count("long name " * 9) == 20
 
 

@@ -75,7 +75,7 @@ def test_a_listing_includes_empty_files(spark, tmp_path):
 
 
 def test_landed_files_read_back_byte_for_byte_with_their_time(spark, tmp_path):
-    files = CLEAN_FILES | {"a b+%41.csv.gz": "﻿no line end"}
+    files = CLEAN_FILES | {"a b+%41.csv.gz": "\ufeffno line end"}
     stored = table(spark, "shop_files", [(name, utc("2021-03-04 05:06"), text) for name, text in files.items()])
     assert land_files(stored, str(tmp_path / "new folder")) == len(files)
     landed = read_folder(spark, str(tmp_path / "new folder"))
@@ -108,7 +108,9 @@ def test_foreign_orders_become_sales_lines(spark):
     lines = to_sales_lines(
         spark.createDataFrame(items, "order_key bigint, product_id bigint, quantity double, discount_rate double"),
         spark.createDataFrame(orders, "order_key bigint, order_day date, hour_of_day int, shop int, sequence_no int"),
-        spark.createDataFrame([(7, "Tea", 9.5), (8, None, float("inf"))], "product_id long, product_name string, price double"),
+        spark.createDataFrame(
+            [(7, "Tea", 9.5), (8, None, float("inf"))], "product_id long, product_name string, price double"
+        ),
     )
     tea = ("20210102031234005", 7, "Tea", 2, 9.5, 13.0, "1234")
     assert_same_rows(lines, [tea, tea, (None, 8, None, None, None, None, None)])

@@ -132,7 +132,8 @@ def test_served_tables_follow_a_landing_folder_across_a_restart(spark, tmp_path,
     write_files(landing, dict(list(CLEAN_FILES.items())[:2]))
     for _ in range(2):
         landed = stream_sales(spark, str(landing), 60)
-        start(lambda sales: reports.keep_result_tables(sales, catalog), landed, str(tmp_path / "state")).awaitTermination()
+        query = start(lambda sales: reports.keep_result_tables(sales, catalog), landed, str(tmp_path / "state"))
+        query.awaitTermination()
         land_the_rest_late(landing)
     for name, expected in CLEAN_RESULT_TABLES.items():
         assert_same_rows(catalog.read(name), expected)

@@ -43,7 +43,9 @@ def test_one_month_is_rebuilt_without_touching_the_others(spark, catalog):
     other_files = {path for path in spark.table(name).inputFiles() if "order_ym=202101" not in path}
     amounts = f"SELECT order_ym, amount FROM {name}"
 
-    rebuild_month(table(spark, "order_lines", [JANUARY._replace(amount=5), FEBRUARY._replace(amount=9)]), name, "2021-01")
+    rebuild_month(
+        table(spark, "order_lines", [JANUARY._replace(amount=5), FEBRUARY._replace(amount=9)]), name, "2021-01"
+    )
     assert_same_rows(spark.sql(amounts), [("202101", 5), ("202102", 1), (None, 1)])
     rebuild_month(table(spark, "order_lines", []), name, "2021-01")
     assert_same_rows(spark.sql(amounts), [("202102", 1), (None, 1)])

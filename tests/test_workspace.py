@@ -64,6 +64,8 @@ def test_an_upsert_survives_failed_tasks(spark, tmp_path):
 
 
 def test_landing_survives_failed_tasks(spark, tmp_path):
-    files = spark.range(0, 6, 1, 2).selectExpr("id || '.csv' AS file_name", "now() AS modified_at", "string(id) AS content")
+    files = spark.range(0, 6, 1, 2).selectExpr(
+        "id || '.csv' AS file_name", "now() AS modified_at", "string(id) AS content"
+    )
     assert land_files(failing_once(files), str(tmp_path)) == 6
     assert {path.name: path.read_text() for path in tmp_path.glob("*.csv")} == {f"{n}.csv": str(n) for n in range(6)}

@@ -38,7 +38,9 @@ def _parser() -> argparse.ArgumentParser:
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--database", default="default", help="a database of Spark's catalog (default: %(default)s)")
     target.add_argument("--jdbc-url", help="an outside database instead")
-    parser.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="a JSON object of user, password and so on")
+    parser.add_argument(
+        "--jdbc-properties", type=Path, metavar="FILE", help="a JSON object of user, password and so on"
+    )
     commands = parser.add_subparsers(required=True)
 
     publish = commands.add_parser("publish", help="replace the tables with the reports over a folder of shop files")

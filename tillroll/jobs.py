@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         corrections.resent_file_changes,
         monthly_totals.incremental_monthly_totals,
         deduplication.deduplicate_lines,
+        deduplication.copied_revenue_by_shop,
         orders.order_totals,
         lines.line_quality_by_shop,
         lines.menu_price_compliance,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         product_names.product_name_variants,
         product_names.product_name_history,
         product_names.product_identity_groups,
+        product_names.top_product_groups,
         rankings.top_products_every_month,
         rankings.top_products_per_shop,
         rankings.product_abc_classes,
@@ -93,6 +95,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reports.live_top_products_in_month,
         reports.live_product_revenue,
         reports.live_shop_revenue,
+        reports.live_result_tables,
         redelivery.feed_to_result_tables,
         redelivery.live_corrected_shop_revenue,
         distinct.live_hourly_shop_sales,

@@ -29,7 +29,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     error of every score is at most ``tolerance``.
     """
     # The links are shuffled once and then stay in place; each pass moves only a few numbers per node.
-    with cached(links.repartition("node")) as links:
+    with cached(links.repartition(links.sparkSession.sparkContext.defaultParallelism, "node")) as links:
         # Scores are scaled to a mean of 1, so every node's share of the random jump is 1 - damping.
         state = (
             links.groupBy("node")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import with_running_total
+from tillroll.operators.ranking import with_running_totals
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str, *extra_aggregates: Column) -> DataFrame:
@@ -21,18 +21,18 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str, *extra_agg
     A null value has a row, so that ``extra_aggregates`` see all input, but it takes no place.
     """
     counted = rows.groupBy(*keys, value).agg(F.count(value).alias("n_values"), *extra_aggregates)
-    return with_running_total(counted, keys, [value], F.col("n_values"))
+    return with_running_totals(counted, keys, [value], values=F.col("n_values"))
 
 
 def quantile(value: str, share: float) -> Column:
     """The value at position ``ceil(share * n)`` of a group's ``n`` ascending values."""
-    return _value_at(value, f"ceil({share}BD * group_total)")
+    return _value_at(value, f"ceil({share}BD * values_in_group)")
 
 
 def median(value: str) -> Column:
     """A group's middle value, or the mean of the middle two."""
-    return (_value_at(value, "(group_total + 1) div 2") + _value_at(value, "group_total div 2 + 1")) / 2
+    return (_value_at(value, "(values_in_group + 1) div 2") + _value_at(value, "values_in_group div 2 + 1")) / 2
 
 
 def _value_at(value: str, position: str) -> Column:
-    return F.expr(f"min({value}) FILTER (WHERE running_total >= {position})")
+    return F.expr(f"min({value}) FILTER (WHERE values_so_far >= {position})")

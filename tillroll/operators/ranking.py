@@ -38,43 +38,49 @@ def top_per_group(
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank_column: str) -> DataFrame:
     """Number all rows of each group from 1, as a bigint. Without keys the whole table is one group."""
-    numbered = with_running_total(rows, keys, order, F.lit(1))
-    return numbered.drop("group_total").withColumnRenamed("running_total", rank_column)
+    numbered = with_running_totals(rows, keys, order, rows_counted=F.lit(1))
+    return numbered.select(*rows.columns, F.col("rows_counted_so_far").alias(rank_column))
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **weights: Column
 ) -> DataFrame:
-    """Add ``running_total``, the sum of ``weight`` up to and including each row, and ``group_total``.
+    """For each named weight add ``<name>_so_far``, its sum up to and including the row, and ``<name>_in_group``.
 
     ``order`` must tell all rows of a group apart. The rows are cut into ranges of equal size, however uneven
     the groups are. Each range is summed on its own and then shifted by what its group holds in earlier ranges.
     """
+    added = {"_range": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
+    added |= {f"_{name}": weight for name, weight in weights.items()}
     # Range bounds are sampled, so the cut is fixed before two branches read it.
-    ranged = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
-    ).withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-
-    # Only groups that cross a range bound need a shift: at most two rows per range, hence the broadcast.
-    across = Window.partitionBy("_group")
-    earlier = across.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumns(added))
+
+    in_range = Window.partitionBy("_range", *keys)
+    up_to_row = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {}
+    for name in weights:
+        totals[f"{name}_so_far"] = F.zeroifnull(f"_{name}_before") + F.sum(f"_{name}").over(up_to_row)
+        totals[f"{name}_in_group"] = F.coalesce(f"_{name}_in_group", F.sum(f"_{name}").over(in_range))
+    shifted = ranged.join(F.broadcast(_range_shifts(ranged, list(weights))), ["_group", "_range"], "left")
+    return shifted.withColumns(totals).select(*rows.columns, *totals)
+
+
+def _range_shifts(ranged: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What a group holds in earlier ranges and in all of them, for the groups that cross a range's bounds.
+
+    A range has two bounds, so this has at most two rows per range however many groups there are.
+    """
+    all_ranges = "PARTITION BY _group"
+    earlier_ranges = f"{all_ranges} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
         ranged.groupBy("_group", "_range")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
+        .agg(*(F.expr(f"sum(_{name}) AS _{name}") for name in names))
+        .selectExpr(
             "_group",
             "_range",
-            F.sum("_weight").over(earlier).alias("_before"),
-            F.sum("_weight").over(across).alias("_total"),
-            F.count("*").over(across).alias("_ranges"),
+            f"count(*) OVER ({all_ranges}) AS _n_ranges",
+            *(f"sum(_{name}) OVER ({earlier_ranges}) AS _{name}_before" for name in names),
+            *(f"sum(_{name}) OVER ({all_ranges}) AS _{name}_in_group" for name in names),
         )
-        .where("_ranges > 1")
-    )
-
-    within = Window.partitionBy("_range", *keys)
-    so_far = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(shifts), ["_group", "_range"], "left").select(
-        *rows.columns,
-        (F.zeroifnull("_before") + F.sum("_weight").over(so_far)).alias("running_total"),
-        F.coalesce("_total", F.sum("_weight").over(within)).alias("group_total"),
+        .where("_n_ranges > 1")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.filesystem import HadoopPath
-from tillroll.sinks.parquet_tables import replace_partitions, replace_table
+from tillroll.sinks.parquet_tables import clustered, replace_partitioned_table, replace_partitions, tasks_sized_for
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -32,7 +32,8 @@ class UpsertTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
-        replace_table(rows, self.path, [self.partition_column])
+        with tasks_sized_for(rows):
+            replace_partitioned_table(clustered(rows, self.partition_column), self.path, self.partition_column)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or some of its partitions. A table that was never written is empty."""
@@ -51,8 +52,10 @@ class UpsertTable:
         marker = f"change-{quote(change_id or uuid.uuid4().hex, safe='')}"
         received, touched = self._receive(changes)
         if touched and not self._journal("applied", marker).exists():
-            merged = merge(self.read(touched), received).hint("rebalance", self.partition_column)
-            merged.write.mode("overwrite").parquet(str(self._journal("staged")))
+            stored = self.read(touched)
+            with tasks_sized_for(stored, received):
+                merged = clustered(merge(stored, received), self.partition_column)
+                merged.write.mode("overwrite").parquet(str(self._journal("staged")))
             self._journal("staged", "_complete", marker).touch()
             self._apply_staged(marker)
         return touched
@@ -73,7 +76,7 @@ class UpsertTable:
 
     def _apply_staged(self, marker: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(str(self._journal("staged")))
-        replace_partitions(staged, self.path, [self.partition_column])
+        replace_partitions(staged, self.path, self.partition_column)
         self._journal("applied", marker).touch()
 
     def _journal(self, *names: str) -> HadoopPath:

@@ -23,7 +23,8 @@ def learn_categories(lines: DataFrame, resolution: float = 1.5) -> DataFrame:
     # An order gives each of its products one vote in all, so that bulk orders do not drown the others.
     votes = baskets.rows.where("size(items) > 1").selectExpr("items", "weight / (size(items) - 1) AS weight")
     links = checkpoint(both_directions(pair_counts(baskets._replace(rows=votes))).toDF("node", "neighbour", "weight"))
-    members = checkpoint(item_counts(baskets).toDF("node", "n_orders").join(find_communities(links, resolution), "node", "left"))
+    products = item_counts(baskets).toDF("node", "n_orders")
+    members = checkpoint(products.join(find_communities(links, resolution), "node", "left"))
     names = members.groupBy("community").agg(F.expr("min(struct(-n_orders, node)).node AS category_id"))
     return members.join(names, "community", "left").selectExpr(
         "node AS product_id", "category_id", "n_orders", "share AS affinity"

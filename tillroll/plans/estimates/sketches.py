@@ -19,6 +19,9 @@ HLL_LOG_REGISTERS = 13
 # A quantile is off by at most one part in this many of its group's orders.
 QUANTILE_ACCURACY = 1000
 
+# The sketches of all tasks are merged in two steps, so that no task has to read them all.
+_SKETCHES_PER_MERGE = 256
+
 
 def monthly_order_sketches(sales: DataFrame) -> DataFrame:
     """A ``sketch`` of the order ids per product and month. Sketches of later loads can simply be appended."""
@@ -49,7 +52,9 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
         .withColumn("shop", order_shop())
         .rollup("shop")
-        .agg(F.count("*").alias("n_orders"), F.percentile_approx("value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
+        .agg(
+            F.count("*").alias("n_orders"), F.percentile_approx("value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q")
+        )
         .selectExpr("shop", "n_orders", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
@@ -62,13 +67,18 @@ def popular_baskets(lines: DataFrame, min_share: float) -> DataFrame:
     """
     # The sketch undercounts by at most 3.5 / tracked of all orders.
     tracked = math.ceil(16 / min_share)
-    return (
+    sketches = (
         order_baskets(lines)
         .where("size(items) > 1")
-        .selectExpr(
-            "count(*) AS n_orders",
-            f"approx_top_k(array_join(items, ','), {math.ceil(2 / min_share)}, {tracked}) AS counted",
-        )
+        .selectExpr("array_join(items, ',') AS basket", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS tasks")
+        .groupBy("tasks")
+        .agg(F.expr("count(*) AS n_orders"), F.expr(f"approx_top_k_accumulate(basket, {tracked}) AS sketch"))
+    )
+    most_counted = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / min_share)})"
+    # Combining no sketches at all is an error; grouping by a constant gives no row instead.
+    return (
+        sketches.groupBy(F.lit("all"))
+        .agg(F.sum("n_orders").alias("n_orders"), F.expr(most_counted).alias("counted"))
         .selectExpr("inline(counted) AS (basket, approx_orders)", "n_orders")
         .where(F.col("approx_orders") >= F.col("n_orders") * (0.75 * min_share))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_text import to_double
 from tillroll.functions.file_names import is_csv
 from tillroll.functions.order_ids import identifies_order
+from tillroll.sinks.parquet_tables import replace_partitioned_table
 from tillroll.sources.files import data_lines, with_text_fields
 from tillroll.sources.sales import LINE_FIELDS
 from tillroll.sources.tables import read_file_table
@@ -58,7 +59,7 @@ def load_checked(files: DataFrame, folder: str) -> CheckedLoad:
         *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in LINE_FIELDS),
         "if(reason IS NULL, 'clean', 'quarantine') AS `table`",
     )
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(folder)
+    replace_partitioned_table(routed, folder, "table")
     stored = files.sparkSession.read.schema(routed.schema).parquet(folder)
     return CheckedLoad(
         clean=stored.where("`table` = 'clean'").select("file_name", "line_no", *LINE_FIELDS),

@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.models.peaks import plausible_ceiling
 from tillroll.sources.sales import sales_history, units_sold, with_order_day
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, materialize
 
 # Days after which a sale counts half: toward a shop's or a product's current volume, and toward the slower
 # changing preference of one shop for one product.
 VOLUME_HALF_LIFE = 21
 PREFERENCE_HALF_LIFE = 120
 
-# A shop is taken to have sold this many extra units of each product, exactly as expected.
+# Every comparison of units sold with units expected starts from this many of each.
 PRIOR_UNITS = 4
 
 
@@ -30,7 +31,8 @@ def smooth_demand(sales: DataFrame, smoothing: float) -> DataFrame:
         with_order_day(units_sold(sales))
         .groupBy("shop_id", "product_id", "order_day")
         .agg(F.sum("amount").alias("units"))
-        .withColumns({"recency": F.row_number().over(newest_first), "previous_day": F.lead("order_day").over(newest_first)})
+        .withColumn("recency", F.row_number().over(newest_first))
+        .withColumn("previous_day", F.lead("order_day").over(newest_first))
         .groupBy("shop_id", "product_id")
         .agg(
             F.expr("count(*) AS n_days"),
@@ -50,32 +52,53 @@ def forecast_week(sales: DataFrame, start: date) -> DataFrame:
     product this shop has been selling than its size would suggest. Pooling like this is what makes a
     forecast possible for a product that a shop sells once a month.
     """
-    pairs = checkpoint(
-        with_order_day(units_sold(sales))
-        .withColumn("age", F.expr(f"datediff(DATE '{start}', order_day) - 1"))
-        .groupBy("shop_id", "product_id")
-        .agg(
-            F.expr(f"sum(amount * pow(0.5, age / {VOLUME_HALF_LIFE})) FILTER (WHERE age >= 0) AS recent"),
-            F.expr(f"sum(amount * pow(0.5, age / {PREFERENCE_HALF_LIFE})) FILTER (WHERE age >= 0) AS lasting"),
-            F.expr("max(age) + 1 AS days_known"),
-            F.expr(f"bool_or(age >= 0 AND order_day >= add_months(DATE '{start}', -2)) AS current"),
-            F.expr("sum(if(age BETWEEN -7 AND -1, amount, 0)) AS actual_amount"),
-        )
-    )
-    weight_of_days = f"(1 - pow(0.5, max(days_known) / {VOLUME_HALF_LIFE})) / (1 - pow(0.5, 1 / {VOLUME_HALF_LIFE}))"
+    pairs = checkpoint(_decayed_units(with_order_day(units_sold(sales)), start))
+    decay = f"{0.5 ** (1 / VOLUME_HALF_LIFE)!r}D"
     shops = pairs.groupBy("shop_id").agg(
-        F.expr(f"try_divide(sum(recent), {weight_of_days}) AS shop_daily"), F.sum("lasting").alias("shop_lasting")
+        F.expr(f"try_divide(sum(recent) * (1 - {decay}), 1 - pow({decay}, max(days_known))) AS shop_daily"),
+        F.expr("sum(lasting) AS shop_lasting"),
     )
-    products = pairs.groupBy("product_id").agg(
-        *(F.try_divide(F.sum(name), pairs.agg(F.sum(name)).scalar()).alias(f"{name}_share") for name in ("recent", "lasting"))
+    products = (
+        pairs.groupBy("product_id")
+        .agg(F.sum("recent").alias("recent"), F.sum("lasting").alias("lasting"))
+        .withColumn("chain", pairs.selectExpr("struct(sum(recent) AS recent, sum(lasting) AS lasting)").scalar())
+        .selectExpr("*", "try_divide(lasting, chain.lasting) AS share")
+        .selectExpr("product_id", "share", f"{_cautious_ratio('recent', 'chain.recent * share')} AS momentum")
     )
-    preference = f"(lasting + {PRIOR_UNITS}) / (shop_lasting * lasting_share + {PRIOR_UNITS})"
+    forecast = f"7 * shop_daily * share * momentum * {_cautious_ratio('lasting', 'shop_lasting * share')}"
     return (
         pairs.where("current")
         .join(shops, "shop_id")
         .join(products, "product_id")
-        .selectExpr(
-            "shop_id", "product_id", f"7 * shop_daily * recent_share * {preference} AS forecast_amount", "actual_amount"
+        .selectExpr("shop_id", "product_id", f"{forecast} AS forecast_amount", "actual_amount")
+    )
+
+
+def _cautious_ratio(seen_units: str, expected_units: str) -> str:
+    """Seen over expected, drawn toward 1 where both are small."""
+    return f"({seen_units} + {PRIOR_UNITS}) / ({expected_units} + {PRIOR_UNITS})"
+
+
+def _decayed_units(sold: DataFrame, start: date) -> DataFrame:
+    """Per shop and product, its earlier units under both half-lives, and its actual units in the week."""
+    peak_days = materialize(
+        sold.where(f"order_day < DATE '{start}'")
+        .groupBy("shop_id", "order_day")
+        .agg(F.sum("amount").alias("units"))
+        .withColumn("credible_share", plausible_ceiling("units") / F.col("units"))
+        .where("credible_share < 1")
+    )
+    learnt = "if(age >= 0, amount * coalesce(credible_share, 1), NULL)"
+    return (
+        sold.join(peak_days, ["shop_id", "order_day"], "left")
+        .withColumn("age", F.expr(f"datediff(DATE '{start}', order_day) - 1"))
+        .groupBy("shop_id", "product_id")
+        .agg(
+            F.expr(f"sum({learnt} * pow(0.5, age / {VOLUME_HALF_LIFE})) AS recent"),
+            F.expr(f"sum({learnt} * pow(0.5, age / {PREFERENCE_HALF_LIFE})) AS lasting"),
+            F.expr("max(age) + 1 AS days_known"),
+            F.expr(f"bool_or(age >= 0 AND order_day >= add_months(DATE '{start}', -2)) AS current"),
+            F.expr("sum(if(age BETWEEN -7 AND -1, amount, 0)) AS actual_amount"),
         )
     )
 

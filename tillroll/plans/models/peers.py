@@ -43,7 +43,7 @@ def recommend_products(sales: DataFrame, menu: DataFrame, k: int, n_peers: int =
         nearest_neighbours(sold.selectExpr("shop_id AS id", "product_id AS feature", "sqrt(units) AS value"), n_peers)
         .join(sizes.toDF("neighbour", "peer_units"), "neighbour")
         .selectExpr("id AS shop_id", "neighbour AS peer", "pow(similarity, 8) AS trust", "peer_units")
-        .selectExpr("shop_id", "peer", "peer_units", "trust / sum(trust * peer_units) OVER (PARTITION BY shop_id) AS weight")
+        .selectExpr("*", "trust / sum(trust * peer_units) OVER (PARTITION BY shop_id) AS weight")
     )
     stocking = "sum(weight * peer_units)"
     share = f"sum(weight * units) / ({stocking} + {NON_STOCKIST_WEIGHT} * (1 - {stocking}))"

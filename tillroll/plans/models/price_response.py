@@ -13,7 +13,7 @@ MAX_SQUARED_CORRELATION = 0.999999
 
 
 def fit_price_response(sales: DataFrame, menu: DataFrame, min_lines: int) -> DataFrame:
-    """Per menu product, least squares for ``ln(amount) = intercept + elasticity * ln(price) + effect * discount / 100``.
+    """Per menu product, the least-squares fit of ``ln(amount)`` on ``ln(price)`` and ``discount / 100``.
 
     Only lines priced within the menu's range and discounted by 0 to 100 percent are used. The coefficients
     follow from means and covariances, so a product's lines never have to meet in one task. They are null

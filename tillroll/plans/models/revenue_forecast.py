@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.models.peaks import plausible_ceiling
 from tillroll.plans.sales.revenue import daily_revenue
 from tillroll.sources.sales import sales_history
 from tillroll.workspace import checkpoint
@@ -24,9 +25,6 @@ TREND_DAMPING = 0.9
 # A shop's weekly pattern starts from the chain's, which counts as this many weeks of its own.
 PRIOR_WEEKS = 26
 
-# For learning, a day is held to this multiple of the shop's mean day with revenue: more is a mistyped price.
-PEAK_MULTIPLE = 5
-
 
 def forecast_revenue(sales: DataFrame, start: date, n_days: int) -> DataFrame:
     """Forecast ``n_days`` from ``start`` for the shops that traded in the month before, beside the actual revenue.
@@ -36,7 +34,8 @@ def forecast_revenue(sales: DataFrame, start: date, n_days: int) -> DataFrame:
     daily = checkpoint(daily_revenue(sales))
     history = checkpoint(_training_days(daily, start))
     pattern = _weekly_pattern(history)
-    ahead = f"{TREND_DAMPING} * (1 - pow({TREND_DAMPING}, datediff(order_day, DATE '{start}') + 1)) / (1 - {TREND_DAMPING})"
+    days_ahead = f"datediff(order_day, DATE '{start}') + 1"
+    ahead = f"{TREND_DAMPING} * (1 - pow({TREND_DAMPING}, {days_ahead})) / (1 - {TREND_DAMPING})"
     return (
         _level_and_trend(history.join(pattern, "shop_id"))
         .join(pattern, "shop_id")
@@ -55,10 +54,11 @@ def _training_days(daily: DataFrame, start: date) -> DataFrame:
     """Every day from a shop's first up to ``start``, with its ``age`` and its ``revenue``, 0 if it had none."""
     return (
         daily.where(f"order_day < DATE '{start}'")
+        .withColumn("ceiling", plausible_ceiling("revenue"))
         .selectExpr(
             "shop_id",
             "order_day AS traded_day",
-            f"least(greatest(revenue, 0), {PEAK_MULTIPLE} * avg(abs(revenue)) OVER (PARTITION BY shop_id)) AS revenue",
+            "least(greatest(revenue, 0), ceiling) AS revenue",
             f"lead(order_day, 1, DATE '{start}') OVER (PARTITION BY shop_id ORDER BY order_day) AS next_day",
             "max(order_day) OVER (PARTITION BY shop_id) AS last_day",
         )
@@ -96,20 +96,31 @@ def _level_and_trend(days: DataFrame) -> DataFrame:
 
     The slope is scaled by the share of the variance that it explains, so a trend that is mostly noise vanishes.
     """
-    moments = {"age": "age", "value": "value", "age_age": "age * age", "age_value": "age * value", "square": "value * value"}
+
+    def mean(term: str) -> str:
+        return f"try_divide(sum(weight * {term}), sum(weight))"
+
+    def covariance(x: str, y: str) -> str:
+        return f"({mean(f'{x} * {y}')} - {mean(x)} * {mean(y)})"
+
+    explained = "least(abs(try_divide(slope * covariance, variance)), 1)"
     return (
         days.selectExpr(
             "shop_id",
-            "double(age) AS age",
+            "-double(age) AS time",
             "try_divide(revenue, pattern[weekday]) AS value",
             f"pattern[weekday] * pow(0.5, age / {LEVEL_HALF_LIFE}) AS weight",
         )
         .groupBy("shop_id")
-        .agg(*(F.expr(f"try_divide(sum(weight * {term}), sum(weight)) AS {name}") for name, term in moments.items()))
-        .selectExpr("*", "try_divide(age * value - age_value, age_age - age * age) AS slope")
-        .selectExpr("*", "least(try_divide(slope * slope * (age_age - age * age), abs(square - value * value)), 1) AS fit")
-        .selectExpr("*", "coalesce(slope * fit, 0) AS trend")
-        .selectExpr("shop_id", "value + trend * age AS level", "trend")
+        .agg(
+            F.expr(mean("time")).alias("mean_time"),
+            F.expr(mean("value")).alias("mean_value"),
+            F.expr(covariance("value", "value")).alias("variance"),
+            F.expr(covariance("time", "value")).alias("covariance"),
+            F.expr(f"try_divide({covariance('time', 'value')}, {covariance('time', 'time')})").alias("slope"),
+        )
+        .withColumn("trend", F.expr(f"coalesce(slope * {explained}, 0)"))
+        .selectExpr("shop_id", "mean_value - trend * mean_time AS level", "trend")
     )
 
 

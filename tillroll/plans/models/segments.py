@@ -30,7 +30,7 @@ def trading_profiles(lines: DataFrame, min_orders: int) -> DataFrame:
 
 
 def segment_shops(lines: DataFrame, n_segments: int, min_orders: int) -> DataFrame:
-    """Give each shop a ``segment``, numbered from 1 by their lowest shop, and its ``distance`` from the segment's mean."""
+    """Give each shop a ``segment``, numbered from 1 by lowest shop, and its ``distance`` from that segment's mean."""
     clustered = cluster(checkpoint(trading_profiles(lines, min_orders)), "shop", n_segments)
     in_order = (
         clustered.groupBy("cluster")

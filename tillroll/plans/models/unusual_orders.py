@@ -65,7 +65,9 @@ def score_orders(sales: DataFrame) -> DataFrame:
     """
     levels = ", ".join(f"int({level})" for level in _TRAITS.values())
     orders = materialize(
-        describe_orders(sales).selectExpr("order_id", "shop", "hour", "n_lines", "total_revenue", f"array({levels}) AS levels")
+        describe_orders(sales).selectExpr(
+            "order_id", "shop", "hour", "n_lines", "total_revenue", f"array({levels}) AS levels"
+        )
     )
     reasons = ", ".join(f"'{name}'" for name in (*_TRAITS, "hour"))
     rarities = "array_append(transform(levels, (level, trait) -> tails[trait][level]), coalesce(hour_tail, 1))"

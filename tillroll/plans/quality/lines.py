@@ -64,8 +64,9 @@ def estimate_gaps(sales: DataFrame) -> DataFrame:
     priced = sales.where("product_id IS NOT NULL AND price IS NOT NULL")
     # As a struct, the key also matches where the month is null.
     key = F.struct("product_id", "order_ym").alias("key")
-    medians = value_positions(priced, ["product_id", "order_ym"], "price").groupBy(key).agg(median("price").alias("usual"))
-    filled_revenue = "unpriced_units * usual"
+    positions = value_positions(priced, ["product_id", "order_ym"], "price")
+    medians = positions.groupBy(key).agg(median("price").alias("usual"))
+    filled = "unpriced_units * usual"
     return (
         gaps.select("*", key)
         .join(medians, "key", "left")
@@ -73,9 +74,7 @@ def estimate_gaps(sales: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n_gaps) AS n_gaps"),
             F.expr("sum(if(usual IS NULL, n_priced, n_gaps)) AS n_filled"),
-            F.expr(f"sum(coalesce(priced_revenue + {filled_revenue}, priced_revenue, {filled_revenue}))").alias(
-                "estimated_revenue"
-            ),
+            F.expr(f"sum(coalesce(priced_revenue + {filled}, priced_revenue, {filled})) AS estimated_revenue"),
         )
     )
 

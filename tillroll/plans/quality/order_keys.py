@@ -54,7 +54,9 @@ def sequence_gaps(lines: DataFrame) -> DataFrame:
         seen.selectExpr("shop", "hour", f"inline(transform(seen, (number, index) -> {run_before}))")
         .where("first_missing <= last_missing")
         .withColumn("order_hour", leading_hour("hour"))
-        .selectExpr("shop", "order_hour", "first_missing", "last_missing", "last_missing - first_missing + 1 AS n_missing")
+        .selectExpr(
+            "shop", "order_hour", "first_missing", "last_missing", "last_missing - first_missing + 1 AS n_missing"
+        )
     )
 
 

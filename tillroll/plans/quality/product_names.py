@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
-from tillroll.operators.ranking import highest_first, top_per_group
+from tillroll.operators.ranking import highest_first, top, top_per_group
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sources.sales import PRODUCT, with_order_day
 from tillroll.sources.tables import read_table
-from tillroll.workspace import checkpoint, scratch_folder
+from tillroll.workspace import checkpoint, materialize, scratch_folder
 
 _NAMED = "product_id IS NOT NULL AND product_name IS NOT NULL"
 
@@ -34,7 +34,9 @@ def spelling_variants(lines: DataFrame) -> DataFrame:
     )
     usual = (
         spellings.groupBy("product_id", "clean_name")
-        .agg(F.expr("min(struct(-n_lines, product_name)).product_name AS usual_name"), F.count("*").alias("n_spellings"))
+        .agg(
+            F.expr("min(struct(-n_lines, product_name)).product_name AS usual_name"), F.count("*").alias("n_spellings")
+        )
         .where("n_spellings > 1")
     )
     return spellings.join(usual, ["product_id", "clean_name"]).select(
@@ -86,6 +88,20 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return members.join(totals, "group_id").select("product_id", "group_id", "group_size", "group_amount")
 
 
+def best_selling_groups(lines: DataFrame, k: int) -> DataFrame:
+    """The ``k`` identity groups that sold the most units, each under the name that is on most of its lines."""
+    usage = materialize(lines.groupBy(*PRODUCT).agg(F.sum("amount").alias("amount"), F.count("*").alias("n_lines")))
+    named = (
+        usage.join(identity_groups(usage), "product_id")
+        .groupBy("group_id", "group_size", "group_amount", "product_name")
+        .agg(F.sum("n_lines").alias("n_lines"))
+        .groupBy("group_id", "group_size", "group_amount")
+        .agg(F.expr("min(struct(product_name IS NULL, -n_lines, product_name)).product_name AS usual_name"))
+        .select("group_id", "usual_name", "group_size", "group_amount")
+    )
+    return top(named, highest_first("group_amount", ["group_id"]), k)
+
+
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spellings that split one product over several report rows."""
     return spelling_variants(read_table(spark, data_dir, "order_lines"))
@@ -100,3 +116,8 @@ def product_name_history(spark: SparkSession, data_dir: str, output: str | None
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join up renamed and renumbered products, so that they can be reported as one."""
     return identity_groups(read_table(spark, data_dir, "order_lines"))
+
+
+def top_product_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """List the best sellers with renamed, misspelt and renumbered products counted as one."""
+    return best_selling_groups(read_table(spark, data_dir, "order_lines"), k)

@@ -45,9 +45,8 @@ def droughts(sales: DataFrame, min_dry_days: int = 7, regular_share: float = 0.2
 
     A product is regular in a shop if it sells there on at least ``regular_share`` of the trading days.
     """
-    activity = checkpoint(
-        with_order_day(sales).selectExpr("shop_id", "order_day", "if(amount > 0, product_id, NULL) AS product_id").distinct()
-    )
+    sold_product = "if(amount > 0, product_id, NULL) AS product_id"
+    activity = checkpoint(with_order_day(sales).selectExpr("shop_id", "order_day", sold_product).distinct())
     shop = Window.partitionBy("shop_id")
     trading_days = (
         activity.select("shop_id", "order_day")

@@ -73,7 +73,9 @@ def price_index(sales: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("units"), F.expr(f"sum({_GROSS}) AS gross"))
         .withColumn("chain_price", F.sum("gross").over(all_shops) / F.sum("units").over(all_shops))
         .groupBy("shop_id", "order_ym")
-        .agg(F.count("*").alias("n_products"), F.expr("try_divide(sum(gross), sum(units * chain_price)) AS price_index"))
+        .agg(
+            F.count("*").alias("n_products"), F.expr("try_divide(sum(gross), sum(units * chain_price)) AS price_index")
+        )
     )
 
 
@@ -82,7 +84,9 @@ def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return discount_levels(sales_history(spark, data_dir))
 
 
-def price_volume_bridge(spark: SparkSession, data_dir: str, before: str = "2021-01", after: str = "2021-02") -> DataFrame:
+def price_volume_bridge(
+    spark: SparkSession, data_dir: str, before: str = "2021-01", after: str = "2021-02"
+) -> DataFrame:
     """Explain each product's revenue change between two months by volume, price and discount."""
     return revenue_bridge(sales_history(spark, data_dir), before, after)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number, starts_with_month
 from tillroll.functions.money import exact_revenue
-from tillroll.operators.ranking import highest_first, top_per_group, with_rank, with_running_total
+from tillroll.operators.ranking import highest_first, top_per_group, with_rank, with_running_totals
 from tillroll.sources.sales import PRODUCT, in_year, sales_history
 from tillroll.workspace import checkpoint
 
@@ -60,14 +60,14 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         .agg(F.expr(total).alias("total_revenue"))
         .where("total_revenue > 0")
     )
-    ranked = with_rank(totals, [], highest_first("total_revenue", ["product_id"]), "product_rank")
+    order = highest_first("total_revenue", ["product_id"])
     # Rounding keeps a share that is exactly on a class limit from falling just below it.
-    share_above = "round((running_total - total_revenue) / group_total, 13)"
-    return with_running_total(ranked, [], ["product_rank"], F.col("total_revenue")).selectExpr(
+    share_above = "round((revenue_so_far - total_revenue) / revenue_in_group, 13)"
+    return with_running_totals(totals, [], order, products=F.lit(1), revenue=F.col("total_revenue")).selectExpr(
         "product_id",
         "total_revenue",
-        "int(product_rank) AS product_rank",
-        "running_total / group_total AS cumulative_share",
+        "int(products_so_far) AS product_rank",
+        "revenue_so_far / revenue_in_group AS cumulative_share",
         f"""CASE WHEN {share_above} < {CLASS_A_SHARE} THEN 'A'
                  WHEN {share_above} < {CLASS_B_SHARE} THEN 'B' ELSE 'C' END AS abc_class""",
     )

@@ -87,7 +87,10 @@ def daily_series(sales: DataFrame, year: int) -> DataFrame:
     return (
         daily_revenue(between_days(sales, lead_in, last))
         .groupBy("shop_id")
-        .agg(F.expr("map_from_entries(collect_list((order_day, revenue))) AS takings"), F.max("order_day").alias("latest"))
+        .agg(
+            F.expr("map_from_entries(collect_list((order_day, revenue))) AS takings"),
+            F.max("order_day").alias("latest"),
+        )
         .where(f"latest >= DATE '{first}'")
         .withColumn("order_day", F.expr(f"explode(sequence(DATE '{lead_in}', DATE '{last}'))"))
         .selectExpr("shop_id", "order_day", "coalesce(takings[order_day], 0) AS revenue")

@@ -45,7 +45,8 @@ def weekly_profile(sales: DataFrame) -> DataFrame:
         sales.where(starts_with_hour("order_id"))
         .groupBy("shop_id", "order_id")
         .agg(F.sum("amount").alias("amount"), F.sum("revenue").alias("revenue"))
-        .withColumns({"weekday": F.weekday(leading_day("order_id")) + 1, "hour_of_day": leading_hour_of_day("order_id")})
+        .withColumn("weekday", F.weekday(leading_day("order_id")) + 1)
+        .withColumn("hour_of_day", leading_hour_of_day("order_id"))
         .groupBy("shop_id", "weekday", "hour_of_day")
         .agg(
             F.count("*").alias("n_orders"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import finite
+from tillroll.functions.money import finite, revenue
 from tillroll.sinks.parquet_tables import replace_table
-from tillroll.sources.sales import LINE_FIELDS
+from tillroll.sources.sales import LINE_FIELDS, sales_history
 from tillroll.sources.tables import read_table
 from tillroll.workspace import scratch_folder
 
@@ -25,11 +25,35 @@ def drop_copies(lines: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(arrived_at, input_file, price, discount)) AS earliest"), F.count("*").alias("n_copies"))
         .select(*alike, "earliest.*", "n_copies")
     )
-    unidentified = lines.where("order_id IS NULL").selectExpr(*LINE_FIELDS, "input_file", "arrived_at", "1L AS n_copies")
-    return unidentified.unionByName(kept)
+    unidentified = lines.where("order_id IS NULL")
+    return unidentified.selectExpr(*LINE_FIELDS, "input_file", "arrived_at", "1L AS n_copies").unionByName(kept)
+
+
+def overstatement(sales: DataFrame) -> DataFrame:
+    """Per month and shop, the reported lines and revenue, and how much of each ``drop_copies`` would remove."""
+    # Copies are counted per shop first, so the window sees at most one row for each shop.
+    is_original = F.row_number().over(Window.partitionBy(*LINE_FIELDS).orderBy("earliest")) == 1
+    return (
+        sales.groupBy(*LINE_FIELDS, "shop_id")
+        .agg(F.count("*").alias("n_lines"), F.expr("min(struct(arrived_at, input_file)) AS earliest"))
+        .withColumns({"is_original": is_original, "revenue": revenue()})
+        .withColumn("n_copies", F.expr("if(order_id IS NULL, 0, n_lines - int(is_original))"))
+        .groupBy(F.substring("order_id", 1, 6).alias("order_ym"), "shop_id")
+        .agg(
+            F.expr("sum(n_lines) AS n_lines"),
+            F.expr("sum(n_copies) AS n_copied_lines"),
+            F.expr("sum(n_lines * revenue) AS reported_revenue"),
+            F.expr("sum(n_copies * revenue) AS copied_revenue"),
+        )
+    )
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sales history without repeated lines."""
     kept = drop_copies(read_table(spark, data_dir, "order_lines"))
     return replace_table(kept, output or scratch_folder(spark, "deduplicated-lines"))
+
+
+def copied_revenue_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much repeated lines and copied files inflate each shop's monthly revenue."""
+    return overstatement(sales_history(spark, data_dir))

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Master and resources are left to ``spark-submit``."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    fixed = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    spark = SparkSession.builder.appName(app_name).config(map={**fixed, **(settings or {})}).getOrCreate()
     _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **small_file_settings(spark)})
     return spark
 

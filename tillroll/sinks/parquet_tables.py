@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
+from tillroll.session import session_defaults
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """An overwriting writer that gives a small partition one file and spreads a large one over many tasks."""
-    return rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+_SMALLEST_TASK_BYTES = 4 << 20
+_LARGEST_TASK_BYTES = 512 << 20
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    writer = partitioned_writer(rows, partition_by) if partition_by else rows.write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions that ``rows`` fall in. The rows are written from where they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+def replace_partitioned_table(rows: DataFrame, path: str, partition_column: str) -> None:
+    """Replace all partitions of a table. The rows are written from the tasks that they are in."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_column)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_column: str) -> None:
+    """Replace only the partitions that ``rows`` fall in. The rows are written from the tasks that they are in."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_column)
+
+
+def clustered(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Shuffle rows so that a small partition is written as one file and a large one by many tasks."""
+    return rows.hint("rebalance", *partition_columns)
+
+
+def tasks_sized_for(*inputs: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, ``clustered`` makes tasks that keep all cores busy on little input and large files on much."""
+    spark = inputs[0].sparkSession
+    input_bytes = sum(int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for rows in inputs)
+    per_task = 2 * input_bytes // spark.sparkContext.defaultParallelism
+    bounded = min(max(per_task, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+    return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bounded)})

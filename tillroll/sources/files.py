@@ -25,7 +25,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder as a table of ``file_name``, ``modified_at`` and ``content``, for the file audits."""
-    return _scan_folder(spark, folder).selectExpr("file_name", "modified_at", "coalesce(string(content), '') AS content")
+    files = _scan_folder(spark, folder)
+    return files.selectExpr("file_name", "modified_at", "coalesce(string(content), '') AS content")
 
 
 def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:

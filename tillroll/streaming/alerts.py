@@ -22,7 +22,8 @@ def keep_shop_status(listing: DataFrame, tables: SqlTables, silent_after_hours:
 
     Every shop is judged again after every batch: a silent shop is just the one that a batch does not mention.
     """
-    latest = well_named_files(listing).groupBy("shop").agg(F.count("*").alias("n_files"), F.max("file_hour").alias("last_hour"))
+    files = well_named_files(listing)
+    latest = files.groupBy("shop").agg(F.count("*").alias("n_files"), F.max("file_hour").alias("last_hour"))
 
     def publish(shops: DataFrame) -> None:
         seconds_behind = F.unix_seconds(shops.agg(F.max("last_hour")).scalar()) - F.unix_seconds("last_hour")

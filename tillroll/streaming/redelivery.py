@@ -17,7 +17,7 @@ from tillroll.operators.upsert import UpsertTable, latest_version
 from tillroll.plans.reports.serving import publish_subtotals, read_result_tables
 from tillroll.plans.reports.standard import report_subtotals
 from tillroll.plans.warehouse.file_store import DELIVERY_ORDER
-from tillroll.sinks.parquet_tables import replace_partitions
+from tillroll.sinks.parquet_tables import clustered, replace_partitions
 from tillroll.sinks.sql_tables import CatalogTables, SqlTables
 from tillroll.sources.files import parse_files
 from tillroll.sources.sales import enrich
@@ -85,7 +85,7 @@ def _replace_files(
         changes, lambda stored, new: latest_version(stored.unionByName(new), "file_name", "version"), str(batch_id)
     )
     refreshed = summarise(current.read(touched))
-    replace_partitions(refreshed.hint("rebalance", "file_period"), f"{folder}/subtotals", ["file_period"])
+    replace_partitions(clustered(refreshed, "file_period"), f"{folder}/subtotals", "file_period")
     return spark.read.schema(refreshed.schema).parquet(f"{folder}/subtotals")
 
 

@@ -92,7 +92,8 @@ def _write_loads(history: DataFrame, time_column: str, folder: str) -> None:
         history.write.parquet(f"{folder}/load=0", mode="overwrite")
         return
     conditions = load_conditions(history, time_column, REPLAY_LOADS)
-    load = F.expr(f"CASE {' '.join(f'WHEN {condition} THEN {number}' for number, condition in enumerate(conditions))} END")
+    cases = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions))
+    load = F.expr(f"CASE {cases} END")
     # With a writer open for every load, the rows need not be sorted first.
     with session_defaults(history.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(REPLAY_LOADS + 1)}):
         history.withColumn("load", load).write.partitionBy("load").parquet(folder, mode="overwrite")
