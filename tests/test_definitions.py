@@ -1,5 +1,7 @@
 """Every job with an exact result returns just what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, run_sql
@@ -7,22 +9,39 @@ from tillroll.definitions import defined_jobs, sql_definition
 from tillroll.jobs import JOBS
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Look up a job's result. On little data jobs mostly wait, so all those of one test run side by side."""
+    finished = {}
+
+    def look_up(test, name, data_dir):
+        if test not in finished:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                finished[test] = {each: pool.submit(run, each, data_dir) for each in names}
+        return finished[test][name].result()
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    return look_up
+
+
+def assert_matches_definition(result, name, data_dir):
     assert result.num_rows > 0
     assert_same_table(result, run_sql(sql_definition(name), data_dir))
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_on_typical_tables(spark, typical, name):
-    check(spark, name, typical)
+def test_on_typical_tables(result_of, typical, name):
+    assert_matches_definition(result_of(test_on_typical_tables, name, typical), name, typical)
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_on_awkward_tables_spread_over_many_tasks(spark, awkward, no_shortcuts, name):
-    check(spark, name, awkward)
+def test_on_awkward_tables(result_of, awkward, no_shortcuts, name):
+    assert_matches_definition(result_of(test_on_awkward_tables, name, awkward), name, awkward)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(result_of, empty, name):
+    assert result_of(test_empty_tables_give_no_rows, name, empty).num_rows == 0

@@ -55,7 +55,8 @@ def pair_counts(baskets: Baskets, min_weight: int = 0) -> DataFrame:
 def _strips_of_wide_baskets(baskets: Baskets, min_weight: int) -> DataFrame:
     wide = baskets.rows.where(f"size(items) > {ITEMS_PER_STRIP}")
     return (
-        wide.selectExpr("sha2(string(items), 256) AS basket", "weight", "explode(items) AS item")
+        wide.withColumn("basket", F.expr("sha2(string(items), 256)"))
+        .selectExpr("basket", "weight", "explode(items) AS item")
         .join(item_counts(baskets).where(F.col("weight") >= min_weight), "item", "left_semi")
         .groupBy("basket", "weight")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.operators.communities import find_communities
 from tillroll.operators.itemsets import both_directions, item_counts, merge_baskets, pair_counts
 from tillroll.plans.baskets.associations import order_baskets
+from tillroll.sources.sales import PRODUCT
 from tillroll.sources.tables import read_table
 from tillroll.workspace import checkpoint
 
 
 def learn_categories(lines: DataFrame, resolution: float = 1.5) -> DataFrame:
-    """One row per product that was ordered, with its ``category_id``, ``n_orders`` and ``affinity``.
+    """One row per product that was ordered, with its usual name, its category, ``n_orders`` and ``affinity``.
 
-    A category's id is that of its most ordered product; it is null for a product only ever ordered alone.
+    A category takes the id and name of its most ordered product; a product only ever ordered alone has none.
     ``affinity`` is the share of the product's companions that are in its own category. A higher
     ``resolution`` gives more and tighter categories.
     """
@@ -23,14 +24,20 @@ def learn_categories(lines: DataFrame, resolution: float = 1.5) -> DataFrame:
     # An order gives each of its products one vote in all, so that bulk orders do not drown the others.
     votes = baskets.rows.where("size(items) > 1").selectExpr("items", "weight / (size(items) - 1) AS weight")
     links = checkpoint(both_directions(pair_counts(baskets._replace(rows=votes))).toDF("node", "neighbour", "weight"))
-    products = item_counts(baskets).toDF("node", "n_orders")
-    members = checkpoint(products.join(find_communities(links, resolution), "node", "left"))
-    names = members.groupBy("community").agg(F.expr("min(struct(-n_orders, node)).node AS category_id"))
-    return members.join(names, "community", "left").selectExpr(
-        "node AS product_id", "category_id", "n_orders", "share AS affinity"
+    products = item_counts(baskets).toDF("product_id", "n_orders").join(_usual_names(lines), "product_id", "left")
+    communities = find_communities(links, resolution).toDF("product_id", "community", "affinity")
+    members = checkpoint(products.join(communities, "product_id", "left"))
+    leaders = members.groupBy("community").agg(F.expr("min(struct(-n_orders, product_id, product_name)) AS leader"))
+    return members.join(leaders, "community", "left").selectExpr(
+        *PRODUCT, "leader.product_id AS category_id", "leader.product_name AS category_name", "n_orders", "affinity"
     )
 
 
+def _usual_names(lines: DataFrame) -> DataFrame:
+    spellings = lines.where("product_name IS NOT NULL").groupBy(*PRODUCT).count()
+    return spellings.groupBy("product_id").agg(F.expr("min(struct(-count, product_name)).product_name AS product_name"))
+
+
 def product_categories_from_baskets(spark: SparkSession, data_dir: str, resolution: float = 1.5) -> DataFrame:
     """Learn product categories from what is ordered together, so that reports can be rolled up by them."""
     return learn_categories(read_table(spark, data_dir, "order_lines"), resolution)

@@ -31,7 +31,7 @@ def export_shop_hours(lines: DataFrame, folder: str) -> DataFrame:
     file_name, line = F.concat(shop_hour_name(), F.lit(".csv")), F.to_csv(F.struct(*LINE_FIELDS), CSV_DIALECT)
     land_lines(placed.select(file_name.alias("file_name"), line.alias("line")), folder, HEADER_LINE)
 
-    exported = lines.sparkSession.read.options(**CSV_READ_OPTIONS).csv(folder, schema=placed.schema)
+    exported = lines.sparkSession.read.options(**CSV_READ_OPTIONS).csv(folder, schema=placed.schema, multiLine=True)
     return exported.selectExpr("replace(_metadata.file_name, '.csv') AS shop_hour", *LINE_FIELDS)
 
 

@@ -44,8 +44,13 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
 
 def stop_after_batch(query: StreamingQuery) -> None:
     """Let the batch in progress finish, then stop. Stopping at once is safe too, but wastes that batch's work."""
-    last_reported = query.lastProgress
-    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == last_reported:
+
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    before = last_report()
+    while query.isActive and query.status["isTriggerActive"] and last_report() == before:
         query.awaitTermination(0.05)
     query.stop()
 
