@@ -5,7 +5,7 @@ from tillroll.functions.file_names import is_csv
 from tillroll.plans.feed.export import export_shop_hours, read_set_aside
 from tillroll.plans.feed.health import hourly_coverage, outages
 from tillroll.plans.feed.layouts import column_types, lines_by_header, load_by_header_names, refused_files
-from tillroll.plans.feed.manifest import folder_manifest, rejected_names
+from tillroll.plans.feed.manifest import feed_manifest, rejected_names
 from tillroll.plans.feed.quarantine import load_checked
 from tillroll.sources.csv_folder import load_sales
 from tillroll.sources.files import data_lines, list_folder
@@ -46,7 +46,7 @@ def test_a_real_folder_is_indexed_in_feed_order_and_bad_names_are_set_aside(spar
         (good[2], 10, at(6), 3, 1),
         (good[3], 1, at(7), 4, 2),
     ]
-    assert_same_rows(folder_manifest(spark, folder, files_per_batch=3), expected)
+    assert_same_rows(feed_manifest(spark, "", files_per_batch=3, folder=folder), expected)
     assert_same_rows(rejected_names(list_folder(spark, folder)), bad.items())
 
 

@@ -12,6 +12,13 @@ from tillroll.session import open_session
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sinks.sql_tables import CatalogTables
 
+_OPTIONAL_PLACES = {
+    "output": "the folder for what the job writes, and from which it resumes (default: a temporary one)",
+    "tables": "the catalog database to publish in (default: a temporary one)",
+    "table": "the catalog table to write (default: a temporary one)",
+    "folder": "a folder to list instead of reading the stored listing",
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll-run", description=__doc__)
@@ -29,10 +36,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
-    if parameter.name == "tables":
-        command.add_argument(flag, metavar="DATABASE", help="where to publish (default: a temporary database)")
-    elif parameter.default is None:
-        command.add_argument(flag, help="where to keep what the job writes (default: working storage)")
+    if parameter.default is None:
+        command.add_argument(flag, help=_OPTIONAL_PLACES[parameter.name])
     else:
         command.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
 

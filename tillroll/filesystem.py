@@ -16,10 +16,9 @@ class HadoopPath:
     def __str__(self) -> str:
         return self._path.toString()
 
-    @property
-    def uri(self) -> str:
-        """The percent-encoded URI, with its scheme."""
-        return self._path.toUri().toASCIIString()
+    def resolved_uri(self) -> str:
+        """The percent-encoded URI of an existing path, followed through any mount table."""
+        return self._fs.resolvePath(self._path).toUri().toASCIIString()
 
     @property
     def without_scheme(self) -> str:

@@ -14,10 +14,11 @@ from tillroll.sources.sales import sales_history
 
 def well_formed_orders(sales: DataFrame) -> DataFrame:
     """One row per well-formed order id, with its ``shop``, ``order_ym``, ``value`` and ``n_products``."""
+    # The set is no larger than the product range, and takes one shuffle where a distinct count takes two.
     return (
         sales.where(is_well_formed())
         .groupBy("order_id")
-        .agg(F.sum("revenue").alias("value"), F.count_distinct("product_id").alias("n_products"))
+        .agg(F.sum("revenue").alias("value"), F.size(F.collect_set("product_id")).alias("n_products"))
         .withColumns({"shop": order_shop(), "order_ym": F.substring("order_id", 1, 6)})
     )
 

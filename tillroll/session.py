@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Master and resources are left to ``spark-submit``."""
@@ -25,7 +31,10 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[s
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session does not set itself."""
+    """Apply, for the length of the block, those settings that the session does not set itself.
+
+    Other threads on the session see them too, so they must be matters of tuning only.
+    """
     applied = _set_where_unset(spark, settings)
     try:
         yield
@@ -52,3 +61,10 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+    """Run a few independent Spark actions at once, each of which would leave most of the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: action.result() for item, action in running.items()}

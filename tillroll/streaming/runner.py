@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.filesystem import HadoopPath
 from tillroll.operators.arrivals import load_conditions
-from tillroll.session import session_defaults
+from tillroll.session import copy_with_defaults, session_defaults, side_by_side
 from tillroll.workspace import cached, scratch_folder
 
 REPLAY_LOADS = 3
@@ -79,26 +78,22 @@ def replay(job: LiveJob, history: DataFrame, folder: str | None = None, time_col
         _write_loads(history, time_column, waiting)
         HadoopPath(spark, landing).make_folder()
 
-    source = spark.readStream.schema(history.schema).parquet(landing, recursiveFileLookup=True)
+    reader = copy_with_defaults(spark, _stream_settings(spark)).readStream
+    source = reader.schema(history.schema).parquet(landing, recursiveFileLookup=True)
     query = start(job, source, f"{folder}/checkpoint", every_seconds=0)
     try:
         query.processAllAvailable()
         for name in HadoopPath(spark, waiting).child_names():
-            if name.startswith("load="):
-                HadoopPath(spark, f"{waiting}/{name}").move_to(HadoopPath(spark, f"{landing}/{name}"))
-                query.processAllAvailable()
+            HadoopPath(spark, f"{waiting}/{name}").move_to(HadoopPath(spark, f"{landing}/{name}"))
+            query.processAllAvailable()
     finally:
         query.stop()
 
 
 def _write_loads(history: DataFrame, time_column: str, folder: str) -> None:
-    if history.isEmpty():
-        # One empty batch makes the job publish its empty tables.
-        history.write.parquet(f"{folder}/load=0", mode="overwrite")
-        return
     conditions = load_conditions(history, time_column, REPLAY_LOADS)
-    cases = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions))
-    load = F.expr(f"CASE {cases} END")
-    # With a writer open for every load, the rows need not be sorted first.
-    with session_defaults(history.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(REPLAY_LOADS + 1)}):
-        history.withColumn("load", load).write.partitionBy("load").parquet(folder, mode="overwrite")
+
+    def write(number: int) -> None:
+        history.where(conditions[number]).write.parquet(f"{folder}/load-{number}", mode="overwrite")
+
+    side_by_side(history.sparkSession, write, range(REPLAY_LOADS))
