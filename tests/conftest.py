@@ -48,7 +48,7 @@ def no_shortcuts(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def catalog(spark: SparkSession) -> CatalogTables:
-    return CatalogTables.scratch(spark)
+    return CatalogTables.private(spark)
 
 
 @pytest.fixture(scope="session")

@@ -39,7 +39,7 @@ def test_periods_are_pushed_into_the_scan(spark, typical, plan_of):
 
 
 def test_a_report_on_the_sales_table_reads_only_its_partition(spark, catalog, plan_of):
-    build_sales_table(table(spark, "order_lines", [Line(), Line("202102")]), catalog.qualified("sales"))
+    build_sales_table(table(spark, "order_lines", [Line(), Line("202102")]), catalog)
     plan = plan_of(standard.top_products_in_month(catalog.read("sales"), 5, "2021-01"))
     assert re.search(r"PartitionFilters: .*order_ym#\d+ = 202101", plan)
 

@@ -159,6 +159,11 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, awkward, catalog, tmp_path
     assert_same_table(result.toArrow(), run_sql(sql_definition("live_shop_revenue"), awkward))
 
 
+def test_a_finished_replay_adds_nothing_when_run_again(spark, awkward, tmp_path):
+    first = rows(reports.live_top_products(spark, awkward, output=str(tmp_path)))
+    assert_same_rows(reports.live_top_products(spark, awkward, output=str(tmp_path)), first)
+
+
 def test_a_product_can_leave_the_top_list_and_come_back(sales_feed, catalog):
     feed = sales_feed(lambda sales: reports.keep_top_products(sales, catalog, 1))
     for lines, leader in [

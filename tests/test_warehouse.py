@@ -37,19 +37,27 @@ def stop_while_overwriting(monkeypatch, at_call=1):
 
 
 def test_one_month_is_rebuilt_without_touching_the_others(spark, catalog):
-    name = catalog.qualified("sales")
-    build_sales_table(table(spark, "order_lines", [Line("2019010107001000")]), name)
-    build_sales_table(table(spark, "order_lines", [JANUARY, FEBRUARY, Line(None)]), name)
-    other_files = {path for path in spark.table(name).inputFiles() if "order_ym=202101" not in path}
-    amounts = f"SELECT order_ym, amount FROM {name}"
-
-    rebuild_month(
-        table(spark, "order_lines", [JANUARY._replace(amount=5), FEBRUARY._replace(amount=9)]), name, "2021-01"
-    )
+    build_sales_table(table(spark, "order_lines", [Line("2019010107001000")]), catalog)
+    build_sales_table(table(spark, "order_lines", [JANUARY, FEBRUARY, Line(None)]), catalog)
+    other_files = {path for path in catalog.read("sales").inputFiles() if "order_ym=202101" not in path}
+    amounts = f"SELECT order_ym, amount FROM {catalog.database}.sales"
+
+    corrected = table(spark, "order_lines", [JANUARY._replace(amount=5), FEBRUARY._replace(amount=9)])
+    rebuild_month(corrected, catalog, "2021-01")
     assert_same_rows(spark.sql(amounts), [("202101", 5), ("202102", 1), (None, 1)])
-    rebuild_month(table(spark, "order_lines", []), name, "2021-01")
+
+    # A later application starts with a catalog that has forgotten the table.
+    spark.sql(f"DROP TABLE {catalog.database}.sales")
+    rebuild_month(table(spark, "order_lines", []), catalog, "2021-01")
     assert_same_rows(spark.sql(amounts), [("202102", 1), (None, 1)])
-    assert other_files <= set(spark.table(name).inputFiles())
+    assert other_files <= set(catalog.read("sales").inputFiles())
+
+
+def test_a_table_refuses_changes_that_were_partitioned_by_another_rule(spark, tmp_path):
+    lines = table(spark, "order_lines", [JANUARY])
+    CorrectableSales(spark, str(tmp_path), Grain.MONTH).start_with(lines)
+    with pytest.raises(ValueError, match="layout MONTH"):
+        CorrectableSales(spark, str(tmp_path), Grain.DAY).merge(lines)
 
 
 def test_deliveries_leave_the_same_store_in_any_order_and_however_often(spark, awkward, tmp_path):

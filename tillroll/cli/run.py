@@ -12,10 +12,10 @@ from tillroll.session import open_session
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sinks.sql_tables import CatalogTables
 
-_OPTIONAL_PLACES = {
+_HELP_FOR_OPTIONAL = {
     "output": "the folder for what the job writes, and from which it resumes (default: a temporary one)",
     "tables": "the catalog database to publish in (default: a temporary one)",
-    "table": "the catalog table to write (default: a temporary one)",
+    "only_month": "rebuild just this month of an existing table",
     "folder": "a folder to list instead of reading the stored listing",
 }
 
@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is None:
-        command.add_argument(flag, help=_OPTIONAL_PLACES[parameter.name])
+        command.add_argument(flag, help=_HELP_FOR_OPTIONAL[parameter.name])
     else:
         command.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
 

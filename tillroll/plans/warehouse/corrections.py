@@ -17,7 +17,8 @@ class CorrectableSales:
     """A stored sales history in which a resent file replaces all lines loaded earlier from that file."""
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain):
-        self._table = UpsertTable(spark, path, f"{SCHEMAS['order_lines']}, file_period string", "file_period")
+        schema = f"{SCHEMAS['order_lines']}, file_period string"
+        self._table = UpsertTable(spark, path, schema, "file_period", grain.name)
         self._period = file_period("input_file", grain)
 
     def start_with(self, lines: DataFrame) -> None:

@@ -59,7 +59,7 @@ def live_silent_shops(
     spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
 ) -> DataFrame:
     """Stream the archive's listing through the watch for silent shops, and return the final status."""
-    tables = tables or CatalogTables.scratch(spark)
+    tables = tables or CatalogTables.private(spark, output)
     history = read_table(spark, data_dir, "archive_listing")
     replay(lambda listing: keep_shop_status(listing, tables), history, output, "modified_at")
     return tables.read(SHOP_STATUS_TABLE)

@@ -92,7 +92,7 @@ def live_deduplicated_units(
     spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
 ) -> DataFrame:
     """Stream the sales history through the live count of units without copies, and return the final totals."""
-    tables = tables or CatalogTables.scratch(spark)
+    tables = tables or CatalogTables.private(spark, output)
     history = sales_history(spark, data_dir).select(*LINE_FIELDS, "arrived_at")
     replay(lambda sales: keep_deduplicated_units(sales, tables), history, output)
     return tables.read(DEDUPLICATED_UNITS_TABLE)

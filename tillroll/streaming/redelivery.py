@@ -7,6 +7,7 @@ to vanish. Subtotals are kept per partition of files instead, and summed afresh
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,27 @@ from tillroll.workspace import scratch_folder
 CORRECTED_REVENUE_TABLE = "corrected_revenue_per_shop"
 
 _FILE_VERSION = ("file_period", "file_name", "version")
+_BEFORE_ALL_TIMES = -(2**62)
+
+
+@dataclass(frozen=True)
+class _VersionedFiles:
+    """The rows of each file's highest version in ``folder/current``, and their summary in ``folder/subtotals``."""
+
+    spark: SparkSession
+    folder: str
+    grain: Grain
+    summarise: Callable[[DataFrame], DataFrame]
+
+    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch, sum up the partitions that it touched, and return all subtotals."""
+        current = UpsertTable(self.spark, f"{self.folder}/current", changes.schema, "file_period", self.grain.name)
+        touched = current.upsert(
+            changes, lambda stored, new: latest_version(stored.unionByName(new), "file_name", "version"), str(batch_id)
+        )
+        refreshed = self.summarise(current.read(touched))
+        replace_partitions(clustered(refreshed, "file_period"), f"{self.folder}/subtotals", "file_period")
+        return self.spark.read.schema(refreshed.schema).parquet(f"{self.folder}/subtotals")
 
 
 def keep_delivered_reports(deliveries: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
@@ -37,15 +59,16 @@ def keep_delivered_reports(deliveries: DataFrame, folder: str, tables: SqlTables
     new one with a new checkpoint.
     """
 
+    def summarise(current: DataFrame) -> DataFrame:
+        return report_subtotals(enrich(current, "file_name"), "file_period", "is_line")
+
+    files = _VersionedFiles(deliveries.sparkSession, folder, grain, summarise)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = parse_files(batch, _FILE_VERSION).withColumn("is_line", F.lit(True))
         # One more row stands for the delivery itself, so that a file without lines also replaces its forerunner.
         changes = lines.unionByName(batch.selectExpr(*_FILE_VERSION, "false AS is_line"), allowMissingColumns=True)
-        subtotals = _replace_files(deliveries.sparkSession, folder, changes, batch_id, summarise)
-        publish_subtotals(subtotals.where("is_line"), tables)
-
-    def summarise(current: DataFrame) -> DataFrame:
-        return report_subtotals(enrich(current, "file_name"), "file_period", "is_line")
+        publish_subtotals(files.apply(changes, batch_id).where("is_line"), tables)
 
     labels = {"version": F.expr(DELIVERY_ORDER), "file_period": file_period("file_name", grain)}
     return deliveries.where(is_csv()).withColumns(labels).writeStream.foreachBatch(handle)
@@ -60,40 +83,30 @@ def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables
     """
     sums = [F.sum("n_lines").alias("n_lines"), F.sum("total_revenue").alias("total_revenue")]
 
+    def summarise(current: DataFrame) -> DataFrame:
+        return current.groupBy("file_period", "order_ym", shop_id("file_name").alias("shop_id")).agg(*sums)
+
+    files = _VersionedFiles(sales.sparkSession, folder, grain, summarise)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = F.expr(f"if(resent, unix_micros(arrived_at), {-(2**62)}) AS version")
+        version = F.expr(f"if(resent, unix_micros(arrived_at), {_BEFORE_ALL_TIMES}) AS version")
         changes = (
             batch.groupBy(F.col("input_file").alias("file_name"), version, "order_ym")
             .agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("total_revenue"))
             .withColumn("file_period", file_period("file_name", grain))
         )
-        subtotals = _replace_files(sales.sparkSession, folder, changes, batch_id, summarise)
-        tables.replace(CORRECTED_REVENUE_TABLE, subtotals.groupBy("order_ym", "shop_id").agg(*sums))
-
-    def summarise(current: DataFrame) -> DataFrame:
-        return current.groupBy("file_period", "order_ym", shop_id("file_name").alias("shop_id")).agg(*sums)
+        totals = files.apply(changes, batch_id).groupBy("order_ym", "shop_id").agg(*sums)
+        tables.replace(CORRECTED_REVENUE_TABLE, totals)
 
     return sales.writeStream.foreachBatch(handle)
 
 
-def _replace_files(
-    spark: SparkSession, folder: str, changes: DataFrame, batch_id: int, summarise: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store the highest version of each file, refresh the touched subtotals, and return all subtotals."""
-    current = UpsertTable(spark, f"{folder}/current", changes.schema, "file_period")
-    touched = current.upsert(
-        changes, lambda stored, new: latest_version(stored.unionByName(new), "file_name", "version"), str(batch_id)
-    )
-    refreshed = summarise(current.read(touched))
-    replace_partitions(clustered(refreshed, "file_period"), f"{folder}/subtotals", "file_period")
-    return spark.read.schema(refreshed.schema).parquet(f"{folder}/subtotals")
-
-
 def feed_to_result_tables(
     spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
 ) -> DataFrame:
     """Run the stored deliveries through the whole flow, and return the four served tables at its end."""
-    tables, folder = tables or CatalogTables.scratch(spark), output or scratch_folder(spark, "delivered-sales")
+    tables = tables or CatalogTables.private(spark, output)
+    folder = output or scratch_folder(spark, "delivered-sales")
     grain = Grain.for_size(table_size(spark, data_dir, "file_deliveries"))
     history = read_table(spark, data_dir, "file_deliveries")
     replay(lambda deliveries: keep_delivered_reports(deliveries, folder, tables, grain), history, folder)
@@ -104,7 +117,8 @@ def live_corrected_shop_revenue(
     spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
 ) -> DataFrame:
     """Stream the sales history and the resent files together, and return the final monthly shop revenue."""
-    tables, folder = tables or CatalogTables.scratch(spark), output or scratch_folder(spark, "file-sums")
+    tables = tables or CatalogTables.private(spark, output)
+    folder = output or scratch_folder(spark, "file-sums")
     grain = Grain.for_size(table_size(spark, data_dir, "order_lines"))
     original = read_table(spark, data_dir, "order_lines").withColumn("resent", F.lit(False))
     resent = read_table(spark, data_dir, "resent_lines").withColumn("resent", F.lit(True))
