@@ -54,6 +54,12 @@ def test_a_report_is_printed_and_saved(folder, tmp_path, capsys):
     assert "Cà phê Đen" in capsys.readouterr().out
 
 
+def test_a_report_can_be_confined_to_files_by_name(folder, tmp_path):
+    report.main(["a", "1", "--input", folder, "--results", str(tmp_path), "--names", "*-202102??-*.csv"])
+    (saved,) = (tmp_path / "top_k_products_1").glob("*.csv")
+    assert saved.read_text("utf-8").splitlines()[1:] == ["105,Latte,2"]
+
+
 def test_ingest_once(spark, folder, tmp_path):
     assert ingest.main([folder, str(tmp_path / "sales"), "--files", "3", "--once"]) == 0
     assert read_ingested(spark, str(tmp_path / "sales")).count() == 8

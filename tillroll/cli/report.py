@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from tillroll.plans.reports.calls import MODES, InvalidCall, parse_call
 from tillroll.plans.reports.job import run_report
 from tillroll.session import open_session
+from tillroll.sources.csv_folder import CSV_FILES
 
 
 def _parser() -> argparse.ArgumentParser:
     modes = [f"  {' '.join([letter, *mode.parameters]):<12}{mode.summary}" for letter, mode in MODES.items()]
     parser = argparse.ArgumentParser(
         prog="tillroll",
-        usage="%(prog)s MODE ARGUMENT... [--input FOLDER] [--results FOLDER]",
+        usage="%(prog)s MODE ARGUMENT... [--input FOLDER] [--results FOLDER] [--names GLOB]",
         description=__doc__,
         epilog="\n".join(["modes (MONTH is YYYY-MM or YYYYMM):", *modes]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -23,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--input", default="/data", metavar="FOLDER", help="the shop files (default: %(default)s)")
     parser.add_argument("--results", default="/results", metavar="FOLDER", help="the reports (default: %(default)s)")
+    parser.add_argument("--names", default=CSV_FILES, metavar="GLOB", help="the files to read (default: %(default)s)")
     return parser
 
 
@@ -35,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InvalidCall as refusal:
         print(f"{refusal}\n\n{parser.format_help()}")
         return 1
-    run_report(open_session("tillroll report"), call, options.input, options.results)
+    run_report(open_session("tillroll report"), call, options.input, options.results, options.names)
     return 0
 
 

@@ -10,18 +10,20 @@ from tillroll.plans.feed.loading import restore_shop_folder
 from tillroll.plans.reports.calls import ReportCall, parse_call
 from tillroll.plans.reports.standard import report_order, with_published_names
 from tillroll.session import session_defaults, small_file_settings
-from tillroll.sources.csv_folder import load_sales
+from tillroll.sources.csv_folder import CSV_FILES, load_sales
 from tillroll.sources.sales import CSV_DIALECT
 from tillroll.workspace import cached, scratch_folder
 
 PREVIEW_ROWS = 20
 
 
-def run_report(spark: SparkSession, call: ReportCall, input_folder: str, results_folder: str) -> DataFrame:
+def run_report(
+    spark: SparkSession, call: ReportCall, input_folder: str, results_folder: str, names: str = CSV_FILES
+) -> DataFrame:
     """Compute one report in one scan, print its first rows, save it, and return it as saved."""
     # A period is free text, and must not be able to lead the overwrite out of the results folder.
     path = f"{results_folder}/{quote(call.output_folder, safe=' ')}"
-    report = call.report(load_sales(spark, input_folder))
+    report = call.report(load_sales(spark, input_folder, names))
     with session_defaults(spark, small_file_settings(spark)), cached(with_published_names(report)) as published:
         published.show(PREVIEW_ROWS, truncate=False)
         save_report(published, path)

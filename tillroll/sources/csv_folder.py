@@ -12,8 +12,10 @@ from tillroll.session import copy_with_defaults, small_file_settings
 from tillroll.sources.files import LARGE_FILE_BYTES, parse_lines, split_in_place
 from tillroll.sources.sales import CSV_DIALECT, HEADER_NAMES, LINE_FIELDS, TEXT_SCHEMA, enrich, parse_numbers
 
+CSV_FILES = "*.csv"
+
 # Spark builds a parser for every file, and its default buffer is far larger than a shop file.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "pathGlobFilter": "*.csv", "inputBufferSize": "16384"}
+CSV_READ_OPTIONS = {**CSV_DIALECT, "pathGlobFilter": CSV_FILES, "inputBufferSize": "16384"}
 
 # A delivery keeps the file's own time, and by default a stream skips files over a week older than others.
 _ANY_FILE_AGE = "3650000d"
@@ -21,22 +23,24 @@ _ANY_FILE_AGE = "3650000d"
 _TAGS = ("input_file", "file_name")
 
 
-def load_sales(spark: SparkSession, folder: str, nested: bool = False) -> DataFrame:
-    """Read the ``*.csv`` files of a folder as enriched lines, tagged with ``input_file`` and ``file_name``.
+def load_sales(spark: SparkSession, folder: str, names: str = CSV_FILES, nested: bool = False) -> DataFrame:
+    """Read the files of a folder as enriched lines, tagged with ``input_file`` and ``file_name``.
 
-    Fields go by position. With ``nested``, subfolders are read too and their names may supply the shop.
+    ``names`` is a glob, and fields go by position. With ``nested``, subfolders are read too and their names
+    may supply the shop.
 
     Spark's CSV source copies the Hadoop configuration for every file, under a lock that all tasks of an
     executor share. That takes far longer than reading an hour's sales, so small files are read whole and
     their lines handed to the same parser. Large files go through the CSV source, which can split them.
     """
+    selection = {"pathGlobFilter": names, "recursiveFileLookup": nested}
     is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=nested)
+    files = spark.read.load(folder, "binaryFile", **selection)
     small = _tagged(files.where(~is_large)).selectExpr(*_TAGS, "string(content) AS content")
     lines = parse_lines(split_in_place(small, _TAGS)).select(*LINE_FIELDS, *_TAGS)
     # The filter is answered from the listing, so this runs no job.
     if files.where(is_large).rdd.getNumPartitions():
-        text = spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=TEXT_SCHEMA, recursiveFileLookup=nested)
+        text = spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=TEXT_SCHEMA, **selection)
         lines = lines.unionByName(parse_numbers(_tagged(text.where(is_large))))
     return enrich(lines, "input_file" if nested else "file_name")
 
