@@ -21,7 +21,7 @@ from tests.support import (
     write_files,
 )
 from tillroll.definitions import sql_definition
-from tillroll.functions.file_names import Grain
+from tillroll.functions.dates import Grain
 from tillroll.sources.csv_folder import load_sales, stream_sales
 from tillroll.sources.sales import enrich
 from tillroll.sources.tables import SCHEMAS
@@ -203,17 +203,17 @@ def test_a_batch_whose_publishing_failed_counts_once_after_the_restart(sales_fee
 
 def test_an_order_spread_over_batches_counts_once_in_its_hour(spark, sales_feed, tmp_path):
     hourly = distinct.hourly_sales_table(spark, str(tmp_path / "hourly"))
-    feed = sales_feed(lambda sales: distinct.keep_hourly_shop_sales(sales, hourly))
+    feed = sales_feed(lambda sales: distinct.keep_hourly_shop_sales(sales, str(tmp_path / "hourly"), Grain.HOUR))
     feed.send(Line(), Line("2021020107001000"), Line("VOID"))
-    february = set((tmp_path / "hourly" / "order_ym=202102").iterdir())
+    february = set((tmp_path / "hourly" / "shop_hours" / "order_ym=202102").iterdir())
     feed.send(Line(arrived_at=utc("2021-01-01 09:00")), Line("2021010107001001", arrived_at=utc("2021-01-01 09:00:01")))
     expected = [("1", datetime(2021, 1, 1, 7), 2, 3, 300.0, 1), ("1", datetime(2021, 2, 1, 7), 1, 1, 100.0, 0)]
     assert_same_rows(hourly.read().drop("order_ym"), expected)
-    assert set((tmp_path / "hourly" / "order_ym=202102").iterdir()) == february
+    assert set((tmp_path / "hourly" / "shop_hours" / "order_ym=202102").iterdir()) == february
 
 
-def test_copies_are_recognised_after_a_restart(sales_feed, catalog):
-    feed = sales_feed(lambda sales: distinct.keep_deduplicated_units(sales, catalog))
+def test_copies_are_recognised_after_a_restart(sales_feed, catalog, tmp_path):
+    feed = sales_feed(lambda sales: distinct.keep_deduplicated_units(sales, str(tmp_path), catalog, Grain.DAY))
     feed.send(Line(price=None), Line(price=None), Line(None))
     feed.send(Line(price=None, discount=-0.0, input_file="/data/copy.csv"), Line(None), Line(amount=2))
     assert rows(catalog.read(distinct.DEDUPLICATED_UNITS_TABLE)) == [(1, 4, 2, 5)]

@@ -2,7 +2,7 @@ import pytest
 
 from tests.support import Line, assert_same_rows, assert_same_table, rows, run_sql, sales_of, table, utc
 from tillroll.definitions import sql_definition
-from tillroll.functions.file_names import Grain
+from tillroll.functions.dates import Grain
 from tillroll.jobs import JOBS
 from tillroll.operators import upsert
 from tillroll.plans.reports import standard

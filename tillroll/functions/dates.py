@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from enum import IntEnum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,22 @@ HOUR_PATTERN = f"{DAY_PATTERN}(?:[01][0-9]|2[0-3])"
 SECONDS_PER_HOUR = 3600
 
 
+class Grain(IntEnum):
+    """How finely a table is partitioned: the number of digits of ``yyyyMMddHH`` that it keeps."""
+
+    MONTH = 6
+    DAY = 8
+    HOUR = 10
+
+    @classmethod
+    def for_size(cls, size_bytes: int) -> Grain:
+        """The coarsest grain that keeps the partitions of a year's data below about a gigabyte."""
+        gigabytes = size_bytes / 2**30
+        if gigabytes <= 12:
+            return cls.MONTH
+        return cls.DAY if gigabytes <= 365 else cls.HOUR
+
+
 def starts_with_month(text: str) -> Column:
     """Whether the text starts with a valid ``yyyyMM``."""
     return F.expr(f"{text} RLIKE '^{MONTH_PATTERN}'")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from enum import IntEnum
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import DAY_PATTERN
+from tillroll.functions.dates import DAY_PATTERN, Grain
 from tillroll.functions.order_ids import is_well_formed, order_shop
 
 
@@ -38,22 +36,6 @@ def shop_hour_name(order_id: str = "order_id") -> Column:
     return F.when(is_well_formed(order_id), name)
 
 
-class Grain(IntEnum):
-    """How finely a table of files is partitioned: the number of digits of ``yyyyMMddHH`` that it keeps."""
-
-    MONTH = 6
-    DAY = 8
-    HOUR = 10
-
-    @classmethod
-    def for_size(cls, size_bytes: int) -> Grain:
-        """The coarsest grain that keeps the partitions of a year's data below about a gigabyte."""
-        gigabytes = size_bytes / 2**30
-        if gigabytes <= 12:
-            return cls.MONTH
-        return cls.DAY if gigabytes <= 365 else cls.HOUR
-
-
 def file_period(path: str, grain: Grain) -> Column:
     """The period in a file's name, or ``undated``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import HOUR_PATTERN, leading_hour
+from tillroll.functions.dates import HOUR_PATTERN, Grain, leading_hour
 
 _WELL_FORMED = rf"r'^{HOUR_PATTERN}[0-9]{{6,12}}\z'"
 
@@ -30,6 +30,11 @@ def order_sequence(order_id: str = "order_id") -> Column:
     return F.expr(f"try_cast(right({order_id}, 3) AS INT)")
 
 
+def order_period(grain: Grain, order_id: str = "order_id") -> Column:
+    """The period that an id starts with, to partition by. All ids without one share ``undated``."""
+    return F.expr(f"if({order_id} RLIKE '^{HOUR_PATTERN}', left({order_id}, {grain.value}), 'undated')")
+
+
 def decode_order_id(order_id: str = "order_id") -> Column:
     """A struct of ``order_hour``, ``shop`` and ``sequence_no``; null unless the id is well-formed."""
     parts = F.struct(

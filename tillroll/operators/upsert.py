@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.filesystem import HadoopPath
-from tillroll.sinks.parquet_tables import clustered, replace_partitioned_table, replace_partitions, tasks_sized_for
+from tillroll.sinks.parquet_tables import (
+    claim_layout,
+    clustered,
+    read_partitions,
+    replace_partitioned_table,
+    replace_partitions,
+    tasks_sized_for,
+)
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,8 +31,7 @@ class UpsertTable:
     Overwriting partitions is not atomic. So the merged rows are first staged in full below ``_journal``, and
     whoever writes next copies them in again if the last writer did not get to the end.
 
-    Partition values are letters and digits. ``layout`` names the rule that derives them; a table refuses to be
-    written under another, since a key would then no longer meet its stored rows.
+    Partition values are letters and digits, and ``layout`` names the rule that derives them.
     """
 
     spark: SparkSession
@@ -38,18 +44,11 @@ class UpsertTable:
         """Start the table afresh with ``rows``."""
         with tasks_sized_for(rows):
             replace_partitioned_table(clustered(rows, self.partition_column), self.path, self.partition_column)
-        self._claim_layout()
+        claim_layout(self.spark, self.path, self.layout)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or some partitions without listing the others. What was never written is empty."""
-        if partitions is None:
-            folders = [self.path]
-        else:
-            folders = [f"{self.path}/{self.partition_column}={value}" for value in partitions]
-        written = [folder for folder in folders if HadoopPath(self.spark, folder).exists()]
-        if not written:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*written)
+        """The whole table, or some of its partitions."""
+        return read_partitions(self.spark, self.path, self.schema, self.partition_column, partitions)
 
     def upsert(self, changes: DataFrame, merge: Merge, change_id: str | None = None) -> list[str]:
         """Replace each partition that ``changes`` fall in with ``merge(stored rows, changes)``.
@@ -57,7 +56,7 @@ class UpsertTable:
         ``merge`` must leave a row in each of those partitions. A ``change_id`` that the table has already
         taken is skipped. Returns the partitions that the changes fall in, whether skipped or not.
         """
-        self._claim_layout()
+        claim_layout(self.spark, self.path, self.layout)
         self.recover()
         marker = f"change-{quote(change_id or uuid.uuid4().hex, safe='')}"
         received, touched = self._receive(changes)
@@ -76,23 +75,13 @@ class UpsertTable:
             if not self._journal("applied", marker).exists():
                 self._apply_staged(marker)
 
-    def _claim_layout(self) -> None:
-        claimed = self._journal("layout").child_names()
-        if not claimed:
-            self._journal("layout", self.layout).touch()
-        elif claimed != [self.layout]:
-            raise ValueError(f"{self.path} has the layout {claimed[0]}, not {self.layout}.")
-
     def _receive(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
         """Store the changes, so that they are computed once and have a known size, and note their partitions."""
         seen = Observation()
         observed = changes.observe(seen, F.collect_set(self.partition_column).alias("partitions"))
         observed.write.mode("overwrite").parquet(str(self._journal("received")))
         received = self.spark.read.schema(changes.schema).parquet(str(self._journal("received")))
-        partitions = sorted(seen.get["partitions"])
-        if not all(map(str.isalnum, partitions)):
-            raise ValueError(f"Partition values must be letters and digits: {partitions}")
-        return received, partitions
+        return received, sorted(seen.get["partitions"])
 
     def _apply_staged(self, marker: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(str(self._journal("staged")))

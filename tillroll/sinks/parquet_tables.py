@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillroll.filesystem import HadoopPath
 from tillroll.session import session_defaults
 
 _SMALLEST_TASK_BYTES = 4 << 20
@@ -23,9 +26,34 @@ def replace_partitioned_table(rows: DataFrame, path: str, partition_column: str)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_column)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Replace only the partitions that ``rows`` fall in. The rows are written from the tasks that they are in."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_column)
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_columns))
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Sequence[str] | None
+) -> DataFrame:
+    """Read some partitions without listing the others, or all for None. What was never written is empty."""
+    if values and not all(map(str.isalnum, values)):
+        raise ValueError(f"Partition values must be letters and digits: {values}")
+    folders = [path] if values is None else [f"{path}/{column}={value}" for value in values]
+    written = [folder for folder in folders if HadoopPath(spark, folder).exists()]
+    if not written:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", path).parquet(*written)
+
+
+def claim_layout(spark: SparkSession, path: str, layout: str) -> None:
+    """Record the name of the rule that a table is partitioned by, and refuse any other from then on.
+
+    Under another rule, a key would no longer fall in the partition that holds its stored rows.
+    """
+    claimed = HadoopPath(spark, f"{path}/_layout").child_names()
+    if not claimed:
+        HadoopPath(spark, f"{path}/_layout/{layout}").touch()
+    elif claimed != [layout]:
+        raise ValueError(f"{path} has the layout {claimed[0]}, not {layout}.")
 
 
 def clustered(rows: DataFrame, *partition_columns: str) -> DataFrame:

@@ -1,91 +1,96 @@
-"""Live counts of different things: lines without their copies, and orders whose lines come in several batches."""
+"""Live counts of different things: lines without their copies, and orders whose lines come in several batches.
 
-from __future__ import annotations
+A copy may arrive at any distance from its original, so everything seen must be remembered. As stream state
+that would be the whole history on the executors' disks, and ``dropDuplicates`` would send all copies of a row
+to one task. So it is kept in a table, of which a batch reads only the periods that its own orders fall in.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.dates import SECONDS_PER_HOUR, leading_hour, starts_with_hour
+from tillroll.functions.dates import SECONDS_PER_HOUR, Grain, leading_hour, starts_with_hour
+from tillroll.functions.order_ids import order_period
+from tillroll.operators.seen_rows import SeenRows
 from tillroll.operators.upsert import UpsertTable, add_by
+from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sinks.sql_tables import CatalogTables, SqlTables
 from tillroll.sources.sales import LINE_FIELDS, sales_history
-from tillroll.streaming.runner import on_complete_totals, replay
+from tillroll.sources.tables import grain_of
+from tillroll.streaming.runner import replay
 from tillroll.workspace import scratch_folder
 
 DEDUPLICATED_UNITS_TABLE = "deduplicated_units"
 
+_UNITS_SCHEMA = "product_id bigint, n_lines bigint, n_dropped bigint, total_amount bigint, part string"
 _HOURLY_SCHEMA = (
     "shop_id string, order_hour timestamp, n_orders bigint, total_amount bigint, total_revenue double, "
     "n_late_lines bigint, order_ym string"
 )
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each different row of a stream once, in the batch that first brings it, also across restarts.
+def keep_deduplicated_units(sales: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
+    """Keep units per product current, counting once the lines that share an order id and all other fields.
 
-    A stream's ``dropDuplicates`` sends all copies of a row to one task, and no aggregate may come before it.
-    So each Arrow batch is first thinned out where it was read.
+    ``folder`` holds the lines seen and the totals, and belongs to the stream's checkpoint.
     """
+    seen = SeenRows(sales.sparkSession, f"{folder}/seen_lines", order_period(grain), grain.name)
+    totals = UpsertTable(sales.sparkSession, f"{folder}/units", _UNITS_SCHEMA, "part")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
-
-
-def keep_deduplicated_units(sales: DataFrame, tables: SqlTables) -> DataStreamWriter:
-    """Keep units per product current, counting once the lines that share an order id and all other fields."""
-    first_copies = first_occurrences(sales.where("order_id IS NOT NULL").select(*LINE_FIELDS))
-    # Every line arrives once, and is kept either then, if it has no order id, or as a first copy.
-    arrivals = sales.selectExpr("product_id", "amount", "true AS arrived", "order_id IS NULL AS kept")
-    totals = (
-        arrivals.union(first_copies.selectExpr("product_id", "amount", "false", "true"))
-        .groupBy("product_id")
-        .agg(
-            F.expr("count_if(kept) AS n_lines"),
-            F.expr("count_if(arrived) - count_if(kept) AS n_dropped"),
-            F.expr("sum(if(kept, amount, NULL)) AS total_amount"),
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first_copies = seen.add(batch.where("order_id IS NOT NULL").select(*LINE_FIELDS), batch_id)
+        # Every line arrives once, and is kept either then, if it has no order id, or as a first copy.
+        arrivals = batch.selectExpr("bigint(product_id)", "amount", "true AS arrived", "order_id IS NULL AS kept")
+        increments = (
+            arrivals.union(first_copies.selectExpr("product_id", "amount", "false", "true"))
+            .groupBy("product_id")
+            .agg(
+                F.expr("count_if(kept) AS n_lines"),
+                F.expr("count_if(arrived) - count_if(kept) AS n_dropped"),
+                F.expr("sum(if(kept, amount, NULL)) AS total_amount"),
+            )
         )
-    )
-    return on_complete_totals(totals, lambda batch: tables.replace(DEDUPLICATED_UNITS_TABLE, batch))
+        totals.upsert(increments.withColumn("part", F.lit("all")), add_by("part", "product_id"), str(batch_id))
+        tables.replace(DEDUPLICATED_UNITS_TABLE, totals.read().drop("part"))
 
+    return sales.writeStream.foreachBatch(handle)
 
-def hourly_sales_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The stored table of shop-hours, partitioned by month."""
-    return UpsertTable(spark, path, _HOURLY_SCHEMA, "order_ym")
 
+def hourly_sales_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table of shop-hours in a folder of ``keep_hourly_shop_sales``, partitioned by month."""
+    return UpsertTable(spark, f"{folder}/shop_hours", _HOURLY_SCHEMA, "order_ym")
 
-def keep_hourly_shop_sales(sales: DataFrame, table: UpsertTable) -> DataStreamWriter:
+
+def keep_hourly_shop_sales(sales: DataFrame, folder: str, grain: Grain) -> DataStreamWriter:
     """Upsert each shop's orders, units and revenue per hour of sale, for the shop-hours that a batch changed.
 
-    A line is late if it arrived over an hour after its own hour ended; it counts all the same. The stream's
-    state holds only the order ids seen. The sums live in the table, which belongs to the stream's checkpoint.
+    A line is late if it arrived over an hour after its own hour ended; it counts all the same. ``folder``
+    holds the orders seen and the table, and belongs to the stream's checkpoint.
     """
-    dated = sales.where(starts_with_hour("order_id"))
+    seen = SeenRows(sales.sparkSession, f"{folder}/seen_orders", order_period(grain), grain.name)
+    table = hourly_sales_table(sales.sparkSession, folder)
     due = F.unix_micros(leading_hour("order_id")) + 2 * SECONDS_PER_HOUR * 10**6
-    lines = dated.select("order_id", "shop_id", "amount", "revenue", (F.unix_micros("arrived_at") > due).alias("late"))
-    new_orders = first_occurrences(dated.select("order_id", "shop_id")).withColumn("new_order", F.lit(True))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    sums = {
+        "total_amount": F.sum("amount"),
+        "total_revenue": F.sum("revenue"),
+        "n_late_lines": F.count_if(F.unix_micros("arrived_at") > due),
+    }
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        by_order = batch.groupBy("order_id", "shop_id").agg(*(total.alias(name) for name, total in sums.items()))
+        orders = replace_table(by_order, f"{folder}/latest_orders")
+        new_orders = seen.add(orders.select("order_id", "shop_id"), batch_id).withColumn("is_new", F.lit(True))
         increments = (
-            batch.groupBy("shop_id", F.substring("order_id", 1, 10).alias("hour"))
-            .agg(
-                F.count("new_order").alias("n_orders"),
-                F.sum("amount").alias("total_amount"),
-                F.sum("revenue").alias("total_revenue"),
-                F.count_if("late").alias("n_late_lines"),
-            )
+            orders.unionByName(new_orders, allowMissingColumns=True)
+            .groupBy("shop_id", F.substring("order_id", 1, 10).alias("hour"))
+            .agg(F.count("is_new").alias("n_orders"), *(F.sum(name).alias(name) for name in sums))
             .withColumns({"order_hour": leading_hour("hour"), "order_ym": F.substring("hour", 1, 6)})
         )
         table.upsert(increments.drop("hour"), add_by("order_ym", "shop_id", "order_hour"), str(batch_id))
 
-    return lines.unionByName(new_orders, allowMissingColumns=True).writeStream.foreachBatch(upsert)
+    return sales.where(starts_with_hour("order_id")).writeStream.foreachBatch(handle)
 
 
 def live_deduplicated_units(
@@ -93,15 +98,15 @@ def live_deduplicated_units(
 ) -> DataFrame:
     """Stream the sales history through the live count of units without copies, and return the final totals."""
     tables = tables or CatalogTables.private(spark, output)
+    folder, grain = output or scratch_folder(spark, "deduplicated-units"), grain_of(spark, data_dir, "order_lines")
     history = sales_history(spark, data_dir).select(*LINE_FIELDS, "arrived_at")
-    replay(lambda sales: keep_deduplicated_units(sales, tables), history, output)
+    replay(lambda sales: keep_deduplicated_units(sales, folder, tables, grain), history, folder)
     return tables.read(DEDUPLICATED_UNITS_TABLE)
 
 
 def live_hourly_shop_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sales history into the table of each shop's sales per hour, and return the final table."""
-    folder = output or scratch_folder(spark, "hourly-sales")
-    table = hourly_sales_table(spark, f"{folder}/shop_hours")
+    folder, grain = output or scratch_folder(spark, "hourly-sales"), grain_of(spark, data_dir, "order_lines")
     history = sales_history(spark, data_dir).select("shop_id", "order_id", "amount", "revenue", "arrived_at")
-    replay(lambda sales: keep_hourly_shop_sales(sales, table), history, folder)
-    return table.read().drop("order_ym")
+    replay(lambda sales: keep_hourly_shop_sales(sales, folder, grain), history, folder)
+    return hourly_sales_table(spark, folder).read().drop("order_ym")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.file_names import Grain, file_period, is_csv, shop_id
+from tillroll.functions.dates import Grain
+from tillroll.functions.file_names import file_period, is_csv, shop_id
 from tillroll.operators.upsert import UpsertTable, latest_version
 from tillroll.plans.reports.serving import publish_subtotals, read_result_tables
 from tillroll.plans.reports.standard import report_subtotals
@@ -22,7 +23,7 @@ from tillroll.sinks.parquet_tables import clustered, replace_partitions
 from tillroll.sinks.sql_tables import CatalogTables, SqlTables
 from tillroll.sources.files import parse_files
 from tillroll.sources.sales import enrich
-from tillroll.sources.tables import read_table, table_size
+from tillroll.sources.tables import grain_of, read_table
 from tillroll.streaming.runner import replay
 from tillroll.workspace import scratch_folder
 
@@ -107,7 +108,7 @@ def feed_to_result_tables(
     """Run the stored deliveries through the whole flow, and return the four served tables at its end."""
     tables = tables or CatalogTables.private(spark, output)
     folder = output or scratch_folder(spark, "delivered-sales")
-    grain = Grain.for_size(table_size(spark, data_dir, "file_deliveries"))
+    grain = grain_of(spark, data_dir, "file_deliveries")
     history = read_table(spark, data_dir, "file_deliveries")
     replay(lambda deliveries: keep_delivered_reports(deliveries, folder, tables, grain), history, folder)
     return read_result_tables(tables)
@@ -119,7 +120,7 @@ def live_corrected_shop_revenue(
     """Stream the sales history and the resent files together, and return the final monthly shop revenue."""
     tables = tables or CatalogTables.private(spark, output)
     folder = output or scratch_folder(spark, "file-sums")
-    grain = Grain.for_size(table_size(spark, data_dir, "order_lines"))
+    grain = grain_of(spark, data_dir, "order_lines")
     original = read_table(spark, data_dir, "order_lines").withColumn("resent", F.lit(False))
     resent = read_table(spark, data_dir, "resent_lines").withColumn("resent", F.lit(True))
     history = enrich(original.unionByName(resent)).select("input_file", "resent", "arrived_at", "order_ym", "revenue")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.filesystem import HadoopPath
 from tillroll.operators.arrivals import load_conditions
-from tillroll.session import copy_with_defaults, session_defaults, side_by_side
+from tillroll.session import copy_with_defaults, session_defaults, side_by_side, small_file_settings
 from tillroll.workspace import cached, scratch_folder
 
 REPLAY_LOADS = 3
@@ -36,7 +36,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {
         f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{state}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
 
@@ -78,7 +77,7 @@ def replay(job: LiveJob, history: DataFrame, folder: str | None = None, time_col
         _write_loads(history, time_column, waiting)
         HadoopPath(spark, landing).make_folder()
 
-    reader = copy_with_defaults(spark, _stream_settings(spark)).readStream
+    reader = copy_with_defaults(spark, _stream_settings(spark) | small_file_settings(spark)).readStream
     source = reader.schema(history.schema).parquet(landing, recursiveFileLookup=True)
     query = start(job, source, f"{folder}/checkpoint", every_seconds=0)
     try:
@@ -94,6 +93,8 @@ def _write_loads(history: DataFrame, time_column: str, folder: str) -> None:
     conditions = load_conditions(history, time_column, REPLAY_LOADS)
 
     def write(number: int) -> None:
-        history.where(conditions[number]).write.parquet(f"{folder}/load-{number}", mode="overwrite")
+        # Short row groups let all cores share a load that is only a file or two.
+        writer = history.where(conditions[number]).write.option("parquet.block.row.count.limit", 50_000)
+        writer.parquet(f"{folder}/load-{number}", mode="overwrite")
 
     side_by_side(history.sparkSession, write, range(REPLAY_LOADS))
