@@ -13,11 +13,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The next two add to the cost of planning and compiling every query, and these jobs use neither.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Master and resources are left to ``spark-submit``."""
-    fixed = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    spark = SparkSession.builder.appName(app_name).config(map={**fixed, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
     _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **small_file_settings(spark)})
     return spark
 
