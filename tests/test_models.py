@@ -171,6 +171,11 @@ def test_the_revenue_forecast_learns_a_weekly_pattern_and_a_trend(spark):
         assert forecast == pytest.approx(takings(int(shop), day), rel=0.03)
 
 
+def test_the_revenue_forecast_follows_a_shop_that_closed(spark):
+    lines = [Line(f"{NEW_YEAR - timedelta(back):%Y%m%d}", price=1000.0) for back in range(10, 300)]
+    assert all(forecast < 200 for _, _, forecast, _ in rows(forecast_revenue(sales_of(spark, lines), NEW_YEAR, 7)))
+
+
 def test_demand_forecasts_cover_recent_pairs_and_beat_repeating_the_last_week(spark, data_dir):
     pairs = query(
         data_dir,
@@ -310,3 +315,10 @@ def test_every_order_is_scored_and_few_need_review(spark, data_dir):
     orders = query(data_dir, "SELECT order_id, count(*) FROM sales WHERE order_id IS NOT NULL GROUP BY 1")
     assert_same_rows(scored.where("score >= 0 AND score < 1000").select("order_id", "n_lines"), orders)
     assert 0 < scored.agg(F.expr("avg(int(needs_review))")).first()[0] < 0.05
+
+
+def test_orders_that_break_the_menu_or_the_discount_range_are_found_without_being_told_the_rules(spark, typical):
+    wrong = """SELECT DISTINCT order_id FROM sales JOIN menu_products USING (product_id)
+               WHERE well_formed AND (price > 5 * max_price OR price < min_price / 5 OR discount NOT BETWEEN 0 AND 99)"""
+    flagged = set(rows(unusual_order_scores(spark, typical).where("needs_review").select("order_id")))
+    assert np.mean([order in flagged for order in query(typical, wrong)]) > 0.95

@@ -23,7 +23,10 @@ PATTERN_HALF_LIFE = 182
 TREND_DAMPING = 0.9
 
 # A shop's weekly pattern starts from the chain's, which counts as this many weeks of its own.
-PRIOR_WEEKS = 26
+PRIOR_WEEKS = 6
+
+# A week whose mean is within this many standard errors of the level is taken for noise.
+JUMP_STANDARD_ERRORS = 2
 
 
 def forecast_revenue(sales: DataFrame, start: date, n_days: int) -> DataFrame:
@@ -95,6 +98,7 @@ def _level_and_trend(days: DataFrame) -> DataFrame:
     """Per shop, a weighted straight line through its revenue with the weekly pattern divided out.
 
     The slope is scaled by the share of the variance that it explains, so a trend that is mostly noise vanishes.
+    If the last week lies further off the line than chance allows, as when a shop has closed, the level follows it.
     """
 
     def mean(term: str) -> str:
@@ -104,6 +108,7 @@ def _level_and_trend(days: DataFrame) -> DataFrame:
         return f"({mean(f'{x} * {y}')} - {mean(x)} * {mean(y)})"
 
     explained = "least(abs(try_divide(slope * covariance, variance)), 1)"
+    beyond_chance = f"greatest(1 - try_divide({JUMP_STANDARD_ERRORS**2} * abs(variance) / 7, jump * jump), 0)"
     return (
         days.selectExpr(
             "shop_id",
@@ -115,12 +120,15 @@ def _level_and_trend(days: DataFrame) -> DataFrame:
         .agg(
             F.expr(mean("time")).alias("mean_time"),
             F.expr(mean("value")).alias("mean_value"),
+            F.expr(f"try_divide({mean('value * int(time > -7)')}, {mean('int(time > -7)')})").alias("last_week"),
             F.expr(covariance("value", "value")).alias("variance"),
             F.expr(covariance("time", "value")).alias("covariance"),
             F.expr(f"try_divide({covariance('time', 'value')}, {covariance('time', 'time')})").alias("slope"),
         )
         .withColumn("trend", F.expr(f"coalesce(slope * {explained}, 0)"))
-        .selectExpr("shop_id", "mean_value - trend * mean_time AS level", "trend")
+        .withColumn("level", F.expr("mean_value - trend * mean_time"))
+        .withColumn("jump", F.expr("coalesce(last_week - level, 0)"))
+        .selectExpr("shop_id", f"level + jump * {beyond_chance} AS level", "trend")
     )
 
 

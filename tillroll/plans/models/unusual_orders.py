@@ -27,8 +27,12 @@ _TRAITS = {
 
 # A value that at least this share of orders reach is ordinary and adds nothing to the score.
 ORDINARY_SHARE = 0.05
+_RARITY = f"if(tail < {ORDINARY_SHARE}, -ln(tail), 0)"
 
-# An order is up for review if it is about as rare as one in a thousand.
+# What each level beyond the ordinary adds. Without it, a tenfold price would pass because many tills make that slip.
+SCORE_PER_LEVEL = 0.4
+
+# An order is up for review from this score: that of a trait which one order in a thousand has.
 REVIEW_SCORE = 7.0
 
 
@@ -60,8 +64,8 @@ def describe_orders(sales: DataFrame) -> DataFrame:
 def score_orders(sales: DataFrame) -> DataFrame:
     """Give every order a ``score``, the trait that adds most to it as ``main_reason``, and ``needs_review``.
 
-    A trait adds minus the logarithm of the share of orders that are at least as extreme in it. The hour is
-    judged against the order's own shop, and the other traits against the whole chain.
+    A trait adds minus the logarithm of the share of orders that are at least as extreme in it, and more the
+    further it lies from the ordinary. The hour is compared within the order's own shop, the rest chain-wide.
     """
     levels = ", ".join(f"int({level})" for level in _TRAITS.values())
     orders = materialize(
@@ -70,11 +74,11 @@ def score_orders(sales: DataFrame) -> DataFrame:
         )
     )
     reasons = ", ".join(f"'{name}'" for name in (*_TRAITS, "hour"))
-    rarities = "array_append(transform(levels, (level, trait) -> tails[trait][level]), coalesce(hour_tail, 1))"
+    by_trait = "transform(levels, (level, trait) -> histograms[trait][level])"
     return (
-        orders.join(materialize(_hour_tails(orders)), ["shop", "hour"], "left")
-        .withColumn("tails", _trait_tails(orders).scalar())
-        .selectExpr("*", f"transform({rarities}, share -> if(share < {ORDINARY_SHARE}, -ln(share), 0)) AS surprises")
+        orders.join(materialize(_hour_surprises(orders)), ["shop", "hour"], "left")
+        .withColumn("histograms", _trait_surprises(orders).scalar())
+        .selectExpr("*", f"array_append({by_trait}, coalesce(hour_surprise, 0)) AS surprises")
         .selectExpr("*", "aggregate(surprises, 0D, (total, surprise) -> total + surprise) AS score")
         .selectExpr(
             "order_id",
@@ -88,24 +92,27 @@ def score_orders(sales: DataFrame) -> DataFrame:
     )
 
 
-def _trait_tails(orders: DataFrame) -> DataFrame:
-    """One small map from trait and level to the share of orders at that level or above."""
+def _trait_surprises(orders: DataFrame) -> DataFrame:
+    """One small map from trait and level to what it adds to a score."""
     tail = "sum(count) OVER (PARTITION BY trait ORDER BY level DESC) / sum(count) OVER (PARTITION BY trait)"
+    last_ordinary = f"max(if(tail >= {ORDINARY_SHARE}, level, NULL)) OVER (PARTITION BY trait)"
     return (
         orders.selectExpr("posexplode(levels) AS (trait, level)")
         .groupBy("trait", "level")
         .count()
-        .selectExpr("trait", "level", f"{tail} AS tail")
+        .withColumn("tail", F.expr(tail))
+        .withColumn("surprise", F.expr(f"{_RARITY} + {SCORE_PER_LEVEL} * greatest(level - {last_ordinary}, 0)"))
         .groupBy("trait")
-        .agg(F.expr("map_from_entries(sort_array(collect_list((level, tail)))) AS by_level"))
+        .agg(F.expr("map_from_entries(sort_array(collect_list((level, surprise)))) AS by_level"))
         .selectExpr("map_from_entries(collect_list((trait, by_level)))")
     )
 
 
-def _hour_tails(orders: DataFrame) -> DataFrame:
-    """Per shop and hour, the share of the shop's orders that fall in hours at most as busy."""
+def _hour_surprises(orders: DataFrame) -> DataFrame:
+    """Per shop and hour, what it adds to a score, from the share of the shop's orders in hours at most as busy."""
     tail = "sum(count) OVER (PARTITION BY shop ORDER BY count) / sum(count) OVER (PARTITION BY shop)"
-    return orders.groupBy("shop", "hour").count().selectExpr("shop", "hour", f"{tail} AS hour_tail")
+    hours = orders.groupBy("shop", "hour").count().withColumn("tail", F.expr(tail))
+    return hours.selectExpr("shop", "hour", f"{_RARITY} AS hour_surprise")
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ SHOP_STATUS_TABLE = "shop_feed_status"
 def keep_shop_status(listing: DataFrame, tables: SqlTables, silent_after_hours: int = 2) -> DataStreamWriter:
     """Keep each shop's latest delivered hour current, and how far it is behind the shop that is furthest ahead.
 
-    Every shop is judged again after every batch: a silent shop is just the one that a batch does not mention.
+    Every shop is checked again after every batch: a silent shop is just the one that a batch does not mention.
     """
     files = well_named_files(listing)
     latest = files.groupBy("shop").agg(F.count("*").alias("n_files"), F.max("file_hour").alias("last_hour"))
