@@ -319,6 +319,7 @@ def test_every_order_is_scored_and_few_need_review(spark, data_dir):
 
 def test_orders_that_break_the_menu_or_the_discount_range_are_found_without_being_told_the_rules(spark, typical):
     wrong = """SELECT DISTINCT order_id FROM sales JOIN menu_products USING (product_id)
-               WHERE well_formed AND (price > 5 * max_price OR price < min_price / 5 OR discount NOT BETWEEN 0 AND 99)"""
+               WHERE well_formed AND (price > 5 * max_price OR price < min_price / 5
+                                      OR discount NOT BETWEEN 0 AND 99)"""
     flagged = set(rows(unusual_order_scores(spark, typical).where("needs_review").select("order_id")))
     assert np.mean([order in flagged for order in query(typical, wrong)]) > 0.95

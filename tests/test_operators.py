@@ -88,7 +88,7 @@ def test_pagerank_solves_its_equation(spark, links):
     assert [score for _, _, score in found] == pytest.approx(scores, rel=1e-9)
 
 
-@pytest.mark.parametrize("min_weight", [0, 3])
+@pytest.mark.parametrize("min_weight", [0, 2, 3, 5, 9])
 def test_pairs_are_counted_in_narrow_and_wide_baskets_alike(spark, min_weight):
     draw = random.Random(4)
     widths = [1, 2, 3, 4] * 30 + [ITEMS_PER_STRIP, ITEMS_PER_STRIP + 1, 2 * ITEMS_PER_STRIP, 5 * ITEMS_PER_STRIP + 3]
@@ -100,6 +100,14 @@ def test_pairs_are_counted_in_narrow_and_wide_baskets_alike(spark, min_weight):
     assert_same_rows(pair_counts(merged, min_weight), [(*pair, n) for pair, n in expected.items() if n >= min_weight])
 
 
+def test_an_enormous_basket_counts_in_full_without_listing_its_billions_of_pairs(spark):
+    ordinary = spark.range(4).selectExpr("array(7L, 8L) AS items")
+    enormous = spark.range(1).selectExpr("sequence(1L, 100000L) AS items")
+    merged = merge_baskets(ordinary.union(enormous))
+    assert rows(pair_counts(merged, 5)) == [(7, 8, 5)]
+    assert_same_rows(frequent_sets(merged, 5), [([7], 5), ([8], 5), ([7, 8], 5)])
+
+
 def test_frequent_sets_of_any_size_are_found(spark):
     draw = random.Random(5)
     baskets = [sorted(draw.sample(range(12), draw.randint(1, 5))) for _ in range(150)] + [[1, 3, 5, 7, 20]] * 4

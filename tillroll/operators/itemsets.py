@@ -13,6 +13,9 @@ from tillroll.workspace import checkpoint_and_measure, materialize
 # No row pairs more than this many of a basket's items with the items after them.
 ITEMS_PER_STRIP = 32
 
+_IS_NARROW = f"size(items) <= {ITEMS_PER_STRIP}"
+_IS_WIDE = f"size(items) > {ITEMS_PER_STRIP}"
+
 
 class Baskets(NamedTuple):
     """Distinct baskets: ``rows`` has their ascending ``items`` and the ``weight`` with which each counts."""
@@ -37,33 +40,59 @@ def item_counts(baskets: Baskets) -> DataFrame:
 def pair_counts(baskets: Baskets, min_weight: int = 0) -> DataFrame:
     """Per ``item`` and higher ``partner``, the ``weight`` of the baskets that hold both, if at least ``min_weight``.
 
-    Pairs are summed in the task that finds them, so the shuffle carries totals and not occurrences. A wide
-    basket first loses the items that are too rare to matter, and is then dealt out to many tasks in strips.
+    Pairs are summed in the task that finds them, so the shuffle carries totals and not occurrences.
     """
-    strips = baskets.rows.where(f"size(items) <= {ITEMS_PER_STRIP}")
+    pairs = _expand(baskets.rows.where(_IS_NARROW))
     if baskets.widest > ITEMS_PER_STRIP:
-        strips = strips.unionByName(_strips_of_wide_baskets(baskets, min_weight))
+        pairs = _add_wide_baskets(materialize(pairs), baskets.rows.where(_IS_WIDE), min_weight)
+    return pairs.where(F.col("weight") >= min_weight)
+
+
+def _expand(strips: DataFrame) -> DataFrame:
+    """Pair each of a row's first ``ITEMS_PER_STRIP`` items with the items after it."""
     return (
         strips.selectExpr("items", "weight", f"posexplode(slice(items, 1, {ITEMS_PER_STRIP})) AS (index, item)")
         .selectExpr("item", "explode(slice(items, index + 2, size(items))) AS partner", "weight")
         .groupBy("item", "partner")
         .agg(_total_weight())
-        .where(F.col("weight") >= min_weight)
     )
 
 
-def _strips_of_wide_baskets(baskets: Baskets, min_weight: int) -> DataFrame:
-    wide = baskets.rows.where(f"size(items) > {ITEMS_PER_STRIP}")
-    return (
-        wide.withColumn("basket", F.expr("sha2(string(items), 256)"))
-        .selectExpr("basket", "weight", "explode(items) AS item")
-        .join(item_counts(baskets).where(F.col("weight") >= min_weight), "item", "left_semi")
-        .groupBy("basket", "weight")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+def _add_wide_baskets(pairs: DataFrame, wide: DataFrame, min_weight: int) -> DataFrame:
+    """Add to the pairs of narrow baskets what wide ones contribute, without listing all pairs of a wide one.
+
+    An item is strong if wide baskets alone give it ``min_weight``. Only strong items are paired, in strips
+    dealt out to many tasks. Any other pair needs a narrow basket to get that far, so it is known already and is
+    merely looked up. One enormous basket has no strong items, and then costs no more than its length.
+    """
+    members = _members(wide)
+    strength = members.groupBy("item").agg((F.sum("weight") >= min_weight).alias("strong"))
+    members = materialize(members.join(strength, "item"))
+    strips = (
+        _as_baskets(members.where("strong"))
         .withColumn("start", F.expr(f"explode(sequence(1, size(items), {ITEMS_PER_STRIP}))"))
         .selectExpr("slice(items, start, size(items)) AS items", "weight")
         .repartition(wide.sparkSession.sparkContext.defaultParallelism, "items")
     )
+    looked_up = (
+        both_directions(pairs)
+        .drop("weight")
+        .join(members.where("NOT strong"), "item")
+        .join(members.selectExpr("basket", "item AS partner", "strong AS strong_partner"), ["basket", "partner"])
+        .where("strong_partner OR item < partner")
+        .selectExpr("least(item, partner)", "greatest(item, partner)", "weight")
+    )
+    return pairs.union(_expand(strips)).union(looked_up).groupBy("item", "partner").agg(_total_weight())
+
+
+def _members(baskets: DataFrame) -> DataFrame:
+    """One row per ``item`` of each distinct basket, with a key ``basket`` and its ``weight``."""
+    keyed = baskets.withColumn("basket", F.expr("sha2(string(items), 256)"))
+    return keyed.selectExpr("basket", "weight", "explode(items) AS item")
+
+
+def _as_baskets(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket", "weight").agg(F.expr("sort_array(collect_list(item)) AS items")).drop("basket")
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -77,16 +106,22 @@ def frequent_sets(baskets: Baskets, min_weight: int) -> DataFrame:
     Sets grow by one item per pass, and within a basket only those that proved frequent grow further. Unlike
     the trees of FP-growth, which must fit in memory for each item, these sums are combined early and can spill.
     """
-    growing = baskets.rows.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "weight")
+    rows = baskets.rows
+    if baskets.widest > ITEMS_PER_STRIP:
+        # A wide basket is mostly rare items, which it need not carry through every pass.
+        common = item_counts(baskets).where(F.col("weight") >= min_weight)
+        thinned = _as_baskets(_members(rows.where(_IS_WIDE)).join(common, "item", "left_semi"))
+        rows = rows.where(_IS_NARROW).unionByName(materialize(thinned))
+    growing = rows.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "weight")
     levels = []
     while True:
-        grown = growing.selectExpr("*", "posexplode(rest) AS (index, item)").selectExpr(
-            "array_append(items, item) AS items", "slice(rest, index + 2, size(rest)) AS rest", "weight"
-        )
+        extended = growing.selectExpr("*", "posexplode(rest) AS (index, item)")
+        grown = extended.withColumn("items", F.expr("array_append(items, item)"))
         levels.append(materialize(grown.groupBy("items").agg(_total_weight()).where(F.col("weight") >= min_weight)))
         if levels[-1].isEmpty():
             return reduce(DataFrame.unionByName, levels)
-        growing = grown.join(levels[-1], "items", "left_semi")
+        frequent = grown.join(levels[-1], "items", "left_semi")
+        growing = frequent.selectExpr("items", "slice(rest, index + 2, size(rest)) AS rest", "weight")
 
 
 def _total_weight() -> Column:

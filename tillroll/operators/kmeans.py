@@ -32,6 +32,7 @@ class _Start:
     settled: bool = False
 
     def badness(self) -> tuple[int, float]:
+        """A sort key: fewest empty clusters, then least cost."""
         # Starts that reach the same clusters differ in the last bits of their cost.
         return self.n_empty, float(f"{self.cost:.10e}")
 

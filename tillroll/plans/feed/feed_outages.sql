@@ -1,5 +1,6 @@
 WITH owed AS (
-    SELECT shop, unnest((SELECT generate_series(min(file_hour), max(file_hour), INTERVAL 1 HOUR) FROM feed_files)) AS hour
+    SELECT shop,
+           unnest((SELECT generate_series(min(file_hour), max(file_hour), INTERVAL 1 HOUR) FROM feed_files)) AS hour
     FROM (SELECT DISTINCT shop FROM feed_files)
 ),
 missing AS (

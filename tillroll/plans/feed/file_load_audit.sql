@@ -8,6 +8,9 @@ SELECT file_name,
        count(line) AS n_lines,
        count(*) FILTER (len(fields) < 6) AS n_short,
        count(*) FILTER (len(fields) > 6) AS n_long
-FROM (SELECT 'shop' AS origin, file_name, strlen(content) AS size_bytes, suffix(content, chr(10)) AS finished FROM shop_files)
+FROM (
+    SELECT 'shop' AS origin, file_name, strlen(content) AS size_bytes, suffix(content, chr(10)) AS finished
+    FROM shop_files
+)
 LEFT JOIN data_lines USING (origin, file_name)
 GROUP BY file_name, size_bytes, finished

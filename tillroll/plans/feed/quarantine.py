@@ -29,6 +29,8 @@ _RULES = {
 
 
 class CheckedLoad(NamedTuple):
+    """The typed sound lines, and the raw bad ones with their reason."""
+
     clean: DataFrame
     quarantine: DataFrame
 

@@ -1,6 +1,8 @@
 WITH daily AS (
     SELECT shop_id, product_id, order_day, sum(amount)::DOUBLE AS units,
-           coalesce(order_day - lag(order_day) OVER (PARTITION BY shop_id, product_id ORDER BY order_day), 1)::DOUBLE AS gap
+           coalesce(
+               order_day - lag(order_day) OVER (PARTITION BY shop_id, product_id ORDER BY order_day), 1
+           )::DOUBLE AS gap
     FROM sales
     WHERE product_id IS NOT NULL AND amount > 0 AND order_day IS NOT NULL
     GROUP BY 1, 2, 3

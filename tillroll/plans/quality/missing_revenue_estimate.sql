@@ -1,5 +1,7 @@
 WITH filled AS (
-    SELECT *, coalesce(price, if(product_id IS NULL, NULL, median(price) OVER (PARTITION BY product_id, order_ym))) AS likely
+    SELECT *, coalesce(
+        price, if(product_id IS NULL, NULL, median(price) OVER (PARTITION BY product_id, order_ym))
+    ) AS likely
     FROM sales
 )
 SELECT shop_id, order_ym, count(*) AS n_gaps, count(likely) AS n_filled,

@@ -2,7 +2,8 @@ WITH RECURSIVE spellings AS (
     SELECT DISTINCT product_id, product_name FROM order_lines WHERE product_id IS NOT NULL
 ),
 links AS (
-    SELECT DISTINCT a.product_id AS here, b.product_id AS there FROM spellings AS a JOIN spellings AS b USING (product_name)
+    SELECT DISTINCT a.product_id AS here, b.product_id AS there
+    FROM spellings AS a JOIN spellings AS b USING (product_name)
 ),
 reachable AS (
     SELECT product_id, product_id AS here FROM spellings

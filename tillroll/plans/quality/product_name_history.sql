@@ -6,7 +6,8 @@ WITH daily AS (
     QUALIFY row_number() OVER (PARTITION BY product_id, order_day ORDER BY count(*) DESC, product_name) = 1
 ),
 changes AS (
-    SELECT *, product_name IS DISTINCT FROM lag(product_name) OVER (PARTITION BY product_id ORDER BY order_day) AS renamed
+    SELECT *,
+           product_name IS DISTINCT FROM lag(product_name) OVER (PARTITION BY product_id ORDER BY order_day) AS renamed
     FROM daily
 ),
 numbered AS (

@@ -52,6 +52,7 @@ class ReportCall:
     output_folder: str
 
     def report(self, sales: DataFrame) -> DataFrame:
+        """The report that this call asks for, over enriched lines."""
         arguments = [value for value in (self.k, self.period) if value is not None]
         return MODES[self.mode].report(sales, *arguments)
 

@@ -12,4 +12,5 @@ SELECT call_id, product_id, product_name, NULL, sum(amount)::BIGINT, NULL
 FROM checked_calls JOIN sales ON mode = 'a' OR period = order_ym
 WHERE outcome = 'ok' AND mode IN ('a', 'b')
 GROUP BY call_id, k, product_id, product_name
-QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY sum(amount) DESC, product_id, product_name) <= TRY_CAST(k AS INT)
+QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY sum(amount) DESC, product_id, product_name)
+    <= TRY_CAST(k AS INT)

@@ -6,7 +6,9 @@ WITH totals AS (
     GROUP BY 1, 2, 3
 )
 SELECT shop_id,
-       row_number() OVER (PARTITION BY shop_id ORDER BY total_amount DESC, product_id, product_name)::INT AS product_rank,
+       row_number() OVER (
+           PARTITION BY shop_id ORDER BY total_amount DESC, product_id, product_name
+       )::INT AS product_rank,
        product_id, product_name, total_amount,
        dense_rank() OVER (ORDER BY chain_amount DESC, product_id, product_name)::INT AS chain_rank
 FROM totals

@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT DISTINCT order_ym, shop_id, product_id FROM sales WHERE order_month IS NOT NULL AND amount > 0 AND shop_id <> ''
+    SELECT DISTINCT order_ym, shop_id, product_id FROM sales
+    WHERE order_month IS NOT NULL AND amount > 0 AND shop_id <> ''
 )
 SELECT order_ym, shop_id, product_id, product_name, n_shops_selling, n_shops_open
 FROM (SELECT DISTINCT order_ym, shop_id FROM sold)

@@ -32,6 +32,7 @@ class CorrectableSales:
         self._table.upsert(corrected.withColumn("file_period", self._period), replace_by("input_file"))
 
     def read(self) -> DataFrame:
+        """The current lines, with the columns of ``order_lines``."""
         return self._table.read().drop("file_period")
 
 

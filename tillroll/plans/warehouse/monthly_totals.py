@@ -47,6 +47,7 @@ class MonthlyTotals:
             self.apply_load(waiting.where(condition), f"after-{position}-load-{number}")
 
     def read(self) -> DataFrame:
+        """One row per month, shop and product, with its totals and ``last_arrived_at``."""
         return self._table.read().drop("month")
 
     def as_sales(self) -> DataFrame:

@@ -24,7 +24,9 @@ _APPLICATION_SETTINGS = {
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Master and resources are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(
+        map={**_APPLICATION_SETTINGS, **(settings or {})}
+    ).getOrCreate()
     _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **small_file_settings(spark)})
     return spark
 

@@ -12,7 +12,8 @@ dated_lines AS (
     SELECT *,
            if(length(digits) >= 6, try_strptime(left(digits, 6) || '01', '%Y%m%d'), NULL)::DATE AS order_month,
            if(length(digits) >= 8, try_strptime(left(digits, 8), '%Y%m%d'), NULL)::DATE AS order_day,
-           if(length(digits) >= 10 AND digits[9:10] < '24', try_strptime(left(digits, 10), '%Y%m%d%H'), NULL) AS order_hour,
+           if(length(digits) >= 10 AND digits[9:10] < '24',
+              try_strptime(left(digits, 10), '%Y%m%d%H'), NULL) AS order_hour,
            regexp_full_match(order_id, '[0-9]{16,}') AS identifies_order
     FROM all_lines
 ),
