@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import xxhash
 
-from tillroll.llm.arrays import true_runs
-
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # Polynomials modulo 2^64 collide on certain long, regular strings, so longer spans are hashed one by one.
 _LONGEST_POLYNOMIAL = 64
 
 
-class Words(NamedTuple):
-    """The words of several texts, end to end."""
-
-    starts: np.ndarray
-    ends: np.ndarray
-    offsets: np.ndarray
-    hashes: np.ndarray
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one, so that every bit of the result depends on all of theirs."""
     mixed = values.astype(np.uint64) + np.uint64(_GOLDEN)
@@ -61,8 +48,5 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
-    """The runs of bytes that are ``in_word``, hashed with A to Z in lower case."""
-    starts, ends, word_offsets = true_runs(in_word, offsets)
-    lowered = data | (((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) * np.uint8(0x20))
-    return Words(starts, ends, word_offsets, span_hashes(lowered, starts, ends))
+def ascii_lower(data: np.ndarray) -> np.ndarray:
+    return data | (((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) * np.uint8(0x20))

@@ -13,13 +13,14 @@ signatures alike, so the rarest one that two similar sets share is kept by both.
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.arrays import changes, in_slices, item_sums, offsets_of, owners, ranges, utf8_bytes
-from tillroll.llm.hashing import hashed_words, is_white_space, mix, window_hashes
+from tillroll.llm.arrays import changes, in_slices, item_sums, offsets_of, owners, ranges, true_runs, utf8_bytes
+from tillroll.llm.hashing import ascii_lower, is_white_space, mix, span_hashes, window_hashes
 
 _THIRDS = 3
 # Anything above 1/2 keeps the join exact. More leaves more signatures to choose from, each with fewer shingles.
@@ -53,14 +54,15 @@ def shingle_sets(docs: pa.Table, width: int) -> Sets:
     sets = []
     for part in in_slices(docs.to_batches()):
         text, offsets = utf8_bytes(part["text"])
-        words = hashed_words(text, offsets, ~is_white_space(text))
-        shingles = mix(window_hashes(words.hashes, width))
-        for first, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True):
+        starts, ends, word_offsets = true_runs(~is_white_space(text), offsets)
+        words = span_hashes(ascii_lower(text), starts, ends)
+        shingles = mix(window_hashes(words, width))
+        for first, end in pairwise(word_offsets.tolist()):
             if end - first >= width:
                 own = np.sort(shingles[first : end - width + 1])
                 sets.append(own[changes(own)])
             else:
-                sets.append(mix(window_hashes(words.hashes[first:end], max(end - first, 1))))
+                sets.append(mix(window_hashes(words[first:end], max(end - first, 1))))
     return Sets(np.concatenate(sets), offsets_of(list(map(len, sets))))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import in_slices, matrix_column, matrix_of, utf8_bytes
 from tillroll.llm.hashing import mix
 from tillroll.llm.logistic import Linear, fit_calibrated, fit_logistic, probability, softened
-from tillroll.llm.quality_views import content_view, distinct_words, letter_words, metadata_view
+from tillroll.llm.quality_views import content_view, distinct_terms, letter_words, metadata_view
 from tillroll.operators.ranking import top_per_group
 from tillroll.workspace import materialize
 
@@ -90,7 +90,7 @@ def co_train(
     The classifiers are fitted on a hash sample of at most ``max_labelled`` labelled documents. In each exchange,
     each view adds up to ``per_exchange`` documents of either class to the other's examples, drawn from all
     unlabelled ones to which it gives a probability of ``confidence``. The content view counts up to ``n_words``
-    words for and against each label.
+    words and stems for and against each label.
 
     A null label is no label, and of conflicting ones the highest counts. A null id has none.
     """
@@ -140,7 +140,7 @@ def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[n
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in in_slices(batches, slice_bytes=1 << 21):
-            doc, key, _ = distinct_words(letter_words(*utf8_bytes(docs["text"])))
+            doc, key, _ = distinct_terms(*letter_words(*utf8_bytes(docs["text"])))
             doc, key = np.append(doc, np.arange(len(docs))), np.append(key, np.full(len(docs), every_document))
             words, which = np.unique(key, return_inverse=True)
             outcomes = matrix_of(docs["y"])[doc].T

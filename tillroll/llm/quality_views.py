@@ -7,9 +7,10 @@ import pyarrow as pa
 import xxhash
 
 from tillroll.llm.arrays import changes, item_sums, owners, true_runs, utf8_bytes
-from tillroll.llm.hashing import Words, hashed_words, is_white_space
+from tillroll.llm.hashing import ascii_lower, is_white_space, span_hashes
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = range(_N_KINDS := 6)
+_STEM_BYTES, _KEY_BITS = 6, 48
 _CATEGORY_SLOTS = {"source": 32, "lang": 8}
 # Puts the features that are shares on the scale of the others, so that one penalty suits them all.
 _SHARE_SCALE = 10.0
@@ -31,40 +32,41 @@ def _byte_kinds() -> np.ndarray:
 _BYTE_KINDS = _byte_kinds()
 
 
-def letter_words(text: np.ndarray, offsets: np.ndarray) -> Words:
-    return hashed_words(text, offsets, _BYTE_KINDS.take(text) <= _UPPER)
+def letter_words(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of letters: its text's number, its key, and the key of its stem, which inflected forms share."""
+    starts, ends, word_offsets = true_runs(_BYTE_KINDS.take(text) <= _UPPER, offsets)
+    both_ends = np.append(ends, np.minimum(ends, starts + _STEM_BYTES))
+    keys = (span_hashes(ascii_lower(text), np.tile(starts, 2), both_ends) >> np.uint64(64 - _KEY_BITS)).view(np.int64)
+    return owners(np.diff(word_offsets)), *np.split(keys, 2)
 
 
-def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each different word of each text: the text's number, the word's ``word_keys`` key, and its count."""
-    keyed = np.sort((owners(np.diff(words.offsets)) << 48) | word_keys(words))
+def distinct_terms(doc: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each different key of each text: the text's number, the key and its count."""
+    keyed = np.sort(np.concatenate([(doc << _KEY_BITS) | key for key in keys]))
     first = np.flatnonzero(changes(keyed))
-    return keyed[first] >> 48, keyed[first] & ((1 << 48) - 1), np.diff(first, append=len(keyed))
-
-
-def word_keys(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(16)).view(np.int64)
+    return keyed[first] >> _KEY_BITS, keyed[first] & ((1 << _KEY_BITS) - 1), np.diff(first, append=len(keyed))
 
 
 def content_view(docs: pa.RecordBatch, vocabulary: np.ndarray, polarity: np.ndarray) -> np.ndarray:
-    """The shares of each kind of character, of repeated words, and of the words that tell the labels apart.
+    """The shares of each kind of character, of repeated words, and of the terms that tell the labels apart.
 
-    ``vocabulary`` has the sorted keys of those words, and ``polarity`` says for each which word lists hold it.
+    ``vocabulary`` has the sorted keys of those words and stems, and ``polarity`` says which lists hold each.
     """
     text, offsets = utf8_bytes(docs["text"])
-    words, n_docs = letter_words(text, offsets), len(docs)
-    n_words = np.diff(words.offsets)
+    (doc_of_word, words, stems), n_docs = letter_words(text, offsets), len(docs)
+    n_words = np.bincount(doc_of_word, minlength=n_docs)
     slots = np.repeat(np.arange(n_docs) * _N_KINDS, np.diff(offsets)) + _BYTE_KINDS.take(text)
     kinds = np.bincount(slots, minlength=n_docs * _N_KINDS).reshape(n_docs, _N_KINDS)
 
-    doc, key, count = distinct_words(words)
-    most_repeats = np.zeros(n_docs, np.int64)
-    np.maximum.at(most_repeats, doc, count - 1)
-    telling = np.flatnonzero(np.isin(key & 0xFFFF, vocabulary & 0xFFFF, kind="table"))
-    telling = telling[np.isin(key[telling], vocabulary)]
     uses = np.zeros((n_docs, len(vocabulary)))
-    uses[doc[telling], np.searchsorted(vocabulary, key[telling])] = count[telling]
+    for keys in (words, np.where(stems == words, -1, stems)):
+        telling = np.flatnonzero(np.isin(keys & 0xFFFF, vocabulary & 0xFFFF, kind="table"))
+        telling = telling[np.isin(keys[telling], vocabulary)]
+        np.add.at(uses, (doc_of_word[telling], np.searchsorted(vocabulary, keys[telling])), 1.0)
 
+    doc, _, count = distinct_terms(doc_of_word, words)
+    most_repeats = np.zeros(n_docs, np.int64)
+    np.maximum.at(most_repeats, doc, count - 1)
     repeats = np.column_stack([n_words - np.bincount(doc, minlength=n_docs), most_repeats])
     padded_words = (n_words + _EXTRA_WORDS)[:, None]
     shares = [

@@ -25,7 +25,7 @@ _PATTERNS = {
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
 _NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|secret|private)[ _-]?key"
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)]))"""
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|(<[^<>\n]+>)|([^\s"']*[^\s"'.,;:)]))"""
 # Places where a value is set, so that anything but a placeholder is a credential.
 _SETTINGS = [
     re.compile(rf"""(?ai)(?:{_NAMES})["']?[ \t]*(?::=|=>|[:=])[ \t]*{_VALUE}"""),
