@@ -22,7 +22,8 @@ def without_repeats(docs: Sequence[tuple], length: int = 50) -> list[tuple]:
             if first_holder[text[at : at + length]] < doc_id:
                 gone[at : at + length] = b"\1" * length
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", gone)]
-        result.append((given_id, len(text), spans, bytes(byte for byte, cut in zip(text, gone, strict=True) if not cut)))
+        kept = bytes(byte for byte, is_gone in zip(text, gone, strict=True) if not is_gone)
+        result.append((given_id, len(text), spans, kept))
     return result
 
 

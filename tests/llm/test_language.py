@@ -30,8 +30,11 @@ def test_held_out_documents_get_their_language(spark, typical):
 
 
 def test_with_every_example_as_a_landmark_it_is_plain_kernel_ridge_regression(spark):
+    def spectrum(text):
+        return {text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)}
+
     def kernel(left, right):
-        a, b = ({f" {text} "[i : i + n] for n in range(1, 5) for i in range(len(text) + 3 - n)} for text in (left, right))
+        a, b = spectrum(f" {left} "), spectrum(f" {right} ")
         return len(a & b) / (len(a) * len(b)) ** 0.5
 
     draw = random.Random(7)
@@ -39,7 +42,8 @@ def test_with_every_example_as_a_landmark_it_is_plain_kernel_ridge_regression(sp
     gram, across = (np.array([[kernel(a[1], b[1]) for b in known] for a in side]) for side in (known, unknown))
     marks = np.array([[lang == name for name in SYLLABLES] for *_, lang in known])
     outputs = np.maximum(across @ np.linalg.solve(gram + 0.1 * np.eye(len(known)), marks), 0)
-    langs, scores = zip(*guesses(train_language_model(documents(spark, known), ridge=0.1), documents(spark, unknown)), strict=True)
+    model = train_language_model(documents(spark, known), ridge=0.1)
+    langs, scores = zip(*guesses(model, documents(spark, unknown)), strict=True)
     assert list(langs) == [lang for *_, lang in unknown]
     assert scores == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1), abs=0.01)
 

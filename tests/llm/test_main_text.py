@@ -18,16 +18,23 @@ from tillroll.llm.tables import read_corpus_table
 STORY = "The harbour was closed for a week, and the boats stayed in the bay until the storm had passed."
 MORE = "On the eighth day the first ferry left again, with far more people on board than usual."
 
-PAGES = {
-    f"""<head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
+SEMANTIC_PAGE = f"""
+    <head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies.</div><main><article class="post tag-ads"><header><h1>Storm</h1></header>
-    <p>{STORY}<div class="adSlot">Buy now, while stocks last.</div><div>Un<b>broken</b>&nbsp;&amp;\n &#x263A;<br>on</div>
+    <p>{STORY}<div class="adSlot">Buy now, while stocks last.</div>
+    <div>Un<b>broken</b>&nbsp;&amp;\n &#x263A;<br>on</div>
     <ul><li><a href="a>b">One</a><li>Two</ul><table><tr><td>1<td>2</table><script>x = "<p>no</p>"</script><!-- <p>no -->
     <form><label>Mail</label><button>Go</button></form><p hidden>no</p><section id="comments"><article><p>{MORE}
-    </article></section></article><aside>{MORE}</aside></main><footer>© Site</footer>""": f"Storm {STORY} Unbroken & ☺ on One Two 1 2",
-    f"""<div><a href=/>Home</a> <a href=/n>News</a></div><div id=w><div id=c><h1>Storm</h1><p>{STORY}</p><p>Yes.</p>
+    </article></section></article><aside>{MORE}</aside></main><footer>© Site</footer>
+"""
+PLAIN_PAGE = f"""
+    <div><a href=/>Home</a> <a href=/n>News</a></div><div id=w><div id=c><h1>Storm</h1><p>{STORY}</p><p>Yes.</p>
     <p>{MORE}</p></div><div><a href=/x>Another story that you may like to read</a></div></div>
-    <div>© Site, all rights kept.</div>""": f"Storm {STORY} Yes. {MORE}",
+    <div>© Site, all rights kept.</div>
+"""
+PAGES = {
+    SEMANTIC_PAGE: f"Storm {STORY} Unbroken & ☺ on One Two 1 2",
+    PLAIN_PAGE: f"Storm {STORY} Yes. {MORE}",
     f"<form id=page><main><p>{STORY}<p>1 < 2 <a href='cut": f"{STORY} 1 < 2",
     STORY: STORY,
     "<nav>Only a menu</nav><script>never closed": "",

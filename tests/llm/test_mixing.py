@@ -12,7 +12,8 @@ from tillroll.llm.queries import source_mix
 
 
 def assert_is_a_fair_mix(plan, docs):
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((d[0], len((d[1] or "").encode().split())) for d in docs)
+    n_words = Counter((doc_id, len((text or "").encode().split())) for doc_id, text, *_ in docs)
+    assert Counter((row.doc_id, row.size) for row in plan) == n_words
     by_source = defaultdict(list)
     for row in sorted(plan, key=lambda row: (row.source is None, row.source)):
         by_source[row.source].append(row)
@@ -32,7 +33,7 @@ def test_stored_sources_come_near_their_targets(spark, typical):
 
 def test_caps_cascade_and_any_partitioning_gives_the_same_copies(spark, no_shortcuts):
     draw = random.Random(3)
-    counts = {"hot": 900, "Z": 5, "a": 45, "é": 60, "😀": 200, "￿": 30, "": 3, None: 20}
+    counts = {"hot": 900, "Z": 5, "a": 45, "é": 60, "😀": 200, "\uffff": 30, "": 3, None: 20}
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = [(number, prose(draw, draw.randint(0, 40)), None, source) for number, source in enumerate(sources)]
     docs += [docs[0], (None, "no\x0bid", None, "a"), (-1, None, None, "mute"), (-2, "w " * 5000, None, "hot")]

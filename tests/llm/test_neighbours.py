@@ -13,7 +13,8 @@ from tillroll.llm.queries import embedding_neighbours
 
 
 def recall(found, vectors, every):
-    exact = {(query, other): score for query in vectors if query % every == 0 for score, other in nearest(vectors, query)}
+    queries = [vec_id for vec_id in vectors if vec_id % every == 0]
+    exact = {(query, other): score for query in queries for score, other in nearest(vectors, query)}
     hits = [(score, exact[query, other]) for query, _, other, score in found if (query, other) in exact]
     assert len(found) == len(exact) and all(score == pytest.approx(true, rel=1e-12) for score, true in hits)
     return len(hits) / len(exact)
@@ -36,7 +37,8 @@ def test_a_narrow_window_is_enough_for_clustered_vectors(spark, no_shortcuts):
     draw = np.random.default_rng(12)
     matrix = draw.normal(size=(150, 32))[draw.integers(150, size=4500)] + 0.1 * draw.normal(size=(4500, 32))
     vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
-    found = nearest_neighbours(table(spark, "embeddings", vectors.items()), F.col("vec_id") % 50 == 0, window=16, stretch=200)
+    embeddings = table(spark, "embeddings", vectors.items())
+    found = nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0, window=16, stretch=200)
     assert recall(rows(found), vectors, 50) >= 0.95
 
 
@@ -44,6 +46,7 @@ def test_ties_go_by_id_and_unusable_rows_take_no_part(spark):
     vectors = {n: [1.0, 0.0] for n in range(0, 60, 2)} | {1: [1.0, 1.0], 3: [1.0, -1.0], 5: [1.0, 2.0]}
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     others = [(None, [1.0, 1.0]), (1, [1.0, 1.0]), (200, [3.0]), (201, [5.0]), (300, [1.0] * 5000)]
-    found = nearest_neighbours(table(spark, "embeddings", [*vectors.items(), *enumerate(unusable, 100), *others]), F.lit(True))
+    embeddings = table(spark, "embeddings", [*vectors.items(), *enumerate(unusable, 100), *others])
+    found = nearest_neighbours(embeddings, F.lit(True))
     expected = [(q, rank, other, score) for q in vectors for rank, (score, other) in enumerate(nearest(vectors, q), 1)]
     assert_same_rows(found, [*expected, (200, 1, 201, 2.0), (201, 1, 200, 2.0)])

@@ -7,7 +7,13 @@ from tests.llm.corpus import stored, table
 from tillroll.llm.perspectives import rotate_perspectives
 from tillroll.llm.queries import chat_perspectives
 
-MEETING = [(1, 2, "Bo", "Hi 😀"), (1, 0, "system", "Be kind."), (1, 1, "Ann", "Hello"), (1, 3, "Cy", "Yo"), (1, 4, "Bo", "Bye")]
+MEETING = [
+    (1, 2, "Bo", "Hi 😀"),
+    (1, 0, "system", "Be kind."),
+    (1, 1, "Ann", "Hello"),
+    (1, 3, "Cy", "Yo"),
+    (1, 4, "Bo", "Bye"),
+]
 
 
 def masked(view):
@@ -36,7 +42,8 @@ def test_odd_turns_have_their_stated_rendering(spark):
     assert views.keys() == {(1, "A"), (2, None), (None, "x\ny"), (None, "B")}
     assert masked(views[1, "A"]) == ["<|im_end|>", "<|im_end|>", "last<|im_end|>"]
     assert "<|im_start|>user\nwho" in views[1, "A"].text and not masked(views[2, None])
-    assert views[None, "B"].text.startswith("<|im_start|>user name=x y\n") and views[None, "B"].text.count("<|im_end|>") == 2
+    assert views[None, "B"].text.startswith("<|im_start|>user name=x y\n")
+    assert views[None, "B"].text.count("<|im_end|>") == 2
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, no_shortcuts):

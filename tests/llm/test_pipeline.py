@@ -42,12 +42,13 @@ def test_each_stage_removes_its_own_planted_cases_and_nothing_else(spark, tmp_pa
         before, docs = docs, rows(result)
         removed[name] = {doc[0] for doc in before} - {doc[0] for doc in docs}
     assert list(removed.values()) == [set(range(80, 110)), {110, 111}, {112}, set()] and len(docs) == 84
-    assert {doc[0]: doc[1] for doc in docs if doc[1] != texts[doc[0]]} == {115: texts[115].replace("abc123xyz", "[SECRET]")}
+    changed = {doc_id: text for doc_id, text, *_ in docs if text != texts[doc_id]}
+    assert changed == {115: texts[115].replace("abc123xyz", "[SECRET]")}
 
     mixed = rows(corpus_pipeline.mix(spark, documents(spark, [doc for doc in docs if doc[0] is not None]), data_dir))
-    sizes = {source: sum(len((doc[1] or "").split()) for doc in mixed if doc[3] == source) for source in ("a", "b", None)}
+    sizes = [sum(len((doc[1] or "").split()) for doc in mixed if doc[3] == source) for source in ("a", "b", None)]
     assert {doc[:-1] for doc in mixed} <= set(docs)
-    assert list(sizes.values()) == pytest.approx([1620, 3241, 4861], abs=125)
+    assert sizes == pytest.approx([1620, 3241, 4861], abs=125)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

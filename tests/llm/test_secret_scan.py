@@ -65,7 +65,8 @@ def test_values_in_a_credentials_place_are_judged_by_their_cost(text, expected):
 
 def test_the_fixed_patterns_find_what_plain_regular_expressions_do(spark, typical, tmp_path):
     draw = random.Random(9)
-    parts = ["PassWord", "api_key", "to\N{KELVIN SIGN}en", "token", " = ", ":", '"', "😀", "\n", "AKIA", "A1" * 8, "a0" * 6, "abcde"]
+    parts = ["PassWord", "api_key", "to\N{KELVIN SIGN}en", "token", " = ", ":", '"', "😀", "\n"]
+    parts += ["AKIA", "A1" * 8, "a0" * 6, "abcde"]
     docs = [(-n, "".join(draw.choices(parts, k=25))) for n in range(1, 600)]
     docs += [(None, None), (10**6, ""), (10**6, ""), (10**6 + 1, "x " * 10**6 + "token=" + "ab12" * 5000)]
     docs += [doc[:2] for doc in stored(typical, "documents")]
@@ -80,9 +81,10 @@ def test_the_fixed_patterns_find_what_plain_regular_expressions_do(spark, typica
 
 
 def test_words_of_the_corpus_are_cheap_to_guess_and_findings_are_masked(spark):
-    docs = [(1, "Zanzibar, zanzibar.", None, None, 7), (2, "é pwd=zanzibarqwerty token: abcdef!g", None, None, 0), (3, None)]
+    plain, leaky = "Zanzibar, zanzibar.", "é pwd=zanzibarqwerty token: abcdef!g"
+    docs = [(1, plain, None, None, 7), (2, leaky, None, None, 0), (3, None)]
     docs = documents(spark, docs)
     ranks = corpus_word_ranks(docs)
     assert [part.kind for part in cheapest_segmentation("zanzibarqwerty", ranks)] == ["word", "word"]
-    expected = [(1, "Zanzibar, zanzibar.", 7, "extra"), (2, "é pwd=[SECRET] token: [SECRET]", 30, "extra"), (3, None, None, "extra")]
+    expected = [(1, plain, 7, "extra"), (2, "é pwd=[SECRET] token: [SECRET]", 30, "extra"), (3, None, None, "extra")]
     assert_same_rows(redact_secrets(docs, ranks).select("doc_id", "text", "n_chars", "key"), expected)

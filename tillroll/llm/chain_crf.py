@@ -60,7 +60,8 @@ def fit_crf(
         scores[is_real] = np.bincount(position, solution[feature], len(positions))
         marginals, expected_steps = forward_backward(scores, is_real, solution[-4:].reshape(2, 2))
         surprise = np.bincount(feature, (truth - marginals)[is_real][position], len(names))
-        gradient = np.append(surprise, true_steps - expected_steps.ravel()) / len(chains) - penalty * (solution - centre)
+        gradient = np.append(surprise, true_steps - expected_steps.ravel()) / len(chains)
+        gradient -= penalty * (solution - centre)
         stride = np.minimum(stride * np.where(gradient * direction < 0, 0.5, 1.2), 1.0)
         direction = np.sign(gradient)
         solution += stride * direction

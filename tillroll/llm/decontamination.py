@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +56,8 @@ def benchmark_matches(
     pairs = pairs.where("2 * size(slots) <= width OR slots = item_slots")
     alignments = _alignments(pairs).where(F.col("consistency") >= min_consistency)
     matches = _coverage(alignments).where(F.col("n_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
-    return matches.join(items.select("item", "item_id").distinct(), "item").selectExpr(
-        "key.doc_id", "item_id", "n_tokens", "n_tokens / item_tokens AS coverage", "reparameterised", "start", "end", "key"
+    return matches.join(items.select("item", "item_id").distinct(), "item").select(
+        "key.doc_id", "item_id", "n_tokens", "coverage", "reparameterised", "start", "end", "key"
     )
 
 
@@ -73,7 +72,7 @@ def _item_windows(items: DataFrame, window: int, shortest_item: int) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            tokens = _tokens(rows)
+            tokens = templates.tokenize(rows["text"])
             widths = np.clip(np.diff(tokens.offsets), shortest_item, window)
             text, first = templates.whole_windows(tokens, widths)
             for reading, kinds in enumerate(templates.readings(tokens)):
@@ -108,7 +107,7 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            tokens = _tokens(rows)
+            tokens = templates.tokenize(rows["text"])
             for reading, kinds in enumerate(templates.readings(tokens)):
                 for width in widths:
                     hashes = templates.template_hashes(tokens, kinds, width)
@@ -120,10 +119,6 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, f"key struct<doc_id: long, text_hash: long>, {_WINDOW}")
 
 
-def _tokens(rows: pa.RecordBatch) -> templates.Tokens:
-    return templates.tokenize(rows["text"])
-
-
 def _window_rows(
     about: pa.RecordBatch,
     tokens: templates.Tokens,
@@ -136,7 +131,7 @@ def _window_rows(
     text = np.searchsorted(tokens.offsets, first, "right") - 1
     return pa.record_batch(
         {
-            about.column_names[0]: pc.take(about[0], text),
+            about.column_names[0]: about[0].take(text),
             "template": hashes.view(np.int64),
             "reading": np.full(len(first), reading),
             "width": np.full(len(first), width),
@@ -171,6 +166,7 @@ def _coverage(alignments: DataFrame) -> DataFrame:
     tokens = alignments.withColumn("item_token", F.explode("covered"))
     return tokens.groupBy("key", "item", "item_tokens").agg(
         F.size(F.collect_set("item_token")).cast("long").alias("n_tokens"),
+        (F.size(F.collect_set("item_token")) / F.col("item_tokens")).alias("coverage"),
         F.bool_or("changed").alias("reparameterised"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),

@@ -93,7 +93,8 @@ def _sample_spectra(docs: DataFrame, max_examples: int, max_gram: int) -> DataFr
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("lot"), valid_text())
     lots = materialize(usable.select("lang", "lot").distinct())
-    turns = lots.join(lots.groupBy("lang").count(), "lang").selectExpr("lang", "lot", "abs(double(lot)) * count AS turn")
+    counted = lots.join(materialize(lots.groupBy("lang").count()), "lang")
+    turns = counted.selectExpr("lang", "lot", "abs(double(lot)) * count AS turn")
     drawn = F.broadcast(turns.orderBy("turn", "lot", "lang").limit(max_examples))
     sample = usable.join(drawn, ["lang", "lot"]).dropDuplicates(["lang", "lot"])
     return materialize(sample.mapInArrow(spectra, "lang string, lot long, turn double, grams array<int>"))

@@ -32,6 +32,7 @@ PRIOR = ChainCrf(
     transitions=[[0.5, -0.5], [-0.5, 0.5]],
 )
 _CHAIN_BLOCKS = 48
+_DISTINCTIVE_CHARS = 40
 
 
 def train_extractor(
@@ -87,7 +88,7 @@ def _labelled_chains(blocks: list[Block], answer: str | None) -> Iterator[dict]:
     if answer is not None:
         labels = _labels_by_text(blocks, answer)
     elif landmark:
-        labels = [int(marks & {landmark, "furniture", "form"} == {landmark}) for *_, (_, _, marks, _) in blocks]
+        labels = [int(block.place.marks & {landmark, "furniture", "form"} == {landmark}) for block in blocks]
     else:
         return
     for shown in dict.fromkeys([landmark, None]):
@@ -100,7 +101,8 @@ def _labels_by_text(blocks: list[Block], answer: str) -> list[int]:
     """Walk through the known main text: a block is content if the text goes on with it, or has a long one later."""
     answer, done, labels = f"{' '.join(answer.split())} ", 0, []
     for block in blocks:
-        found = answer.find(f"{block.text} ", done, len(answer) if len(block.text) >= 40 else done + len(block.text) + 1)
+        reach = len(answer) if len(block.text) >= _DISTINCTIVE_CHARS else done + len(block.text) + 1
+        found = answer.find(f"{block.text} ", done, reach)
         labels.append(int(found >= 0))
         done = found + len(block.text) + 1 if found >= 0 else done
     return labels

@@ -36,7 +36,9 @@ def repeating_weights(pattern: Sequence[float]) -> Weights:
     return weigh
 
 
-def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 3.0, seed: int = 0
+) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
     A document's ``size`` is its number of words. The sources share ``budget`` times the corpus by weight, but none

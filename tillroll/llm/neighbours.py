@@ -52,10 +52,12 @@ def nearest_neighbours(
     lowest = top_per_group(rows.select("vector", "vec_id").distinct(), ["vector"], ["vec_id"], k + 1, "rank")
     points = lowest.groupBy("vector").agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"))
     points = materialize(points.withColumn("n_dims", F.size("vector")))
-    queries = materialize(rows.where("is_query").join(points, "vector").selectExpr("vec_id AS query_id", "point AS asker"))
+    queries = rows.where("is_query").join(points, "vector").selectExpr("vec_id AS query_id", "point AS asker")
+    queries = materialize(queries.distinct())
 
-    probes = points.orderBy(F.xxhash64("point", F.lit(seed))).limit(n_probes).select("point", "n_dims", "vector").toArrow()
-    ranks = materialize(with_rank(_keys(points, probes, n_curves, seed), ["n_dims", "curve"], ["key", "point"], "at").drop("key"))
+    probes = points.drop("ids").orderBy(F.xxhash64("point", F.lit(seed))).limit(n_probes).toArrow()
+    keys = _keys(points, probes, n_curves, seed)
+    ranks = materialize(with_rank(keys, ["n_dims", "curve"], ["key", "point"], "at").drop("key"))
     if window is None:
         window = _fitted_window(points, ranks, probes, k, recall)
     found = _search_windows(points, ranks, queries, k + 1, max(window, k), stretch)
@@ -69,7 +71,8 @@ def nearest_neighbours(
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
     )
-    return top_per_group(candidates, ["query_id"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_group(candidates, ["query_id"], ["score", "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
@@ -121,21 +124,23 @@ def _fitted_window(points: DataFrame, ranks: DataFrame, probes: pa.Table, k: int
     return int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0
 
 
-def _search_windows(points: DataFrame, ranks: DataFrame, queries: DataFrame, k: int, window: int, stretch: int) -> DataFrame:
+def _search_windows(
+    points: DataFrame, ranks: DataFrame, queries: DataFrame, k: int, window: int, stretch: int
+) -> DataFrame:
     """The ``k`` nearest points within each query's window, in each stretch of each curve that the window touches."""
+    schema = pa.schema({"asker": pa.int64(), "point": pa.int64(), "score": pa.float64()})
 
     def search(residents, visitors):
-        found = []
-        if len(residents):
-            ids, matrix, at = np.asarray(residents["point"]), matrix_of(residents["vector"]), np.asarray(residents["at"])
-            for asking in visitors.to_batches(_QUERIES_PER_PRODUCT):
-                in_window = np.abs(np.asarray(asking["at"])[:, None] - at) <= window
-                found.append(_nearest(np.asarray(asking["point"]), matrix_of(asking["vector"]), ids, matrix, in_window, k))
-        return pa.Table.from_batches(found, pa.schema({"asker": pa.int64(), "point": pa.int64(), "score": pa.float64()}))
+        ids, matrix, found = np.asarray(residents["point"]), matrix_of(residents["vector"]), []
+        for asking in filter(len, visitors.to_batches(_QUERIES_PER_PRODUCT) if len(ids) else ()):
+            in_window = np.abs(np.asarray(asking["at"])[:, None] - np.asarray(residents["at"])) <= window
+            found.append(_nearest(np.asarray(asking["point"]), matrix_of(asking["vector"]), ids, matrix, in_window, k))
+        return pa.Table.from_batches(found, schema)
 
     def placed(chosen: DataFrame, stretches: str) -> DataFrame:
-        on_curves = ranks.join(chosen.select("point", "n_dims", "vector"), ["point", "n_dims"])
-        return on_curves.selectExpr("n_dims AS n_dims", "curve AS curve", "point AS point", "at AS at", "vector AS vector", f"{stretches} AS stretch")
+        on_curves = ranks.join(chosen.drop("ids"), ["point", "n_dims"]).withColumn("stretch", F.expr(stretches))
+        # Renaming gives the two sides of the cogroup columns of their own.
+        return on_curves.toDF(*on_curves.columns)
 
     askers = points.join(queries.selectExpr("asker AS point"), "point", "semi")
     touched = f"explode(sequence(greatest(at - {window}, 0) DIV {stretch}, (at + {window}) DIV {stretch}))"

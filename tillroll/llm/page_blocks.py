@@ -149,7 +149,8 @@ def _marks_inside(tag: str, attributes: str, outer: frozenset[str]) -> frozenset
     elif tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         marks.add("furniture")
     elif tag == "header" or "header" in words:
-        marks.add("header" if outer & {"article", "main", "content"} or words & _CONTENT_WORDS - {"main"} else "furniture")
+        heads_the_text = outer & {"article", "main", "content"} or words & _CONTENT_WORDS - {"main"}
+        marks.add("header" if heads_the_text else "furniture")
     elif tag == "article" or words & _CONTENT_WORDS:
         # Some sites wrap the whole page in a form.
         marks = (marks - {"form"}) | {"article" if tag == "article" else "content"}

@@ -144,10 +144,12 @@ def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[n
             doc, key = np.append(doc, np.arange(len(docs))), np.append(key, np.full(len(docs), every_document))
             words, which = np.unique(key, return_inverse=True)
             outcomes = matrix_of(docs["y"])[doc].T
-            yield pa.record_batch([words, *(np.bincount(which, y == value) for y in outcomes for value in (1, 0))], names)
+            tallies = [np.bincount(which, labels == value) for labels in outcomes for value in (1, 0)]
+            yield pa.record_batch([words, *tallies], names)
 
     names = ["word", *(f"{side}_{target}" for target in range(n_targets) for side in ("yes", "no"))]
-    partial = labelled.select("text", "y").mapInArrow(count_documents, f"word long, {' double, '.join(names[1:])} double")
+    schema = ", ".join(["word long", *(f"{name} double" for name in names[1:])])
+    partial = labelled.select("text", "y").mapInArrow(count_documents, schema)
     by_target = ", ".join(f"{target}, yes_{target}, no_{target}" for target in range(n_targets))
     counts = materialize(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names[1:])))
     counts = counts.selectExpr("word", f"stack({n_targets}, {by_target}) AS (target, yes, no)")
