@@ -53,7 +53,6 @@ def benchmark_matches(
         ),
         ["template", "reading"],
     )
-    pairs = pairs.where("2 * size(slots) <= width OR slots = item_slots")
     alignments = _alignments(pairs).where(F.col("consistency") >= min_consistency)
     matches = _coverage(alignments).where(F.col("n_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
     return matches.join(items.select("item", "item_id").distinct(), "item").select(

@@ -94,10 +94,16 @@ def readings(tokens: Tokens) -> list[np.ndarray]:
 
 
 def template_hashes(tokens: Tokens, kinds: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the template of ``width`` tokens from each token on, also where they run into the next text."""
+    """The hash of the template of ``width`` tokens from each token on, also where they run into the next text.
+
+    A window with more slots than words would match any table of figures, so it keeps its values.
+    """
     template, slots = tokens.values.copy(), np.flatnonzero(kinds)
     template[slots] = mix(kinds[slots])
-    return mix(window_hashes(template, width))
+    hashes, slots_before = window_hashes(template, width), offsets_of(kinds != LITERAL)
+    vague = np.flatnonzero(slots_before[width:] - slots_before[:-width] > width // 2)
+    hashes[vague] = window_hashes(tokens.values[(vague[:, None] + np.arange(width)).ravel()], width)[::width]
+    return mix(hashes)
 
 
 def whole_windows(tokens: Tokens, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
