@@ -23,8 +23,8 @@ from tillroll.workspace import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-# N-grams are hashed to this many bits. The rest of a 32-bit key numbers the texts of a slice.
-_GRAM_BITS = 20
+# N-grams are hashed to this many bits, which bounds the landmark matrix. The rest of a 32-bit key numbers the texts.
+_GRAM_BITS = 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ROWS_PER_PRODUCT = 64
 
