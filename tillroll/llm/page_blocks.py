@@ -40,7 +40,7 @@ _FURNITURE_WORDS = frozenset(
 # Words in a class or id that mark the main text.
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # Words with which a class describes a state or layout, as in "has-sidebar", and not the element itself.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+_QUALIFIERS = frozenset("category enabled has is layout no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, elements of raw text, declarations and tags. Any of them may be cut off by the end of the page.
@@ -146,7 +146,8 @@ def _marks_inside(tag: str, attributes: str, outer: frozenset[str]) -> frozenset
     if tag == "main" or "role:main" in words:
         # Whatever wraps the main element is layout, however it is named.
         marks = (marks - {"furniture", "form"}) | {"main"}
-    elif tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    elif tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or (tag == "article" and "article" in outer):
+        # By the HTML standard, an article within an article is a comment on it or otherwise related to it.
         marks.add("furniture")
     elif tag == "header" or "header" in words:
         heads_the_text = outer & {"article", "main", "content"} or words & _CONTENT_WORDS - {"main"}
@@ -183,13 +184,17 @@ def block_features(blocks: list[Block], landmark: str | None) -> list[list[str]]
     """The names of each block's features.
 
     Pages with and without a ``landmark`` have separate names for all features, since length and links say much
-    where the markup is silent and little where it is not.
+    where the markup is silent and little where it is not. The densest container is the one with the most unlinked
+    text close below it, counted double if the headline stands in it.
     """
     text_in: Counter[int] = Counter()
     for text, n_link_chars, place in blocks:
         if "furniture" not in place.marks:
             for share, container in zip((1.0, 0.6), place.containers, strict=False):
                 text_in[container] += share * (len(text) - n_link_chars)
+    headline = next((place for *_, place in blocks if place.tag == "h1" and "furniture" not in place.marks), None)
+    if headline:
+        text_in[headline.containers[0]] *= 2
     densest = max(text_in, key=text_in.get, default=None)
 
     described, regime = [], "marked" if landmark else "plain"
