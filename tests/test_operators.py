@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows
 from tillroll.operators import neighbours
 from tillroll.operators.components import connected_components
-from tillroll.operators.itemsets import ITEMS_PER_STRIP, frequent_sets, merge_baskets, pair_counts
+from tillroll.operators.itemsets import ITEMS_PER_STRIP, frequent_sets, merge_baskets, pair_counts, partner_counts
 from tillroll.operators.kmeans import cluster
 from tillroll.operators.pagerank import pagerank
 from tillroll.operators.quantiles import median, quantile, value_positions
@@ -84,8 +84,9 @@ def test_pagerank_solves_its_equation(spark, links):
         weights[a, b] = weight
     scores = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(axis=0), np.full(size, 0.15 / size))
     found = sorted(rows(pagerank(spark.createDataFrame(directed, "node bigint, neighbour bigint, weight bigint"))))
-    assert [n_neighbours for _, n_neighbours, _ in found] == list((weights > 0).sum(axis=0))
-    assert [score for _, _, score in found] == pytest.approx(scores, rel=1e-9)
+    counted = partner_counts(spark.createDataFrame(links, "item bigint, partner bigint, weight bigint"), None)
+    assert [n_neighbours for _, n_neighbours in sorted(rows(counted))] == list((weights > 0).sum(axis=0))
+    assert [score for _, score in found] == pytest.approx(scores, rel=1e-9)
 
 
 @pytest.mark.parametrize("min_weight", [0, 2, 3, 5, 9])
@@ -139,6 +140,12 @@ def test_kmeans_makes_no_more_clusters_than_there_are_different_points(spark):
     assert sorted(Counter(row.cluster for row in found.collect()).values()) == [3, 7]
 
 
+def test_kmeans_does_not_return_clusters_that_have_not_settled(spark):
+    points = spark.createDataFrame([(n, [1.1**n]) for n in range(40)], "id int, features array<double>")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster(points, "id", 3, starts=1, max_passes=1)
+
+
 def test_neighbours_are_mostly_the_true_ones_with_exact_cosines(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_SIDE", 100)
     generator = np.random.default_rng(7)

@@ -1,85 +1,101 @@
-"""Communities of a weighted graph, by raising its modularity (Newman and Girvan, 2004).
+"""Communities of a weighted graph, by the Louvain method (Blondel et al., 2008).
 
-Nodes move to the community that gains most from them, as in the Louvain method. Starting with every node
-alone would take dozens of passes, so the first communities are formed among a fixed number of hubs.
+Every node starts alone and moves to the community that gains most from it, until none gains. The communities
+then become the nodes of a smaller graph, where the same moves merge them, and so on until nothing moves.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.workspace import checkpoint_and_measure, materialize
+from tillroll.workspace import Iterates, materialize
 
-N_HUBS = 400
 
-
-def find_communities(links: DataFrame, resolution: float, n_passes: int = 4) -> DataFrame:
+def find_communities(links: DataFrame, resolution: float, max_passes: int = 500) -> DataFrame:
     """Give each ``node`` a ``community``, named after some node, and the ``share`` of its link weight inside it.
 
     ``links`` holds ``node``, ``neighbour`` and a positive ``weight``, once in each direction, and is read in
     every pass. Nodes belong together if they are linked over ``resolution`` times as strongly as by chance.
+    A level that has not settled after ``max_passes`` raises an error.
     """
-    nodes, measured = checkpoint_and_measure(
-        links.groupBy("node").agg(F.sum("weight").alias("strength")), total="sum(strength)"
-    )
-    penalty = resolution / (measured["total"] or 1)
-    members = materialize(nodes.join(F.broadcast(_hub_communities(nodes, links, penalty)), "node", "left"))
-    for number in range(n_passes):
-        # Neighbours that all moved at once would swap places, so placed nodes take turns by halves.
-        may_move = f"community IS NULL OR (xxhash64(node) < 0) = {number % 2 == 0}"
-        members = materialize(_move(members, links, penalty, may_move if number else "community IS NULL"))
-    inside = (
-        _weight_by_community(members, links)
-        .join(members, "node")
-        .where("candidate = community")
-        .selectExpr("node", "least(weight / strength, 1) AS share")
-    )
-    return members.join(inside, "node", "left").selectExpr("node", "community", "coalesce(share, 0) AS share")
+    nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength")))
+    penalty = resolution / (nodes.agg(F.sum("strength")).first()[0] or 1)
+    members, level_links = nodes.selectExpr("node", "node AS community"), links
+    while (moved := _move_until_settled(nodes, level_links, penalty, max_passes)) is not None:
+        renamed = moved.selectExpr("node AS community", "community AS merged")
+        members = materialize(members.join(renamed, "community").selectExpr("node", "merged AS community"))
+        nodes = materialize(moved.groupBy(F.expr("community AS node")).agg(F.sum("strength").alias("strength")))
+        between = _with_communities(level_links, moved).where("community != other")
+        between = between.groupBy("community", "other").agg(F.sum("weight"))
+        level_links = materialize(between.toDF("node", "neighbour", "weight"))
+    share = F.expr("sum(if(community = other, weight, 0)) / sum(weight) AS share")
+    return _with_communities(links, members).groupBy("node", "community").agg(share)
 
 
-def _weight_by_community(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``node`` and ``candidate`` community, the ``weight`` of its links into it."""
-    communities = members.selectExpr("node AS neighbour", "community AS candidate")
-    return (
-        links.join(communities, "neighbour")
-        .groupBy("node", "candidate")
-        .agg(F.sum("weight").alias("weight"), F.min("neighbour").alias("lowest"))
-    )
+def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links with all columns of their ``node``, and the neighbour's community as ``other``."""
+    return links.join(members.selectExpr("node AS neighbour", "community AS other"), "neighbour").join(members, "node")
+
 
+def _move_until_settled(nodes: DataFrame, links: DataFrame, penalty: float, max_passes: int) -> DataFrame | None:
+    """The nodes with their ``community``; None if none of them gains by joining another."""
+    states, members, best = Iterates(nodes.sparkSession), nodes.withColumn("community", F.col("node")), None
+    for number in range(max_passes):
+        wishes, measured = states.store_and_measure(
+            _wishes(members, links, penalty), n_restless="count(urge)", quality="sum(stay)"
+        )
+        if not measured["n_restless"]:
+            return members if number else None
+        # Bold passes nearly always raise the modularity. After one that did not, careful ones make sure of it.
+        is_rising = best is None or measured["quality"] > best + 1e-6
+        best = measured["quality"] if is_rising else best
+        movers = _bold_movers(wishes, links) if is_rising else _careful_movers(wishes)
+        members = states.store(movers.selectExpr("node", "strength", "if(moves, target, community) AS community"))
+    raise RuntimeError(f"The communities did not settle in {max_passes} passes.")
 
-def _move(members: DataFrame, links: DataFrame, penalty: float, may_move: str) -> DataFrame:
-    """One pass. A node with no placed neighbour starts a community with its lowest neighbour."""
-    volumes = members.groupBy(F.expr("community AS candidate")).agg(F.sum("strength").alias("volume"))
-    gain = f"weight - {penalty!r}D * strength * (volume - if(candidate = community, strength, 0))"
-    best = f"coalesce(max(struct(round({gain}, 6), candidate)).candidate, least(min(lowest), node))"
+
+def _wishes(members: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
+    """Per node: what it adds where it is (``stay``), and, if it can do better, the ``target`` and its ``urge``.
+
+    An urge is the gain and a tie breaker, so that no two nodes have the same.
+    """
+    volumes = members.groupBy(F.expr("community AS other")).agg(F.sum("strength").alias("volume"))
+    linked = links.join(members.selectExpr("node AS neighbour", "community AS other"), "neighbour")
+    worth = f"round(weight - {penalty!r}D * strength * (volume - if(other = community, strength, 0)), 8) AS worth"
+    urge = "struct(round(best.worth - stay, 8) AS gain, xxhash64(node) AS lot)"
     return (
-        _weight_by_community(members, links)
-        .join(volumes, "candidate", "left")
+        linked.select("node", "other", "weight")
+        .union(members.selectExpr("node", "community", "0D"))
+        .groupBy("node", "other")
+        .agg(F.sum("weight").alias("weight"))
+        .join(volumes, "other")
         .join(members, "node")
+        .selectExpr("node", "strength", "community", "other", worth)
         .groupBy("node", "strength", "community")
-        .agg(F.expr(f"{best} AS best"))
-        .selectExpr("node", "strength", f"if({may_move}, best, community) AS community")
+        .agg(F.expr("max(struct(worth, other)) AS best"), F.expr("max(if(other = community, worth, NULL)) AS stay"))
+        .selectExpr("*", "best.other AS target", f"if(best.worth > stay + 1e-7, {urge}, NULL) AS urge")
+        .drop("best")
+    )
+
+
+def _bold_movers(wishes: DataFrame, links: DataFrame) -> DataFrame:
+    """A node ``moves`` if it still gains should all neighbours with a greater urge leave its target or join it."""
+    restless = wishes.where("urge IS NOT NULL")
+    theirs = restless.selectExpr("node AS neighbour", "community AS leaves", "target AS joins", "urge AS their_urge")
+    at_risk = (
+        links.join(restless, "node")
+        .join(theirs, "neighbour")
+        .where("their_urge > urge")
+        .groupBy("node")
+        .agg(F.expr("sum(weight * (int(leaves = target) + int(joins = community))) AS at_risk"))
     )
+    return wishes.join(at_risk, "node", "left").withColumn("moves", F.expr("urge.gain > nvl(at_risk, 0)"))
 
 
-def _hub_communities(nodes: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
-    """At most ``N_HUBS`` rows of ``node`` and ``community``, found by always merging the two that gain most."""
-    hubs = nodes.orderBy(F.round("strength", 6).desc(), "node").limit(N_HUBS).toArrow().sort_by("node")
-    ids, strengths = hubs["node"].to_numpy(), hubs["strength"].to_numpy().astype(float)
-    listed = ", ".join(map(str, ids)) or "NULL"
-    among = links.where(f"node IN ({listed}) AND neighbour IN ({listed})").toArrow()
-
-    gains = -penalty * np.outer(strengths, strengths)
-    gains[np.searchsorted(ids, among["node"]), np.searchsorted(ids, among["neighbour"])] += among["weight"].to_numpy()
-    gains = gains.round(6)
-    np.fill_diagonal(gains, -np.inf)
-    community = ids.copy()
-    while gains.max(initial=0) > 0:
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        gains[kept] = gains[:, kept] = gains[kept] + gains[absorbed]
-        gains[absorbed] = gains[:, absorbed] = -np.inf
-        community[community == ids[absorbed]] = ids[kept]
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "community": community}))
+def _careful_movers(wishes: DataFrame) -> DataFrame:
+    """A node ``moves`` if no other that would enter or leave either of its communities has a greater urge."""
+    touched = wishes.where("urge IS NOT NULL").selectExpr("explode(array(community, target)) AS touched", "urge")
+    greatest = touched.groupBy("touched").agg(F.max("urge").alias("urge"))
+    wins = greatest.groupBy("urge").agg(F.expr("count(*) = 2 AS moves"))
+    return wishes.join(wins, "urge", "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.workspace import materialize
+from tillroll.workspace import Iterates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``neighbour``, in either direction.
     """
     downhill = edges.selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS parent")
-    links = materialize(downhill.where("node != parent").distinct())
+    states = Iterates(edges.sparkSession)
+    links = states.store(downhill.where("node != parent").distinct())
     # A checkpoint would keep its plan's size estimate, and the self-joins would square that at every step.
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = states.store(_small_star(_large_star(links)))
     return links.union(links.select("parent", "parent").distinct()).toDF("node", "component")
 
 

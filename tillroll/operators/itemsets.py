@@ -42,12 +42,53 @@ def pair_counts(baskets: Baskets, min_weight: int = 0) -> DataFrame:
 
     Pairs are summed in the task that finds them, so the shuffle carries totals and not occurrences.
     """
-    pairs = _expand(baskets.rows.where(_IS_NARROW))
+    pairs = narrow_pairs(baskets)
     if baskets.widest > ITEMS_PER_STRIP:
         pairs = _add_wide_baskets(materialize(pairs), baskets.rows.where(_IS_WIDE), min_weight)
     return pairs.where(F.col("weight") >= min_weight)
 
 
+def narrow_pairs(baskets: Baskets) -> DataFrame:
+    """``pair_counts`` of just the narrow baskets, which have at most 16 pairs per item."""
+    return _expand(baskets.rows.where(_IS_NARROW))
+
+
+def wide_members(baskets: Baskets) -> DataFrame | None:
+    """The other baskets, whose pairs are too many to list, as ``basket``, ``weight`` and ``item``; None if none."""
+    return materialize(_members(baskets.rows.where(_IS_WIDE))) if baskets.widest > ITEMS_PER_STRIP else None
+
+
+def partner_counts(pairs: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Per ``item``, the ``n_partners`` that share a basket with it, from ``narrow_pairs`` and ``wide_members``.
+
+    Items in the same wide baskets are of one *kind* and are counted together. Their partners are all of their
+    largest basket, which is never listed, and those kinds of their other baskets that are not in it.
+    """
+    directed = both_directions(pairs)
+    if members is None:
+        return directed.groupBy("item").agg(F.count("*").alias("n_partners"))
+    sized = members.join(members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+    items = materialize(sized.groupBy("item").agg(F.expr("sort_array(collect_list((size, basket)), false) AS kind")))
+    kinds = items.groupBy("kind").agg(F.count("*").alias("n_items"))
+    beyond_largest = (
+        kinds.selectExpr("kind", "explode(slice(kind, 2, size(kind))) AS held")
+        .join(kinds.selectExpr("kind AS other", "n_items", "explode(kind) AS held"), "held")
+        .where("NOT array_contains(other, kind[0])")
+        .select("kind", "other", "n_items")
+        .distinct()
+        .groupBy("kind")
+        .agg(F.sum("n_items").alias("n_beyond"))
+    )
+    in_wide = items.join(beyond_largest, "kind", "left").selectExpr("item", "kind[0].size - 1 + nvl(n_beyond, 0) AS n")
+    only_in_narrow = (
+        directed.join(items, "item", "left")
+        .join(items.toDF("partner", "other"), "partner", "left")
+        .where("arrays_overlap(kind, other) IS NOT TRUE")
+        .selectExpr("item", "1L")
+    )
+    return in_wide.union(only_in_narrow).groupBy("item").agg(F.sum("n").alias("n_partners"))
+
+
 def _expand(strips: DataFrame) -> DataFrame:
     """Pair each of a row's first ``ITEMS_PER_STRIP`` items with the items after it."""
     return (

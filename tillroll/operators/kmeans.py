@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -37,18 +38,21 @@ class _Start:
         return self.n_empty, float(f"{self.cost:.10e}")
 
 
-def cluster(points: DataFrame, id_column: str, k: int, starts: int = 32, max_passes: int = 300) -> DataFrame:
+def cluster(points: DataFrame, id_column: str, k: int, starts: int = 32, max_passes: int = 1000) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` from the mean of that cluster.
 
     ``points`` is read many times, so it should be checkpointed. It has a distinct id and ``features``, arrays
     of doubles of one length. There are fewer than ``k`` clusters only if there are fewer different points.
+    If the clusters have not settled after ``max_passes``, this raises an error.
     """
     running = [_Start(centres) for centres in _seed(points, id_column, k, starts)]
-    for number in range(max_passes):
+    for number in count():
         if number == _SHARED_PASSES:
             running = [min(running, key=_Start.badness)]
         if not running[0].centres or all(start.settled for start in running):
             break
+        if number == max_passes:
+            raise RuntimeError(f"k-means did not settle in {max_passes} passes.")
         running = _move_centres(points, running)
     best = min(running, key=_Start.badness)
     return _nearest(points, [best.centres]).selectExpr(*points.columns, "cluster", "sqrt(squared_distance) AS distance")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.workspace import cached, checkpoint_and_measure
+from tillroll.workspace import Iterates, cached
 
 # Inner products of the residual, the search direction and its image, from which the next step follows.
 _MEASURES = {
@@ -22,32 +22,45 @@ _MEASURES = {
 }
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_passes: int = 200) -> DataFrame:
-    """Give each ``node`` its ``n_neighbours`` and a ``score``; the scores add up to 1.
+def pagerank(
+    links: DataFrame,
+    cliques: DataFrame | None = None,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_passes: int = 200,
+) -> DataFrame:
+    """Give each ``node`` a ``score``; the scores add up to 1, each with a relative error of at most ``tolerance``.
 
-    ``links`` holds ``node``, ``neighbour`` and a positive ``weight``, once in each direction. The relative
-    error of every score is at most ``tolerance``.
+    ``links`` holds ``node``, ``neighbour`` and a positive ``weight``, once in each direction. ``cliques`` stands
+    for more links: with ``clique``, ``weight`` and ``node``, it joins all nodes of a clique by that weight.
     """
+    weights = links.select("node", "weight")
+    if cliques is not None:
+        sized = cliques.join(cliques.groupBy("clique").count(), "clique")
+        weights = weights.union(sized.selectExpr("node", "weight * (count - 1)"))
+    # Scores are scaled to a mean of 1, so every node's share of the random jump is 1 - damping.
+    state = weights.groupBy("node").agg(F.sum("weight").alias("strength"))
+    state = state.selectExpr("*", "0D AS score", f"{1 - damping!r}D AS residual", f"{1 - damping!r}D AS direction")
     # The links are shuffled once and then stay in place; each pass moves only a few numbers per node.
     with cached(links.repartition(links.sparkSession.sparkContext.defaultParallelism, "node")) as links:
-        # Scores are scaled to a mean of 1, so every node's share of the random jump is 1 - damping.
-        state = (
-            links.groupBy("node")
-            .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
-            .selectExpr("*", "0D AS score", f"{1 - damping!r}D AS residual", f"{1 - damping!r}D AS direction")
-        )
+        states = Iterates(links.sparkSession)
         for _ in range(max_passes):
-            state, measured = checkpoint_and_measure(_with_image(state, links, damping), **_MEASURES)
+            state, measured = states.store_and_measure(_with_image(state, links, cliques, damping), **_MEASURES)
             if not measured["n_nodes"] or measured["largest_residual"] <= tolerance * (1 - damping):
-                return state.selectExpr("node", "n_neighbours", f"try_divide(score, {measured['n_nodes']}) AS score")
+                return state.selectExpr("node", f"try_divide(score, {measured['n_nodes']}) AS score")
             state = _advance(state, measured)
     raise RuntimeError(f"PageRank did not converge in {max_passes} passes.")
 
 
-def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def _with_image(state: DataFrame, links: DataFrame, cliques: DataFrame | None, damping: float) -> DataFrame:
     """Add ``image``: the direction, less what it sends to each node along the links."""
     shares = state.selectExpr("node", f"{damping!r}D * direction / strength AS share").hint("shuffle_hash")
     sent = links.join(shares, "node").selectExpr("neighbour AS node", "-weight * share AS image")
+    if cliques is not None:
+        # A node gets the shares of its whole clique, less its own.
+        giving = cliques.join(shares, "node")
+        pooled = giving.join(giving.groupBy("clique").agg(F.sum("share").alias("pool")), "clique")
+        sent = sent.union(pooled.selectExpr("node", "-weight * (pool - share)"))
     carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "node"]
     return (
         state.selectExpr("*", "direction AS image")
@@ -65,7 +78,6 @@ def _advance(state: DataFrame, measured: dict[str, float]) -> DataFrame:
     residual = f"residual - {step!r}D * image"
     return state.selectExpr(
         "node",
-        "n_neighbours",
         "strength",
         f"score + {step!r}D * direction AS score",
         f"{residual} AS residual",

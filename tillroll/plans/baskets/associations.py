@@ -9,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.order_ids import identifies_order
-from tillroll.operators.itemsets import both_directions, frequent_sets, item_counts, merge_baskets, pair_counts
+from tillroll.operators.itemsets import (
+    both_directions,
+    frequent_sets,
+    item_counts,
+    merge_baskets,
+    narrow_pairs,
+    pair_counts,
+    partner_counts,
+    wide_members,
+)
 from tillroll.operators.pagerank import pagerank
 from tillroll.sources.sales import units_sold
 from tillroll.sources.tables import read_table
+from tillroll.workspace import materialize
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:
@@ -71,9 +81,12 @@ def product_sets(lines: DataFrame, min_orders: int, min_share: float) -> DataFra
 
 
 def product_centrality(lines: DataFrame) -> DataFrame:
-    """PageRank of the products, linked by the number of orders that hold both."""
-    links = both_directions(pair_counts(merge_baskets(order_baskets(lines))))
-    return pagerank(links.toDF("node", "neighbour", "weight")).withColumnRenamed("node", "product_id")
+    """PageRank of the products, linked by the number of orders that hold both. A wide order's pairs are not listed."""
+    baskets = merge_baskets(order_baskets(lines))
+    pairs, members = materialize(narrow_pairs(baskets)), wide_members(baskets)
+    cliques = None if members is None else members.toDF("clique", "weight", "node")
+    scores = pagerank(both_directions(pairs).toDF("node", "neighbour", "weight"), cliques).toDF("product_id", "score")
+    return partner_counts(pairs, members).toDF("product_id", "n_neighbours").join(scores, "product_id")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:

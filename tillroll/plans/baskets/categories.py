@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.communities import find_communities
-from tillroll.operators.itemsets import both_directions, item_counts, merge_baskets, pair_counts
+from tillroll.operators.itemsets import (
+    ITEMS_PER_STRIP,
+    Baskets,
+    both_directions,
+    item_counts,
+    merge_baskets,
+    narrow_pairs,
+    wide_members,
+)
 from tillroll.plans.baskets.associations import order_baskets
-from tillroll.sources.sales import PRODUCT
+from tillroll.sinks.parquet_tables import replace_table
+from tillroll.sources.sales import PRODUCT, enrich
 from tillroll.sources.tables import read_table
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, materialize, scratch_folder
 
 
 def learn_categories(lines: DataFrame, resolution: float = 1.5) -> DataFrame:
@@ -21,23 +30,66 @@ def learn_categories(lines: DataFrame, resolution: float = 1.5) -> DataFrame:
     ``resolution`` gives more and tighter categories.
     """
     baskets = merge_baskets(order_baskets(lines))
-    # An order gives each of its products one vote in all, so that bulk orders do not drown the others.
-    votes = baskets.rows.where("size(items) > 1").selectExpr("items", "weight / (size(items) - 1) AS weight")
-    links = checkpoint(both_directions(pair_counts(baskets._replace(rows=votes))).toDF("node", "neighbour", "weight"))
     products = item_counts(baskets).toDF("product_id", "n_orders").join(_usual_names(lines), "product_id", "left")
-    communities = find_communities(links, resolution).toDF("product_id", "community", "affinity")
-    members = checkpoint(products.join(communities, "product_id", "left"))
+    communities = find_communities(materialize(_votes(baskets)), resolution).toDF("node", "community", "affinity")
+    members = checkpoint(products.withColumn("node", F.xxhash64("product_id")).join(communities, "node", "left"))
     leaders = members.groupBy("community").agg(F.expr("min(struct(-n_orders, product_id, product_name)) AS leader"))
     return members.join(leaders, "community", "left").selectExpr(
         *PRODUCT, "leader.product_id AS category_id", "leader.product_name AS category_name", "n_orders", "affinity"
     )
 
 
+def _votes(baskets: Baskets) -> DataFrame:
+    """The links between products, whose nodes are the hashes of their ids.
+
+    An order gives each of its products one vote in all, so that bulk orders do not drown the others. A wide order
+    is a node of its own, linked to each of its products, and has as many votes as the widest narrow one.
+    """
+    votes = baskets.rows.where("size(items) > 1").selectExpr("items", "weight / (size(items) - 1) AS weight")
+    voting = baskets._replace(rows=votes)
+    links = narrow_pairs(voting).selectExpr("xxhash64(item) AS item", "xxhash64(partner) AS partner", "weight")
+    if (members := wide_members(voting)) is not None:
+        links = links.union(members.selectExpr("xxhash64(item)", "xxhash64(basket)", f"weight * {ITEMS_PER_STRIP}"))
+    return both_directions(links).toDF("node", "neighbour", "weight")
+
+
 def _usual_names(lines: DataFrame) -> DataFrame:
     spellings = lines.where("product_name IS NOT NULL").groupBy(*PRODUCT).count()
     return spellings.groupBy("product_id").agg(F.expr("min(struct(-count, product_name)).product_name AS product_name"))
 
 
+def revenue_by_category(sales: DataFrame, categories: DataFrame, folder: str) -> DataFrame:
+    """Replace the reports ``by_year`` and ``by_shop_month`` in a folder, and return the products behind them.
+
+    ``categories`` has one ``category_id`` per ``product_id``. What has none is summed under a null category, so
+    each report adds up to the revenue of all enriched lines.
+    """
+    by_product = sales.groupBy("order_ym", "shop_id", "product_id").agg(F.sum("revenue").alias("revenue"))
+    reports = "stack(2, 'year', left(order_ym, 4), NULL, 'shop_month', order_ym, shop_id) AS (report, period, shop_id)"
+    products = materialize(
+        by_product.selectExpr(reports, "product_id", "revenue")
+        .groupBy("report", "period", "shop_id", "product_id")
+        .agg(F.sum("revenue").alias("product_revenue"))
+        .join(categories.select("product_id", "category_id"), "product_id", "left")
+        .withColumn("total_of", F.struct("report", "period", "shop_id", "category_id"))
+    )
+    totals = materialize(products.groupBy("total_of").agg(F.sum("product_revenue").alias("category_revenue")))
+    rolled_up = totals.select("total_of.*", "category_revenue")
+    replace_table(rolled_up.where("report = 'year'").drop("report", "shop_id"), f"{folder}/by_year")
+    replace_table(rolled_up.where("report = 'shop_month'").drop("report"), f"{folder}/by_shop_month")
+    return products.join(totals, "total_of").select(
+        "report", "period", "shop_id", "product_id", "product_revenue", "category_id", "category_revenue"
+    )
+
+
 def product_categories_from_baskets(spark: SparkSession, data_dir: str, resolution: float = 1.5) -> DataFrame:
     """Learn product categories from what is ordered together, so that reports can be rolled up by them."""
     return learn_categories(read_table(spark, data_dir, "order_lines"), resolution)
+
+
+def category_revenue(
+    spark: SparkSession, data_dir: str, resolution: float = 1.5, output: str | None = None
+) -> DataFrame:
+    """Roll the revenue up by learnt category, per year and per shop and month, beside each product's own."""
+    lines, folder = read_table(spark, data_dir, "order_lines"), output or scratch_folder(spark, "category-revenue")
+    return revenue_by_category(enrich(lines), learn_categories(lines, resolution), folder)

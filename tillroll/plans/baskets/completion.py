@@ -1,7 +1,7 @@
 """Suggestions at the till: which products to offer for what is already in the basket.
 
-The model holds, for each product, how likely every other product is to accompany it. A candidate's score
-for a basket is the highest that any product in the basket gives it, or else its general popularity.
+The model holds, for each product, how likely other products are to accompany it. A candidate's score for a
+basket is the highest that any product in the basket gives it, or else its general popularity.
 """
 
 from __future__ import annotations
@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.itemsets import both_directions, item_counts, merge_baskets, pair_counts
+from tillroll.operators.itemsets import (
+    ITEMS_PER_STRIP,
+    Baskets,
+    both_directions,
+    item_counts,
+    merge_baskets,
+    narrow_pairs,
+    wide_members,
+)
+from tillroll.operators.ranking import top_per_group, with_rank
 from tillroll.plans.baskets.associations import order_baskets
 from tillroll.sinks.parquet_tables import replace_table
 from tillroll.sources.tables import read_table
@@ -22,53 +31,93 @@ _ORDINARY_WIDTH = 16
 
 
 def train(baskets: DataFrame) -> DataFrame:
-    """One row per ``given`` product, with its ``partners`` and their ``scores``, best first.
+    """One row per ``given`` product and ``partner``, with the partner's ``score`` and its ``rank`` from 1.
 
-    The row whose ``given`` is null lists all products by popularity.
+    The rows whose ``given`` is null rank all products by popularity.
     """
     merged = merge_baskets(baskets)
     singles = item_counts(merged)
     popularity = singles.selectExpr("item AS partner", f"weight / {merged.total_weight} AS popularity")
+    score = f"(weight + {PRIOR_ORDERS} * popularity) / (n_orders + {PRIOR_ORDERS}) AS score"
     rules = (
-        both_directions(pair_counts(merged))
+        _shared_orders(merged, popularity)
         .join(singles.toDF("item", "n_orders"), "item")
         .join(popularity, "partner")
-        .selectExpr("item", "partner", f"(weight + {PRIOR_ORDERS} * popularity) / (n_orders + {PRIOR_ORDERS}) AS score")
+        .selectExpr("item AS given", "partner", score)
+        .union(popularity.selectExpr("NULL", "partner", "popularity"))
     )
-    return (
-        rules.union(popularity.selectExpr("NULL", "partner", "popularity"))
-        .groupBy(F.col("item").alias("given"))
-        .agg(F.expr("sort_array(collect_list(struct(-score, partner, score))) AS ranked"))
-        .selectExpr("given", "ranked.partner AS partners", "ranked.score AS scores")
+    return with_rank(rules, ["given"], [F.desc("score"), "partner"], "rank")
+
+
+def _shared_orders(baskets: Baskets, popularity: DataFrame) -> DataFrame:
+    """The pairs worth a rule, each with the ``weight`` of all baskets that hold both.
+
+    A wide basket says the same of all its pairs, so the best partners that it points to are its most popular
+    products. Those and the pairs of narrow baskets are looked up in the wide baskets' members.
+    """
+    pairs, members = both_directions(narrow_pairs(baskets)), wide_members(baskets)
+    if members is None:
+        return pairs
+    ranked = members.selectExpr("basket", "item AS partner").join(popularity, "partner")
+    leaders = top_per_group(ranked, ["basket"], [F.desc("popularity"), "partner"], ITEMS_PER_STRIP, "rank")
+    proposed = members.join(leaders, "basket").where("item != partner").select("item", "partner")
+    looked_up = (
+        proposed.union(pairs.drop("weight"))
+        .distinct()
+        .join(members, "item")
+        .join(members.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_semi")
     )
+    return pairs.unionByName(looked_up.drop("basket")).groupBy("item", "partner").agg(F.sum("weight").alias("weight"))
 
 
 def suggest(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
     """Add ``suggestions`` to distinct rows with ``items``: the ``k`` best products not among them, best first.
 
-    A basket's best ``k`` are each among the best ``k`` of one of its products, so no more are looked at.
-    Ordinary baskets therefore need only the head of each list, and the rare wide ones get the whole model.
+    A basket's best ``k`` are each among the best ``k`` that one of its products offers, so no more are looked at.
+    Ordinary baskets therefore need only the head of each ranking, and the rare wide ones read as deep as they must.
     """
-    depth = _ORDINARY_WIDTH + k
-    heads = model.selectExpr("given", *(f"slice({name}, 1, {depth}) AS {name}" for name in ("partners", "scores")))
     is_ordinary = F.size("items") <= _ORDINARY_WIDTH
-    return _best_offers(baskets.where(is_ordinary), materialize(heads), k).union(
-        _best_offers(baskets.where(~is_ordinary), model, k)
-    )
+    return _from_heads(baskets.where(is_ordinary), model, k).union(_from_rules(baskets.where(~is_ordinary), model, k))
 
 
-def _best_offers(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
-    contexts = baskets.withColumn("context", F.expr("explode(array_append(items, NULL))"))
-    offered = f"slice(array_except(slice(partners, 1, size(items) + {k:d}), items), 1, {k:d})"
-    scored = "partner -> struct(-element_at(scores, int(array_position(partners, partner))), partner)"
+def _from_heads(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    heads = model.where(F.col("rank") <= _ORDINARY_WIDTH + k).groupBy("given")
+    heads = materialize(heads.agg(F.expr("sort_array(collect_list(struct(-score AS cost, partner))) AS head")))
+    popular = heads.where("given IS NULL").agg(F.flatten(F.collect_list("head"))).scalar()
+
+    def offered(head: str) -> str:
+        return f"slice(filter({head}, offer -> NOT array_contains(items, offer.partner)), 1, {k:d})"
+
     return (
-        contexts.join(model, F.expr("context <=> given"), "left")
+        baskets.withColumn("given", F.explode_outer("items"))
+        .join(heads, "given", "left")
         .groupBy(*baskets.columns)
-        .agg(F.expr(f"sort_array(flatten(collect_list(transform({offered}, {scored})))) AS offers"))
+        .agg(F.expr(f"flatten(collect_list({offered('head')})) AS offers"))
+        .withColumn("popular", popular)
+        .withColumn("offers", F.expr(f"sort_array(offers || {offered('popular')})"))
         .selectExpr(*baskets.columns, f"slice(array_distinct(offers.partner), 1, {k:d}) AS suggestions")
     )
 
 
+def _from_rules(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    keyed = materialize(baskets.withColumn("basket", F.expr("sha2(string(items), 256)")))
+    contents = keyed.selectExpr("basket", "items", f"size(items) + {k:d}L AS depth").distinct()
+    held = contents.selectExpr("basket", "depth", "explode(items) AS given")
+    by_rule = held.join(model, "given").where("rank <= depth")
+    by_popularity = contents.selectExpr("basket", "explode(sequence(1L, depth)) AS rank").join(
+        model.where("given IS NULL"), "rank"
+    )
+    offers = (
+        by_rule.unionByName(by_popularity, allowMissingColumns=True)
+        .groupBy("basket", "partner")
+        .agg(F.max("score").alias("score"))
+        .join(held.selectExpr("basket", "given AS partner"), ["basket", "partner"], "left_anti")
+    )
+    best = top_per_group(offers, ["basket"], [F.desc("score"), "partner"], k, "place").groupBy("basket")
+    listed = best.agg(F.expr("sort_array(collect_list(struct(place, partner))).partner AS suggestions"))
+    return keyed.join(listed, "basket", "left").selectExpr(*baskets.columns, "nvl(suggestions, array()) AS suggestions")
+
+
 def backtest(lines: DataFrame, model_path: str, test_from_year: int, k: int) -> DataFrame:
     """Train on the orders before a year and store the model; then hide one product of each later order and guess it.
 

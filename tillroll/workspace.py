@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,9 +51,7 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFram
 
     They are taken in the job's last stage, where Spark counts each partition once even if tasks are retried.
     """
-    observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *measures)), observation.get
+    return _measured(checkpoint, rows, aggregates)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,11 +60,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a measured size, so a later join broadcasts it if it is below
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise. Its columns can also be pruned.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    with session_defaults(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+class Iterates:
+    """Materializes the successive states of a loop. Only the last three stay, however long the loop runs."""
+
+    def __init__(self, spark: SparkSession):
+        folder = scratch_folder(spark, "loop")
+        self._paths = cycle(f"{folder}/state-{number}" for number in range(3))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _store(rows, next(self._paths))
+
+    def store_and_measure(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Also evaluate SQL aggregates, as ``checkpoint_and_measure`` does."""
+        return _measured(self.store, rows, aggregates)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return keep(rows.observe(observation, *measures)), observation.get
 
 
 @contextmanager
