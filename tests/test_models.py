@@ -15,9 +15,10 @@ from tillroll.plans.baskets.categories import learn_categories, product_categori
 from tillroll.plans.models import peers
 from tillroll.plans.models.demand import forecast_week, shop_product_demand_forecast
 from tillroll.plans.models.price_response import fit_price_response, price_response_model
-from tillroll.plans.models.revenue_forecast import forecast_revenue, shop_revenue_forecast
+from tillroll.plans.models.revenue_forecast import forecast_revenue, shop_revenue_forecast, traded_weekdays
 from tillroll.plans.models.segments import shop_segments
 from tillroll.plans.models.unusual_orders import score_orders, unusual_order_scores
+from tillroll.plans.sales.revenue import daily_revenue
 from tillroll.sources.sales import sales_history
 from tillroll.sources.tables import read_table
 
@@ -176,6 +177,16 @@ def test_the_revenue_forecast_follows_a_shop_that_closed(spark):
     assert all(forecast < 200 for _, _, forecast, _ in rows(forecast_revenue(sales_of(spark, lines), NEW_YEAR, 7)))
 
 
+def test_days_without_sales_count_as_zeros_but_take_no_rows(spark):
+    draw, days = random.Random(10), [f"{NEW_YEAR - timedelta(back):%Y%m%d}" for back in range(1, 300)]
+    traded = [Line(day, amount=draw.randint(1, 9)) for day in days if draw.random() < 0.6 or day == days[-1]]
+    sparse, filled = (sales_of(spark, lines) for lines in (traded, traded + [Line(day, amount=0) for day in days]))
+    assert_same_rows(forecast_revenue(sparse, NEW_YEAR, 7), rows(forecast_revenue(filled, NEW_YEAR, 7)))
+    with_stray = sales_of(spark, [*traded, Line("00010101")])
+    assert traded_weekdays(daily_revenue(with_stray), NEW_YEAR).count() == 7
+    assert all(100 < forecast < 600 for _, _, forecast, _ in rows(forecast_revenue(with_stray, NEW_YEAR, 7)))
+
+
 def test_demand_forecasts_cover_recent_pairs_and_beat_repeating_the_last_week(spark, data_dir):
     pairs = query(
         data_dir,

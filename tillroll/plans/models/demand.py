@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.models.peaks import plausible_ceiling
+from tillroll.plans.models.peaks import PEAK_MULTIPLE, plausible_ceiling
 from tillroll.sources.sales import sales_history, units_sold, with_order_day
 from tillroll.workspace import checkpoint, materialize
 
@@ -44,7 +44,7 @@ def smooth_demand(sales: DataFrame, smoothing: float) -> DataFrame:
     )
 
 
-def forecast_week(sales: DataFrame, start: date) -> DataFrame:
+def forecast_week(sales: DataFrame, start: date, peak_multiple: float = PEAK_MULTIPLE) -> DataFrame:
     """Forecast the units of the seven days from ``start``, beside the actual ones, from earlier days alone.
 
     There is a row for each shop and product with a sale in the two months before. The forecast is the shop's
@@ -52,7 +52,7 @@ def forecast_week(sales: DataFrame, start: date) -> DataFrame:
     product this shop has been selling than its size would suggest. Pooling like this is what makes a
     forecast possible for a product that a shop sells once a month.
     """
-    pairs = checkpoint(_decayed_units(with_order_day(units_sold(sales)), start))
+    pairs = checkpoint(_decayed_units(with_order_day(units_sold(sales)), start, peak_multiple))
     decay = f"{0.5 ** (1 / VOLUME_HALF_LIFE)!r}D"
     shops = pairs.groupBy("shop_id").agg(
         F.expr(f"try_divide(sum(recent) * (1 - {decay}), 1 - pow({decay}, max(days_known))) AS shop_daily"),
@@ -79,13 +79,13 @@ def _cautious_ratio(seen_units: str, expected_units: str) -> str:
     return f"({seen_units} + {PRIOR_UNITS}) / ({expected_units} + {PRIOR_UNITS})"
 
 
-def _decayed_units(sold: DataFrame, start: date) -> DataFrame:
+def _decayed_units(sold: DataFrame, start: date, peak_multiple: float) -> DataFrame:
     """Per shop and product, its earlier units under both half-lives, and its actual units in the week."""
     peak_days = materialize(
         sold.where(f"order_day < DATE '{start}'")
         .groupBy("shop_id", "order_day")
         .agg(F.sum("amount").alias("units"))
-        .withColumn("credible_share", plausible_ceiling("units") / F.col("units"))
+        .withColumn("credible_share", plausible_ceiling("units", peak_multiple) / F.col("units"))
         .where("credible_share < 1")
     )
     learnt = "if(age >= 0, amount * coalesce(credible_share, 1), NULL)"
@@ -108,6 +108,8 @@ def smoothed_product_demand(spark: SparkSession, data_dir: str, smoothing: float
     return smooth_demand(sales_history(spark, data_dir), smoothing)
 
 
-def shop_product_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2022-01-01") -> DataFrame:
+def shop_product_demand_forecast(
+    spark: SparkSession, data_dir: str, start: str = "2022-01-01", peak_multiple: float = PEAK_MULTIPLE
+) -> DataFrame:
     """Forecast a week's units for every shop and product, for ordering stock."""
-    return forecast_week(sales_history(spark, data_dir), date.fromisoformat(start))
+    return forecast_week(sales_history(spark, data_dir), date.fromisoformat(start), peak_multiple)

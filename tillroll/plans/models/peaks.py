@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A day counts for at most this multiple of a good day, which is one that beats nine in ten of the shop's days.
-PEAK_MULTIPLE = 3
+# By default a day counts for at most this multiple of a good day, one that beats nine in ten of the shop's days.
+PEAK_MULTIPLE = 3.0
 
 
-def plausible_ceiling(daily_total: str) -> Column:
+def plausible_ceiling(daily_total: str, peak_multiple: float) -> Column:
     """The most that a shop's day is believed to hold, for rows that are one per ``shop_id`` and day."""
     good_day = f"percentile_disc(0.9) WITHIN GROUP (ORDER BY if({daily_total} > 0, {daily_total}, NULL))"
-    return F.expr(f"{PEAK_MULTIPLE} * {good_day} OVER (PARTITION BY shop_id)")
+    return peak_multiple * F.expr(f"{good_day} OVER (PARTITION BY shop_id)")

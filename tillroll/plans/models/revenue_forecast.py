@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.models.peaks import plausible_ceiling
+from tillroll.plans.models.peaks import PEAK_MULTIPLE, plausible_ceiling
 from tillroll.plans.sales.revenue import daily_revenue
 from tillroll.sources.sales import sales_history
 from tillroll.workspace import checkpoint
@@ -29,13 +29,13 @@ PRIOR_WEEKS = 6
 JUMP_STANDARD_ERRORS = 2
 
 
-def forecast_revenue(sales: DataFrame, start: date, n_days: int) -> DataFrame:
+def forecast_revenue(sales: DataFrame, start: date, n_days: int, peak_multiple: float = PEAK_MULTIPLE) -> DataFrame:
     """Forecast ``n_days`` from ``start`` for the shops that traded in the month before, beside the actual revenue.
 
-    Only days before ``start`` are learnt from.
+    Only days before ``start`` are learnt from, each counting for at most ``peak_multiple`` good days.
     """
     daily = checkpoint(daily_revenue(sales))
-    history = checkpoint(_training_days(daily, start))
+    history = checkpoint(traded_weekdays(daily, start, peak_multiple))
     pattern = _weekly_pattern(history)
     days_ahead = f"datediff(order_day, DATE '{start}') + 1"
     ahead = f"{TREND_DAMPING} * (1 - pow({TREND_DAMPING}, {days_ahead})) / (1 - {TREND_DAMPING})"
@@ -53,35 +53,66 @@ def forecast_revenue(sales: DataFrame, start: date, n_days: int) -> DataFrame:
     )
 
 
-def _training_days(daily: DataFrame, start: date) -> DataFrame:
-    """Every day from a shop's first up to ``start``, with its ``age`` and its ``revenue``, 0 if it had none."""
-    return (
+def traded_weekdays(daily: DataFrame, start: date, peak_multiple: float = PEAK_MULTIPLE) -> DataFrame:
+    """At most seven rows per shop, with all that the model needs of its days before ``start`` on each ``weekday``.
+
+    A day's age is 0 for the last before ``start``. Days without sales count from the shop's first day on, with a
+    revenue of 0. They add nothing to the sums of revenue, and for the sums of weights it is enough to know that
+    there are ``n_days`` a week apart, from the age ``youngest``. So a stray old date adds no rows.
+    """
+    recent, lasting = (f"pow(0.5, age / {half_life})" for half_life in (LEVEL_HALF_LIFE, PATTERN_HALF_LIFE))
+    sums = {
+        "lasting": f"{lasting} * revenue",
+        "recent": f"{recent} * revenue",
+        "recent_by_age": f"{recent} * revenue * age",
+        "recent_squared": f"{recent} * revenue * revenue",
+        "last_week": f"{recent} * revenue * int(age < 7)",
+    }
+    days = (
         daily.where(f"order_day < DATE '{start}'")
-        .withColumn("ceiling", plausible_ceiling("revenue"))
-        .selectExpr(
-            "shop_id",
-            "order_day AS traded_day",
-            "least(greatest(revenue, 0), ceiling) AS revenue",
-            f"lead(order_day, 1, DATE '{start}') OVER (PARTITION BY shop_id ORDER BY order_day) AS next_day",
-            "max(order_day) OVER (PARTITION BY shop_id) AS last_day",
-        )
+        .withColumn("ceiling", plausible_ceiling("revenue", peak_multiple))
+        .withColumn("age", F.expr(f"datediff(DATE '{start}', order_day) - 1"))
+        .withColumn("revenue", F.expr("least(greatest(revenue, 0), ceiling)"))
+    )
+    traded = days.groupBy("shop_id", F.expr("age % 7 AS youngest")).agg(
+        *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
+    )
+    return (
+        days.groupBy("shop_id")
+        .agg(F.max("age").alias("oldest"), F.max("order_day").alias("last_day"))
         .where(f"last_day >= add_months(DATE '{start}', -1)")
-        .withColumn("order_day", F.expr("explode(sequence(traded_day, next_day - 1))"))
+        .withColumn("youngest", F.expr("explode(sequence(0, least(oldest, 6)))"))
+        .join(traded, ["shop_id", "youngest"], "left")
         .selectExpr(
             "shop_id",
-            "weekday(order_day) AS weekday",
-            f"datediff(DATE '{start}', order_day) - 1 AS age",
-            "if(order_day = traded_day, revenue, 0) AS revenue",
+            f"weekday(date_sub(DATE '{start}', youngest + 1)) AS weekday",
+            "youngest",
+            "double((oldest - youngest) DIV 7 + 1) AS n_days",
+            *(f"nvl({name}, 0) AS {name}" for name in sums),
         )
     )
 
 
+def _weight_sums(half_life: int) -> tuple[str, str, str]:
+    """Over a weekday's days: the sums of their weight, of weight times age, and of weight times age squared."""
+    ratio = f"{0.5 ** (7 / half_life)!r}D"
+    beyond, first = f"pow({ratio}, n_days)", f"pow(0.5, youngest / {half_life})"
+    # The geometric series over the weeks, plain and with each term times its week or the square of that.
+    plain = f"((1 - {beyond}) / (1 - {ratio}))"
+    by_week = f"(({plain} - 1 - (n_days - 1) * {beyond}) / (1 - {ratio}))"
+    by_square = f"((2 * {by_week} - {plain} + 1 - pow(n_days - 1, 2) * {beyond}) / (1 - {ratio}))"
+    return (
+        f"({first} * {plain})",
+        f"({first} * (youngest * {plain} + 7 * {by_week}))",
+        f"({first} * (youngest * youngest * {plain} + 14 * youngest * {by_week} + 49 * {by_square}))",
+    )
+
+
 def _weekly_pattern(history: DataFrame) -> DataFrame:
     """Per shop, the map ``pattern`` from a weekday to its revenue relative to the shop's mean day."""
-    weight = f"pow(0.5, age / {PATTERN_HALF_LIFE})"
     weekdays = (
-        history.groupBy("shop_id", "weekday")
-        .agg(F.expr(f"sum({weight} * revenue) / sum({weight}) AS usual"), F.expr(f"sum({weight}) AS n_weeks"))
+        history.selectExpr("shop_id", "weekday", "lasting", f"{_weight_sums(PATTERN_HALF_LIFE)[0]} AS n_weeks")
+        .withColumn("usual", F.expr("lasting / n_weeks"))
         .selectExpr("*", "avg(usual) OVER (PARTITION BY shop_id) AS mean_day")
     )
     chain = weekdays.groupBy("weekday").agg(F.expr("coalesce(try_divide(sum(usual), sum(mean_day)), 1) AS in_chain"))
@@ -94,37 +125,33 @@ def _weekly_pattern(history: DataFrame) -> DataFrame:
     )
 
 
-def _level_and_trend(days: DataFrame) -> DataFrame:
+def _level_and_trend(weekdays: DataFrame) -> DataFrame:
     """Per shop, a weighted straight line through its revenue with the weekly pattern divided out.
 
     The slope is scaled by the share of the variance that it explains, so a trend that is mostly noise vanishes.
     If the last week lies further off the line than chance allows, as when a shop has closed, the level follows it.
     """
-
-    def mean(term: str) -> str:
-        return f"try_divide(sum(weight * {term}), sum(weight))"
-
-    def covariance(x: str, y: str) -> str:
-        return f"({mean(f'{x} * {y}')} - {mean(x)} * {mean(y)})"
-
+    # A day weighs its decay times its weekday's factor, and its value is its revenue over that factor.
+    weight, by_age, by_square = (f"factor * {total}" for total in _weight_sums(LEVEL_HALF_LIFE))
+    means = {
+        "mean_time": f"-{by_age}",
+        "time_time": by_square,
+        "mean_value": "recent",
+        "time_value": "-recent_by_age",
+        "value_value": "try_divide(recent_squared, factor)",
+    }
     explained = "least(abs(try_divide(slope * covariance, variance)), 1)"
     beyond_chance = f"greatest(1 - try_divide({JUMP_STANDARD_ERRORS**2} * abs(variance) / 7, jump * jump), 0)"
     return (
-        days.selectExpr(
-            "shop_id",
-            "-double(age) AS time",
-            "try_divide(revenue, pattern[weekday]) AS value",
-            f"pattern[weekday] * pow(0.5, age / {LEVEL_HALF_LIFE}) AS weight",
-        )
+        weekdays.withColumn("factor", F.expr("pattern[weekday]"))
         .groupBy("shop_id")
         .agg(
-            F.expr(mean("time")).alias("mean_time"),
-            F.expr(mean("value")).alias("mean_value"),
-            F.expr(f"try_divide({mean('value * int(time > -7)')}, {mean('int(time > -7)')})").alias("last_week"),
-            F.expr(covariance("value", "value")).alias("variance"),
-            F.expr(covariance("time", "value")).alias("covariance"),
-            F.expr(f"try_divide({covariance('time', 'value')}, {covariance('time', 'time')})").alias("slope"),
+            *(F.expr(f"try_divide(sum({term}), sum({weight})) AS {name}") for name, term in means.items()),
+            F.expr(f"try_divide(sum(last_week), sum(factor * pow(0.5, youngest / {LEVEL_HALF_LIFE}))) AS last_week"),
         )
+        .withColumn("variance", F.expr("value_value - mean_value * mean_value"))
+        .withColumn("covariance", F.expr("time_value - mean_time * mean_value"))
+        .withColumn("slope", F.expr("try_divide(covariance, time_time - mean_time * mean_time)"))
         .withColumn("trend", F.expr(f"coalesce(slope * {explained}, 0)"))
         .withColumn("level", F.expr("mean_value - trend * mean_time"))
         .withColumn("jump", F.expr("coalesce(last_week - level, 0)"))
@@ -132,6 +159,12 @@ def _level_and_trend(days: DataFrame) -> DataFrame:
     )
 
 
-def shop_revenue_forecast(spark: SparkSession, data_dir: str, start: str = "2022-01-01", n_days: int = 28) -> DataFrame:
+def shop_revenue_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2022-01-01",
+    n_days: int = 28,
+    peak_multiple: float = PEAK_MULTIPLE,
+) -> DataFrame:
     """Learn each shop's level, trend and weekly pattern, and forecast its daily revenue."""
-    return forecast_revenue(sales_history(spark, data_dir), date.fromisoformat(start), n_days)
+    return forecast_revenue(sales_history(spark, data_dir), date.fromisoformat(start), n_days, peak_multiple)
