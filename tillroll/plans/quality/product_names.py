@@ -89,10 +89,13 @@ def identity_groups(lines: DataFrame) -> DataFrame:
 
 
 def best_selling_groups(lines: DataFrame, k: int) -> DataFrame:
-    """The ``k`` identity groups that sold the most units, each under the name that is on most of its lines."""
+    """The ``k`` identity groups that sold the most units, each under the name that is on most of its lines.
+
+    Here names link ids also if they differ in case, spaces or Unicode form.
+    """
     usage = materialize(lines.groupBy(*PRODUCT).agg(F.sum("amount").alias("amount"), F.count("*").alias("n_lines")))
     named = (
-        usage.join(identity_groups(usage), "product_id")
+        usage.join(identity_groups(usage.withColumn("product_name", clean_name("product_name"))), "product_id")
         .groupBy("group_id", "group_size", "group_amount", "product_name")
         .agg(F.sum("n_lines").alias("n_lines"))
         .groupBy("group_id", "group_size", "group_amount")

@@ -1,9 +1,12 @@
 WITH RECURSIVE spellings AS (
-    SELECT DISTINCT product_id, product_name FROM order_lines WHERE product_id IS NOT NULL
+    SELECT DISTINCT product_id,
+           trim(regexp_replace(lower(nfc_normalize(product_name)), ' +', ' ', 'g'), ' ') AS clean_name
+    FROM order_lines
+    WHERE product_id IS NOT NULL
 ),
 links AS (
     SELECT DISTINCT a.product_id AS here, b.product_id AS there
-    FROM spellings AS a JOIN spellings AS b USING (product_name)
+    FROM spellings AS a JOIN spellings AS b USING (clean_name)
 ),
 reachable AS (
     SELECT product_id, product_id AS here FROM spellings

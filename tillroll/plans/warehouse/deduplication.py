@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import finite, revenue
+from tillroll.functions.money import finite
 from tillroll.sinks.parquet_tables import replace_table
-from tillroll.sources.sales import LINE_FIELDS, sales_history
+from tillroll.sources.sales import LINE_FIELDS, sales_history, with_derived_columns
 from tillroll.sources.tables import read_table
 from tillroll.workspace import scratch_folder
 
@@ -31,14 +31,14 @@ def drop_copies(lines: DataFrame) -> DataFrame:
 
 def overstatement(sales: DataFrame) -> DataFrame:
     """Per month and shop, the reported lines and revenue, and how much of each ``drop_copies`` would remove."""
-    # Copies are counted per shop first, so the window sees at most one row for each shop.
-    is_original = F.row_number().over(Window.partitionBy(*LINE_FIELDS).orderBy("earliest")) == 1
+    # Every line is first counted as a copy, and each original is then taken back. Only those need a shuffle of lines.
+    originals = with_derived_columns(drop_copies(sales)).withColumn("sign", F.lit(-1))
     return (
-        sales.groupBy(*LINE_FIELDS, "shop_id")
-        .agg(F.count("*").alias("n_lines"), F.expr("min(struct(arrived_at, input_file)) AS earliest"))
-        .withColumns({"is_original": is_original, "revenue": revenue()})
-        .withColumn("n_copies", F.expr("if(order_id IS NULL, 0, n_lines - int(is_original))"))
-        .groupBy(F.substring("order_id", 1, 6).alias("order_ym"), "shop_id")
+        sales.withColumn("sign", F.lit(1))
+        .unionByName(originals, allowMissingColumns=True)
+        .groupBy("order_ym", "shop_id", "revenue")
+        .agg(F.expr("count_if(sign > 0) AS n_lines"), F.sum("sign").alias("n_copies"))
+        .groupBy("order_ym", "shop_id")
         .agg(
             F.expr("sum(n_lines) AS n_lines"),
             F.expr("sum(n_copies) AS n_copied_lines"),
