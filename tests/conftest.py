@@ -46,8 +46,9 @@ def no_shortcuts(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def catalog(spark: SparkSession) -> CatalogTables:
-    return CatalogTables.private(spark)
+def catalog(spark: SparkSession) -> Iterator[CatalogTables]:
+    with CatalogTables.temporary(spark) as tables:
+        yield tables
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import CLEAN_FILES, CLEAN_RESULT_TABLES
-from tests.support import assert_same_rows, write_files
+from tests.support import HEADER, assert_same_rows, csv_text, write_files
 from tillroll.cli import ingest, report, run, tables
 from tillroll.sinks.sql_tables import JdbcTables
 from tillroll.streaming.ingest import read_ingested
@@ -60,6 +60,22 @@ def test_a_report_can_be_confined_to_files_by_name(folder, tmp_path):
     assert saved.read_text("utf-8").splitlines()[1:] == ["105,Latte,2"]
 
 
+def test_a_report_can_find_columns_by_header_and_names_the_files_that_lack_one(spark, tmp_path, capsys):
+    files = {
+        "Shop-1-a.csv": "discount, PRICE ,Note,Amount,ProductName,ProductID,OrderID\n10,100,x,3,Tea,1,2021010107001000",
+        "Shop-2-b.csv": csv_text("2021010107002000,1,Tea,1,50,0"),
+        "Shop-3-c.csv": "OrderID,ProductID,ProductName,Amount\n2021010107003000,1,Tea,99\n",
+        "empty.csv": "",
+    }
+    folder, results = write_files(tmp_path / "drifted", files), tmp_path / "results"
+    assert report.main(["d", "2021-01", "--input", folder, "--results", str(results), "--by-header"]) == 0
+    (saved,) = (results / "revenue_per_shop_202101").glob("*.csv")
+    assert saved.read_text().splitlines() == ["ShopID,TotalRevenue", "1,270.0", "2,50.0"]
+    refused = dict(spark.read.csv(str(results / "refused_files"), header=True).collect())
+    assert refused == {"Shop-3-c.csv": "Price Discount", "empty.csv": HEADER.replace(",", " ")}
+    assert "Shop-3-c.csv" in capsys.readouterr().out
+
+
 def test_ingest_once(spark, folder, tmp_path):
     assert ingest.main([folder, str(tmp_path / "sales"), "--files", "3", "--once"]) == 0
     assert read_ingested(spark, str(tmp_path / "sales")).count() == 8

@@ -8,7 +8,8 @@ from tillroll.plans.feed.layouts import column_types, lines_by_header, load_by_h
 from tillroll.plans.feed.manifest import feed_manifest, rejected_names
 from tillroll.plans.feed.quarantine import load_checked
 from tillroll.sources.csv_folder import load_sales
-from tillroll.sources.files import data_lines, list_folder
+from tillroll.sources.files import data_lines
+from tillroll.sources.folders import list_folder
 from tillroll.sources.sales import LINE_FIELDS
 from tillroll.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from tillroll.plans.reports import standard
 from tillroll.plans.sales.revenue import daily_series
 from tillroll.plans.warehouse.deduplication import drop_copies
 from tillroll.plans.warehouse.sales_table import build_sales_table
-from tillroll.sources.files import list_folder
+from tillroll.sources.folders import list_folder
 from tillroll.sources.sales import sales_history
 from tillroll.sources.tables import read_table
 
@@ -44,10 +44,12 @@ def test_a_report_on_the_sales_table_reads_only_its_partition(spark, catalog, pl
     assert re.search(r"PartitionFilters: .*order_ym#\d+ = 202101", plan)
 
 
-def test_listing_a_folder_does_not_read_contents(spark, tmp_path, plan_of):
-    (tmp_path / "a.csv").write_text("a")
-    schemas = re.findall(r"ReadSchema: .*", plan_of(list_folder(spark, str(tmp_path))))
-    assert schemas and not any("content" in schema for schema in schemas)
+def test_listing_a_folder_reads_no_contents_and_happens_on_an_executor(spark, tmp_path):
+    listing = list_folder(spark, str(tmp_path))
+    # A sparse file too large for any row, made after the plan, which thus cannot hold a list of names.
+    with open(tmp_path / "a.csv", "wb") as file:
+        file.truncate(3 << 30)
+    assert listing.select("file_name", "size_bytes").collect() == [("a.csv", 3 << 30)]
 
 
 def test_copies_are_merged_before_the_shuffle(spark, typical, plan_of):

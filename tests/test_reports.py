@@ -160,6 +160,27 @@ def test_publishing_replaces_the_served_tables(clean, dirty, tables):
     assert read_result_table(tables, "revenue_per_shop_202101").columns == ["ShopID", "TotalRevenue"]
 
 
+def test_readers_keep_the_earlier_rows_during_a_refresh_and_after_one_that_failed(spark, tables):
+    tables.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="midway"):
+        tables.replace("numbers", spark.range(0, 90, 1, 3).selectExpr("if(id < 80, id, raise_error('midway')) AS id"))
+    assert_same_rows(tables.read("numbers"), [(0,), (1,), (2,)])
+    tables.replace("numbers", spark.range(1).selectExpr("id", "id + 7 AS added"))
+    assert rows(tables.read("numbers")) == [(0, 7)]
+
+
+def test_a_reader_that_began_before_a_refresh_can_finish(spark, catalog):
+    for size in range(1, 6):
+        begun = catalog.read("numbers") if size > 1 else spark.range(0)
+        catalog.replace("numbers", spark.range(size))
+        assert (begun.count(), spark.table(f"{catalog.database}.numbers").count()) == (size - 1, size)
+
+
+def test_a_run_leaves_no_database_behind(spark, awkward):
+    before = spark.catalog.listDatabases()
+    assert result_json_records(spark, awkward).count() and spark.catalog.listDatabases() == before
+
+
 def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, derby, monkeypatch):
     write = DataFrameWriter.jdbc
 

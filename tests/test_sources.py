@@ -3,15 +3,17 @@ from datetime import date, datetime
 import pytest
 
 from tests.samples import CLEAN_FILES, DIRTY_FILES
-from tests.support import assert_same_rows, csv_text, rows, table, utc, write_files
+from tests.support import HEADER, assert_same_rows, csv_text, rows, table, utc, write_files
 from tillroll.functions.file_names import is_csv
 from tillroll.plans.feed.loading import restore_shop_folder
 from tillroll.sinks.landing import land_files
 from tillroll.sources.csv_folder import load_sales, read_with_inferred_schema
-from tillroll.sources.files import LARGE_FILE_BYTES, data_lines, list_folder, parse_files, read_folder
+from tillroll.sources.files import LARGE_FILE_BYTES, data_lines, parse_files
+from tillroll.sources.folders import list_folder, list_paths, read_folder, read_pieces
 from tillroll.sources.foreign_orders import to_sales_lines
 from tillroll.sources.sales import LINE_FIELDS
 from tillroll.sources.tables import read_table
+from tillroll.streaming.ingest import read_ingested, start_ingest
 
 
 def test_a_loaded_line_is_typed_and_tagged_with_its_file(spark, tmp_path):
@@ -56,8 +58,50 @@ def test_small_and_large_files_are_read_alike(spark, awkward, tmp_path):
     assert_same_rows(large, rows(small))
 
 
+def test_odd_lines_give_the_same_rows_when_small_large_and_streamed(spark, tmp_path):
+    sale, tea = "1,2,Tea,2,100,0", ("1", 2, "Tea", 2, 100.0, 0.0)
+    cases = {
+        "blank first line": ("\r\n", f"{sale}\r\n{sale}\r\n", [tea, tea]),
+        "lone CR": (csv_text(), "1,2,T\rea,2,100,0\r\n", [("1", 2, "T\rea", 2, 100.0, 0.0)]),
+        "only a tab": (csv_text(), f"{sale}\n\t\n", [tea, ("\t", None, None, None, None, None)]),
+        "wide": (csv_text(), sale + ",x" * 30_000, [tea]),
+        "cut after CR": (csv_text(), f"{sale}\r\n{sale}\r", [tea, (*tea[:5], None)]),
+    }
+    paddings = {"small": "", "large": f"{' ' * 999}\n" * (LARGE_FILE_BYTES // 990)}
+    files = {
+        f"{name} {size}.csv": (first + padding + rest, lines)
+        for name, (first, rest, lines) in cases.items()
+        for size, padding in paddings.items()
+    }
+    folder = write_files(tmp_path / "landing", {name: content for name, (content, _) in files.items()})
+    start_ingest(spark, folder, str(tmp_path / "sales")).awaitTermination()
+    expected = [(name, *line) for name, (_, lines) in files.items() for line in lines]
+    for sales in (load_sales(spark, folder), read_ingested(spark, str(tmp_path / "sales"))):
+        assert_same_rows(sales.select("file_name", *LINE_FIELDS), expected)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 64])
+def test_a_file_can_be_cut_into_pieces_at_any_byte(spark, tmp_path, piece_bytes):
+    lines = ["é,1", "a\rb", "x" * 200, HEADER, "é,1", "no end"]
+    folder = write_files(tmp_path, {"a.csv": csv_text(*lines[:3], "", *lines[3:]).removesuffix("\r\n")})
+    pieces = read_pieces(list_paths(spark, folder), folder, piece_bytes)
+    assert_same_rows(data_lines(pieces, ["path"]).select("line"), zip(lines))
+
+
+def test_names_that_spark_passes_over_are_loaded_and_landed_ones_are_streamed(spark, tmp_path):
+    files = dict.fromkeys([".x.csv", "Shop-2-20210101-07:00.csv", "_x%3A.csv", "plain.csv"], csv_text("1,2,Tea,2,1,0"))
+    real, landed = write_files(tmp_path / "real", files | {"_x.txt": csv_text("1")}), str(tmp_path / "landed")
+    land_files(table(spark, "shop_files", [(name, utc("2021-01-01"), text) for name, text in files.items()]), landed)
+    start_ingest(spark, landed, str(tmp_path / "sales")).awaitTermination()
+    for sales in (load_sales(spark, real), load_sales(spark, landed), read_ingested(spark, str(tmp_path / "sales"))):
+        assert_same_rows(sales.select("file_name"), zip(files))
+    with pytest.warns(UserWarning, match="2 CSV files"):
+        start_ingest(spark, real, str(tmp_path / "rest")).awaitTermination()
+    assert read_ingested(spark, str(tmp_path / "rest")).count() == 2
+
+
 def test_a_line_with_very_many_fields_does_not_stop_the_load(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": csv_text("1,2,Tea,3,4,5" + "," * 50_000)})
+    folder = write_files(tmp_path, {"a.csv": csv_text("1,2,Tea,3,4,5" + "," * 2_000_000)})
     assert rows(load_sales(spark, folder).select(*LINE_FIELDS)) == [("1", 2, "Tea", 3, 4.0, 5.0)]
 
 
@@ -69,8 +113,8 @@ def test_inference_leaves_order_ids_as_written(spark, tmp_path):
 
 
 def test_a_listing_includes_empty_files(spark, tmp_path):
-    files = DIRTY_FILES | {"a b+%41.csv": "é"}
-    listing = list_folder(spark, write_files(tmp_path, files)).select("file_name", "size_bytes")
+    files = DIRTY_FILES | {"a b+%41.csv": "é", "_a.csv": "", "a:b.csv": "x"}
+    listing = list_folder(spark, write_files(tmp_path, files)).dropna().select("file_name", "size_bytes")
     assert_same_rows(listing, [(name, len(content.encode())) for name, content in files.items()])
 
 

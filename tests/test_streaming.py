@@ -19,6 +19,7 @@ from tests.support import (
     table,
     utc,
     write_files,
+    write_tables,
 )
 from tillroll.definitions import sql_definition
 from tillroll.functions.dates import Grain
@@ -27,7 +28,8 @@ from tillroll.sources.sales import enrich
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming import alerts, distinct, redelivery, reports
 from tillroll.streaming.ingest import read_ingested, start_ingest
-from tillroll.streaming.runner import REPLAY_LOADS, replay, start, stop_after_batch
+from tillroll.streaming.replay import REPLAY_LOADS, Replay
+from tillroll.streaming.runner import start, stop_after_batch
 
 
 class Feed:
@@ -110,8 +112,11 @@ def test_a_timed_ingest_resumes_with_old_files_and_ignores_names_it_has_seen(spa
     assert_holds_the_clean_files(spark, target, tmp_path / "all")
 
 
-def test_a_timed_ingest_takes_one_batch_per_interval(spark, tmp_path):
+def test_a_timed_ingest_takes_one_full_batch_per_interval_whatever_subfolders_hold(spark, tmp_path):
     landing, target = write_files(tmp_path / "landing", CLEAN_FILES), str(tmp_path / "sales")
+    done = write_files(tmp_path / "landing" / "done", {f"{n}.csv": csv_text("1,1,Tea,1,1,0") for n in range(6)})
+    for name in os.listdir(done):
+        os.utime(f"{done}/{name}", (0, 1))
     query = start_ingest(spark, landing, target, files_per_batch=3, every_seconds=10**6)
     while query.lastProgress is None:
         query.awaitTermination(0.1)
@@ -139,12 +144,13 @@ def test_served_tables_follow_a_landing_folder_across_a_restart(spark, tmp_path,
         assert_same_rows(catalog.read(name), expected)
 
 
-def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark):
+def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, tmp_path):
     days = ["1970-01-01", *["2021-01-01"] * 50, "2021-01-02", "2021-01-03", "2021-01-04", "2021-01-05"]
     batches = []
-    replay(
+    replay = Replay(spark, write_tables(tmp_path, order_lines=[Line(arrived_at=utc(day)) for day in reversed(days)]))
+    replay.run(
         lambda lines: lines.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch.select("arrived_at")))),
-        table(spark, "order_lines", [Line(arrived_at=utc(day)) for day in reversed(days)]),
+        replay.stream("order_lines"),
     )
     assert len(batches) == 3
     assert [f"{moment:%Y-%m-%d}" for batch in batches for (moment,) in sorted(batch)] == days

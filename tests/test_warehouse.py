@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import Line, assert_same_rows, assert_same_table, rows, run_sql, sales_of, table, utc
 from tillroll.definitions import sql_definition
@@ -104,10 +105,10 @@ def test_a_load_applied_twice_counts_once(spark, tmp_path):
 def test_the_summary_resumes_after_a_stop_and_answers_the_reports(spark, awkward, tmp_path, monkeypatch):
     summary, sales = MonthlyTotals(spark, str(tmp_path)), sales_history(spark, awkward)
     stop_while_overwriting(monkeypatch, at_call=2)
-    with pytest.raises(Stopped):
-        summary.catch_up(sales)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        summary.catch_up(awkward)
     for _ in range(2):
-        summary.catch_up(sales)
+        summary.catch_up(awkward)
         assert_same_table(summary.read().toArrow(), run_sql(sql_definition("incremental_monthly_totals"), awkward))
     for report, argument in [(standard.top_products, 10), (standard.product_revenue_in_year, 2021)]:
         assert_same_rows(report(summary.as_sales(), argument), rows(report(sales, argument)))

@@ -16,7 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     modes = [f"  {' '.join([letter, *mode.parameters]):<12}{mode.summary}" for letter, mode in MODES.items()]
     parser = argparse.ArgumentParser(
         prog="tillroll",
-        usage="%(prog)s MODE ARGUMENT... [--input FOLDER] [--results FOLDER] [--names GLOB]",
+        usage="%(prog)s MODE ARGUMENT... [--input FOLDER] [--results FOLDER] [--names GLOB] [--by-header]",
         description=__doc__,
         epilog="\n".join(["modes (MONTH is YYYY-MM or YYYYMM):", *modes]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -25,6 +25,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", default="/data", metavar="FOLDER", help="the shop files (default: %(default)s)")
     parser.add_argument("--results", default="/results", metavar="FOLDER", help="the reports (default: %(default)s)")
     parser.add_argument("--names", default=CSV_FILES, metavar="GLOB", help="the files to read (default: %(default)s)")
+    parser.add_argument(
+        "--by-header", action="store_true", help="find the columns by name, and report the files that lack one"
+    )
     return parser
 
 
@@ -37,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InvalidCall as refusal:
         print(f"{refusal}\n\n{parser.format_help()}")
         return 1
-    run_report(open_session("tillroll report"), call, options.input, options.results, options.names)
+    run_report(open_session("tillroll report"), call, options.input, options.results, options.names, options.by_header)
     return 0
 
 

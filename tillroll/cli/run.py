@@ -16,6 +16,7 @@ _HELP_FOR_OPTIONAL = {
     "output": "the folder for what the job writes, and from which it resumes (default: a temporary one)",
     "tables": "the catalog database to publish in (default: a temporary one)",
     "only_month": "rebuild just this month of an existing table",
+    "sales_table": "the ingested table to work on (default: a temporary one, ingested first)",
     "folder": "a folder to list instead of reading the stored listing",
 }
 

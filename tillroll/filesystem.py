@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,25 +11,30 @@ class HadoopPath:
     """A path that is resolved the way Spark's readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        given = _hadoop_class(spark, "Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()
 
-    def resolved_uri(self) -> str:
-        """The percent-encoded URI of an existing path, followed through any mount table."""
-        return self._fs.resolvePath(self._path).toUri().toASCIIString()
-
-    @property
-    def without_scheme(self) -> str:
-        """The absolute path within its file system."""
-        return self._path.toUri().getPath()
+    def arrow_uri(self) -> str:
+        """The URI by which PyArrow finds an existing path, followed through any mount table."""
+        return self._fs.resolvePath(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def set_modified_millis(self, millis: int) -> None:
+        self._fs.setTimes(self._path, millis, -1)
+
     def size_bytes(self) -> int:
         """The size of the file, or of everything in the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -38,6 +45,21 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def count_children(self, glob: str, other_glob: str) -> int:
+        """How many names in a folder of any size match both globs. The names stay in the JVM."""
+        glob_filter = _hadoop_class(self._spark, "GlobFilter")
+        return len(self._fs.listStatus(self._path, glob_filter(glob, glob_filter(other_glob))))
+
+    def matching_names(self, glob: str) -> list[str]:
+        """The last parts of the few paths below this folder that match."""
+        return [path.getName() for path in self._matching(glob)]
+
+    def move_matching(self, glob: str, target: HadoopPath) -> None:
+        """Move the few files below this folder that match to the same places below another."""
+        for path in map(str, self._matching(glob)):
+            below = path.split("/")[-glob.count("/") - 1 :]
+            HadoopPath(self._spark, path).move_to(HadoopPath(self._spark, "/".join([str(target), *below])))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -57,3 +79,17 @@ class HadoopPath:
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
+
+    def _matching(self, glob: str) -> list:
+        literally = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
+        found = self._fs.globStatus(_hadoop_class(self._spark, "Path")(f"{literally}/{glob}"))
+        return [status.getPath() for status in found or ()]
+
+
+def glob_regex(spark: SparkSession, glob: str) -> str:
+    """A regular expression for just the names that Spark's readers take for this glob."""
+    return rf"(?s)^(?:{_hadoop_class(spark, 'GlobPattern').compile(glob).pattern()})\z"
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -30,12 +30,11 @@ class Grain(IntEnum):
     HOUR = 10
 
     @classmethod
-    def for_size(cls, size_bytes: int) -> Grain:
-        """The coarsest grain that keeps the partitions of a year's data below about a gigabyte."""
-        gigabytes = size_bytes / 2**30
-        if gigabytes <= 12:
-            return cls.MONTH
-        return cls.DAY if gigabytes <= 365 else cls.HOUR
+    def named(cls, name: str) -> Grain:
+        """The grain called ``month``, ``day`` or ``hour``."""
+        if name.upper() not in cls.__members__:
+            raise ValueError(f"A grain is month, day or hour, not {name!r}.")
+        return cls[name.upper()]
 
 
 def starts_with_month(text: str) -> Column:

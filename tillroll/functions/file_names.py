@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import DAY_PATTERN, Grain
 from tillroll.functions.order_ids import is_well_formed, order_shop
 
+# Spark's streams pass over names that start with "_" or ".", and Hadoop cannot open one with a colon. A landing
+# folder holds such a file under this prefix, with its colons and percent signs escaped.
+_ALIAS = "alias%"
+
+
+def stored_name(delivered: str) -> Column:
+    """The name under which a delivered file is kept in a landing folder."""
+    escaped = f"'{_ALIAS}' || replace(replace({delivered}, '%', '%25'), ':', '%3A')"
+    return F.expr(f"if({delivered} RLIKE '^[_.]|^{_ALIAS}|:', {escaped}, {delivered})")
+
+
+def delivered_name(stored: str) -> Column:
+    """Undo ``stored_name``."""
+    unescaped = f"replace(replace(substr({stored}, {len(_ALIAS) + 1}), '%3A', ':'), '%25', '%')"
+    return F.expr(f"if(startswith({stored}, '{_ALIAS}'), {unescaped}, {stored})")
+
 
 def shop_id(path: str) -> Column:
     """The digits of the first ``Shop-<digits>-`` as written, so ``007`` is not ``7``; else ``''``."""

@@ -31,8 +31,9 @@ def order_sequence(order_id: str = "order_id") -> Column:
 
 
 def order_period(grain: Grain, order_id: str = "order_id") -> Column:
-    """The period that an id starts with, to partition by. All ids without one share ``undated``."""
-    return F.expr(f"if({order_id} RLIKE '^{HOUR_PATTERN}', left({order_id}, {grain.value}), 'undated')")
+    """The period that an id starts with, to partition by. Ids without one are dealt by hash over ``undated<n>``."""
+    undated = f"'undated' || pmod(xxhash64({order_id}), {4 ** (grain - Grain.MONTH + 1)})"
+    return F.expr(f"if({order_id} RLIKE '^{HOUR_PATTERN}', left({order_id}, {grain.value}), {undated})")
 
 
 def decode_order_id(order_id: str = "order_id") -> Column:

@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         job.top_products_in_month_job,
         job.product_revenue_in_year_job,
         job.shop_revenue_in_month_job,
+        job.reports_by_header_job,
         calls.report_call_validation,
         bulk.report_calls_in_bulk,
         serving.publish_result_tables,
@@ -77,6 +78,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         associations.product_copurchase_rank,
         completion.basket_completion_model,
         categories.product_categories_from_baskets,
+        categories.category_revenue,
         sketches.approx_orders_per_product,
         sketches.approx_order_value_quantiles,
         sketches.approx_frequent_baskets,
@@ -91,6 +93,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         unusual_orders.unusual_order_scores,
         ingest.feed_ingest_once,
         ingest.feed_ingest_periodic_restart,
+        ingest.compact_ingested_sales,
         reports.live_top_products,
         reports.live_top_products_in_month,
         reports.live_product_revenue,

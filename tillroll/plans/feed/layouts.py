@@ -5,6 +5,8 @@ Spark's CSV reader applies one layout to a whole folder, so here each file is re
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +67,10 @@ def _with_field_positions(files: DataFrame) -> DataFrame:
     )
 
 
-def lines_by_header(files: DataFrame) -> DataFrame:
+def lines_by_header(files: DataFrame, split: Callable[..., DataFrame] = data_lines) -> DataFrame:
     """The typed lines, with revenue, of the files whose header names all six sales fields in any order."""
     accepted = _with_field_positions(files).where("NOT array_contains(positions, -1)")
-    text = with_text_fields(data_lines(accepted, ["file_name", "positions"]), "positions")
+    text = with_text_fields(split(accepted, ["file_name", "positions"]), "positions")
     return parse_numbers(text).select("file_name", *LINE_FIELDS, revenue().alias("revenue"))
 
 

@@ -11,10 +11,10 @@ from tillroll.sources.tables import read_file_table
 from tillroll.workspace import scratch_folder
 
 
-def restore_shop_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the ``shop_files`` table into a folder in working storage, for the jobs that read folders."""
+def restore_shop_folder(spark: SparkSession, data_dir: str, table: str = "shop_files") -> str:
+    """Unpack a table of files into a folder in working storage, for the jobs that read folders."""
     folder = scratch_folder(spark, "shop-files")
-    land_files(read_file_table(spark, data_dir, "shop_files"), folder)
+    land_files(read_file_table(spark, data_dir, table), folder)
     return folder
 
 

@@ -2,32 +2,66 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.plans.feed.layouts import lines_by_header, refused_files
 from tillroll.plans.feed.loading import restore_shop_folder
 from tillroll.plans.reports.calls import ReportCall, parse_call
-from tillroll.plans.reports.standard import report_order, with_published_names
+from tillroll.plans.reports.standard import report_order, report_subtotals, with_published_names
 from tillroll.session import session_defaults, small_file_settings
-from tillroll.sources.csv_folder import CSV_FILES, load_sales
-from tillroll.sources.sales import CSV_DIALECT
-from tillroll.workspace import cached, scratch_folder
+from tillroll.sources.csv_folder import CSV_FILES, load_pieces, load_sales
+from tillroll.sources.files import split_in_place
+from tillroll.sources.sales import CSV_DIALECT, PRODUCT, enrich
+from tillroll.workspace import cached, materialize, scratch_folder
 
 PREVIEW_ROWS = 20
+REFUSED_FILES_FOLDER = "refused_files"
 
 
 def run_report(
-    spark: SparkSession, call: ReportCall, input_folder: str, results_folder: str, names: str = CSV_FILES
+    spark: SparkSession,
+    call: ReportCall,
+    input_folder: str,
+    results_folder: str,
+    names: str = CSV_FILES,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Compute one report in one scan, print its first rows, save it, and return it as saved."""
+    """Compute one report, print its first rows, save it, and return it as saved.
+
+    Fields go by position, or with ``by_header`` as ``sales_by_header`` finds them.
+    """
+    with session_defaults(spark, small_file_settings(spark)):
+        if by_header:
+            return _deliver(call, sales_by_header(spark, input_folder, results_folder, names), results_folder)
+        return _deliver(call, load_sales(spark, input_folder, names), results_folder)
+
+
+def sales_by_header(spark: SparkSession, input_folder: str, results_folder: str, names: str = CSV_FILES) -> DataFrame:
+    """The enriched lines of a folder, with each file's columns found by their names in its own header.
+
+    Files that lack a column add nothing. They are printed, and listed with what they lack in ``refused_files``.
+    """
+    pieces = load_pieces(spark, input_folder, names, with_empty=True)
+    refusals = refused_files(pieces).distinct().withColumn("missing_columns", F.array_join("missing_columns", " "))
+    with cached(refusals):
+        refusals.write.mode("overwrite").options(**CSV_DIALECT).csv(f"{results_folder}/{REFUSED_FILES_FOLDER}")
+        if n_refused := refusals.count():
+            print(f"Files that lack a column and are left out: {n_refused}")
+            refusals.orderBy("file_name").show(PREVIEW_ROWS, truncate=False)
+    return enrich(lines_by_header(pieces, split_in_place), "file_name")
+
+
+def _deliver(call: ReportCall, sales: DataFrame, results_folder: str) -> DataFrame:
     # A period is free text, and must not be able to lead the overwrite out of the results folder.
-    path = f"{results_folder}/{quote(call.output_folder, safe=' ')}"
-    report = call.report(load_sales(spark, input_folder, names))
-    with session_defaults(spark, small_file_settings(spark)), cached(with_published_names(report)) as published:
+    path, report = f"{results_folder}/{quote(call.output_folder, safe=' ')}", call.report(sales)
+    with cached(with_published_names(report)) as published:
         published.show(PREVIEW_ROWS, truncate=False)
         save_report(published, path)
-    saved = spark.read.options(**CSV_DIALECT).csv(path, schema=published.schema).toDF(*report.columns)
+    saved = sales.sparkSession.read.options(**CSV_DIALECT).csv(path, schema=published.schema).toDF(*report.columns)
     # CSV reads the empty shop id of files without a shop as null.
     return saved.fillna({"shop_id": ""}) if "shop_id" in saved.columns else saved
 
@@ -71,3 +105,17 @@ def shop_revenue_in_month_job(
 ) -> DataFrame:
     """Save each shop's revenue in one month of the stored shop files."""
     return _run_on_shop_files(spark, data_dir, ["d", month], output)
+
+
+def reports_by_header_job(
+    spark: SparkSession, data_dir: str, year: str = "2021", month: str = "2021-01", output: str | None = None
+) -> DataFrame:
+    """Save all four reports over the stored files of other layouts, finding the columns by their header names."""
+    folder, results = restore_shop_folder(spark, data_dir, "drifted_files"), output or scratch_folder(spark, "results")
+    with session_defaults(spark, small_file_settings(spark)):
+        subtotals = materialize(report_subtotals(sales_by_header(spark, folder, results)))
+    products, shops = subtotals.where("shop_id IS NULL"), subtotals.where("shop_id IS NOT NULL")
+    calls = [(["a", "10"], products), (["b", "5", month], products), (["c", year], products), (["d", month], shops)]
+    saved = [_deliver(parse_call(args), sums, results).withColumn("mode", F.lit(args[0])) for args, sums in calls]
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), saved)
+    return stacked.select("mode", *PRODUCT, "shop_id", "total_amount", "total_revenue")

@@ -10,7 +10,7 @@ from tillroll.functions.file_names import file_period
 from tillroll.functions.money import revenue
 from tillroll.operators.upsert import UpsertTable, latest_version, replace_by
 from tillroll.sources.sales import LINE_FIELDS, with_finite_prices
-from tillroll.sources.tables import SCHEMAS, grain_of, read_table
+from tillroll.sources.tables import SCHEMAS, read_table
 from tillroll.workspace import scratch_folder
 
 
@@ -59,10 +59,11 @@ def compare_versions(lines: DataFrame, resent: DataFrame) -> DataFrame:
     )
 
 
-def merge_resent_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_resent_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Store the sales history, merge the resent files into it, and return the merged table."""
-    grain = grain_of(spark, data_dir, "order_lines")
-    history = CorrectableSales(spark, output or scratch_folder(spark, "corrected-sales"), grain)
+    history = CorrectableSales(spark, output or scratch_folder(spark, "corrected-sales"), Grain.named(grain))
     history.start_with(read_table(spark, data_dir, "order_lines"))
     history.merge(read_table(spark, data_dir, "resent_lines"))
     return history.read()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import starts_with_month
 from tillroll.operators.arrivals import load_conditions
 from tillroll.operators.upsert import UpsertTable
-from tillroll.sources.sales import PRODUCT, combined_totals, line_totals, sales_history
+from tillroll.sources.sales import PRODUCT, combined_totals, line_totals
+from tillroll.streaming.replay import BATCH_BYTES, REPLAY_LOADS, Replay
 from tillroll.workspace import scratch_folder
 
 _KEY = ("order_ym", "shop_id", *PRODUCT)
@@ -35,16 +36,19 @@ class MonthlyTotals:
         )
         self._table.upsert(totals.withColumn("month", month), _add_totals, load_id)
 
-    def catch_up(self, sales: DataFrame, n_loads: int = 3) -> None:
-        """Apply, in successive loads, the lines that arrived after the latest one in the summary.
+    def catch_up(self, data_dir: str, batch_bytes: int = BATCH_BYTES, n_loads: int = REPLAY_LOADS) -> None:
+        """Apply the lines of ``order_lines`` that the summary lacks, whenever they arrived.
 
-        The position is read from the summary itself, so a stopped run is resumed by running it again.
+        They come in batches of about ``batch_bytes`` at most, each cut into loads by time of arrival. A stream's
+        checkpoint knows what was taken, so a stopped run is resumed by running it again.
         """
-        self._table.recover()
-        position = self.read().agg(F.unix_micros(F.max("last_arrived_at"))).first()[0]
-        waiting = sales if position is None else sales.where(f"arrived_at > timestamp_micros({position})")
-        for number, condition in enumerate(load_conditions(waiting, "arrived_at", n_loads)):
-            self.apply_load(waiting.where(condition), f"after-{position}-load-{number}")
+
+        def apply_batch(sales: DataFrame, batch_id: int) -> None:
+            for number, condition in enumerate(load_conditions(sales, "arrived_at", n_loads)):
+                self.apply_load(sales.where(condition), f"batch-{batch_id}-load-{number}")
+
+        replay = Replay(self._table.spark, data_dir, f"{self._table.path}/_replay", batch_bytes, min_batches=1)
+        replay.run(lambda sales: sales.writeStream.foreachBatch(apply_batch), replay.sales())
 
     def read(self) -> DataFrame:
         """One row per month, shop and product, with its totals and ``last_arrived_at``."""
@@ -62,8 +66,10 @@ def _add_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
     return stored.unionByName(load).groupBy(*_KEY, "month").agg(*combined_totals(), latest)
 
 
-def incremental_monthly_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_monthly_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Bring the month, shop and product summary up to date with the sales history, load by load."""
     summary = MonthlyTotals(spark, output or scratch_folder(spark, "monthly-totals"))
-    summary.catch_up(sales_history(spark, data_dir))
+    summary.catch_up(data_dir, batch_bytes)
     return summary.read()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.filesystem import HadoopPath
+from tillroll.functions.dates import Grain
 from tillroll.session import session_defaults
 
 _SMALLEST_TASK_BYTES = 4 << 20
@@ -21,9 +22,12 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitioned_table(rows: DataFrame, path: str, partition_column: str) -> None:
+def replace_partitioned_table(
+    rows: DataFrame, path: str, *partition_columns: str, options: Mapping[str, str] | None = None
+) -> None:
     """Replace all partitions of a table. The rows are written from the tasks that they are in."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_column)
+    writer = rows.write.options(partitionOverwriteMode="static", **(options or {}))
+    writer.parquet(path, "overwrite", list(partition_columns) or None)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
@@ -56,6 +60,12 @@ def claim_layout(spark: SparkSession, path: str, layout: str) -> None:
         raise ValueError(f"{path} has the layout {claimed[0]}, not {layout}.")
 
 
+def kept_grain(spark: SparkSession, path: str, for_new_table: Grain) -> Grain:
+    """The grain that the table at ``path`` has claimed, if it has."""
+    claimed = HadoopPath(spark, f"{path}/_layout").child_names()
+    return Grain[claimed[0]] if claimed else for_new_table
+
+
 def clustered(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Shuffle rows so that a small partition is written as one file and a large one by many tasks."""
     return rows.hint("rebalance", *partition_columns)

@@ -1,16 +1,24 @@
-"""A folder of shop CSV files as sales lines, in batch or as a stream."""
+"""A folder of shop CSV files as sales lines, in batch or as a stream.
+
+Every file becomes one or more *pieces* of content, and all pieces are split and parsed by the same expressions.
+A file's size or name only decides how its bytes are fetched: whole by Spark, or in ranges by ``read_pieces``.
+Spark's CSV source is not used, since it has other rules for blank lines, line ends and very many fields.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.filesystem import HadoopPath
-from tillroll.functions.file_names import percent_decoded
+from tillroll.filesystem import HadoopPath, glob_regex
+from tillroll.functions.file_names import base_name, delivered_name, percent_decoded
 from tillroll.session import copy_with_defaults, small_file_settings
 from tillroll.sources.files import LARGE_FILE_BYTES, parse_lines, split_in_place
-from tillroll.sources.sales import CSV_DIALECT, HEADER_NAMES, LINE_FIELDS, TEXT_SCHEMA, enrich, parse_numbers
+from tillroll.sources.folders import list_paths, read_pieces
+from tillroll.sources.sales import CSV_DIALECT, HEADER_NAMES, LINE_FIELDS, enrich
 
 CSV_FILES = "*.csv"
 
@@ -18,9 +26,12 @@ CSV_FILES = "*.csv"
 CSV_READ_OPTIONS = {**CSV_DIALECT, "pathGlobFilter": CSV_FILES, "inputBufferSize": "16384"}
 
 # A delivery keeps the file's own time, and by default a stream skips files over a week older than others.
-_ANY_FILE_AGE = "3650000d"
+ANY_FILE_AGE = "3650000d"
 
 _TAGS = ("input_file", "file_name")
+_HIDDEN_NAMES = "[_.]*"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FETCHED_WHOLE = f"_metadata.file_size <= {LARGE_FILE_BYTES} AND NOT contains(_metadata.file_name, ':')"
 
 
 def load_sales(spark: SparkSession, folder: str, names: str = CSV_FILES, nested: bool = False) -> DataFrame:
@@ -28,35 +39,44 @@ def load_sales(spark: SparkSession, folder: str, names: str = CSV_FILES, nested:
 
     ``names`` is a glob, and fields go by position. With ``nested``, subfolders are read too and their names
     may supply the shop.
-
-    Spark's CSV source copies the Hadoop configuration for every file, under a lock that all tasks of an
-    executor share. That takes far longer than reading an hour's sales, so small files are read whole and
-    their lines handed to the same parser. Large files go through the CSV source, which can split them.
     """
-    selection = {"pathGlobFilter": names, "recursiveFileLookup": nested}
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    files = spark.read.load(folder, "binaryFile", **selection)
-    small = _tagged(files.where(~is_large)).selectExpr(*_TAGS, "string(content) AS content")
-    lines = parse_lines(split_in_place(small, _TAGS)).select(*LINE_FIELDS, *_TAGS)
+    return _sales(load_pieces(spark, folder, names, nested), "input_file" if nested else "file_name")
+
+
+def load_pieces(
+    spark: SparkSession, folder: str, names: str = CSV_FILES, nested: bool = False, with_empty: bool = False
+) -> DataFrame:
+    """The files of a folder as pieces of ``content``, each with its file's header, ``input_file`` and ``file_name``."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup=nested)
     # The filter is answered from the listing, so this runs no job.
-    if files.where(is_large).rdd.getNumPartitions():
-        text = spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=TEXT_SCHEMA, **selection)
-        lines = lines.unionByName(parse_numbers(_tagged(text.where(is_large))))
-    return enrich(lines, "input_file" if nested else "file_name")
+    has_others = files.where(f"NOT ({_FETCHED_WHOLE})").rdd.getNumPartitions() > 0
+    if not (has_others or nested or with_empty or HadoopPath(spark, folder).count_children(_HIDDEN_NAMES, names)):
+        return _whole_pieces(files)
+    name = base_name("path")
+    is_other = ~F.col("size_bytes").between(1, LARGE_FILE_BYTES) | name.rlike("^[_.]|:")
+    others = list_paths(spark, folder, nested).where(name.rlike(glob_regex(spark, names)) & is_other)
+    return _whole_pieces(files).union(_ranged_pieces(others, folder))
 
 
 def stream_sales(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Stream the ``*.csv`` files of a landing folder, each name once, as the lines of ``load_sales``.
 
-    Producers must write a file under another ending and then rename it.
+    Producers must write a file under another ending and then rename it. A stream is never told of names that
+    start with ``_`` or ``.``. ``land_files`` stores those under an alias; any others are warned of here.
     """
-    reader = copy_with_defaults(spark, small_file_settings(spark)).readStream
-    reader = reader.options(**CSV_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    # Without the recursive lookup, one name with a glob character, as in "a[1].csv", makes Spark read the other
-    # files of its batch twice. The files of subfolders that the lookup brings in are left out again by path.
-    lines = parse_numbers(_tagged(reader.csv(folder, schema=TEXT_SCHEMA, recursiveFileLookup=True)))
-    own_path = F.concat(F.lit(HadoopPath(spark, folder).without_scheme.rstrip("/") + "/"), "file_name")
-    return enrich(lines.where(F.col("input_file").endswith(own_path)), "file_name")
+    if n_hidden := HadoopPath(spark, folder).count_children(_HIDDEN_NAMES, CSV_FILES):
+        warnings.warn(f"{n_hidden} CSV files in {folder} start with '_' or '.' and are not streamed.", stacklevel=2)
+    # Spark would start a job to look up the sizes of a batch of over 32 files.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000", **small_file_settings(spark)}
+    reader = copy_with_defaults(spark, settings).readStream
+    reader = reader.options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    files = reader.load(folder, "binaryFile", _BINARY_FILE)
+    listed = [_stored_name().alias("path"), F.col("_metadata.file_size").alias("size_bytes")]
+    whole, others = files.where(_FETCHED_WHOLE), files.where(f"NOT ({_FETCHED_WHOLE})")
+    # One name with a glob character, as in "a[1].csv", makes Spark scan all files of its batch twice. So the
+    # files that it has fetched also pass through read_pieces, which takes each once.
+    arrived = whole.select(*listed, "content").unionByName(others.select(*listed), allowMissingColumns=True)
+    return _sales(_ranged_pieces(arrived, folder), "file_name")
 
 
 def read_with_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +92,24 @@ def read_with_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=StructType(fields))
 
 
-def _tagged(scan: DataFrame) -> DataFrame:
-    return scan.withColumns(
-        {"input_file": percent_decoded("_metadata.file_path"), "file_name": percent_decoded("_metadata.file_name")}
-    )
+def _sales(pieces: DataFrame, file_column: str) -> DataFrame:
+    return enrich(parse_lines(split_in_place(pieces, _TAGS)).select(*LINE_FIELDS, *_TAGS), file_column)
+
+
+def _whole_pieces(files: DataFrame) -> DataFrame:
+    tags = {"input_file": percent_decoded("_metadata.file_path"), "file_name": _stored_name()}
+    return _as_pieces(files.where(_FETCHED_WHOLE).withColumns(tags))
+
+
+def _ranged_pieces(files: DataFrame, folder: str) -> DataFrame:
+    root = str(HadoopPath(files.sparkSession, folder)).rstrip("/")
+    tags = {"input_file": F.concat(F.lit(f"{root}/"), "path"), "file_name": base_name("path")}
+    return _as_pieces(read_pieces(files, folder).withColumns(tags))
+
+
+def _as_pieces(tagged: DataFrame) -> DataFrame:
+    return tagged.select("input_file", delivered_name("file_name").alias("file_name"), F.col("content").cast("string"))
+
+
+def _stored_name() -> Column:
+    return percent_decoded("_metadata.file_name")

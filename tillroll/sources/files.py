@@ -1,43 +1,23 @@
-"""Files as rows: listings of names, and tables of whole contents that Spark splits into lines."""
+"""Files as rows: tables of whole contents, and the one set of rules by which they are split into lines."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import field_text, split_fields
-from tillroll.functions.file_names import base_name, percent_decoded
+from tillroll.functions.csv_text import field_text, leading_fields, split_fields
 from tillroll.sources.sales import CSV_DIALECT, LINE_FIELDS, TEXT_SCHEMA, parse_numbers
 
 LARGE_FILE_BYTES = 1 << 20
 LINES_PER_BLOCK = 2000
+_MOST_FIELDS = 1 << 16
 
 # Twice as fast as splitting at a pattern.
 _ALL_LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a folder as ``file_name``, ``size_bytes`` and ``modified_at`` without opening its files."""
-    return _scan_folder(spark, folder).selectExpr("file_name", "coalesce(length, 0) AS size_bytes", "modified_at")
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder as a table of ``file_name``, ``modified_at`` and ``content``, for the file audits."""
-    files = _scan_folder(spark, folder)
-    return files.selectExpr("file_name", "modified_at", "coalesce(string(content), '') AS content")
-
-
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Scans leave out zero-byte files, so those are added from Spark's file index. They have only a name."""
-    scan = spark.read.format("binaryFile").load(folder)
-    filled = scan.withColumn("file_name", base_name("path")).withColumnRenamed("modificationTime", "modified_at")
-    indexed = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in scan.inputFiles()], "name string")
-    empty = indexed.select(percent_decoded("name").alias("file_name")).join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty, allowMissingColumns=True)
-
-
 def header_line() -> Column:
     """The first line of ``content``, without its byte order mark and line end."""
     return F.regexp_replace(F.substring_index("content", "\n", 1), r"^\x{FEFF}|\r\z", "")
@@ -95,7 +75,10 @@ def with_text_fields(lines: DataFrame, positions: str | None = None) -> DataFram
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the six typed sales fields that each ``line`` holds, by position."""
-    fields = F.from_csv("line", TEXT_SCHEMA, {**CSV_DIALECT, "maxColumns": str(LARGE_FILE_BYTES)})
+    # The parser reserves room for a fixed number of fields, so a long line's extra ones are dropped beforehand.
+    shortened = leading_fields("line", len(LINE_FIELDS))
+    line = F.when(F.octet_length("line") < _MOST_FIELDS, F.col("line")).otherwise(shortened)
+    fields = F.from_csv(line, TEXT_SCHEMA, {**CSV_DIALECT, "maxColumns": str(_MOST_FIELDS)})
     return parse_numbers(lines.withColumn("fields", fields).select(*lines.columns, "fields.*"))
 
 

@@ -39,6 +39,9 @@ TEXT_SCHEMA = ", ".join(f"{name} string" for name in LINE_FIELDS)
 # Reports tell products apart by id and name, so a renamed product gives two rows.
 PRODUCT = ("product_id", "product_name")
 
+# The stored columns from which a line's period, shop and revenue follow.
+SHOP_REVENUE_FIELDS = ("order_id", "input_file", "amount", "price", "discount")
+
 
 def parse_numbers(text_lines: DataFrame) -> DataFrame:
     """Give the four numeric fields their types. What cannot be read becomes null."""

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.filesystem import HadoopPath
-from tillroll.functions.dates import Grain
-
 _LINES = (
     "order_id string, product_id bigint, product_name string, amount int, price double, discount double, "
     "input_file string, arrived_at timestamp"
@@ -41,8 +38,3 @@ def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     files, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     return files.repartition(n_cores, "file_name") if files.rdd.getNumPartitions() < n_cores else files
-
-
-def grain_of(spark: SparkSession, data_dir: str, name: str) -> Grain:
-    """How finely to partition a table that will be about as large as this one."""
-    return Grain.for_size(HadoopPath(spark, table_path(data_dir, name)).size_bytes())

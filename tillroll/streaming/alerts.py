@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.dates import SECONDS_PER_HOUR
 from tillroll.plans.feed.manifest import well_named_files
-from tillroll.sinks.sql_tables import CatalogTables, SqlTables
-from tillroll.sources.sales import sales_history
+from tillroll.sinks.sql_tables import SqlTables, tables_for_run
 from tillroll.sources.tables import read_table
-from tillroll.streaming.runner import on_complete_totals, replay
-from tillroll.workspace import scratch_folder
+from tillroll.streaming.replay import BATCH_BYTES, Replay
+from tillroll.streaming.runner import on_complete_totals
 
 SHOP_STATUS_TABLE = "shop_feed_status"
 
@@ -56,19 +55,26 @@ def keep_price_alerts(sales: DataFrame, menu: DataFrame, path: str) -> DataStrea
 
 
 def live_silent_shops(
-    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables: SqlTables | None = None,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the archive's listing through the watch for silent shops, and return the final status."""
-    tables = tables or CatalogTables.private(spark, output)
-    history = read_table(spark, data_dir, "archive_listing")
-    replay(lambda listing: keep_shop_status(listing, tables), history, output, "modified_at")
-    return tables.read(SHOP_STATUS_TABLE)
+    replay = Replay(spark, data_dir, output, batch_bytes)
+    history = replay.stream("archive_listing", ["file_name"], "modified_at")
+    with tables_for_run(spark, tables, output) as published:
+        replay.run(lambda listing: keep_shop_status(listing, published), history)
+        return published.read(SHOP_STATUS_TABLE)
 
 
-def live_price_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_price_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the sales history through the price check, and return all alerts that it raised."""
-    folder = output or scratch_folder(spark, "price-alerts")
-    path, menu = f"{folder}/alerts", read_table(spark, data_dir, "menu_products")
-    history = sales_history(spark, data_dir).select("order_id", "shop_id", "product_id", "price", "arrived_at")
-    replay(lambda sales: keep_price_alerts(sales, menu, path), history, folder)
+    replay = Replay(spark, data_dir, output, batch_bytes)
+    path, menu = f"{replay.folder}/alerts", read_table(spark, data_dir, "menu_products")
+    history = replay.sales("order_id", "input_file", "product_id", "price")
+    replay.run(lambda sales: keep_price_alerts(sales, menu, path), history)
     return spark.read.schema(price_alerts(history, menu).schema).parquet(path)

@@ -15,12 +15,10 @@ from tillroll.functions.dates import SECONDS_PER_HOUR, Grain, leading_hour, star
 from tillroll.functions.order_ids import order_period
 from tillroll.operators.seen_rows import SeenRows
 from tillroll.operators.upsert import UpsertTable, add_by
-from tillroll.sinks.parquet_tables import replace_table
-from tillroll.sinks.sql_tables import CatalogTables, SqlTables
-from tillroll.sources.sales import LINE_FIELDS, sales_history
-from tillroll.sources.tables import grain_of
-from tillroll.streaming.runner import replay
-from tillroll.workspace import scratch_folder
+from tillroll.sinks.parquet_tables import kept_grain, replace_table
+from tillroll.sinks.sql_tables import SqlTables, tables_for_run
+from tillroll.sources.sales import LINE_FIELDS, SHOP_REVENUE_FIELDS
+from tillroll.streaming.replay import BATCH_BYTES, Replay
 
 DEDUPLICATED_UNITS_TABLE = "deduplicated_units"
 
@@ -31,12 +29,18 @@ _HOURLY_SCHEMA = (
 )
 
 
+def _seen_by_period(spark: SparkSession, path: str, grain: Grain) -> SeenRows:
+    """``grain`` is for a new table. One that exists keeps its own."""
+    grain = kept_grain(spark, path, grain)
+    return SeenRows(spark, path, order_period(grain), grain.name)
+
+
 def keep_deduplicated_units(sales: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:
     """Keep units per product current, counting once the lines that share an order id and all other fields.
 
     ``folder`` holds the lines seen and the totals, and belongs to the stream's checkpoint.
     """
-    seen = SeenRows(sales.sparkSession, f"{folder}/seen_lines", order_period(grain), grain.name)
+    seen = _seen_by_period(sales.sparkSession, f"{folder}/seen_lines", grain)
     totals = UpsertTable(sales.sparkSession, f"{folder}/units", _UNITS_SCHEMA, "part")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +73,7 @@ def keep_hourly_shop_sales(sales: DataFrame, folder: str, grain: Grain) -> DataS
     A line is late if it arrived over an hour after its own hour ended; it counts all the same. ``folder``
     holds the orders seen and the table, and belongs to the stream's checkpoint.
     """
-    seen = SeenRows(sales.sparkSession, f"{folder}/seen_orders", order_period(grain), grain.name)
+    seen = _seen_by_period(sales.sparkSession, f"{folder}/seen_orders", grain)
     table = hourly_sales_table(sales.sparkSession, folder)
     due = F.unix_micros(leading_hour("order_id")) + 2 * SECONDS_PER_HOUR * 10**6
     sums = {
@@ -94,19 +98,26 @@ def keep_hourly_shop_sales(sales: DataFrame, folder: str, grain: Grain) -> DataS
 
 
 def live_deduplicated_units(
-    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables: SqlTables | None = None,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    grain: str = "month",
 ) -> DataFrame:
     """Stream the sales history through the live count of units without copies, and return the final totals."""
-    tables = tables or CatalogTables.private(spark, output)
-    folder, grain = output or scratch_folder(spark, "deduplicated-units"), grain_of(spark, data_dir, "order_lines")
-    history = sales_history(spark, data_dir).select(*LINE_FIELDS, "arrived_at")
-    replay(lambda sales: keep_deduplicated_units(sales, folder, tables, grain), history, folder)
-    return tables.read(DEDUPLICATED_UNITS_TABLE)
+    replay = Replay(spark, data_dir, output, batch_bytes)
+    history = replay.sales(*LINE_FIELDS)
+    with tables_for_run(spark, tables, output) as published:
+        replay.run(lambda sales: keep_deduplicated_units(sales, replay.folder, published, Grain.named(grain)), history)
+        return published.read(DEDUPLICATED_UNITS_TABLE)
 
 
-def live_hourly_shop_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_hourly_shop_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES, grain: str = "month"
+) -> DataFrame:
     """Stream the sales history into the table of each shop's sales per hour, and return the final table."""
-    folder, grain = output or scratch_folder(spark, "hourly-sales"), grain_of(spark, data_dir, "order_lines")
-    history = sales_history(spark, data_dir).select("shop_id", "order_id", "amount", "revenue", "arrived_at")
-    replay(lambda sales: keep_hourly_shop_sales(sales, folder, grain), history, folder)
-    return hourly_sales_table(spark, folder).read().drop("order_ym")
+    replay = Replay(spark, data_dir, output, batch_bytes)
+    history = replay.sales(*SHOP_REVENUE_FIELDS)
+    replay.run(lambda sales: keep_hourly_shop_sales(sales, replay.folder, Grain.named(grain)), history)
+    return hourly_sales_table(spark, replay.folder).read().drop("order_ym")

@@ -19,13 +19,11 @@ from tillroll.operators.upsert import UpsertTable, latest_version
 from tillroll.plans.reports.serving import publish_subtotals, read_result_tables
 from tillroll.plans.reports.standard import report_subtotals
 from tillroll.plans.warehouse.file_store import DELIVERY_ORDER
-from tillroll.sinks.parquet_tables import clustered, replace_partitions
-from tillroll.sinks.sql_tables import CatalogTables, SqlTables
+from tillroll.sinks.parquet_tables import clustered, kept_grain, replace_partitions
+from tillroll.sinks.sql_tables import SqlTables, tables_for_run
 from tillroll.sources.files import parse_files
-from tillroll.sources.sales import enrich
-from tillroll.sources.tables import grain_of, read_table
-from tillroll.streaming.runner import replay
-from tillroll.workspace import scratch_folder
+from tillroll.sources.sales import SHOP_REVENUE_FIELDS, enrich
+from tillroll.streaming.replay import BATCH_BYTES, Replay
 
 CORRECTED_REVENUE_TABLE = "corrected_revenue_per_shop"
 
@@ -57,8 +55,9 @@ def keep_delivered_reports(deliveries: DataFrame, folder: str, tables: SqlTables
     """Keep the four served tables current from a stream of deliveries, of which the last per name counts.
 
     The current lines are stored in ``folder/current``. ``folder`` belongs to the stream's checkpoint: use a
-    new one with a new checkpoint.
+    new one with a new checkpoint. ``grain`` is for a new folder; one in use keeps its own.
     """
+    grain = kept_grain(deliveries.sparkSession, f"{folder}/current", grain)
 
     def summarise(current: DataFrame) -> DataFrame:
         return report_subtotals(enrich(current, "file_name"), "file_period", "is_line")
@@ -80,8 +79,9 @@ def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables
 
     Any resent version of a file replaces the original, and a later one an earlier one, in whatever order and
     however divided among batches their lines come. ``folder`` holds each file's current sums, and belongs to
-    the stream's checkpoint.
+    the stream's checkpoint. ``grain`` is for a new folder; one in use keeps its own.
     """
+    grain = kept_grain(sales.sparkSession, f"{folder}/current", grain)
     sums = [F.sum("n_lines").alias("n_lines"), F.sum("total_revenue").alias("total_revenue")]
 
     def summarise(current: DataFrame) -> DataFrame:
@@ -103,26 +103,34 @@ def keep_corrected_shop_revenue(sales: DataFrame, folder: str, tables: SqlTables
 
 
 def feed_to_result_tables(
-    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables: SqlTables | None = None,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    grain: str = "month",
 ) -> DataFrame:
     """Run the stored deliveries through the whole flow, and return the four served tables at its end."""
-    tables = tables or CatalogTables.private(spark, output)
-    folder = output or scratch_folder(spark, "delivered-sales")
-    grain = grain_of(spark, data_dir, "file_deliveries")
-    history = read_table(spark, data_dir, "file_deliveries")
-    replay(lambda deliveries: keep_delivered_reports(deliveries, folder, tables, grain), history, folder)
-    return read_result_tables(tables)
+    replay = Replay(spark, data_dir, output, batch_bytes)
+    history = replay.stream("file_deliveries")
+    with tables_for_run(spark, tables, output) as published:
+        replay.run(lambda feed: keep_delivered_reports(feed, replay.folder, published, Grain.named(grain)), history)
+        return read_result_tables(published)
 
 
 def live_corrected_shop_revenue(
-    spark: SparkSession, data_dir: str, tables: SqlTables | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables: SqlTables | None = None,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    grain: str = "month",
 ) -> DataFrame:
     """Stream the sales history and the resent files together, and return the final monthly shop revenue."""
-    tables = tables or CatalogTables.private(spark, output)
-    folder = output or scratch_folder(spark, "file-sums")
-    grain = grain_of(spark, data_dir, "order_lines")
-    original = read_table(spark, data_dir, "order_lines").withColumn("resent", F.lit(False))
-    resent = read_table(spark, data_dir, "resent_lines").withColumn("resent", F.lit(True))
-    history = enrich(original.unionByName(resent)).select("input_file", "resent", "arrived_at", "order_ym", "revenue")
-    replay(lambda sales: keep_corrected_shop_revenue(sales, folder, tables, grain), history, folder)
-    return tables.read(CORRECTED_REVENUE_TABLE)
+    replay, layout = Replay(spark, data_dir, output, batch_bytes), Grain.named(grain)
+    original = replay.sales(*SHOP_REVENUE_FIELDS).withColumn("resent", F.lit(False))
+    resent = replay.sales(*SHOP_REVENUE_FIELDS, table="resent_lines").withColumn("resent", F.lit(True))
+    history = original.unionByName(resent)
+    with tables_for_run(spark, tables, output) as published:
+        replay.run(lambda sales: keep_corrected_shop_revenue(sales, replay.folder, published, layout), history)
+        return published.read(CORRECTED_REVENUE_TABLE)

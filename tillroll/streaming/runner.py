@@ -1,4 +1,4 @@
-"""Starting, stopping and feeding streams."""
+"""Starting and stopping streams."""
 
 from __future__ import annotations
 
@@ -7,12 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.filesystem import HadoopPath
-from tillroll.operators.arrivals import load_conditions
-from tillroll.session import copy_with_defaults, session_defaults, side_by_side, small_file_settings
-from tillroll.workspace import cached, scratch_folder
-
-REPLAY_LOADS = 3
+from tillroll.session import session_defaults
+from tillroll.workspace import cached
 
 # A live job says what to do with a stream. Where the stream comes from and how often it runs is left open.
 LiveJob = Callable[[DataFrame], DataStreamWriter]
@@ -26,12 +22,12 @@ def start(job: LiveJob, source: DataFrame, checkpoint: str, every_seconds: float
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds")
-    with session_defaults(spark, _stream_settings(spark)):
+    with session_defaults(spark, stream_settings(spark)):
         return writer.start()
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # No line is ever too late here, so state has no watermark to bound it and must not live on the heap.
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """No line is ever too late here, so state has no watermark to bound it and must not live on the heap."""
     state = "spark.sql.streaming.stateStore"
     return {
         f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -62,39 +58,3 @@ def on_complete_totals(totals: DataFrame, publish: Callable[[DataFrame], None])
             publish(batch)
 
     return totals.writeStream.outputMode("complete").foreachBatch(handle)
-
-
-def replay(job: LiveJob, history: DataFrame, folder: str | None = None, time_column: str = "arrived_at") -> None:
-    """Run a live job over stored history, to backfill or to try it out.
-
-    The history lands in ``REPLAY_LOADS`` loads in order of time, and the job takes each as a batch. Its
-    checkpoint is kept in ``folder``, so a replay that was stopped goes on where it was when it is run again.
-    """
-    spark = history.sparkSession
-    folder = folder or scratch_folder(spark, "replay")
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    if not HadoopPath(spark, landing).exists():
-        _write_loads(history, time_column, waiting)
-        HadoopPath(spark, landing).make_folder()
-
-    reader = copy_with_defaults(spark, _stream_settings(spark) | small_file_settings(spark)).readStream
-    source = reader.schema(history.schema).parquet(landing, recursiveFileLookup=True)
-    query = start(job, source, f"{folder}/checkpoint", every_seconds=0)
-    try:
-        query.processAllAvailable()
-        for name in HadoopPath(spark, waiting).child_names():
-            HadoopPath(spark, f"{waiting}/{name}").move_to(HadoopPath(spark, f"{landing}/{name}"))
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def _write_loads(history: DataFrame, time_column: str, folder: str) -> None:
-    conditions = load_conditions(history, time_column, REPLAY_LOADS)
-
-    def write(number: int) -> None:
-        # Short row groups let all cores share a load that is only a file or two.
-        writer = history.where(conditions[number]).write.option("parquet.block.row.count.limit", 50_000)
-        writer.parquet(f"{folder}/load-{number}", mode="overwrite")
-
-    side_by_side(history.sparkSession, write, range(REPLAY_LOADS))
