@@ -10,6 +10,9 @@ from tests.support import stored_tables, write_tables
 from tillroll.session import open_session
 from tillroll.sinks.sql_tables import CatalogTables
 
+# The tests run many tiny jobs, on which the optimising compiler costs more than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Two attempts per task, for the tests that make tasks fail.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -46,9 +49,8 @@ def no_shortcuts(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def catalog(spark: SparkSession) -> Iterator[CatalogTables]:
-    with CatalogTables.temporary(spark) as tables:
-        yield tables
+def catalog(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> CatalogTables:
+    return CatalogTables.private(spark, str(tmp_path_factory.mktemp("catalog") / "a folder"))
 
 
 @pytest.fixture(scope="session")

@@ -84,7 +84,7 @@ def test_ingest_once(spark, folder, tmp_path):
 def test_a_timed_ingest_ends_cleanly_on_sigterm_and_another_run_finishes_its_work(spark, folder, tmp_path):
     target = tmp_path / "sales"
     with launch(tmp_path, "tillroll.cli.ingest", folder, target, "--files", 1, "--seconds", 10**6) as process:
-        first_batch, deadline = target / "_spark_metadata" / "0", time.monotonic() + 120
+        first_batch, deadline = target / "_checkpoint" / "commits" / "0", time.monotonic() + 120
         while not first_batch.exists() and process.poll() is None and time.monotonic() < deadline:
             time.sleep(0.1)
         process.send_signal(signal.SIGTERM)
