@@ -29,7 +29,7 @@ SEMANTIC_PAGE = f"""
 """
 PLAIN_PAGE = f"""
     <div><a href=/>Home</a> <a href=/n>News</a></div><div id=w><div id=c><h1>Storm</h1><p>{STORY}</p><p>Yes.</p>
-    <p>{MORE}</p></div><div><a href=/x>Another story that you may like to read</a></div></div>
+    <p>{MORE}</p></div><article><a href=/x>Another story that you may like to read</a></article></div>
     <div>© Site, all rights kept.</div>
 """
 PAGES = {

@@ -32,10 +32,10 @@ _CONTAINERS = frozenset("article body center div main section td".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended
-    related replies reply respond responses search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr
+    login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended
+    related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored
+    subscribe teaser toolbar topbar widget""".split()
 )
 # Words in a class or id that mark the main text.
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
@@ -175,9 +175,17 @@ def _naming_words(attributes: str) -> tuple[set[str], bool]:
 
 
 def landmark_of(blocks: list[Block]) -> str | None:
-    """The mark by which the page itself names its main text, if it does."""
-    marks = set().union(*(block.place.marks for block in blocks if "furniture" not in block.place.marks))
-    return next((mark for mark in ("article", "main") if mark in marks), None)
+    """The mark by which the page itself names its main text, if it does.
+
+    Teasers are often articles too, so the mark must cover a headline or a third of the text outside furniture.
+    """
+    candidates = [block for block in blocks if "furniture" not in block.place.marks]
+    for mark in ("article", "main"):
+        inside = [block for block in candidates if mark in block.place.marks]
+        n_inside, n_chars = (sum(len(block.text) for block in some) for some in (inside, candidates))
+        if 3 * n_inside > n_chars or any(block.place.tag == "h1" for block in inside):
+            return mark
+    return None
 
 
 def block_features(blocks: list[Block], landmark: str | None) -> list[list[str]]:
