@@ -9,6 +9,8 @@ are gathered in *cells*, which are cut into *tiles* that fit a task:
 
 So a large group of near copies costs linear work. Work is quadratic only among sets that share most of their
 shingles and still are not linked, which no exact method can tell apart without looking.
+
+Totals are stored before they are joined back to their rows, since only then can Spark split a hot key of the join.
 """
 
 from __future__ import annotations
@@ -56,8 +58,8 @@ def near_duplicate_groups(
     Repeated rows each get a row, and are linked by their texts alone. A null id is ignored when the lowest id is
     chosen. Other columns are ignored, and no rows give no rows.
     """
-    members = _members(docs, threshold, shingle_words, tile_shingles, block_bytes)
-    lowest = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    members = materialize(_members(docs, threshold, shingle_words, tile_shingles, block_bytes))
+    lowest = materialize(members.groupBy("label").agg(F.min("doc_id").alias("component_id")))
     return members.join(lowest, "label").select("doc_id", "n_shingles", "component_id")
 
 
@@ -149,7 +151,7 @@ def _unsettled_cells(sets: DataFrame) -> DataFrame:
     """Put all sets of each signature that spans several groups in a ``cell``, named after the lowest of them."""
     postings = sets.select("node", "label", "weight", F.explode("signatures").alias("signature"))
     spans = postings.groupBy("signature").agg(F.min("label").alias("cell"), F.max("label").alias("highest"))
-    in_cells = postings.join(spans.where("cell < highest"), "signature")
+    in_cells = postings.join(materialize(spans.where("cell < highest")), "signature")
     return in_cells.select("cell", "node", "label", "weight").distinct()
 
 
@@ -164,7 +166,7 @@ def _last_pass_size(cells: DataFrame) -> tuple[float, float]:
 def _one_tile_each(cells: DataFrame, seed: int) -> DataFrame:
     """Send every set to one random tile of its lowest cell."""
     placed = cells.groupBy("node").agg(F.min("cell").alias("cell"), F.max("weight").alias("weight"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("n_tiles"))
+    sizes = materialize(placed.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("n_tiles")))
     tile = F.pmod(F.xxhash64("node", F.lit(seed)), F.col("n_tiles"))
     return placed.join(sizes, "cell").select("node", F.xxhash64("cell", tile).alias("task"))
 
@@ -175,7 +177,7 @@ def _all_tile_pairs(cells: DataFrame) -> DataFrame:
     A group that outweighs a tile has tiles of its own, which need not meet. The others share those of side -1.
     """
     groups = cells.groupBy("cell", "label").agg(F.sum("weight").alias("total"))
-    groups = groups.withColumn("side", F.expr("if(total > 1, label, -1)"))
+    groups = materialize(groups.withColumn("side", F.expr("if(total > 1, label, -1)")))
     sides = materialize(groups.groupBy("cell", "side").agg(F.ceil(F.sum("total")).alias("n_tiles")))
     placed = cells.join(groups, ["cell", "label"]).join(sides, ["cell", "side"])
     placed = placed.selectExpr("cell", "node", "struct(side, pmod(xxhash64(node), n_tiles) AS tile) AS own")
