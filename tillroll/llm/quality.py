@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,6 @@ from tillroll.llm.arrays import in_slices, matrix_column, matrix_of, utf8_bytes
 from tillroll.llm.hashing import mix
 from tillroll.llm.logistic import Linear, fit_calibrated, fit_logistic, probability, softened
 from tillroll.llm.quality_views import content_view, distinct_terms, letter_words, metadata_view
-from tillroll.operators.ranking import top_per_group
 from tillroll.workspace import materialize
 
 _VIEWS = ("content", "metadata")
@@ -88,7 +88,7 @@ def co_train(
     """Learn each of the 0/1 columns ``targets`` of ``labels``, which has a ``doc_id`` for some of ``docs``.
 
     The classifiers are fitted on a hash sample of at most ``max_labelled`` labelled documents. In each exchange,
-    each view adds up to ``per_exchange`` documents of either class to the other's examples, drawn from all
+    each view adds about ``per_exchange`` documents of either class to the other's examples, drawn from all
     unlabelled ones to which it gives a probability of ``confidence``. The content view counts up to ``n_words``
     words and stems for and against each label.
 
@@ -154,14 +154,15 @@ def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[n
     counts = materialize(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names[1:])))
     counts = counts.selectExpr("word", f"stack({n_targets}, {by_target}) AS (target, yes, no)")
     totals = counts.where(F.col("word") == every_document).selectExpr("target", "yes AS all_yes", "no AS all_no")
-    tested = counts.join(totals, "target").select(
+    tested = counts.join(F.broadcast(totals), "target").select(
         "word",
         F.expr("2 * target + int(yes * all_no > no * all_yes) AS list"),
         (2 * (_log_likelihood("yes", "no") + _log_likelihood("all_yes - yes", "all_no - no"))).alias("split"),
         (2 * _log_likelihood("all_yes", "all_no")).alias("pooled"),
     )
-    significant = tested.withColumn("g", F.col("split") - F.col("pooled")).where(F.col("g") >= _SIGNIFICANT)
-    chosen = top_per_group(significant, ["list"], [F.desc("g"), "word"], n_words, "rank").toArrow()
+    significant = materialize(tested.selectExpr("word", "list", "split - pooled AS g").where(f"g >= {_SIGNIFICANT}"))
+    lists = [significant.where(F.col("list") == number) for number in range(2 * n_targets)]
+    chosen = reduce(DataFrame.union, (words.orderBy(F.desc("g"), "word").limit(n_words) for words in lists)).toArrow()
     vocabulary, which = np.unique(np.asarray(chosen["word"]), return_inverse=True)
     polarity = np.zeros((len(vocabulary), 2 * n_targets))
     polarity[which, np.asarray(chosen["list"])] = 1
@@ -189,24 +190,38 @@ def _describe(inputs: DataFrame, vocabulary: np.ndarray, polarity: np.ndarray) -
 def _pseudo_labels(
     unlabelled: DataFrame, learnt: dict[str, _Learnt], confidence: float, per_class: int, exchange: int
 ) -> pa.Table:
-    """For each ``pupil`` (a label and a view), documents with the ``outcome`` that the other view is sure of."""
+    """For each ``pupil`` (a label and a view), documents with the ``outcome`` that the other view is sure of.
+
+    One pass counts those documents, and a second draws them at the rate that gives about ``per_class``.
+    """
     sure_from = np.log(confidence / (1 - confidence))
 
+    def lessons(docs: pa.RecordBatch) -> Iterator[tuple[str, float, np.ndarray]]:
+        features = [matrix_of(docs[view]) for view in _VIEWS]
+        for name, model in learnt.items():
+            for pupil, log_odds in zip(reversed(_VIEWS), model.view_log_odds(features).T, strict=True):
+                yield f"{name} {pupil}", 1.0, log_odds >= sure_from
+                yield f"{name} {pupil}", 0.0, log_odds <= -sure_from
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in filter(len, batches):
+            counts = [{"pupil": pupil, "outcome": outcome, "n": sure.sum()} for pupil, outcome, sure in lessons(docs)]
+            yield pa.RecordBatch.from_pylist(counts)
+
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in filter(len, batches):
-            draw = mix(np.asarray(docs["lot"]) + exchange).view(np.int64)
-            order, features = np.argsort(draw), [matrix_of(docs[view]) for view in _VIEWS]
-            for name, model in learnt.items():
-                for pupil, log_odds in zip(reversed(_VIEWS), model.view_log_odds(features).T, strict=True):
-                    for outcome, is_sure in ((1.0, log_odds >= sure_from), (0.0, log_odds <= -sure_from)):
-                        picked = order[is_sure[order]][:per_class]
-                        about = [pa.repeat(f"{name} {pupil}", len(picked)), np.full(len(picked), outcome), draw[picked]]
-                        views = [docs[view].take(picked) for view in _VIEWS]
-                        yield pa.record_batch([*about, *views], ["pupil", "outcome", "draw", *_VIEWS])
-
-    schema = "pupil string, outcome double, draw long, content array<float>, metadata array<float>"
-    drawn = top_per_group(unlabelled.mapInArrow(nominate, schema), ["pupil", "outcome"], ["draw"], per_class, "rank")
-    return drawn.toArrow().sort_by("draw")
+            uniform = mix(np.asarray(docs["lot"]) + exchange) / 2**64
+            for pupil, outcome, sure in lessons(docs):
+                draw = uniform * n_sure[pupil, outcome]
+                picked = np.flatnonzero(sure & (draw < per_class))
+                about = [pa.repeat(pupil, len(picked)), np.full(len(picked), outcome), draw[picked]]
+                views = [docs[view].take(picked) for view in _VIEWS]
+                yield pa.record_batch([*about, *views], ["pupil", "outcome", "draw", *_VIEWS])
+
+    tallies = unlabelled.mapInArrow(tally, "pupil string, outcome double, n long").groupBy("pupil", "outcome").sum("n")
+    n_sure = {(pupil, outcome): n for pupil, outcome, n in tallies.collect()}
+    schema = "pupil string, outcome double, draw double, content array<float>, metadata array<float>"
+    return unlabelled.mapInArrow(nominate, schema).orderBy("draw").limit(per_class * len(n_sure)).toArrow()
 
 
 def _fit(trusted: pa.Table, received: Sequence[list[pa.Table]]) -> _Learnt:
