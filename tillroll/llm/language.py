@@ -72,7 +72,9 @@ def train_language_model(
     languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], max_gram, np.zeros(0, np.int32), np.zeros((1, 0), np.float32))
-    landmarks = list_values(examples.orderBy("turn", "lot", "lang").limit(n_landmarks).toArrow()["grams"])
+    first_drawn = F.broadcast(examples.drop("grams").orderBy("turn", "lot", "lang").limit(n_landmarks))
+    landmarks = examples.join(first_drawn, ["lang", "lot"], "semi").toArrow().sort_by("lot")
+    landmarks = list_values(landmarks["grams"])
     grams = np.unique(landmarks[0])
     basis = _presence(*landmarks, _columns_of(grams))
     moments = _kernel_moments(examples, landmarks, languages)
