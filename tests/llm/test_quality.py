@@ -50,7 +50,7 @@ def test_odd_rows_and_labels_still_give_a_score_for_every_row(spark):
     draw = random.Random(6)
     docs = [(n, prose(draw, 40) if n % 2 else "$$$ ### " * 20, "en", "web", 200) for n in range(60)]
     docs += [(60, None), (61, "", None, None, -1), (None, prose(draw, 200_000)), docs[1]]
-    labels = [(n, n % 2) for n in range(50)] + [(1, 1), (None, 0), (51, None), (999, 0)]
+    labels = [(n, n % 2, 1) for n in range(50)] + [(1, 1), (None, 0), (51, None), (999, 0)]
     docs = documents(spark, docs)
     found = scored(co_train(docs, table(spark, "labels", labels), n_exchanges=1), docs).collect()
     assert len(found) == 64 and all(0 <= row.quality <= 1 and row.toxic is None for row in found)

@@ -42,7 +42,7 @@ class _Learnt(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What ``co_train`` learnt. A label without examples is missing from ``learnt``."""
+    """What ``co_train`` learnt. A label without examples of both values is missing from ``learnt``."""
 
     targets: tuple[str, ...]
     vocabulary: np.ndarray
@@ -53,7 +53,7 @@ class QualityModel:
     def scores(self) -> Column:
         """For each label the probabilities ``<label>_content``, ``<label>_metadata`` and, from both, ``<label>``.
 
-        They are null for a label that had no examples. A null text is empty, and null metadata is a value of its
+        They are null for a label that was not learnt. A null text is empty, and null metadata is a value of its
         own. The struct needs no shuffle, so repeated rows, null ids and other columns make no difference to it.
         """
         names = [name for target in self.targets for name in (*(f"{target}_{view}" for view in _VIEWS), target)]
@@ -103,11 +103,10 @@ def co_train(
     described = materialize(_describe(inputs, vocabulary, polarity))
     examples = described.join(sample, "doc_id").orderBy("lot").limit(max_labelled).toArrow()
     outcomes = matrix_of(examples["y"]).reshape(-1, len(targets))
-    known = {name: ~np.isnan(column) for name, column in zip(targets, outcomes.T, strict=True)}
     trusted = {
-        name: examples.append_column("outcome", pa.array(column)).filter(known[name])
+        name: examples.append_column("outcome", pa.array(column)).filter(~np.isnan(column))
         for name, column in zip(targets, outcomes.T, strict=True)
-        if known[name].any()
+        if 0 in column and 1 in column
     }
     received = {(name, view): [] for name in trusted for view in _VIEWS}
     learnt = {name: _fit(rows, [[], []]) for name, rows in trusted.items()}
