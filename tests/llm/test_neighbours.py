@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import nearest
 from tests.llm.corpus import stored, table
 from tests.support import assert_same_rows, rows, stored_tables
+from tillroll.llm.distances import decode, encode
 from tillroll.llm.hilbert import hilbert_keys
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.queries import embedding_neighbours
@@ -50,3 +51,27 @@ def test_ties_go_by_id_and_unusable_rows_take_no_part(spark):
     found = nearest_neighbours(embeddings, F.lit(True))
     expected = [(q, rank, other, score) for q in vectors for rank, (score, other) in enumerate(nearest(vectors, q), 1)]
     assert_same_rows(found, [*expected, (200, 1, 201, 2.0), (201, 1, 200, 2.0)])
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_a_code_lies_within_its_stated_error_of_the_vector(scale):
+    matrix = scale * np.random.default_rng(13).standard_cauchy(size=(300, 17))
+    rounded, errors = decode(encode(matrix), 17)
+    assert (np.linalg.norm(matrix - rounded, axis=1) <= errors).all()
+    assert (errors < 0.02 * np.linalg.norm(matrix, axis=1)).all()
+
+
+def test_near_copies_that_share_a_code_are_told_apart_by_their_vectors(spark, no_shortcuts):
+    draw = np.random.default_rng(14)
+    matrix = draw.normal(size=(1200, 16))
+    matrix[::3] = matrix[0] + 1e-5 * draw.normal(size=(400, 16))
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    embeddings = table(spark, "embeddings", vectors.items())
+    found = nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, n_curves=2, window=1200, stretch=500)
+    assert recall(rows(found), vectors, 20) == 1
+
+
+def test_vectors_that_share_an_id_do_not_share_their_distances(spark):
+    embeddings = table(spark, "embeddings", [(0, [1.0]), (1, [2.0]), (5, [2.0]), (1, [9.0]), (7, [9.0])])
+    found = nearest_neighbours(embeddings, F.col("vec_id") == 0, n_curves=2)
+    assert_same_rows(found, [(0, 1, 1, 1.0), (0, 2, 5, 1.0), (0, 3, 7, 8.0)])

@@ -1,29 +1,41 @@
 """Approximate nearest neighbours by shifted space-filling curves.
 
 See Liao, Lopez and Leutenegger, "High Dimensional Similarity Search with Space Filling Curves" (2001). Every
-distinct vector is ranked on several Hilbert curves by a range-partitioned sort. A query is compared with the
-vectors within a window of its own rank on each curve, and the windows' best are merged by exact distance.
+distinct vector, a *point*, is ranked on several Hilbert curves by a range-partitioned sort. A query is compared with
+the points within a window of its own rank on each curve, and the windows' best are merged and reranked exactly.
 
 The window is not a guess. It is fitted so that the exact neighbours of a bounded sample fall inside it. It stays
 small for vectors that have structure, and grows towards a full scan for noise, on which no index can do better.
+
+Each curve shuffles all points, so they travel as codes of a byte per component, a few curves at a time. That costs
+no recall: a code bounds the true distance, and where the bounds leave too much open the vectors are sent after all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_column, changes, matrix_of
+from tillroll.llm import distances
+from tillroll.llm.arrays import binary_column, matrix_of, offsets_of
 from tillroll.llm.hilbert import curve_keys
-from tillroll.operators.ranking import top_per_group, with_rank
+from tillroll.operators.ranking import top_per_group
 from tillroll.workspace import materialize
 
-_FOUND = "asker long, point long, score double"
+_STRETCH = ["n_dims", "curve", "stretch"]
+_FOUND = "asker long, point long, least double, most double, n_dims int, curve int, stretch long"
+_DISTANCE = "sqrt(aggregate(zip_with(asked, vector, (a, b) -> double(a) - double(b)), 0D, (sum, d) -> sum + d * d))"
 _QUERIES_PER_PRODUCT = 256
+# With more contenders than this for each neighbour wanted, a stretch is searched again by its exact vectors.
+_CROWD = 8
+# Spark's increasing ids count a partition's rows in this many bits, and hold the partition's number above them.
+_ROW_BITS = 33
 
 
 def nearest_neighbours(
@@ -35,36 +47,41 @@ def nearest_neighbours(
     recall: float = 0.98,
     n_probes: int = 128,
     stretch: int = 4096,
+    curves_at_once: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """For each row of ``vectors`` (``vec_id``, ``embedding``) that ``is_query``, the ``k`` nearest other rows found.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
     precision. Ties go to the lower id. Unless it is given, the ``window`` (ranks to either side) is fitted to
-    reach ``recall`` on ``n_probes`` sampled vectors. A task takes ``stretch`` ranks of one curve.
+    reach ``recall`` on ``n_probes`` sampled vectors. A task takes ``stretch`` ranks of one curve, and the shuffles of
+    ``curves_at_once`` curves are on disk together; these two change the plan only.
 
     Rows take no part if their id is null or their vector is null, empty, zero, or holds a null or non-finite
-    number. Vectors meet only those of their own length. Repeated rows count once. With fewer than ``k`` other
-    rows all are returned. Other columns are ignored, and no rows give no rows.
+    number. Vectors meet only those of their own length. Repeated rows count once, and an id with several vectors
+    is as near as the nearest of them. With fewer than ``k`` other rows all are returned. Other columns are ignored,
+    and no rows give no rows.
     """
     rows = _usable_rows(vectors, is_query)
-    # Of equal vectors only the lowest ids can ever be an answer: k, and one more in case it is the query itself.
-    lowest = top_per_group(rows.select("vector", "vec_id").distinct(), ["vector"], ["vec_id"], k + 1, "rank")
-    points = lowest.groupBy("vector").agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"))
-    points = materialize(points.withColumn("n_dims", F.size("vector")))
+    # One more than k is sought throughout, in case one of them is the query itself.
+    points = _distinct_points(rows, k + 1)
     queries = rows.where("is_query").join(points, "vector").selectExpr("vec_id AS query_id", "point AS asker")
     queries = materialize(queries.distinct())
 
-    probes = points.drop("ids").orderBy(F.xxhash64("point", F.lit(seed))).limit(n_probes).toArrow()
-    keys = _keys(points, probes, n_curves, seed)
-    ranks = materialize(with_rank(keys, ["n_dims", "curve"], ["key", "point"], "at").drop("key"))
+    probes = points.drop("ids").orderBy(F.xxhash64("lowest", F.lit(seed))).limit(n_probes).toArrow()
+    index = materialize(_codes(points).join(_ranks(_keys(points, probes, n_curves, seed)), "point"))
     if window is None:
-        window = _fitted_window(points, ranks, probes, k, recall)
-    found = _search_windows(points, ranks, queries, k + 1, max(window, k), stretch)
-
+        window = _fitted_window(points, index, probes, k, recall)
+    askers = points.join(queries.selectExpr("asker AS point"), "point", "semi").select("point", "n_dims", "vector")
+    askers = materialize(askers.join(index.select("point", "ranks"), "point").toDF("asker", "n_dims", "asked", "ranks"))
+
+    windows = _Windows(k + 1, max(window, k), stretch)
+    waves = [range(n_curves)[first : first + curves_at_once] for first in range(0, n_curves, curves_at_once)]
+    found = reduce(DataFrame.union, (windows.search(index, points, askers, curves) for curves in waves))
+    reranked = materialize(_merged(found, k + 1)).join(askers, "asker").join(points, "point")
+    reranked = reranked.selectExpr("asker", "lowest", "ids", f"{_DISTANCE} AS score")
     candidates = (
-        top_per_group(found.distinct(), ["asker"], ["score", "point"], k + 1, "rank")
-        .join(points.select("point", "ids"), "point")
+        top_per_group(reranked, ["asker"], ["score", "lowest"], k + 1, "rank")
         .join(queries, "asker")
         .select("query_id", F.explode("ids").alias("vec_id"), "score")
         .where("vec_id != query_id")
@@ -81,90 +98,148 @@ def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
 
 
-def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The ids and the matrix of the points of each length."""
-    lengths = np.asarray(rows["n_dims"])
-    for n_dims in np.unique(lengths).tolist():
-        own = rows.filter(lengths == n_dims)
-        yield n_dims, np.asarray(own["point"]), matrix_of(own["vector"])
+def _distinct_points(rows: DataFrame, k: int) -> DataFrame:
+    """Number the different vectors. Of the rows that share one, only the ``k`` lowest ``ids`` can be an answer."""
+    first = top_per_group(rows.select("vector", "vec_id").distinct(), ["vector"], ["vec_id"], k, "rank")
+    points = first.groupBy("vector").agg(F.min("vec_id").alias("lowest"), F.collect_list("vec_id").alias("ids"))
+    return materialize(points.withColumns({"n_dims": F.size("vector"), "point": F.monotonically_increasing_id()}))
+
+
+def _by_length(batches: Iterator[pa.RecordBatch] | list[pa.Table]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The points of each batch, split by their length, with their vectors as a matrix."""
+    for batch in batches:
+        lengths = np.asarray(batch["n_dims"])
+        for n_dims in np.unique(lengths):
+            own = batch.filter(lengths == n_dims)
+            yield own, matrix_of(own["vector"])
 
 
 def _keys(points: DataFrame, probes: pa.Table, n_curves: int, seed: int) -> DataFrame:
     """Each point's ``key`` on each ``curve``. The probes tell where the vectors lie and how far they spread."""
-    sample = max((matrix for *_, matrix in _by_length(probes)), key=len, default=np.zeros((1, 1)))
+    sample = max((matrix for _, matrix in _by_length([probes])), key=len, default=np.zeros((1, 1)))
     centre = np.median(sample, axis=0)
     spread = float(np.median(np.linalg.norm(sample - centre, axis=1)) / np.sqrt(len(centre))) or 1.0
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n_dims, ids, matrix in (group for batch in batches for group in _by_length(batch)):
+        for own, matrix in _by_length(batches):
+            about = {name: own[name] for name in ("point", "lowest", "n_dims")}
             for curve in range(n_curves):
-                keys = curve_keys(matrix, centre, spread, curve, seed)
-                keys = binary_column(keys, np.arange(len(ids) + 1))
-                columns = [np.full(len(ids), n_dims, np.int32), np.full(len(ids), curve, np.int32), keys, ids]
-                yield pa.record_batch(columns, ["n_dims", "curve", "key", "point"])
+                keys = binary_column(curve_keys(matrix, centre, spread, curve, seed), np.arange(len(own) + 1))
+                yield pa.record_batch({**about, "curve": np.full(len(own), curve, np.int32), "key": keys})
+
+    return points.drop("ids").mapInArrow(place, "point long, lowest long, n_dims int, curve int, key binary")
 
-    return points.select("point", "n_dims", "vector").mapInArrow(place, "n_dims int, curve int, key binary, point long")
 
+def _ranks(keys: DataFrame) -> DataFrame:
+    """Each point's ``ranks``, one per curve. The curves are numbered end to end, as only differences matter."""
+    order = ["n_dims", "curve", "key", "lowest"]
+    in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(in_order.select("point", F.monotonically_increasing_id().alias("number")))
+    numbered = numbered.withColumn("range", F.shiftright("number", _ROW_BITS))
+    # One row for each partition of the sort.
+    sizes = numbered.groupBy("range").count().toArrow().sort_by("range")
+    shift = offsets_of(np.asarray(sizes["count"]))[:-1] - (np.asarray(sizes["range"]) << _ROW_BITS)
+    shifts = F.broadcast(keys.sparkSession.createDataFrame(pa.table({"range": sizes["range"], "shift": shift})))
+    by_curve = F.sort_array(F.collect_list(F.expr("number + shift")))
+    return numbered.join(shifts, "range").groupBy("point").agg(by_curve.alias("ranks"))
 
-def _fitted_window(points: DataFrame, ranks: DataFrame, probes: pa.Table, k: int, recall: float) -> int:
+
+def _codes(points: DataFrame) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, matrix in _by_length(batches):
+            yield own.select(["point", "n_dims"]).append_column("code", distances.encode(matrix))
+
+    return points.select("point", "n_dims", "vector").mapInArrow(encode, "point long, n_dims int, code binary")
+
+
+def _fitted_window(points: DataFrame, index: DataFrame, probes: pa.Table, k: int, recall: float) -> int:
     """The window within which, on at least one curve, that share of the probes' exact neighbours lies."""
-    by_length = {n_dims: (ids, matrix) for n_dims, ids, matrix in _by_length(probes)}
+    by_length = {matrix.shape[1]: (np.asarray(own["point"]), matrix) for own, matrix in _by_length([probes])}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n_dims, ids, matrix in (group for batch in batches for group in _by_length(batch)):
-            if n_dims in by_length:
-                askers, asked = by_length[n_dims]
-                yield _nearest(askers, asked, ids, matrix, askers[:, None] != ids, k)
-
-    scanned = points.select("point", "n_dims", "vector").mapInArrow(scan, _FOUND)
-    exact = F.broadcast(top_per_group(scanned, ["asker"], ["score", "point"], k, "rank").select("asker", "point"))
-    from_asker = ranks.selectExpr("point AS asker", "curve", "at AS asker_at").join(exact, "asker")
-    pairs = ranks.join(F.broadcast(from_asker), ["point", "curve"]).groupBy("asker", "point")
-    gaps = np.asarray(pairs.agg(F.expr("min(abs(at - asker_at)) AS gap")).toArrow()["gap"])
+        for own, matrix in _by_length(batches):
+            if matrix.shape[1] in by_length:
+                askers, asked = by_length[matrix.shape[1]]
+                numbers, lowest = np.asarray(own["point"]), np.asarray(own["lowest"])
+                row, column, score, _ = distances.nearest(asked, matrix, lowest, askers[:, None] != numbers, k)
+                yield pa.record_batch([askers[row], numbers[column], lowest[column], score], names)
+
+    names = ["asker", "point", "lowest", "score"]
+    scanned = points.drop("ids").mapInArrow(scan, "asker long, point long, lowest long, score double")
+    # Both broadcasts have at most k rows for each probe.
+    exact = F.broadcast(top_per_group(scanned, ["asker"], ["score", "lowest"], k, "rank").select("asker", "point"))
+    from_asker = F.broadcast(index.selectExpr("point AS asker", "ranks AS asker_ranks").join(exact, "asker"))
+    gap = "array_min(zip_with(ranks, asker_ranks, (a, b) -> abs(a - b))) AS gap"
+    gaps = np.asarray(index.join(from_asker, "point").selectExpr(gap).toArrow()["gap"])
     return int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0
 
 
-def _search_windows(
-    points: DataFrame, ranks: DataFrame, queries: DataFrame, k: int, window: int, stretch: int
-) -> DataFrame:
-    """The ``k`` nearest points within each query's window, in each stretch of each curve that the window touches."""
-    schema = pa.schema({"asker": pa.int64(), "point": pa.int64(), "score": pa.float64()})
-
-    def search(residents, visitors):
-        ids, matrix, found = np.asarray(residents["point"]), matrix_of(residents["vector"]), []
-        for asking in filter(len, visitors.to_batches(_QUERIES_PER_PRODUCT) if len(ids) else ()):
-            in_window = np.abs(np.asarray(asking["at"])[:, None] - np.asarray(residents["at"])) <= window
-            found.append(_nearest(np.asarray(asking["point"]), matrix_of(asking["vector"]), ids, matrix, in_window, k))
-        return pa.Table.from_batches(found, schema)
-
-    def placed(chosen: DataFrame, stretches: str) -> DataFrame:
-        on_curves = ranks.join(chosen.drop("ids"), ["point", "n_dims"]).withColumn("stretch", F.expr(stretches))
-        # Renaming gives the two sides of the cogroup columns of their own.
-        return on_curves.toDF(*on_curves.columns)
-
-    askers = points.join(queries.selectExpr("asker AS point"), "point", "semi")
-    touched = f"explode(sequence(greatest(at - {window}, 0) DIV {stretch}, (at + {window}) DIV {stretch}))"
-    keys = ["n_dims", "curve", "stretch"]
-    together = placed(points, f"at DIV {stretch}").groupBy(*keys).cogroup(placed(askers, touched).groupBy(*keys))
-    return together.applyInArrow(search, _FOUND)
-
-
-def _nearest(
-    askers: np.ndarray, asked: np.ndarray, ids: np.ndarray, matrix: np.ndarray, allowed: np.ndarray, k: int
-) -> pa.RecordBatch:
-    """Shortlist by a matrix product, leaving room for its rounding, and rerank by the exact distance."""
-    near, far = asked - matrix[0], matrix - matrix[0]
-    scale = (near**2).sum(axis=1)[:, None] + (far**2).sum(axis=1)
-    rough = np.where(allowed, scale - 2 * near @ far.T, np.inf)
-    kth = min(k, len(ids)) - 1
-    bound = np.partition(rough + 1e-12 * scale, kth, axis=1)[:, kth, None]
-    row, column = np.nonzero(allowed & (rough - 1e-12 * scale <= bound))
-    # Summed in order, a pair has the same distance to the last bit on every curve.
-    squares = np.zeros(len(row))
-    for own, other in zip(asked.T, matrix.T, strict=True):
-        squares += (own[row] - other[column]) ** 2
-    score = np.sqrt(squares)
-    order = np.lexsort((ids[column], score, row))
-    place = np.arange(len(order))
-    best = order[place - np.maximum.accumulate(place * changes(row[order])) < k]
-    return pa.record_batch([askers[row[best]], ids[column[best]], score[best]], ["asker", "point", "score"])
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """Of the points in all of an asker's windows, those that can be among its ``k`` nearest."""
+    bounds = found.groupBy("asker", "point").agg(F.max("least").alias("least"), F.min("most").alias("most"))
+    reach = top_per_group(bounds, ["asker"], ["most"], k, "rank").groupBy("asker").agg(F.max("most").alias("reach"))
+    return bounds.join(reach, "asker").where("least <= reach").select("asker", "point")
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The search for the ``k`` nearest points within ``width`` ranks, in tasks of one ``stretch`` of ranks."""
+
+    k: int
+    width: int
+    stretch: int
+
+    def search(self, index: DataFrame, points: DataFrame, askers: DataFrame, curves: Sequence[int]) -> DataFrame:
+        """Points with bounds of their distance, among which are the nearest of each asker's window on each curve."""
+        touched = f"sequence(greatest(at - {self.width}, 0) DIV {self.stretch}, (at + {self.width}) DIV {self.stretch})"
+        residents = _on_curves(index, curves).withColumn("stretch", F.expr(f"at DIV {self.stretch}"))
+        visitors = _on_curves(askers, curves).withColumn("stretch", F.explode(F.expr(touched)))
+        found = self._in_stretches(residents, visitors, self._by_codes)
+        crowded = found.where("point IS NULL")
+        if crowded.isEmpty():
+            return found
+        residents = residents.drop("code").join(materialize(crowded.select(*_STRETCH).distinct()), _STRETCH, "semi")
+        residents = residents.join(points.select("point", "lowest", "vector"), "point")
+        exact = self._in_stretches(residents, visitors.join(crowded, ["asker", *_STRETCH], "semi"), self._by_vectors)
+        return found.where("point IS NOT NULL").union(exact)
+
+    def _in_stretches(self, residents: DataFrame, visitors: DataFrame, compare: Callable[..., pa.Table]) -> DataFrame:
+        def search(key, here, visiting):
+            if not len(here) or not len(visiting):
+                return pa.table({})
+            found = []
+            for asking in filter(len, visiting.to_batches(_QUERIES_PER_PRODUCT)):
+                in_window = np.abs(np.asarray(asking["at"])[:, None] - np.asarray(here["at"])) <= self.width
+                found.append(compare(here, asking, in_window))
+            found = pa.concat_tables(found)
+            for name, value in zip(_STRETCH, key, strict=True):
+                found = found.append_column(name, pa.repeat(value, len(found)))
+            return found
+
+        together = residents.groupBy(*_STRETCH).cogroup(visitors.groupBy(*_STRETCH))
+        return materialize(together.applyInArrow(search, _FOUND))
+
+    def _by_codes(self, here: pa.Table, asking: pa.RecordBatch, in_window: np.ndarray) -> pa.Table:
+        """Each asker's contenders. One that has a crowd of them gets a single row without a point."""
+        asked = matrix_of(asking["asked"])
+        pairs = distances.contenders(asked, *distances.decode(here["code"], asked.shape[1]), in_window, self.k)
+        in_crowd = np.bincount(pairs.row)[pairs.row] > _CROWD * self.k
+        kept = ~in_crowd | (np.diff(pairs.row, prepend=-1) > 0)
+        return _pair_table(here, asking, pairs.take(kept), in_crowd[kept])
+
+    def _by_vectors(self, here: pa.Table, asking: pa.RecordBatch, in_window: np.ndarray) -> pa.Table:
+        asked, matrix, lowest = matrix_of(asking["asked"]), matrix_of(here["vector"]), np.asarray(here["lowest"])
+        return _pair_table(here, asking, distances.nearest(asked, matrix, lowest, in_window, self.k))
+
+
+def _on_curves(ranked: DataFrame, curves: Sequence[int]) -> DataFrame:
+    """A row for each ``curve``, with the rank on it as ``at``."""
+    by_curve = ranked.withColumn("curve", F.explode(F.lit(list(curves))))
+    return by_curve.withColumn("at", F.expr("ranks[curve]")).drop("ranks")
+
+
+def _pair_table(
+    here: pa.Table, asking: pa.RecordBatch, pairs: distances.Pairs, is_open: np.ndarray | None = None
+) -> pa.Table:
+    askers, points = asking["asker"].take(pairs.row), here["point"].take(pa.array(pairs.column, mask=is_open))
+    return pa.table({"asker": askers, "point": points, "least": pairs.least, "most": pairs.most})
