@@ -45,6 +45,15 @@ def jaccard_groups(docs: Sequence[tuple], percent: int = 80) -> list[tuple]:
     return [(doc[0], len(own), lowest.get(one)) for doc, own, one in zip(docs, sets, group, strict=True)]
 
 
+def link_counts(docs: Sequence[tuple], percent: int = 80) -> list[int]:
+    """For each ``(id, text)``: the number of other rows that are similar to it."""
+    sets, counts = [shingles(text) for _, text in docs], [0] * len(docs)
+    for (a, left), (b, right) in combinations(enumerate(sets), 2):
+        if left and 100 * len(left & right) >= percent * len(left | right):
+            counts[a], counts[b] = counts[a] + 1, counts[b] + 1
+    return counts
+
+
 def nearest(vectors: dict[int, Sequence[float]], query_id: int, k: int = 10) -> list[tuple[float, int]]:
     others = (vec_id for vec_id in vectors if vec_id != query_id)
     return sorted((math.dist(vectors[query_id], vectors[vec_id]), vec_id) for vec_id in others)[:k]

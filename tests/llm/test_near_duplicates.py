@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, link_counts
 from tests.llm.corpus import documents, edited, prose, stored, words
 from tests.support import assert_same_rows
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -66,5 +66,14 @@ def test_large_groups_chains_and_templates_are_joined_as_by_brute_force(spark, n
     assert_same_rows(found, jaccard_groups(docs, percent))
 
 
+def test_each_link_is_counted_once_however_a_group_is_tiled(spark):
+    draw = random.Random(3)
+    story, stream = prose(draw, 150), words(draw, 200)
+    texts = [edited(draw, story, n % 3) for n in range(60)] + [" ".join(stream[n : n + 100]) for n in range(0, 99, 4)]
+    docs = [*enumerate([*texts, texts[1], "twice", "Twice", "alone", "", "", None]), (0, story), (None, story)]
+    found = near_duplicate_groups(documents(spark, docs), tile_shingles=5000, count_links=True)
+    assert_same_rows(found, [(*row, n) for row, n in zip(jaccard_groups(docs), link_counts(docs), strict=True)])
+
+
 def test_stored_documents_are_grouped_as_by_brute_force(spark, typical):
     assert_same_rows(near_duplicates(spark, typical), jaccard_groups([doc[:2] for doc in stored(typical, "documents")]))

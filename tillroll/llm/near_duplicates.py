@@ -21,12 +21,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import blocks
 from tillroll.llm.arrays import list_column, list_values
-from tillroll.llm.partenum import Sets, Signatures, merge_similar, shingle_sets
+from tillroll.llm.partenum import Sets, Signatures, count_similar, merge_similar, shingle_sets
 from tillroll.llm.rows import TEXT_HASH_SEED, keyed_rows, row_key
 from tillroll.operators.components import connected_components
 from tillroll.workspace import materialize
@@ -47,6 +47,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     tile_shingles: int = 500_000,
     block_bytes: int = blocks.BLOCK_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Return each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to.
 
@@ -54,13 +55,17 @@ def near_duplicate_groups(
     similarity of their shingle sets reaches ``threshold``; shingles are compared by 64-bit hashes. No link is
     missed. ``tile_shingles`` and ``block_bytes`` change the plan only.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to. Equal sets are counted in one
+    step and no pairs are stored, but the work grows with the square of the different sets in a group.
+
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links to nothing.
     Repeated rows each get a row, and are linked by their texts alone. A null id is ignored when the lowest id is
     chosen. Other columns are ignored, and no rows give no rows.
     """
-    members = materialize(_members(docs, threshold, shingle_words, tile_shingles, block_bytes))
+    members = materialize(_members(docs, threshold, shingle_words, tile_shingles, block_bytes, count_links))
     lowest = materialize(members.groupBy("label").agg(F.min("doc_id").alias("component_id")))
-    return members.join(lowest, "label").select("doc_id", "n_shingles", "component_id")
+    counts = ["n_links"] if count_links else []
+    return members.join(lowest, "label").select("doc_id", "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -80,8 +85,15 @@ def drop_near_duplicates(
     return keyed_rows(docs, row_key()).dropDuplicates(["key"]).join(keepers, "key", "semi").select("row.*")
 
 
-def _members(docs: DataFrame, threshold: float, shingle_words: int, tile_shingles: int, block_bytes: int) -> DataFrame:
-    """Every row's id, text hash and set size, with the ``label`` of its group."""
+def _members(
+    docs: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    tile_shingles: int,
+    block_bytes: int,
+    count_links: bool = False,
+) -> DataFrame:
+    """Every row's id, text hash and set size, with the ``label`` of its group and, if asked for, its ``n_links``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
@@ -90,12 +102,13 @@ def _members(docs: DataFrame, threshold: float, shingle_words: int, tile_shingle
     originals = materialize(suspects.groupBy("fingerprint").agg(F.min("node").alias("original")))
     sets = suspects.join(originals.selectExpr("original AS node"), "node", "semi")
     labels = _label_groups(sets, ratio, tile_shingles).withColumnRenamed("node", "original")
-    return (
-        signed.join(originals, "fingerprint")
-        .join(labels, "original")
-        .select("doc_id", "text_hash", "n_shingles", "label")
-        .union(signed.where("fingerprint IS NULL").select("doc_id", "text_hash", "n_shingles", "node"))
-    )
+    columns = ["doc_id", "text_hash", "n_shingles", "label"]
+    if count_links:
+        copies = suspects.groupBy("fingerprint").agg(F.min("node").alias("original"), F.count("*").alias("n_copies"))
+        counts = _link_counts(sets, materialize(copies.join(labels, "original")), ratio, tile_shingles)
+        labels, columns = materialize(labels.join(counts, "original")), [*columns, "n_links"]
+    loners = signed.where("fingerprint IS NULL").selectExpr("*", "node AS label", "0L AS n_links")
+    return signed.join(originals, "fingerprint").join(labels, "original").select(columns).union(loners.select(columns))
 
 
 def _sign(dealt: blocks.Blocks, threshold: Fraction, shingle_words: int) -> DataFrame:
@@ -130,8 +143,7 @@ def _sign(dealt: blocks.Blocks, threshold: Fraction, shingle_words: int) -> Data
 
 def _label_groups(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Give each ``node`` of the distinct sets a ``label``, the lowest node of its group."""
-    weight = F.least(F.col("n_shingles") + _SET_WEIGHT, F.lit(tile_shingles)) / tile_shingles
-    pending = sets.select("node", F.col("node").alias("label"), weight.alias("weight"), "shingles", "signatures")
+    pending = sets.select("node", F.col("node").alias("label"), _weight(tile_shingles), "shingles", "signatures")
     labels, cost_before = pending.select("node", "label"), float("inf")
     for seed in count():
         cells = materialize(_unsettled_cells(pending))
@@ -147,6 +159,11 @@ def _label_groups(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> D
         pending, cost_before = pending.drop("label").join(labels, "node"), cost
 
 
+def _weight(tile_shingles: int) -> Column:
+    """The share of a tile that a set takes up."""
+    return (F.least(F.col("n_shingles") + _SET_WEIGHT, F.lit(tile_shingles)) / tile_shingles).alias("weight")
+
+
 def _unsettled_cells(sets: DataFrame) -> DataFrame:
     """Put all sets of each signature that spans several groups in a ``cell``, named after the lowest of them."""
     postings = sets.select("node", "label", "weight", F.explode("signatures").alias("signature"))
@@ -192,9 +209,35 @@ def _links(placed: DataFrame, threshold: Fraction) -> DataFrame:
 
     def compare(sets):
         labels = np.asarray(sets["label"])
-        shingles, signatures = Sets(*list_values(sets["shingles"])), Sets(*list_values(sets["signatures"]))
-        merged = merge_similar(shingles, signatures, labels, threshold)
+        merged = merge_similar(*_shingles_and_signatures(sets), labels, threshold)
         return pa.table({"node": labels[merged != labels], "neighbour": merged[merged != labels]})
 
     by_task = placed.select("task", "label", "shingles", "signatures").groupBy("task")
     return by_task.applyInArrow(compare, "node long, neighbour long")
+
+
+def _link_counts(sets: DataFrame, originals: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """The ``n_links`` of each ``original``, which stands for ``n_copies`` rows. Two tiles of a group meet once."""
+
+    def compare(tiles):
+        sides, n_copies = np.asarray(tiles["side"]), np.asarray(tiles["n_copies"])
+        n_links = count_similar(*_shingles_and_signatures(tiles), sides, n_copies, threshold)
+        return tiles.select(["original"]).append_column("n_links", pa.array(n_links))
+
+    members = sets.select(F.col("node").alias("original"), _weight(tile_shingles), "shingles", "signatures")
+    members = members.join(originals, "original")
+    groups = members.groupBy("label").agg(F.ceil(F.sum("weight")).alias("n_tiles"), F.count("*").alias("n_sets"))
+    placed = members.join(materialize(groups.where("n_sets > 1")), "label").selectExpr(
+        "*", "pmod(xxhash64(original), n_tiles) AS own", "explode(sequence(0L, n_tiles - 1)) AS other"
+    )
+    tasks = placed.selectExpr(
+        *("label", "least(own, other) AS low", "greatest(own, other) AS high"),
+        *("original", "if(own = other, original, own) AS side", "n_copies", "shingles", "signatures"),
+    )
+    between = tasks.groupBy("label", "low", "high").applyInArrow(compare, "original long, n_links long")
+    counts = between.union(originals.selectExpr("original", "n_copies - 1"))
+    return counts.groupBy("original").agg(F.sum("n_links").alias("n_links"))
+
+
+def _shingles_and_signatures(sets: pa.Table) -> tuple[Sets, Sets]:
+    return Sets(*list_values(sets["shingles"])), Sets(*list_values(sets["signatures"]))

@@ -12,6 +12,7 @@ signatures alike, so the rarest one that two similar sets share is kept by both.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -128,8 +129,29 @@ def _rarest(hashes: np.ndarray, level: np.ndarray, allowed: int) -> np.ndarray:
 
 def merge_similar(shingles: Sets, signatures: Sets, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Give similar sets the lowest of their labels. Only sets that share a signature but no label are compared."""
-    sizes, labels = shingles.sizes, labels.copy()
-    shingles, signatures = _Overlaps(shingles), _Overlaps(signatures)
+    labels = labels.copy()
+    for one, similar in _similar_sets(shingles, signatures, labels, threshold):
+        linked = np.append(labels[similar], labels[one])
+        labels[np.isin(labels, linked)] = linked.min()
+    return labels
+
+
+def count_similar(
+    shingles: Sets, signatures: Sets, sides: np.ndarray, n_copies: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """For each set, the sum of ``n_copies`` over the similar sets that are on another side."""
+    counts = np.zeros(len(sides), np.int64)
+    for one, similar in _similar_sets(shingles, signatures, sides, threshold):
+        counts[one] += n_copies[similar].sum()
+        counts[similar] += n_copies[one]
+    return counts
+
+
+def _similar_sets(
+    shingles: Sets, signatures: Sets, labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with the later, similar ones of another label. The caller may merge ``labels`` as it goes."""
+    sizes, shingles, signatures = shingles.sizes, _Overlaps(shingles), _Overlaps(signatures)
     top, bottom = threshold.numerator, threshold.denominator
     for one in range(len(labels) - 1):
         others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
@@ -137,10 +159,7 @@ def merge_similar(shingles: Sets, signatures: Sets, labels: np.ndarray, threshol
         others = others[(top + bottom) * at_most >= top * (sizes[one] + sizes[others])]
         if len(others):
             others = others[signatures.count(one, others) > 0]
-            similar = others[(top + bottom) * shingles.count(one, others) >= top * (sizes[one] + sizes[others])]
-            linked = np.append(labels[similar], labels[one])
-            labels[np.isin(labels, linked)] = linked.min()
-    return labels
+            yield one, others[(top + bottom) * shingles.count(one, others) >= top * (sizes[one] + sizes[others])]
 
 
 class _Overlaps:
