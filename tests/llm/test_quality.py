@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, table
+from tests.llm.corpus import documents, edited, prose, table
 from tillroll.llm.logistic import fit_calibrated, probability
 from tillroll.llm.quality import co_train, is_acceptable
 from tillroll.llm.tables import read_corpus_table
@@ -55,3 +55,14 @@ def test_odd_rows_and_labels_still_give_a_score_for_every_row(spark):
     found = scored(co_train(docs, table(spark, "labels", labels), n_exchanges=1), docs).collect()
     assert len(found) == 64 and all(0 <= row.quality <= 1 and row.toxic is None for row in found)
     assert all(row.keep == (row.doc_id is None or row.doc_id % 2) for row in found if row.doc_id not in (60, 61))
+
+
+def test_a_large_group_of_toxic_near_copies_does_not_crowd_out_the_toxic_words(spark):
+    # Made-up insults. A third of the rows are copies of one long text that has only the first of them.
+    draw, insults = random.Random(7), ["grbz", "krrq", "snfk"]
+    texts = [f"{prose(draw, 60)} {insults[n // 4 % 3] if n % 4 == 0 else 'mmm'} {prose(draw, 9)}" for n in range(900)]
+    viral = f"{prose(draw, 900)} {insults[0]}"
+    docs = documents(spark, enumerate([*texts, *(edited(draw, viral, n % 3) for n in range(450))]))
+    labels = table(spark, "labels", [(n, 1, int(n % 4 == 0 or n >= 900)) for n in range(300, 1350)])
+    found = scored(co_train(docs, labels, n_exchanges=1), docs.where("doc_id < 300")).collect()
+    assert [row.doc_id for row in found if row.keep == (row.doc_id % 4 == 0)] == []

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import in_slices, matrix_column, matrix_of, utf8_bytes
+from tillroll.llm.arrays import in_slices, matrix_column, matrix_of, owners, ranges, utf8_bytes
 from tillroll.llm.hashing import mix
 from tillroll.llm.logistic import Linear, fit_calibrated, fit_logistic, probability, softened
+from tillroll.llm.partenum import shingle_sets
 from tillroll.llm.quality_views import content_view, distinct_terms, letter_words, metadata_view
 from tillroll.workspace import materialize
 
@@ -28,6 +29,8 @@ _INPUTS = {"text": "string", "source": "string", "lang": "string", "n_chars": "l
 _PSEUDO_LABEL_WEIGHT = 0.3
 # The G statistic that a word's link with a label must reach. By chance about one word in a million does.
 _SIGNIFICANT = 24.0
+# Copies among the labelled texts are recognised by the lowest few hashes of their word shingles.
+_SKETCH_HASHES, _SHINGLE_WORDS = 9, 5
 
 
 class _Learnt(NamedTuple):
@@ -90,7 +93,7 @@ def co_train(
     The classifiers are fitted on a hash sample of at most ``max_labelled`` labelled documents. In each exchange,
     each view adds about ``per_exchange`` documents of either class to the other's examples, drawn from all
     unlabelled ones to which it gives a probability of ``confidence``. The content view counts up to ``n_words``
-    words and stems for and against each label.
+    words and stems for and against each label. In choosing those, a text and its near copies count as one.
 
     A null label is no label, and of conflicting ones the highest counts. A null id has none.
     """
@@ -98,7 +101,7 @@ def co_train(
     given = given.where("exists(y, label -> label IS NOT NULL)").join(docs.select("doc_id"), "doc_id", "semi")
     sample = F.broadcast(materialize(given.orderBy(F.xxhash64("doc_id")).limit(max_labelled)))
     inputs = docs.select("doc_id", *_input_columns())
-    vocabulary, polarity = _telling_words(inputs.join(sample, "doc_id"), len(targets), n_words)
+    vocabulary, polarity = _telling_words(_without_copies(inputs.join(sample, "doc_id")), len(targets), n_words)
 
     described = materialize(_describe(inputs, vocabulary, polarity))
     examples = described.join(sample, "doc_id").orderBy("lot").limit(max_labelled).toArrow()
@@ -133,6 +136,27 @@ def _features(docs: pa.RecordBatch, vocabulary: np.ndarray, polarity: np.ndarray
     return [view.astype(np.float32) for view in (content_view(docs, vocabulary, polarity), metadata_view(docs))]
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The ``text`` and labels ``y`` of those that are the first with these labels to hold most of their shingles.
+
+    Otherwise every word of a much-copied text would seem to tell its label, and crowd out the words that do.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in in_slices(batches):
+            shingles = shingle_sets(pa.table(docs), _SHINGLE_WORDS)
+            sizes = np.minimum(shingles.sizes, _SKETCH_HASHES)
+            lowest = shingles.values[ranges(shingles.offsets[:-1], sizes)].view(np.int64)
+            about = docs.select(["lot", "y"]).append_column("n_hashes", pa.array(sizes))
+            yield about.take(owners(sizes)).append_column("hash", pa.array(lowest))
+
+    texts = materialize(labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "y", "text"))
+    sketches = texts.mapInArrow(sketch, "lot long, y array<int>, n_hashes long, hash long")
+    holders = sketches.groupBy("y", "hash").agg(F.expr("min(lot) AS lot"), F.expr("min_by(n_hashes, lot) AS n_hashes"))
+    originals = holders.groupBy("lot", "n_hashes").count().where("2 * count > n_hashes").select("lot")
+    return texts.join(materialize(originals), "lot", "semi").dropDuplicates(["lot"])
+
+
 def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the words that go with or against each label, and which of those lists hold each."""
     every_document = -1
