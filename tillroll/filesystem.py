@@ -23,6 +23,10 @@ class HadoopPath:
         """The URI by which PyArrow finds an existing path, followed through any mount table."""
         return self._fs.resolvePath(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is reached through the operating system, like a local disk or a network share."""
+        return self._path.toUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -32,6 +32,12 @@ _TAGS = ("input_file", "file_name")
 _HIDDEN_NAMES = "[_.]*"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FETCHED_WHOLE = f"_metadata.file_size <= {LARGE_FILE_BYTES} AND NOT contains(_metadata.file_name, ':')"
+_STREAM_SETTINGS = {
+    # Spark would start a job to look up the sizes of a batch of over 32 files.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # The stream's one shuffle has a fixed width, so planning each batch again after it would gain nothing.
+    "spark.sql.adaptive.streaming.stateless.enabled": "false",
+}
 
 
 def load_sales(spark: SparkSession, folder: str, names: str = CSV_FILES, nested: bool = False) -> DataFrame:
@@ -66,9 +72,7 @@ def stream_sales(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     """
     if n_hidden := HadoopPath(spark, folder).count_children(_HIDDEN_NAMES, CSV_FILES):
         warnings.warn(f"{n_hidden} CSV files in {folder} start with '_' or '.' and are not streamed.", stacklevel=2)
-    # Spark would start a job to look up the sizes of a batch of over 32 files.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000", **small_file_settings(spark)}
-    reader = copy_with_defaults(spark, settings).readStream
+    reader = copy_with_defaults(spark, _STREAM_SETTINGS | small_file_settings(spark)).readStream
     reader = reader.options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     files = reader.load(folder, "binaryFile", _BINARY_FILE)
     listed = [_stored_name().alias("path"), F.col("_metadata.file_size").alias("size_bytes")]

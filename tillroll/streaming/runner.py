@@ -7,12 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.filesystem import HadoopPath
 from tillroll.session import session_defaults
 from tillroll.workspace import cached
 
 # A live job says what to do with a stream. Where the stream comes from and how often it runs is left open.
 LiveJob = Callable[[DataFrame], DataStreamWriter]
 
+# On a mounted file system, Spark's default way to rename a checkpoint file starts several processes to look for
+# links. A plain rename is just as atomic there.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start(job: LiveJob, source: DataFrame, checkpoint: str, every_seconds: float | None = None) -> StreamingQuery:
     """Start or resume a job: one batch every so many seconds or, by default, until the backlog is drained."""
@@ -22,7 +31,8 @@ def start(job: LiveJob, source: DataFrame, checkpoint: str, every_seconds: float
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds")
-    with session_defaults(spark, stream_settings(spark)):
+    renames = _PLAIN_RENAMES if HadoopPath(spark, checkpoint).is_mounted() else {}
+    with session_defaults(spark, stream_settings(spark) | renames):
         return writer.start()
 
 
