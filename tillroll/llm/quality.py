@@ -29,6 +29,8 @@ _INPUTS = {"text": "string", "source": "string", "lang": "string", "n_chars": "l
 _PSEUDO_LABEL_WEIGHT = 0.3
 # The G statistic that a word's link with a label must reach. By chance about one word in a million does.
 _SIGNIFICANT = 24.0
+# With many labels a faint link is significant too, so a word must also be this many times as common on one side.
+_LEAST_LIFT = 5
 # Copies among the labelled texts are recognised by the lowest few hashes of their word shingles.
 _SKETCH_HASHES, _SHINGLE_WORDS = 9, 5
 
@@ -177,7 +179,8 @@ def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[n
     counts = materialize(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names[1:])))
     counts = counts.selectExpr("word", f"stack({n_targets}, {by_target}) AS (target, yes, no)")
     totals = counts.where(F.col("word") == every_document).selectExpr("target", "yes AS all_yes", "no AS all_no")
-    tested = counts.join(F.broadcast(totals), "target").select(
+    is_strong = f"greatest(yes * all_no, no * all_yes) >= {_LEAST_LIFT} * least(yes * all_no, no * all_yes)"
+    tested = counts.join(F.broadcast(totals), "target").where(is_strong).select(
         "word",
         F.expr("2 * target + int(yes * all_no > no * all_yes) AS list"),
         (2 * (_log_likelihood("yes", "no") + _log_likelihood("all_yes - yes", "all_no - no"))).alias("split"),
