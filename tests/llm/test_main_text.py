@@ -41,6 +41,40 @@ PAGES = {
     "": "",
 }
 
+REMARK = "I was on that ferry myself and have never seen such a crowd in all my years on the island."
+BODY, ARTICLE = f"<h1>Storm</h1><p>{STORY}<p>{MORE}", f"Storm {STORY} {MORE}"
+CARD = f"<div><div>ann, 2 May</div><p>{REMARK}</div>"
+# Every one of these holds ARTICLE and nothing else to keep.
+LAYOUTS = {
+    "layout class": f'<div class="wrap sidebar-right"><article>{BODY}</article><div class=sidebar>{REMARK}</div></div>',
+    "layout id": f"<div id=content-sidebar-wrap><div>{BODY}</div><div class=sidebar>{REMARK}</div></div>",
+    "state class": f'<article class="post comments-open">{BODY}</article>',
+    "page in a form": f"<form><div><a href=/>Home</a></div><div>{BODY}</div></form>",
+    "site name in a banner": f"<div class=banner><h1>Site</h1><p>{REMARK * 3}</div><div>{BODY}</div>",
+    "comments in the article": f"<article>{BODY}<div><h3>3 Comments</h3><div><p>{REMARK}</div></div></article>",
+    "comments outweigh it": f"<div>{BODY}</div><div><div><h3>Comments (9)</h3></div>{f'<p>{REMARK}' * 9}</div>",
+    "comments as articles": f"<div>{BODY}</div><div><h2>Comments</h2>{f'<article>{REMARK}</article>' * 9}</div>",
+    "unnamed comments beside it": f"<div>{BODY}</div><div>{CARD * 20}</div>",
+    "unnamed comments in it": f"<div>{BODY}<div>{CARD * 2}</div></div>",
+    "related links": f"<article>{BODY}<div><h3>Related articles</h3><ul><li><a href=/a>Calm</a></ul></div></article>",
+    "adverts": f"<article><div>Advertisement</div>{BODY}<div><b>Sponsored:</b> Boots at half price.</div></article>",
+    "notices": f"<div>We use cookies to count visits.<button>OK</button></div>{BODY}<p>Site. All rights reserved.",
+    "wrapped paragraphs": f"<div><h1>Storm</h1><div><div><p>{STORY}</div></div><div><div><p>{MORE}</div></div></div>",
+    "table": f"<table><tr><td><a href=/>Home</a><td><h1>Storm</h1>{STORY}<br><br>{MORE}<tr><td>Since 1990</table>",
+}
+# Articles that only look like boilerplate in places. All of their text stays.
+LOOKALIKES = [
+    f"<article><h1>Comments</h1><p>{STORY}<h2>Discussion</h2><p>{MORE}<h2>5 thoughts on ferries</h2><p>Yes.</article>",
+    f"<article>{BODY}<p>Sponsored walks paid for the pier.<p>They said that we use cookies too much.</article>",
+    f"<div><h1>Storm</h1><section><h2>Before</h2><p>{STORY}</section><section><h2>After</h2><p>{MORE}</section></div>",
+    f"<article>{BODY}<div><p>Step 1<p>{STORY}</div><div><p>Step 2<p>{MORE}</div></article>",
+]
+
+
+@pytest.fixture(scope="module")
+def trained(spark, typical):
+    return train_extractor(read_corpus_table(spark, typical, "pages"))
+
 
 def all_labellings(scores, transitions):
     return {
@@ -70,11 +104,25 @@ def test_stored_pages_give_their_articles(spark, typical):
     assert_same_rows(page_main_text(spark, typical), expected)
 
 
-def test_layouts_that_training_never_saw_are_extracted(spark, typical):
-    model = train_extractor(read_corpus_table(spark, typical, "pages"))
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_where_names_mislead_or_are_missing(trained, layout):
+    assert extract(trained, LAYOUTS[layout]) == extract(PRIOR, LAYOUTS[layout]) == ARTICLE
+
+
+@pytest.mark.parametrize("page", LOOKALIKES, ids=range(len(LOOKALIKES)))
+def test_text_that_resembles_boilerplate_stays(trained, page):
+    assert extract(trained, page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_the_article_goes_on_at_the_heading_after_a_list_of_other_pages(trained):
+    page = f"<article><h1>Storm</h1><p>{STORY}<h2>Related links</h2><p>Calm<h2>After</h2><p>{MORE}</article>"
+    assert extract(trained, page) == f"Storm {STORY} After {MORE}"
+
+
+def test_layouts_that_training_never_saw_are_extracted(spark, trained):
     long = {"<article>" + "<div><p>x " * 30_000: " ".join("x" * 30_000), "<a " * 100_000: "", None: ""}
     pages = table(spark, "pages", [(None, None, page) for page in [*PAGES, *long, ""]])
-    assert rows(pages.select(main_text_of(model))) == [(text,) for text in [*PAGES.values(), *long.values(), ""]]
+    assert rows(pages.select(main_text_of(trained))) == [(text,) for text in [*PAGES.values(), *long.values(), ""]]
     assert [extract(PRIOR, page) for page in PAGES] == list(PAGES.values())
 
 

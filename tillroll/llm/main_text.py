@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.block_features import BOILERPLATE, block_features, landmark_of, marked_blocks
 from tillroll.llm.chain_crf import ChainCrf, fit_crf
-from tillroll.llm.page_blocks import Block, block_features, landmark_of, leaf_blocks
+from tillroll.llm.page_blocks import Block
 from tillroll.llm.rows import valid_text
 
 # What is believed before any page is seen. Training starts here, and is drawn back to it by its penalty.
@@ -19,8 +20,13 @@ PRIOR = ChainCrf(
         "marked inside=False": -6.0,
         "marked furniture": -16.0,
         "marked form": -16.0,
+        "marked signposted": -16.0,
+        "marked notice": -12.0,
         "plain furniture": -16.0,
         "plain form": -8.0,
+        "plain signposted": -16.0,
+        "plain notice": -12.0,
+        "plain card": -8.0,
         "plain content": 1.5,
         "plain densest=True": 3.0,
         "plain densest=False": -3.0,
@@ -42,7 +48,7 @@ def train_extractor(
 
     The column ``main_text``, if named, labels the pages: a block is content if that text holds it. Otherwise the
     pages that have an ``article`` or ``main`` element label themselves: content is what lies inside, less
-    furniture and forms. Each is also shown with that element hidden, to teach the field about pages without one.
+    boilerplate. Each is also shown with that element hidden, to teach the field about pages without one.
 
     Pages are cut into chains of 48 blocks, of which at most ``max_chains`` are used. Without any labelled page
     the result is ``PRIOR``.
@@ -50,7 +56,7 @@ def train_extractor(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (row for batch in batches for row in batch.to_pylist()):
-            chains = list(_labelled_chains(leaf_blocks(page["html"]), page["answer"]))
+            chains = list(_labelled_chains(marked_blocks(page["html"]), page["answer"]))
             if chains:
                 yield pa.RecordBatch.from_pylist([{"lot": page["lot"], **chain} for chain in chains])
 
@@ -78,7 +84,7 @@ def main_text_of(model: ChainCrf, html: str = "html") -> Column:
 
 
 def extract(model: ChainCrf, html: str) -> str:
-    blocks = leaf_blocks(html)
+    blocks = marked_blocks(html)
     labels = model.viterbi(block_features(blocks, landmark_of(blocks)))
     return " ".join(block.text for block, is_content in zip(blocks, labels, strict=True) if is_content)
 
@@ -88,7 +94,7 @@ def _labelled_chains(blocks: list[Block], answer: str | None) -> Iterator[dict]:
     if answer is not None:
         labels = _labels_by_text(blocks, answer)
     elif landmark:
-        labels = [int(block.place.marks & {landmark, "furniture", "form"} == {landmark}) for block in blocks]
+        labels = [int(block.place.marks & {landmark, *BOILERPLATE} == {landmark}) for block in blocks]
     else:
         return
     for shown in dict.fromkeys([landmark, None]):

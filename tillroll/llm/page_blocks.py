@@ -1,4 +1,4 @@
-"""Cut a web page into its leaf blocks of text, and describe each by its ancestors and its words."""
+"""Cut a web page into its leaf blocks of text, each with what its ancestors say about it."""
 
 from __future__ import annotations
 
@@ -56,12 +56,17 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Place(NamedTuple):
-    """What an element and its ancestors say about the text inside it."""
+    """What an element and its ancestors say about the text inside it.
+
+    Elements are numbered by their position in the page. ``containers`` has the nearest few, innermost first.
+    ``enclosure`` is the nearest form or piece of furniture, unless its tag leaves no doubt that it is furniture.
+    """
 
     tag: str = "body"
     parent_tag: str = "html"
     marks: frozenset[str] = frozenset()
     containers: tuple[int, ...] = (0,)
+    enclosure: int | None = None
 
 
 class Block(NamedTuple):
@@ -121,12 +126,15 @@ class _OpenElements:
         outer = self.place
         self.path.append((tag, outer))
         self.n_open[tag] += 1
-        marks = _marks_inside(tag, attributes, outer.marks)
+        added, lifted = _own_marks(tag, attributes, outer.marks)
+        marks, enclosure = (outer.marks - lifted) | added, outer.enclosure
+        if "furniture" in added or "form" in added:
+            enclosure = None if tag in _FURNITURE_TAGS or tag == "header" else position
         if tag in _INLINE:
-            self.place = Place(outer.tag, outer.parent_tag, marks, outer.containers)
+            self.place = Place(outer.tag, outer.parent_tag, marks, outer.containers, enclosure)
         else:
             containers = (position, *outer.containers[:7]) if tag in _CONTAINERS else outer.containers
-            self.place = Place(tag, outer.tag, marks, containers)
+            self.place = Place(tag, outer.tag, marks, containers, enclosure)
 
     def close(self, tag: str) -> None:
         closed = None
@@ -135,17 +143,18 @@ class _OpenElements:
             self.n_open[closed] -= 1
 
 
-def _marks_inside(tag: str, attributes: str, outer: frozenset[str]) -> frozenset[str]:
-    """The marks of the ancestors, with what this element adds."""
+def _own_marks(tag: str, attributes: str, outer: frozenset[str]) -> tuple[set[str], set[str]]:
+    """The marks that an element adds to those of its ancestors, and those of theirs that it lifts."""
+    marks, lifted = set(), set()
     if tag in ("html", "body") or (not attributes and tag in ("p", "li", "ul", "div", "b", "span")):
-        return outer
+        return marks, lifted
     words, is_hidden = _naming_words(attributes)
-    marks = set(outer)
     if is_hidden or tag in _UNREAD:
         marks.add("unread")
     if tag == "main" or "role:main" in words:
         # Whatever wraps the main element is layout, however it is named.
-        marks = (marks - {"furniture", "form"}) | {"main"}
+        lifted = {"furniture", "form"}
+        marks.add("main")
     elif tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or (tag == "article" and "article" in outer):
         # By the HTML standard, an article within an article is a comment on it or otherwise related to it.
         marks.add("furniture")
@@ -154,10 +163,11 @@ def _marks_inside(tag: str, attributes: str, outer: frozenset[str]) -> frozenset
         marks.add("header" if heads_the_text else "furniture")
     elif tag == "article" or words & _CONTENT_WORDS:
         # Some sites wrap the whole page in a form.
-        marks = (marks - {"form"}) | {"article" if tag == "article" else "content"}
+        lifted = {"form"}
+        marks.add("article" if tag == "article" else "content")
     if tag in ("a", "form"):
         marks.add("link" if tag == "a" else "form")
-    return frozenset(marks)
+    return marks, lifted
 
 
 def _naming_words(attributes: str) -> tuple[set[str], bool]:
@@ -172,53 +182,3 @@ def _naming_words(attributes: str) -> tuple[set[str], bool]:
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             is_hidden = True
     return words, is_hidden
-
-
-def landmark_of(blocks: list[Block]) -> str | None:
-    """The mark by which the page itself names its main text, if it does.
-
-    Teasers are often articles too, so the mark must cover a headline or a third of the text outside furniture.
-    """
-    candidates = [block for block in blocks if "furniture" not in block.place.marks]
-    for mark in ("article", "main"):
-        inside = [block for block in candidates if mark in block.place.marks]
-        n_inside, n_chars = (sum(len(block.text) for block in some) for some in (inside, candidates))
-        if 3 * n_inside > n_chars or any(block.place.tag == "h1" for block in inside):
-            return mark
-    return None
-
-
-def block_features(blocks: list[Block], landmark: str | None) -> list[list[str]]:
-    """The names of each block's features.
-
-    Pages with and without a ``landmark`` have separate names for all features, since length and links say much
-    where the markup is silent and little where it is not. The densest container is the one with the most unlinked
-    text close below it, counted double if the headline stands in it.
-    """
-    text_in: Counter[int] = Counter()
-    for text, n_link_chars, place in blocks:
-        if "furniture" not in place.marks:
-            for share, container in zip((1.0, 0.6), place.containers, strict=False):
-                text_in[container] += share * (len(text) - n_link_chars)
-    headline = next((place for *_, place in blocks if place.tag == "h1" and "furniture" not in place.marks), None)
-    if headline:
-        text_in[headline.containers[0]] *= 2
-    densest = max(text_in, key=text_in.get, default=None)
-
-    described, regime = [], "marked" if landmark else "plain"
-    for text, n_link_chars, place in blocks:
-        names = [
-            f"tag={place.tag}",
-            f"parent={'div' if place.parent_tag in ('article', 'main') else place.parent_tag}",
-            f"length={min(len(text).bit_length(), 10)}",
-            f"links={min(-(-4 * n_link_chars // len(text)), 4)}",
-            f"sentence={text[-1] in '.!?。'}",
-            f"densest={densest in place.containers}",
-            *sorted(place.marks - {"article", "main", "link"}),
-        ]
-        if landmark:
-            names.append(f"inside={landmark in place.marks}")
-        if "©" in text:
-            names.append("copyright")
-        described.append([f"{regime} {name}" for name in names])
-    return described
