@@ -58,7 +58,7 @@ LAYOUTS = {
     "unnamed comments in it": f"<div>{BODY}<div>{CARD * 2}</div></div>",
     "related links": f"<article>{BODY}<div><h3>Related articles</h3><ul><li><a href=/a>Calm</a></ul></div></article>",
     "adverts": f"<article><div>Advertisement</div>{BODY}<div><b>Sponsored:</b> Boots at half price.</div></article>",
-    "notices": f"<div>We use cookies to count visits.<button>OK</button></div>{BODY}<p>Site. All rights reserved.",
+    "notices": f"<div>We use cookies to count visits.<button>OK</button></div>{BODY}<div>Site. All rights reserved.",
     "wrapped paragraphs": f"<div><h1>Storm</h1><div><div><p>{STORY}</div></div><div><div><p>{MORE}</div></div></div>",
     "table": f"<table><tr><td><a href=/>Home</a><td><h1>Storm</h1>{STORY}<br><br>{MORE}<tr><td>Since 1990</table>",
 }
@@ -66,6 +66,8 @@ LAYOUTS = {
 LOOKALIKES = [
     f"<article><h1>Comments</h1><p>{STORY}<h2>Discussion</h2><p>{MORE}<h2>5 thoughts on ferries</h2><p>Yes.</article>",
     f"<article>{BODY}<p>Sponsored walks paid for the pier.<p>They said that we use cookies too much.</article>",
+    f"<article><h1>Storm</h1><p>Copyright Ann. All rights reserved.<p>We use cookies.</article>",
+    f"<div>{BODY}<p>Copyright Ann. All rights reserved.</div>",
     f"<div><h1>Storm</h1><section><h2>Before</h2><p>{STORY}</section><section><h2>After</h2><p>{MORE}</section></div>",
     f"<article>{BODY}<div><p>Step 1<p>{STORY}</div><div><p>Step 2<p>{MORE}</div></article>",
 ]

@@ -30,6 +30,7 @@ _NOTICE = re.compile(
     |.*all\ rights\ reserved\.?$""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Lengths in characters.
 _LONGEST_NOTICE, _LONGEST_BYLINE, _LONGEST_TAGLINE = 250, 50, 100
 
 
@@ -98,7 +99,10 @@ def _unwrapped(blocks: list[Block]) -> list[Block]:
     n_prose, wrapper = max(((_n_prose(enclosed[one]), one) for one in with_headline), default=(0, None))
     if n_prose <= max(_n_prose(free), _LONGEST_TAGLINE):
         return blocks
-    return [_with_marks(one, one.place.marks - BOILERPLATE) if one.place.enclosure == wrapper else one for one in blocks]
+    return [
+        _with_marks(block, block.place.marks - BOILERPLATE) if block.place.enclosure == wrapper else block
+        for block in blocks
+    ]
 
 
 def _signposted(blocks: list[Block]) -> list[int]:
@@ -120,9 +124,10 @@ def _signposted(blocks: list[Block]) -> list[int]:
 
 def _in_cards(blocks: list[Block]) -> list[int]:
     """Where the blocks of cards are: sibling containers built alike, each a byline and some prose, as comments are."""
-    members = defaultdict(list)
+    sizes, members = _container_sizes(blocks), defaultdict(list)
     for at, block in enumerate(blocks):
-        members[block.place.containers[:2]].append(at)
+        shared = [container for container in _levels(block, sizes) if sizes[container] > 1]
+        members[tuple(shared[:2])].append(at)
     alike = defaultdict(list)
     for containers, positions in members.items():
         own = [blocks[at] for at in positions]
@@ -133,21 +138,26 @@ def _in_cards(blocks: list[Block]) -> list[int]:
 
 
 def _notices(blocks: list[Block]) -> list[int]:
-    return [at for at, block in enumerate(blocks) if len(block.text) <= _LONGEST_NOTICE and _NOTICE.match(block.text)]
+    """Where the blocks of small boxes with a stock phrase are. The same words in an article's flow are its own."""
+    boxes, found = defaultdict(list), []
+    for at, block in enumerate(blocks):
+        boxes[block.place.containers[0]].append(at)
+    for positions in boxes.values():
+        own = [blocks[at] for at in positions]
+        if sum(len(block.text) for block in own) <= _LONGEST_NOTICE and all(block.place.tag != "h1" for block in own):
+            found += positions if any(_NOTICE.match(block.text) for block in own) else []
+    return found
 
 
 def _densest_container(blocks: list[Block]) -> int | None:
-    """The container with the most unlinked text close below it, counted double if the headline stands in it.
-
-    Containers that hold the very same blocks count as one level.
-    """
+    """The container with the most unlinked text close below it, counted double if the headline stands in it."""
     sizes, text_in, headed = _container_sizes(blocks), Counter(), None
-    for text, n_link_chars, place in blocks:
-        if BOILERPLATE.isdisjoint(place.marks) and "card" not in place.marks:
-            levels = list({sizes[container]: container for container in place.containers}.values())
+    for block in blocks:
+        if block.place.marks.isdisjoint({"card", *BOILERPLATE}):
+            levels = _levels(block, sizes)
             for share, container in zip((1.0, 0.6), levels, strict=False):
-                text_in[container] += share * (len(text) - n_link_chars)
-            if place.tag == "h1" and headed is None:
+                text_in[container] += share * (len(block.text) - block.n_link_chars)
+            if block.place.tag == "h1" and headed is None:
                 headed = levels[0]
     return max(text_in, key=lambda container: text_in[container] * (1 + (container == headed)), default=None)
 
@@ -156,6 +166,11 @@ def _container_sizes(blocks: list[Block]) -> Counter[int]:
     return Counter(container for block in blocks for container in block.place.containers)
 
 
+def _levels(block: Block, sizes: Counter[int]) -> list[int]:
+    """A block's containers from the inside out. Of those that hold the very same blocks, only the outermost."""
+    return list({sizes[container]: container for container in block.place.containers}.values())
+
+
 def _n_prose(blocks: Iterable[Block]) -> int:
     return sum(len(text) - n_link_chars for text, n_link_chars, place in blocks if place.tag not in _HEADINGS)
 
