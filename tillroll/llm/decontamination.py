@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import templates
-from tillroll.llm.arrays import in_slices, list_column
+from tillroll.llm.arrays import in_slices, list_column, offsets_of
 from tillroll.llm.rows import keyed_rows, row_key, valid_text
 from tillroll.workspace import materialize
 
-_WINDOW = "template long, reading long, width long, token long, start long, end long, slots array<long>, n_tokens long"
+_WINDOW = (
+    "template long, reading long, width long, token long, start long, end long, slots array<long>, "
+    "first_covered long, last_covered long, n_tokens long"
+)
 # The Bloom filter of the benchmark's windows has at most 2^22 words of 64 bits, which is 32 MiB.
 _MOST_FILTER_BITS = 22
 
@@ -40,18 +43,18 @@ def benchmark_matches(
     ``item_id``, ``n_tokens`` covered, their share ``coverage`` of the item, ``reparameterised`` (a slot has
     another value), the ``start`` and ``end`` of all matches in code points, and the row's ``key``.
 
-    Letter case and punctuation do not count. A window with more slots than words must match word for word. Null
-    and empty texts, and items of fewer than ``shortest_item`` tokens, match nothing. Repeated rows of either table
-    give one match, and null ids are reported as such. Other columns are ignored; an empty table gives no rows.
+    Letter case, punctuation and the choice of pronouns do not count, and a value may take several words. A window
+    with more slots than words must match word for word.
+
+    Null and empty texts, and items of fewer than ``shortest_item`` tokens, match nothing. Repeated rows of either
+    table give one match, and null ids are reported as such. Other columns are ignored; an empty table gives no rows.
     """
     items = benchmark.select("item_id", F.xxhash64("text").alias("item"), valid_text())
     wanted = materialize(_item_windows(items.select("item", "text").distinct(), window, shortest_item))
     found = _document_windows(docs.select(row_key().alias("key"), valid_text()), wanted)
-    pairs = found.join(
-        wanted.selectExpr(
-            "template", "reading", "item", "token AS item_token", "slots AS item_slots", "n_tokens AS item_tokens"
-        ),
-        ["template", "reading"],
+    of_items = {"token": "item_token", "slots": "item_slots", "n_tokens": "item_tokens"}
+    pairs = found.select("template", "reading", "key", "token", "slots", "start", "end").join(
+        wanted.drop("start", "end").withColumnsRenamed(of_items), ["template", "reading"]
     )
     alignments = _alignments(pairs).where(F.col("consistency") >= min_consistency)
     matches = _coverage(alignments).where(F.col("n_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
@@ -71,14 +74,13 @@ def _item_windows(items: DataFrame, window: int, shortest_item: int) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            tokens = templates.tokenize(rows["text"])
-            widths = np.clip(np.diff(tokens.offsets), shortest_item, window)
-            text, first = templates.whole_windows(tokens, widths)
-            for reading, kinds in enumerate(templates.readings(tokens)):
+            for reading, tokens in enumerate(templates.readings(templates.tokenize(rows["text"]))):
+                widths = np.clip(np.diff(tokens.offsets), shortest_item, window)
+                text, first = templates.whole_windows(tokens, widths)
                 for width in np.unique(widths[text]).tolist():
                     own = first[widths[text] == width]
-                    hashes = templates.template_hashes(tokens, kinds, width)[own]
-                    yield _window_rows(rows.select(["item"]), tokens, reading, kinds, width, own, hashes)
+                    hashes = templates.template_hashes(tokens, width)[own]
+                    yield _window_rows(rows.select(["item"]), tokens, reading, width, own, hashes)
 
     return items.mapInArrow(cut, f"item long, {_WINDOW}")
 
@@ -106,28 +108,23 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            tokens = templates.tokenize(rows["text"])
-            for reading, kinds in enumerate(templates.readings(tokens)):
+            for reading, tokens in enumerate(templates.readings(templates.tokenize(rows["text"]))):
                 for width in widths:
-                    hashes = templates.template_hashes(tokens, kinds, width)
+                    hashes = templates.template_hashes(tokens, width)
                     first = passing(hashes)
                     first = first[first + width <= tokens.offsets[np.searchsorted(tokens.offsets, first, "right")]]
                     if len(first):
-                        yield _window_rows(rows.select(["key"]), tokens, reading, kinds, width, first, hashes[first])
+                        yield _window_rows(rows.select(["key"]), tokens, reading, width, first, hashes[first])
 
     return docs.mapInArrow(cut, f"key struct<doc_id: long, text_hash: long>, {_WINDOW}")
 
 
 def _window_rows(
-    about: pa.RecordBatch,
-    tokens: templates.Tokens,
-    reading: int,
-    kinds: np.ndarray,
-    width: int,
-    first: np.ndarray,
-    hashes: np.ndarray,
+    about: pa.RecordBatch, tokens: templates.Tokens, reading: int, width: int, first: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
-    text = np.searchsorted(tokens.offsets, first, "right") - 1
+    """``token`` is a window's place in its own reading. What it covers is counted alike in all of them."""
+    text, covered = np.searchsorted(tokens.offsets, first, "right") - 1, offsets_of(tokens.spans)
+    text_offsets = covered[tokens.offsets]
     return pa.record_batch(
         {
             about.column_names[0]: about[0].take(text),
@@ -137,8 +134,10 @@ def _window_rows(
             "token": first - tokens.offsets[text],
             "start": tokens.starts[first],
             "end": tokens.ends[first + width - 1],
-            "slots": list_column(*templates.slot_values(tokens, kinds, first, width)),
-            "n_tokens": np.diff(tokens.offsets)[text],
+            "slots": list_column(*templates.slot_values(tokens, first, width)),
+            "first_covered": covered[first] - text_offsets[text],
+            "last_covered": covered[first + width] - text_offsets[text] - 1,
+            "n_tokens": np.diff(text_offsets)[text],
         }
     )
 
@@ -146,7 +145,7 @@ def _window_rows(
 def _alignments(pairs: DataFrame) -> DataFrame:
     """Merge matched windows into alignments. What each gathers is bounded by the length of its item."""
     merged = pairs.groupBy("key", "item", "item_tokens", "reading", F.expr("token - item_token AS shift")).agg(
-        F.expr("array_distinct(flatten(collect_set(sequence(item_token, item_token + width - 1)))) AS covered"),
+        F.expr("array_distinct(flatten(collect_set(sequence(first_covered, last_covered)))) AS covered"),
         F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS bindings"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),

@@ -26,23 +26,24 @@ _UNIT_WORDS = """
     cup pint quart gallon sec second min minute h hr hour day week month year cent dollar euro yen rupee usd eur gbp
     mph kph percent degree celsius fahrenheit kelvin watt volt joule newton calorie acre hectare kb mb gb
 """.split()
+# Pronouns that change along with a name.
+_PRONOUN_WORDS = "he him his himself she her hers herself they them their theirs themselves".split()
+# A longer run of slots is a title or a row of figures, and not one value.
+_LONGEST_VALUE = 4
 
 
 class Tokens(NamedTuple):
-    """The tokens of several texts, end to end. ``values`` are hashes of their text in lower case."""
+    """The tokens of several texts, end to end. ``values`` are hashes of their text in lower case.
+
+    ``spans`` says how many tokens of the text each stands for, which is 1 unless they were merged.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
-
-
-class Windows(NamedTuple):
-    """Runs of tokens: the index of the first of each, and the hash of its template."""
-
-    first: np.ndarray
-    template: np.ndarray
+    spans: np.ndarray
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
@@ -54,6 +55,7 @@ _SLOT_WORDS = {
     NUMBER: _word_hashes(_NUMBER_WORDS),
     UNIT: _word_hashes([word + ending for word in _UNIT_WORDS for ending in ("", "s")]),
 }
+_PRONOUNS = _word_hashes(_PRONOUN_WORDS)
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -78,29 +80,66 @@ def tokenize(texts: pa.Array) -> Tokens:
     kinds = np.zeros(len(starts), np.uint8)
     capitals = np.flatnonzero((opening == _UPPER) & (ends - starts > 1))
     kinds[capitals[classes[starts[capitals] + 1] == _LOWER]] = NAME
-    short = values.astype(np.uint16)
     for kind, hashes in _SLOT_WORDS.items():
-        maybe = np.flatnonzero(np.bincount(hashes.astype(np.uint16), minlength=1 << 16).astype(bool).take(short))
-        kinds[maybe[np.isin(values[maybe], hashes)]] = kind
+        kinds[_places_of(hashes, values)] = kind
     kinds[opening == _DIGIT], kinds[opening == _SIGN] = NUMBER, UNIT
     token_offsets = np.searchsorted(starts, offsets)
     base = np.repeat(offsets[:-1], np.diff(token_offsets))
-    return Tokens(starts - base, ends - base, token_offsets, values, kinds)
+    return Tokens(starts - base, ends - base, token_offsets, values, kinds, np.ones(len(kinds), np.int64))
+
+
+def readings(tokens: Tokens) -> list[Tokens]:
+    """The tokens as they are; with names as words, for copies in another letter case; and read loosely.
+
+    In the loose reading all pronouns are one word, a unit follows its number, and a value of several tokens is
+    one slot. So "Tom pays $5 for his" matches "Mary Jane pays twenty-five euros for her".
+    """
+    caseless = tokens._replace(kinds=tokens.kinds * (tokens.kinds != NAME))
+    return [tokens, caseless, _whole_values(_standard_wording(tokens))]
+
+
+def _standard_wording(tokens: Tokens) -> Tokens:
+    values, kinds, pronouns = tokens.values.copy(), tokens.kinds.copy(), _places_of(_PRONOUNS, tokens.values)
+    values[pronouns], kinds[pronouns] = _PRONOUNS[0], LITERAL
+    amounts = _following(tokens, (kinds[:-1] == UNIT) & (kinds[1:] == NUMBER), gap=0)
+    for field in (values, kinds):
+        field[amounts - 1], field[amounts] = field[amounts], field[amounts - 1]
+    return tokens._replace(values=values, kinds=kinds)
+
+
+def _whole_values(tokens: Tokens) -> Tokens:
+    """Merge slots of one kind that are one character apart. A name goes by its last word, as in "Then Tom"."""
+    kinds, opens = tokens.kinds, np.ones(len(tokens.kinds), bool)
+    opens[_following(tokens, (kinds[:-1] == kinds[1:]) & (kinds[1:] != LITERAL), gap=1)] = False
+    run_lengths = np.diff(np.flatnonzero(opens), append=len(kinds))
+    first = np.flatnonzero(opens | np.repeat(run_lengths > _LONGEST_VALUE, run_lengths))
+    spans = np.diff(first, append=len(kinds))
+    last, offsets = first + spans - 1, np.searchsorted(first, tokens.offsets)
+    values = np.where(kinds[first] == NAME, tokens.values[last], np.add.reduceat(tokens.values, first))
+    return Tokens(tokens.starts[first], tokens.ends[last], offsets, values, kinds[first], spans)
+
+
+def _following(tokens: Tokens, is_pair: np.ndarray, gap: int) -> np.ndarray:
+    """The second tokens of those pairs of neighbours that stand in one text, ``gap`` characters apart."""
+    second = np.flatnonzero(is_pair) + 1
+    return second[(tokens.starts[second] - tokens.ends[second - 1] == gap) & ~np.isin(second, tokens.offsets)]
 
 
-def readings(tokens: Tokens) -> list[np.ndarray]:
-    """The tokens' kinds with names as slots, and with names as words for copies whose letter case was changed."""
-    return [tokens.kinds, tokens.kinds * (tokens.kinds != NAME)]
+def _places_of(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where the values are among a few wanted ones. A table of their low bits rules out most at once."""
+    is_possible = np.bincount(wanted.astype(np.uint16), minlength=1 << 16).astype(bool)
+    maybe = np.flatnonzero(is_possible.take(values.astype(np.uint16)))
+    return maybe[np.isin(values[maybe], wanted)]
 
 
-def template_hashes(tokens: Tokens, kinds: np.ndarray, width: int) -> np.ndarray:
+def template_hashes(tokens: Tokens, width: int) -> np.ndarray:
     """The hash of the template of ``width`` tokens from each token on, also where they run into the next text.
 
     A window with more slots than words would match any table of figures, so it keeps its values.
     """
-    template, slots = tokens.values.copy(), np.flatnonzero(kinds)
-    template[slots] = mix(kinds[slots])
-    hashes, slots_before = window_hashes(template, width), offsets_of(kinds != LITERAL)
+    template, slots = tokens.values.copy(), np.flatnonzero(tokens.kinds)
+    template[slots] = mix(tokens.kinds[slots])
+    hashes, slots_before = window_hashes(template, width), offsets_of(tokens.kinds != LITERAL)
     vague = np.flatnonzero(slots_before[width:] - slots_before[:-width] > width // 2)
     hashes[vague] = window_hashes(tokens.values[(vague[:, None] + np.arange(width)).ravel()], width)[::width]
     return mix(hashes)
@@ -112,10 +151,10 @@ def whole_windows(tokens: Tokens, widths: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners(n_windows), ranges(tokens.offsets[:-1], n_windows)
 
 
-def slot_values(tokens: Tokens, kinds: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def slot_values(tokens: Tokens, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """What fills the slots of each window, and the offsets of each window's values."""
     members = first[:, None] + np.arange(width)
-    is_slot = kinds[members] != LITERAL
+    is_slot = tokens.kinds[members] != LITERAL
     return tokens.values[members[is_slot]].view(np.int64), offsets_of(is_slot.sum(axis=1))
 
 
