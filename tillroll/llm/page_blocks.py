@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 # Elements of HTML that stay within a line of text.
 _INLINE = frozenset(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span
-    strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr output q rp rt ruby
+    s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 # Elements of HTML that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,13 +46,17 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, elements of raw text, declarations and tags. Any of them may be cut off by the end of the page.
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-    |(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</(?P=raw)\b[^>]*>|\Z))
+    |(?P<raw>script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s/>]){_ATTRIBUTES}
+        (?:(?<=/)>|.*?(?:</(?P=raw)\b[^>]*>|\Z))
     |(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
     |[!?/][^>]*+(?:>|\Z))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_CHARACTER_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Place(NamedTuple):
@@ -90,7 +94,7 @@ def _text_runs(html: str) -> Iterator[list[tuple[str, Place]]]:
     elements, pieces, done = _OpenElements(), [], 0
     for markup in _MARKUP.finditer(html + "<p>"):
         if markup.start() > done and "unread" not in elements.place.marks:
-            pieces.append((unescape(html[done : markup.start()]), elements.place))
+            pieces.append((_decoded(html[done : markup.start()]), elements.place))
         done = markup.end()
         _, closing, tag, attributes = markup.groups()
         if tag is None:
@@ -109,6 +113,10 @@ def _text_runs(html: str) -> Iterator[list[tuple[str, Place]]]:
     yield pieces
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _OpenElements:
     """The path from the root of the page to the current text."""
 
@@ -179,6 +187,6 @@ def _naming_words(attributes: str) -> tuple[set[str], bool]:
             for one in value.split():
                 parts = [word.lower() for word in _NAME_WORD.findall(one)]
                 words.update([f"{name}:{one}"], parts if _QUALIFIERS.isdisjoint(parts) else ())
-        elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             is_hidden = True
     return words, is_hidden
