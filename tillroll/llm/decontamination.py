@@ -43,8 +43,9 @@ def benchmark_matches(
     ``item_id``, ``n_tokens`` covered, their share ``coverage`` of the item, ``reparameterised`` (a slot has
     another value), the ``start`` and ``end`` of all matches in code points, and the row's ``key``.
 
-    Letter case, punctuation and the choice of pronouns do not count, and a value may take several words. A window
-    with more slots than words must match word for word.
+    Letter case, punctuation and the choice of pronouns do not count, and a value may take several words. A stretch
+    with other values counts however many slots it has, if its words would fill half a window or are all that the
+    item has. Nothing else tells it from a table of figures, so without them it must have the item's values.
 
     Null and empty texts, and items of fewer than ``shortest_item`` tokens, match nothing. Repeated rows of either
     table give one match, and null ids are reported as such. Other columns are ignored; an empty table gives no rows.
@@ -76,13 +77,15 @@ def _item_windows(items: DataFrame, window: int, shortest_item: int) -> DataFram
         for rows in in_slices(batches):
             for reading, tokens in enumerate(templates.readings(templates.tokenize(rows["text"]))):
                 widths = np.clip(np.diff(tokens.offsets), shortest_item, window)
-                text, first = templates.whole_windows(tokens, widths)
-                for width in np.unique(widths[text]).tolist():
-                    own = first[widths[text] == width]
-                    hashes = templates.template_hashes(tokens, width)[own]
-                    yield _window_rows(rows.select(["item"]), tokens, reading, width, own, hashes)
+                text, whole = templates.whole_windows(tokens, widths)
+                shapes = np.column_stack([widths, templates.anchors_needed(tokens, widths)])[text]
+                for width, n_anchors in np.unique(shapes, axis=0).tolist():
+                    first, hashes = templates.window_keys(tokens, width, [n_anchors])
+                    own = np.isin(first, whole[(shapes == (width, n_anchors)).all(axis=1)])
+                    windows = _window_rows(rows.select(["item"]), tokens, reading, width, first[own], hashes[own])
+                    yield windows.append_column("n_anchors", pa.array(np.full(len(windows), n_anchors)))
 
-    return items.mapInArrow(cut, f"item long, {_WINDOW}")
+    return items.mapInArrow(cut, f"item long, {_WINDOW}, n_anchors long")
 
 
 def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The filter's size is bounded. Beyond some ten million wanted windows it just lets more rows reach the join.
     """
-    n_wanted, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
+    n_wanted, widths, anchors = wanted.agg(F.count("*"), F.collect_set("width"), F.collect_set("n_anchors")).first()
     address_bits = min(max(n_wanted.bit_length() + 1, 10), _MOST_FILTER_BITS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(template, {shift}) & 63))" for shift in (0, 6, 12, 18))
     filled = wanted.groupBy(F.shiftrightunsigned("template", 64 - address_bits).alias("address"))
@@ -110,11 +113,12 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for rows in in_slices(batches):
             for reading, tokens in enumerate(templates.readings(templates.tokenize(rows["text"]))):
                 for width in widths:
-                    hashes = templates.template_hashes(tokens, width)
-                    first = passing(hashes)
-                    first = first[first + width <= tokens.offsets[np.searchsorted(tokens.offsets, first, "right")]]
-                    if len(first):
-                        yield _window_rows(rows.select(["key"]), tokens, reading, width, first, hashes[first])
+                    first, hashes = templates.window_keys(tokens, width, anchors)
+                    kept = passing(hashes)
+                    text_ends = tokens.offsets[np.searchsorted(tokens.offsets, first[kept], "right")]
+                    kept = kept[first[kept] + width <= text_ends]
+                    if len(kept):
+                        yield _window_rows(rows.select(["key"]), tokens, reading, width, first[kept], hashes[kept])
 
     return docs.mapInArrow(cut, f"key struct<doc_id: long, text_hash: long>, {_WINDOW}")
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.arrays import code_points, offsets_of, owners, ranges
+from tillroll.llm.arrays import code_points, item_sums, offsets_of, owners, ranges
 from tillroll.llm.hashing import mix, span_hashes, window_hashes
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -132,17 +133,40 @@ def _places_of(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
     return maybe[np.isin(values[maybe], wanted)]
 
 
-def template_hashes(tokens: Tokens, width: int) -> np.ndarray:
-    """The hash of the template of ``width`` tokens from each token on, also where they run into the next text.
+def window_keys(tokens: Tokens, width: int, anchor_counts: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The first token and hash of each key of the windows of ``width`` tokens, also of those that leave their text.
 
-    A window with more slots than words would match any table of figures, so it keeps its values.
+    A window's key is its template. One with more slots than words would match any table of figures that way, so
+    its template is widened by *anchors*: the words in and around it, with their distances. It has a key for each
+    run of as many words as one of ``anchor_counts``, and one of its values, for copies without those words.
     """
     template, slots = tokens.values.copy(), np.flatnonzero(tokens.kinds)
     template[slots] = mix(tokens.kinds[slots])
     hashes, slots_before = window_hashes(template, width), offsets_of(tokens.kinds != LITERAL)
     vague = np.flatnonzero(slots_before[width:] - slots_before[:-width] > width // 2)
+    keys = [(first, hashes[first] + anchors) for first, anchors in _anchors(tokens, vague, width, anchor_counts)]
     hashes[vague] = window_hashes(tokens.values[(vague[:, None] + np.arange(width)).ravel()], width)[::width]
-    return mix(hashes)
+    first, hashes = map(np.concatenate, zip((np.arange(len(hashes)), hashes), *keys, strict=True))
+    return first, mix(hashes)
+
+
+def _anchors(
+    tokens: Tokens, first: np.ndarray, width: int, counts: Iterable[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows with the hash of each run of so many words of their text that takes in all of their own."""
+    words = np.flatnonzero(tokens.kinds == LITERAL)
+    text, word_offsets = np.searchsorted(tokens.offsets, first, "right") - 1, np.searchsorted(words, tokens.offsets)
+    own_start, own_end = np.searchsorted(words, first), np.searchsorted(words, first + width)
+    for count in filter(None, counts):
+        earliest = np.maximum(own_end - count, word_offsets[text])
+        n_runs = np.maximum(np.minimum(own_start, word_offsets[text + 1] - count) - earliest + 1, 0)
+        windows, places = np.repeat(first, n_runs), words[ranges(earliest, n_runs)[:, None] + np.arange(count)]
+        yield windows, mix(tokens.values[places] + (places - windows[:, None]).view(np.uint64)).sum(axis=1)
+
+
+def anchors_needed(tokens: Tokens, widths: np.ndarray) -> np.ndarray:
+    """How many words make a key of each text selective: half a window, or else all that the text has."""
+    return np.minimum(widths - widths // 2, item_sums(tokens.kinds == LITERAL, tokens.offsets))
 
 
 def whole_windows(tokens: Tokens, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
