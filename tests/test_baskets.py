@@ -10,7 +10,7 @@ from tests.support import Line, assert_same_rows, query, rows, sales_of, table
 from tillroll.operators.communities import find_communities
 from tillroll.plans.baskets.associations import product_centrality
 from tillroll.plans.baskets.categories import category_revenue, learn_categories, revenue_by_category
-from tillroll.plans.baskets.completion import backtest
+from tillroll.plans.baskets.completion import PRIOR_ORDERS, backtest, suggest, train
 
 HUGE = 100_000
 
@@ -20,6 +20,10 @@ def lines_of(spark, orders, year=2021):
     return table(spark, "order_lines", [Line(order_id, product) for order_id, order in numbered for product in order])
 
 
+def baskets_of(spark, orders):
+    return spark.createDataFrame([(sorted(order),) for order in orders], "items array<bigint>")
+
+
 def test_overlapping_wide_orders_are_ranked_as_by_the_dense_solution(spark):
     draw, n = random.Random(11), 200
     orders = [draw.sample(range(n), draw.randint(2, 5)) for _ in range(300)] + [range(0, 120), range(120, 200)] * 2
@@ -43,6 +47,29 @@ def test_an_order_of_100000_products_counts_in_full_in_every_model(spark, tmp_pa
     assert_same_rows(tested.select("hidden_product", "hit"), [(0, True), (-1, True)])
 
 
+def test_suggestions_from_wide_orders_are_those_of_counting_every_pair(spark):
+    draw, n, k = random.Random(14), 200, 5
+    # Products 198 and 199 are only ever bought together, and then with 36 commoner ones.
+    orders = [[*draw.sample(range(40), 36), 198, 199] for _ in range(100)] + [range(40)] * 30 + [[40], [41]] * 2500
+    orders += [draw.sample(range(198), 3) for _ in range(150)] + [range(50, 130)] * 3 + [range(120, 198)]
+    asked = [[198], [70], [125, 160], [*range(50, 100)], [*range(120, 190)], [*range(60), 199]]
+    asked += [sorted(draw.sample(range(n), size)) for size in range(2, 40)]
+    shared = np.zeros((n, n))
+    for order in orders:
+        shared[np.ix_(order, order)] += 1
+    n_orders = shared.diagonal()
+    popularity = n_orders / len(orders)
+    scores = (shared > 0) * (shared + PRIOR_ORDERS * popularity) / (n_orders[:, None] + PRIOR_ORDERS)
+
+    def best(basket):
+        ranked = np.argsort(-np.maximum(scores[basket].max(axis=0), popularity), kind="stable")
+        return [product for product in ranked.tolist() if product not in basket][:k]
+
+    found = suggest(baskets_of(spark, asked), train(baskets_of(spark, orders)).checkpoint(), k)
+    assert best([198])[0] == 199
+    assert_same_rows(found, [(basket, best(basket)) for basket in asked])
+
+
 def test_sixty_categories_of_unequal_popularity_are_all_recovered(spark):
     draw, shelves = random.Random(12), [range(first, first + 20) for first in range(0, 1200, 20)]
     chosen = draw.choices(shelves, [5] * 20 + [1] * 40, k=30_000)

@@ -44,10 +44,21 @@ def pair_counts(baskets: Baskets, min_weight: int = 0) -> DataFrame:
     """
     pairs = narrow_pairs(baskets)
     if baskets.widest > ITEMS_PER_STRIP:
-        pairs = _add_wide_baskets(materialize(pairs), baskets.rows.where(_IS_WIDE), min_weight)
+        pairs = _add_wide_baskets(materialize(pairs), baskets.rows.where(_IS_WIDE), F.sum("weight") >= min_weight)
     return pairs.where(F.col("weight") >= min_weight)
 
 
+def irregular_pairs(baskets: Baskets) -> DataFrame:
+    """``pair_counts`` of the pairs that are in a narrow basket, or whose items are both in several wide ones.
+
+    Every other pair shares just one of the distinct wide baskets, so ``wide_members`` tells its weight.
+    """
+    pairs = narrow_pairs(baskets)
+    if baskets.widest > ITEMS_PER_STRIP:
+        pairs = _add_wide_baskets(materialize(pairs), baskets.rows.where(_IS_WIDE), F.count("*") > 1)
+    return pairs
+
+
 def narrow_pairs(baskets: Baskets) -> DataFrame:
     """``pair_counts`` of just the narrow baskets, which have at most 16 pairs per item."""
     return _expand(baskets.rows.where(_IS_NARROW))
@@ -99,15 +110,15 @@ def _expand(strips: DataFrame) -> DataFrame:
     )
 
 
-def _add_wide_baskets(pairs: DataFrame, wide: DataFrame, min_weight: int) -> DataFrame:
+def _add_wide_baskets(pairs: DataFrame, wide: DataFrame, is_strong: Column) -> DataFrame:
     """Add to the pairs of narrow baskets what wide ones contribute, without listing all pairs of a wide one.
 
-    An item is strong if wide baskets alone give it ``min_weight``. Only strong items are paired, in strips
-    dealt out to many tasks. Any other pair needs a narrow basket to get that far, so it is known already and is
+    ``is_strong`` is an aggregate over an item's wide baskets. Only strong items are paired, in strips dealt out
+    to many tasks. Any other pair is wanted only if a narrow basket has it too, so it is known already and is
     merely looked up. One enormous basket has no strong items, and then costs no more than its length.
     """
     members = _members(wide)
-    strength = members.groupBy("item").agg((F.sum("weight") >= min_weight).alias("strong"))
+    strength = members.groupBy("item").agg(is_strong.alias("strong"))
     members = materialize(members.join(strength, "item"))
     strips = (
         _as_baskets(members.where("strong"))

@@ -9,15 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.itemsets import (
-    ITEMS_PER_STRIP,
-    Baskets,
-    both_directions,
-    item_counts,
-    merge_baskets,
-    narrow_pairs,
-    wide_members,
-)
+from tillroll.operators.itemsets import both_directions, irregular_pairs, item_counts, merge_baskets, wide_members
 from tillroll.operators.ranking import top_per_group, with_rank
 from tillroll.plans.baskets.associations import order_baskets
 from tillroll.sinks.parquet_tables import replace_table
@@ -28,46 +20,34 @@ from tillroll.workspace import materialize, scratch_folder
 PRIOR_ORDERS = 20
 
 _ORDINARY_WIDTH = 16
+_SCORE = f"(weight + {PRIOR_ORDERS} * popularity) / (n_orders + {PRIOR_ORDERS}) AS score"
+_MEMBERSHIP = {"wide_basket": "string", "weight": "long", "n_orders": "long", "popularity": "double"}
 
 
 def train(baskets: DataFrame) -> DataFrame:
     """One row per ``given`` product and ``partner``, with the partner's ``score`` and its ``rank`` from 1.
 
     The rows whose ``given`` is null rank all products by popularity.
+
+    A wide basket says the same of all pairs that occur nowhere else, so those need no rows. Each of its products
+    has one instead, as ``given`` with the ``wide_basket``, its ``rank`` in it by popularity, and the terms of a score.
     """
     merged = merge_baskets(baskets)
-    singles = item_counts(merged)
-    popularity = singles.selectExpr("item AS partner", f"weight / {merged.total_weight} AS popularity")
-    score = f"(weight + {PRIOR_ORDERS} * popularity) / (n_orders + {PRIOR_ORDERS}) AS score"
+    singles = item_counts(merged).selectExpr("item", "weight AS n_orders")
+    singles = singles.withColumn("popularity", F.col("n_orders") / merged.total_weight)
     rules = (
-        _shared_orders(merged, popularity)
-        .join(singles.toDF("item", "n_orders"), "item")
-        .join(popularity, "partner")
-        .selectExpr("item AS given", "partner", score)
-        .union(popularity.selectExpr("NULL", "partner", "popularity"))
+        both_directions(irregular_pairs(merged))
+        .join(singles.drop("popularity"), "item")
+        .join(singles.selectExpr("item AS partner", "popularity"), "partner")
+        .selectExpr("item AS given", "partner", _SCORE)
+        .union(singles.selectExpr("NULL", "item", "popularity"))
     )
-    return with_rank(rules, ["given"], [F.desc("score"), "partner"], "rank")
-
-
-def _shared_orders(baskets: Baskets, popularity: DataFrame) -> DataFrame:
-    """The pairs worth a rule, each with the ``weight`` of all baskets that hold both.
-
-    A wide basket says the same of all its pairs, so the best partners that it points to are its most popular
-    products. Those and the pairs of narrow baskets are looked up in the wide baskets' members.
-    """
-    pairs, members = both_directions(narrow_pairs(baskets)), wide_members(baskets)
+    rules, members = with_rank(rules, ["given"], [F.desc("score"), "partner"], "rank"), wide_members(merged)
     if members is None:
-        return pairs
-    ranked = members.selectExpr("basket", "item AS partner").join(popularity, "partner")
-    leaders = top_per_group(ranked, ["basket"], [F.desc("popularity"), "partner"], ITEMS_PER_STRIP, "rank")
-    proposed = members.join(leaders, "basket").where("item != partner").select("item", "partner")
-    looked_up = (
-        proposed.union(pairs.drop("weight"))
-        .distinct()
-        .join(members, "item")
-        .join(members.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_semi")
-    )
-    return pairs.unionByName(looked_up.drop("basket")).groupBy("item", "partner").agg(F.sum("weight").alias("weight"))
+        return rules.withColumns({name: F.lit(None).cast(kind) for name, kind in _MEMBERSHIP.items()})
+    members = members.join(singles, "item").withColumnsRenamed({"item": "given", "basket": "wide_basket"})
+    members = with_rank(members.select("given", *_MEMBERSHIP), ["wide_basket"], [F.desc("popularity"), "given"], "rank")
+    return rules.unionByName(members, allowMissingColumns=True)
 
 
 def suggest(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
@@ -77,11 +57,26 @@ def suggest(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
     Ordinary baskets therefore need only the head of each ranking, and the rare wide ones read as deep as they must.
     """
     is_ordinary = F.size("items") <= _ORDINARY_WIDTH
-    return _from_heads(baskets.where(is_ordinary), model, k).union(_from_rules(baskets.where(~is_ordinary), model, k))
+    rules = model.where("wide_basket IS NULL").drop(*_MEMBERSHIP)
+    members = model.where("wide_basket IS NOT NULL").select("given", "rank", *_MEMBERSHIP)
+    ordinary = _from_heads(baskets.where(is_ordinary), rules, members, k)
+    return ordinary.union(_from_rules(baskets.where(~is_ordinary), rules, members, k))
+
+
+def _as_partners(members: DataFrame) -> DataFrame:
+    return members.selectExpr("wide_basket", "rank", "given AS partner", "weight", "popularity")
 
 
-def _from_heads(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
-    heads = model.where(F.col("rank") <= _ORDINARY_WIDTH + k).groupBy("given")
+def _from_heads(baskets: DataFrame, rules: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    depth = _ORDINARY_WIDTH + k
+    by_membership = (
+        members.select("wide_basket", "given", "n_orders")
+        .join(_as_partners(members).where(F.col("rank") <= depth), "wide_basket")
+        .selectExpr("given", "partner", _SCORE)
+    )
+    offers = rules.where(F.col("rank") <= depth).drop("rank").unionByName(by_membership)
+    offers = offers.groupBy("given", "partner").agg(F.max("score").alias("score"))
+    heads = top_per_group(offers, ["given"], [F.desc("score"), "partner"], depth, "rank").groupBy("given")
     heads = materialize(heads.agg(F.expr("sort_array(collect_list(struct(-score AS cost, partner))) AS head")))
     popular = heads.where("given IS NULL").agg(F.flatten(F.collect_list("head"))).scalar()
 
@@ -99,16 +94,26 @@ def _from_heads(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _from_rules(baskets: DataFrame, model: DataFrame, k: int) -> DataFrame:
+def _from_rules(baskets: DataFrame, rules: DataFrame, members: DataFrame, k: int) -> DataFrame:
     keyed = materialize(baskets.withColumn("basket", F.expr("sha2(string(items), 256)")))
     contents = keyed.selectExpr("basket", "items", f"size(items) + {k:d}L AS depth").distinct()
     held = contents.selectExpr("basket", "depth", "explode(items) AS given")
-    by_rule = held.join(model, "given").where("rank <= depth")
+    by_rule = held.join(rules, "given").where("rank <= depth")
     by_popularity = contents.selectExpr("basket", "explode(sequence(1L, depth)) AS rank").join(
-        model.where("given IS NULL"), "rank"
+        rules.where("given IS NULL"), "rank"
+    )
+    # Of the products held in one wide basket, the rarest gives every partner there the highest score.
+    by_membership = (
+        held.join(members, "given")
+        .groupBy("basket", "wide_basket")
+        .agg(F.min("n_orders").alias("n_orders"), (F.count("*") + k).alias("depth"))
+        .withColumn("rank", F.expr("explode(sequence(1L, depth))"))
+        .join(_as_partners(members), ["wide_basket", "rank"])
+        .selectExpr("basket", "partner", _SCORE)
     )
     offers = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
+        .unionByName(by_membership, allowMissingColumns=True)
         .groupBy("basket", "partner")
         .agg(F.max("score").alias("score"))
         .join(held.selectExpr("basket", "given AS partner"), ["basket", "partner"], "left_anti")
