@@ -57,3 +57,15 @@ def test_a_rare_language_is_sampled_and_texts_without_letters_are_undetermined(s
     found = guesses(model, documents(spark, enumerate(texts)))
     assert model.languages == list(SYLLABLES) and found[:3] == [("und", 0.0)] * 3
     assert [lang for lang, _ in found[3:]] == ["cc", "cc", "bb"]
+
+
+def test_very_long_texts_in_large_scripts_keep_their_language(spark):
+    # Made-up texts of random Hangul and Han characters.
+    draw, scripts = random.Random(9), {"ko": range(0xAC00, 0xAC00 + 2000), "zh": range(0x4E00, 0x4E00 + 3000)}
+
+    def text(lang, n_chars):
+        return "".join(map(chr, draw.choices(scripts[lang], k=n_chars)))
+
+    model = train_language_model(documents(spark, [(0, text(lang, 400), lang) for lang in scripts for _ in range(40)]))
+    found = guesses(model, documents(spark, [(0, text(lang, 1_000_000)) for lang in scripts]))
+    assert [lang for lang, _ in found] == list(scripts) and all(score > 0.9 for _, score in found)

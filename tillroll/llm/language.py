@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import changes, code_points, in_slices, list_column, list_values, owners
+from tillroll.llm.arrays import changes, code_points, in_slices, list_column, list_values, offsets_of, owners, ranges
+from tillroll.llm.hashing import mix, window_hashes
 from tillroll.llm.rows import valid_text
 from tillroll.workspace import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-# N-grams are hashed to this many bits, which bounds the landmark matrix. The rest of a 32-bit key numbers the texts.
-_GRAM_BITS = 18
-_MULTIPLIER = np.uint32(0x9E3779B1)
 _ROWS_PER_PRODUCT = 64
 
 
@@ -51,15 +50,41 @@ class LanguageModel:
         return F.when(F.col(text).rlike(_LETTER), guess).otherwise(nothing)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        columns, outputs = _columns_of(self.grams), []
+        outputs = []
         for docs in in_slices([pa.record_batch([texts], ["text"])], max_rows=_ROWS_PER_PRODUCT):
-            outputs.append(_presence(*_spectra(docs["text"], self.max_gram), columns) @ self.gram_scores)
-        outputs = np.concatenate(outputs).astype(np.float64)
+            for spectrum in _spectra(docs["text"], self.max_gram):
+                scores = self.gram_scores.take(_places_in(self.grams, spectrum), axis=1)
+                outputs.append(scores.sum(axis=1, dtype=np.float64) / np.sqrt(len(spectrum)))
+        outputs = np.array(outputs)
         evidence = np.maximum(outputs, 1e-9)
         winners = pa.array(self.languages).take(outputs.argmax(axis=1))
         return pa.StructArray.from_arrays([winners, evidence.max(axis=1) / evidence.sum(axis=1)], ["lang", "score"])
 
 
+class _Landmarks:
+    """The sparse matrix of the landmarks: their sorted ``grams``, and for each of those the landmarks that hold it."""
+
+    def __init__(self, grams: np.ndarray, offsets: np.ndarray):
+        self.sizes, order = np.diff(offsets), np.argsort(grams)
+        first = np.flatnonzero(changes(grams[order]))
+        self.grams, self.offsets = grams[order[first]], np.append(first, len(grams))
+        self.holders = owners(self.sizes).astype(np.min_scalar_type(len(self.sizes)))[order]
+
+    def kernel(self, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The normalised kernel, with a row for each of these texts and a column for each landmark."""
+        shared = np.zeros((len(offsets) - 1, len(self.sizes)))
+        for text, (start, end) in enumerate(pairwise(offsets)):
+            places = _places_in(self.grams, grams[start:end])
+            held = ranges(self.offsets[places], self.offsets[places + 1] - self.offsets[places])
+            shared[text] = np.bincount(self.holders.take(held), minlength=len(self.sizes))
+        return shared / np.sqrt(np.outer(np.diff(offsets), self.sizes))
+
+    def gram_scores(self, coefficients: np.ndarray) -> np.ndarray:
+        """What each n-gram adds to each regression, with a row for each column of ``coefficients``."""
+        scaled = coefficients.T / np.sqrt(self.sizes)
+        return np.array([np.add.reduceat(row[self.holders], self.offsets[:-1]) for row in scaled], np.float32)
+
+
 def train_language_model(
     docs: DataFrame, max_examples: int = 12_000, n_landmarks: int = 256, max_gram: int = 4, ridge: float = 1e-2
 ) -> LanguageModel:
@@ -71,18 +96,16 @@ def train_language_model(
     examples = _sample_spectra(docs, max_examples, max_gram)
     languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], max_gram, np.zeros(0, np.int32), np.zeros((1, 0), np.float32))
+        return LanguageModel([], max_gram, np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
     first_drawn = F.broadcast(examples.drop("grams").orderBy("turn", "lot", "lang").limit(n_landmarks))
-    landmarks = examples.join(first_drawn, ["lang", "lot"], "semi").toArrow().sort_by("lot")
-    landmarks = list_values(landmarks["grams"])
-    grams = np.unique(landmarks[0])
-    basis = _presence(*landmarks, _columns_of(grams))
+    spectra = list_values(examples.join(first_drawn, ["lang", "lot"], "semi").toArrow().sort_by("lot")["grams"])
+    landmarks = _Landmarks(*spectra)
     moments = _kernel_moments(examples, landmarks, languages)
 
-    n_basis = len(basis)
-    system = moments[:, :n_basis] + ridge * (basis @ basis.T) + 1e-6 * np.eye(n_basis)
+    n_basis = len(landmarks.sizes)
+    system = moments[:, :n_basis] + ridge * landmarks.kernel(*spectra) + 1e-6 * np.eye(n_basis)
     coefficients = np.linalg.solve(system, moments[:, n_basis:])
-    return LanguageModel(languages, max_gram, grams, basis.T @ coefficients.astype(np.float32))
+    return LanguageModel(languages, max_gram, landmarks.grams, landmarks.gram_scores(coefficients))
 
 
 def _sample_spectra(docs: DataFrame, max_examples: int, max_gram: int) -> DataFrame:
@@ -90,7 +113,9 @@ def _sample_spectra(docs: DataFrame, max_examples: int, max_gram: int) -> DataFr
 
     def spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            yield rows.drop_columns("text").append_column("grams", list_column(*_spectra(rows["text"], max_gram)))
+            grams = list(_spectra(rows["text"], max_gram))
+            grams = list_column(np.concatenate(grams), offsets_of(list(map(len, grams))))
+            yield rows.drop_columns("text").append_column("grams", grams)
 
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("lot"), valid_text())
@@ -99,20 +124,19 @@ def _sample_spectra(docs: DataFrame, max_examples: int, max_gram: int) -> DataFr
     turns = counted.selectExpr("lang", "lot", "abs(double(lot)) * count AS turn")
     drawn = F.broadcast(turns.orderBy("turn", "lot", "lang").limit(max_examples))
     sample = usable.join(drawn, ["lang", "lot"]).dropDuplicates(["lang", "lot"])
-    return materialize(sample.mapInArrow(spectra, "lang string, lot long, turn double, grams array<int>"))
+    return materialize(sample.mapInArrow(spectra, "lang string, lot long, turn double, grams array<long>"))
 
 
-def _kernel_moments(examples: DataFrame, landmarks: tuple[np.ndarray, np.ndarray], languages: list[str]) -> np.ndarray:
+def _kernel_moments(examples: DataFrame, landmarks: _Landmarks, languages: list[str]) -> np.ndarray:
     """``K' [K Y]``, where K is the kernel between examples and landmarks, and Y marks each example's language."""
-    n_basis = len(landmarks[1]) - 1
+    n_basis = len(landmarks.sizes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _columns_of(np.unique(landmarks[0]))
-        basis, total = _presence(*landmarks, columns), np.zeros((n_basis, n_basis + len(languages)))
+        total = np.zeros((n_basis, n_basis + len(languages)))
         for batch in batches:
             for first in range(0, len(batch), _ROWS_PER_PRODUCT):
                 rows = batch.slice(first, _ROWS_PER_PRODUCT)
-                kernel = (_presence(*list_values(rows["grams"]), columns) @ basis.T).astype(np.float64)
+                kernel = landmarks.kernel(*list_values(rows["grams"]))
                 marks = np.asarray(pc.index_in(rows["lang"], pa.array(languages)))[:, None] == np.arange(len(languages))
                 total += kernel.T @ np.column_stack([kernel, marks])
         yield pa.record_batch([np.arange(total.size), total.ravel()], ["entry", "value"])
@@ -122,32 +146,18 @@ def _kernel_moments(examples: DataFrame, landmarks: tuple[np.ndarray, np.ndarray
     return np.asarray(summed["value"]).reshape(n_basis, -1)
 
 
-def _spectra(texts: pa.Array, max_gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of each text in lower case, with a space on either side, and their offsets."""
+def _spectra(texts: pa.Array, max_gram: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct 64-bit hashes of the n-grams of each text in lower case, with a space on either side."""
     codes, offsets = code_points(pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", ""))
-    text_bits = np.arange(len(texts) + 1, dtype=np.uint32) << np.uint32(_GRAM_BITS)
-    own_text, rolling, keys = np.repeat(text_bits[:-1], np.diff(offsets)), np.zeros(len(codes) + 1, np.uint32), []
-    for extra in range(min(max_gram, len(codes))):
-        rolling = (rolling[:-1] ^ codes[extra:]) * _MULTIPLIER
-        key = own_text[extra:] | (rolling >> np.uint32(32 - _GRAM_BITS))
-        key = np.sort(key[own_text[extra:] == own_text[: len(key)]])
-        keys.append(key[changes(key)])
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[changes(keys)]
-    return (keys & np.uint32((1 << _GRAM_BITS) - 1)).view(np.int32), np.searchsorted(keys, text_bits)
-
-
-def _columns_of(grams: np.ndarray) -> np.ndarray:
-    """For every possible n-gram its column, from 1. Those that no landmark has share column 0."""
-    columns = np.zeros((1 << _GRAM_BITS) + 1, np.int32)
-    columns[grams], columns[-1] = np.arange(1, len(grams) + 1), len(grams) + 1
-    return columns
-
-
-def _presence(grams: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The texts as rows whose products are the normalised kernel. The last of ``columns`` is their number."""
-    n_grams = np.diff(offsets)
-    rows = np.zeros((len(n_grams), columns[-1]), np.float32)
-    rows[owners(n_grams), columns[grams]] = np.repeat(1 / np.sqrt(n_grams), n_grams)
-    rows[:, 0] = 0
-    return rows
+    characters = mix(codes)
+    by_length = [window_hashes(characters, extra + 1).view(np.int64) for extra in range(max_gram)]
+    for start, end in pairwise(offsets.tolist()):
+        grams = np.concatenate([hashes[start : max(start, end - extra)] for extra, hashes in enumerate(by_length)])
+        grams.sort()
+        yield grams[changes(grams)]
+
+
+def _places_in(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where the n-grams stand among the sorted ``known`` ones. The others are left out."""
+    places = np.searchsorted(known, grams)
+    return places[known.take(places, mode="clip") == grams]
