@@ -66,3 +66,16 @@ def test_a_large_group_of_toxic_near_copies_does_not_crowd_out_the_toxic_words(s
     labels = table(spark, "labels", [(n, 1, int(n % 4 == 0 or n >= 900)) for n in range(300, 1350)])
     found = scored(co_train(docs, labels, n_exchanges=1), docs.where("doc_id < 300")).collect()
     assert [row.doc_id for row in found if row.keep == (row.doc_id % 4 == 0)] == []
+
+
+def test_the_rarer_words_of_a_large_toxic_vocabulary_count_too(spark):
+    # Made-up insults: 250 common ones, and 100 rarer ones that never share a text with those.
+    draw = random.Random(8)
+    insults = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=5)) for _ in range(350)]
+    fillers = ["".join(draw.choices("aeiouy", k=5)) for _ in range(20_000)]
+    pools = [insults[:250]] * 5 + [insults[250:]] + [fillers] * 14
+    texts = [" ".join([prose(draw, 40), *draw.sample(pools[n % 20], 12)]) for n in range(4400)]
+    docs = documents(spark, enumerate(texts))
+    labels = table(spark, "labels", [(n, 1, int(n % 20 < 6)) for n in range(400, 4400)])
+    found = scored(co_train(docs, labels, n_exchanges=1), docs.where("doc_id < 400")).collect()
+    assert [row.doc_id for row in found if row.keep == (row.doc_id % 20 < 6)] == []

@@ -88,14 +88,15 @@ def co_train(
     n_exchanges: int = 3,
     per_exchange: int = 500,
     confidence: float = 0.98,
-    n_words: int = 200,
+    n_words: int | None = None,
 ) -> QualityModel:
     """Learn each of the 0/1 columns ``targets`` of ``labels``, which has a ``doc_id`` for some of ``docs``.
 
     The classifiers are fitted on a hash sample of at most ``max_labelled`` labelled documents. In each exchange,
     each view adds about ``per_exchange`` documents of either class to the other's examples, drawn from all
-    unlabelled ones to which it gives a probability of ``confidence``. The content view counts up to ``n_words``
-    words and stems for and against each label. In choosing those, a text and its near copies count as one.
+    unlabelled ones to which it gives a probability of ``confidence``. The content view counts all words and
+    stems that the labelled documents link strongly with or against a label, or only the best ``n_words`` of each
+    list if that is given. In choosing those, a text and its near copies count as one.
 
     A null label is no label, and of conflicting ones the highest counts. A null id has none.
     """
@@ -159,7 +160,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return texts.join(materialize(originals), "lot", "semi").dropDuplicates(["lot"])
 
 
-def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_words(labelled: DataFrame, n_targets: int, n_words: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the words that go with or against each label, and which of those lists hold each."""
     every_document = -1
 
@@ -187,8 +188,10 @@ def _telling_words(labelled: DataFrame, n_targets: int, n_words: int) -> tuple[n
         (2 * _log_likelihood("all_yes", "all_no")).alias("pooled"),
     )
     significant = materialize(tested.selectExpr("word", "list", "split - pooled AS g").where(f"g >= {_SIGNIFICANT}"))
-    lists = [significant.where(F.col("list") == number) for number in range(2 * n_targets)]
-    chosen = reduce(DataFrame.union, (words.orderBy(F.desc("g"), "word").limit(n_words) for words in lists)).toArrow()
+    if n_words is not None:
+        lists = [significant.where(F.col("list") == number) for number in range(2 * n_targets)]
+        significant = reduce(DataFrame.union, (words.orderBy(F.desc("g"), "word").limit(n_words) for words in lists))
+    chosen = significant.toArrow()
     vocabulary, which = np.unique(np.asarray(chosen["word"]), return_inverse=True)
     polarity = np.zeros((len(vocabulary), 2 * n_targets))
     polarity[which, np.asarray(chosen["list"])] = 1

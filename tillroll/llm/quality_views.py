@@ -58,11 +58,13 @@ def content_view(docs: pa.RecordBatch, vocabulary: np.ndarray, polarity: np.ndar
     slots = np.repeat(np.arange(n_docs) * _N_KINDS, np.diff(offsets)) + _BYTE_KINDS.take(text)
     kinds = np.bincount(slots, minlength=n_docs * _N_KINDS).reshape(n_docs, _N_KINDS)
 
-    uses = np.zeros((n_docs, len(vocabulary)))
-    for keys in (words, np.where(stems == words, -1, stems)):
-        telling = np.flatnonzero(np.isin(keys & 0xFFFF, vocabulary & 0xFFFF, kind="table"))
-        telling = telling[np.isin(keys[telling], vocabulary)]
-        np.add.at(uses, (doc_of_word[telling], np.searchsorted(vocabulary, keys[telling])), 1.0)
+    keys = np.append(words, np.where(stems == words, -1, stems))
+    telling = np.flatnonzero(np.isin(keys & 0xFFFF, vocabulary & 0xFFFF, kind="table"))
+    telling = telling[np.isin(keys[telling], vocabulary)]
+    doc, term, count = distinct_terms(np.tile(doc_of_word, 2)[telling], keys[telling])
+    lists, (uses, n_terms) = polarity[np.searchsorted(vocabulary, term)], np.zeros((2, n_docs, polarity.shape[1]))
+    np.add.at(uses, doc, count[:, None] * lists)
+    np.add.at(n_terms, doc, lists)
 
     doc, _, count = distinct_terms(doc_of_word, words)
     most_repeats = np.zeros(n_docs, np.int64)
@@ -73,9 +75,9 @@ def content_view(docs: pa.RecordBatch, vocabulary: np.ndarray, polarity: np.ndar
         kinds[:, _UPPER:] / (np.diff(offsets) + _EXTRA_BYTES)[:, None],
         np.sqrt(kinds[:, _SYMBOL:] / (np.diff(offsets) + _EXTRA_BYTES)[:, None]),
         repeats / padded_words,
-        np.sqrt(uses @ polarity / padded_words),
+        np.sqrt(uses / padded_words),
     ]
-    return np.column_stack([_SHARE_SCALE * np.column_stack(shares), np.log1p((uses > 0) @ polarity)])
+    return np.column_stack([_SHARE_SCALE * np.column_stack(shares), np.log1p(n_terms)])
 
 
 def metadata_view(docs: pa.RecordBatch) -> np.ndarray:
