@@ -76,4 +76,6 @@ def test_each_link_is_counted_once_however_a_group_is_tiled(spark):
 
 
 def test_stored_documents_are_grouped_as_by_brute_force(spark, typical):
-    assert_same_rows(near_duplicates(spark, typical), jaccard_groups([doc[:2] for doc in stored(typical, "documents")]))
+    docs = [doc[:2] for doc in stored(typical, "documents")]
+    expected = [(*row, n) for row, n in zip(jaccard_groups(docs), link_counts(docs), strict=True)]
+    assert_same_rows(near_duplicates(spark, typical), expected)

@@ -78,8 +78,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every document in its group of near copies: five-word shingles at a Jaccard similarity of 0.8."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    """Give every document its group and number of near copies: five-word shingles at a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), count_links=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
