@@ -4,6 +4,7 @@ import hashlib
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tests.llm.corpus import documents, stored, write_tables
 from tests.support import assert_same_rows
 from tillroll.llm.guess_cost import Segment, bits_per_character, cheapest_segmentation, guess_bits, patterns, word_ranks
 from tillroll.llm.queries import document_secrets
-from tillroll.llm.secret_scan import corpus_word_ranks, redact_secrets, scan
+from tillroll.llm.secret_scan import _suspects, corpus_word_ranks, redact_secrets, scan
 
 RANKS = word_ranks(["horse", "battery"])
 
@@ -88,3 +89,13 @@ def test_words_of_the_corpus_are_cheap_to_guess_and_findings_are_masked(spark):
     assert [part.kind for part in cheapest_segmentation("zanzibarqwerty", ranks)] == ["word", "word"]
     expected = [(1, plain, 7, "extra"), (2, "é pwd=[SECRET] token: [SECRET]", 30, "extra"), (3, None, None, "extra")]
     assert_same_rows(redact_secrets(docs, ranks).select("doc_id", "text", "n_chars", "key"), expected)
+
+
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    found = document_secrets(spark, write_tables(tmp_path, documents=[(1, f'é Token = "{"a1" * 12}" secret=short')]))
+    assert found.first()[1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest())
+
+
+def test_the_texts_of_a_sliced_batch_reach_the_scan_unchanged():
+    texts = pa.array(["left out", "token=abcdefg", "plain", None, "secret=zzzzzzzz"]).slice(1)
+    assert _suspects(texts) == ["token=abcdefg", None, None, "secret=zzzzzzzz"]
