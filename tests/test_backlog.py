@@ -13,3 +13,18 @@ def test_a_stream_does_not_keep_rewriting_the_names_that_it_has_taken(spark, tmp
     landed = stream_sales(spark, backlog(tmp_path / "landing", 11), 1)
     start(lambda sales: sales.writeStream.foreachBatch(lambda *_: None), landed, str(tmp_path)).awaitTermination()
     assert [log.read_text().count(".csv") for log in tmp_path.glob("sources/0/[0-9]*")] == [1] * 11
+
+
+def test_a_timed_stream_lists_the_folder_again_only_when_its_backlog_is_taken(spark, tmp_path):
+    def land_one_more(_, batch_id):
+        if batch_id == 0:
+            write_files(tmp_path / "landing", {"late.csv": ""})
+
+    landed = stream_sales(spark, backlog(tmp_path / "landing", 11_500), 1000)
+    query = start(lambda sales: sales.writeStream.foreachBatch(land_one_more), landed, str(tmp_path), 0.01)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    logs = {log.name: log.read_text() for log in tmp_path.glob("sources/0/[0-9]*")}
+    assert logs["11"].count(".csv") == 500 and "late.csv" in logs["12"]
