@@ -274,3 +274,11 @@ def test_each_alert_is_stored_exactly_once(spark, sales_feed, tmp_path):
     feed.send(Line(price=120.5), Line(price=None), Line(price=float("nan")), Line(price=float("-inf")))
     stored = spark.read.parquet(path).select("price", "price_limit", "alert")
     assert_same_rows(stored, [(89.0, 90.0, "below"), (89.0, 90.0, "below"), (120.5, 120.0, "above")])
+
+
+def test_few_totals_are_published_without_a_shuffle(sales_feed, catalog):
+    feed = sales_feed(lambda sales: reports.keep_result_tables(sales, catalog))
+    feed.send(*(Line(product_id=n, amount=n) for n in range(1, 41)))
+    revenue = catalog.read("revenue_per_product_2021")
+    assert_same_rows(revenue, [(n, "Tea", 100.0 * n) for n in range(1, 41)])
+    assert len(revenue.inputFiles()) == 1
