@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import finite
-from tillroll.sinks.parquet_tables import replace_table
+from tillroll.sinks.parquet_tables import replace_table, tasks_sized_for
 from tillroll.sources.sales import LINE_FIELDS, sales_history, with_derived_columns
 from tillroll.sources.tables import read_table
-from tillroll.workspace import scratch_folder
+from tillroll.workspace import materialize, scratch_folder
 
 
 def drop_copies(lines: DataFrame) -> DataFrame:
     """Keep the earliest of the lines that agree in all six fields, with their number as ``n_copies``.
 
     Lines without an order id may be different sales, so all of them stay. Copies are merged by an aggregate,
-    which shrinks even a huge set of them before the shuffle.
+    which shrinks even a huge set of them before the shuffle. It sorts each task's lines, so write the result of a
+    large table within ``tasks_sized_for``.
     """
     alike = ["order_id", "product_id", "product_name", "amount"]
     kept = (
@@ -50,10 +51,13 @@ def overstatement(sales: DataFrame) -> DataFrame:
 
 def deduplicate_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sales history without repeated lines."""
-    kept = drop_copies(read_table(spark, data_dir, "order_lines"))
-    return replace_table(kept, output or scratch_folder(spark, "deduplicated-lines"))
+    lines = read_table(spark, data_dir, "order_lines")
+    with tasks_sized_for(lines):
+        return replace_table(drop_copies(lines), output or scratch_folder(spark, "deduplicated-lines"))
 
 
 def copied_revenue_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much repeated lines and copied files inflate each shop's monthly revenue."""
-    return overstatement(sales_history(spark, data_dir))
+    sales = sales_history(spark, data_dir)
+    with tasks_sized_for(sales):
+        return materialize(overstatement(sales))

@@ -10,10 +10,16 @@ from pyspark.sql.types import StructType
 
 from tillroll.filesystem import HadoopPath
 from tillroll.functions.dates import Grain
-from tillroll.session import session_defaults
+from tillroll.session import session_defaults, small_file_settings
+
+# Sales lines that are sorted or grouped in memory take some 25 times their size in Parquet.
+SPLIT_BYTES = 16 << 20
 
 _SMALLEST_TASK_BYTES = 4 << 20
-_LARGEST_TASK_BYTES = 512 << 20
+_LARGEST_TASK_BYTES = 64 << 20
+# Spark gives a source that it cannot measure a size beyond this.
+_UNKNOWN_BYTES = 1 << 50
+_MOST_PARTITIONS = 1 << 15
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -72,9 +78,27 @@ def clustered(rows: DataFrame, *partition_columns: str) -> DataFrame:
 
 
 def tasks_sized_for(*inputs: DataFrame) -> AbstractContextManager[None]:
-    """Within the block, ``clustered`` makes tasks that keep all cores busy on little input and large files on much."""
+    """Within the block, little input keeps all cores busy, and much input makes more tasks instead of larger ones.
+
+    This holds for scans and shuffles that run in the session of the first input.
+    """
     spark = inputs[0].sparkSession
-    input_bytes = sum(int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for rows in inputs)
+    input_bytes = sum(map(_source_bytes, inputs))
     per_task = 2 * input_bytes // spark.sparkContext.defaultParallelism
     bounded = min(max(per_task, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
-    return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bounded)})
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bounded if input_bytes else _LARGEST_TASK_BYTES),
+    }
+    # Spark merges the small partitions of an aggregate, but never splits the large ones.
+    n_partitions = min(2 * input_bytes // SPLIT_BYTES, _MOST_PARTITIONS)
+    if n_partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(n_partitions)
+    return session_defaults(spark, settings | small_file_settings(spark))
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of what ``rows`` are read from, as far as it is known. The estimate for a join would be far too high."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
