@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillroll.operators import upsert
 from tillroll.plans.warehouse import deduplication
 from tillroll.sources.tables import read_table
 
@@ -24,3 +25,13 @@ def test_copies_in_a_large_history_are_dropped_by_many_small_tasks(spark, tmp_pa
     monkeypatch.setattr(deduplication, write, count_tasks)
     assert getattr(deduplication, job)(spark, str(tmp_path)) == (64, "128")
     assert spark.conf.get(SHUFFLE_WIDTH, None) is None
+
+
+def test_a_large_merge_is_copied_into_its_table_by_many_small_tasks(spark, tmp_path, monkeypatch):
+    staged, n_tasks = tmp_path / "_journal" / "staged", []
+    (staged / "_complete").mkdir(parents=True)
+    (staged / "_complete" / "change-1").touch()
+    sparse_gigabyte(staged / "part-0.parquet")
+    monkeypatch.setattr(upsert, "replace_partitions", lambda rows, *_: n_tasks.append(rows.rdd.getNumPartitions()))
+    upsert.UpsertTable(spark, str(tmp_path), "amount int, part string", "part").recover()
+    assert n_tasks == [64]

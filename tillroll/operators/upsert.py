@@ -85,7 +85,9 @@ class UpsertTable:
 
     def _apply_staged(self, marker: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(str(self._journal("staged")))
-        replace_partitions(staged, self.path, self.partition_column)
+        # A partitioned write sorts all rows of its task.
+        with tasks_sized_for(staged):
+            replace_partitions(staged, self.path, self.partition_column)
         self._journal("applied", marker).touch()
 
     def _journal(self, *names: str) -> HadoopPath:
