@@ -7,15 +7,32 @@ from pyspark.sql import functions as F
 
 from tillroll.sinks.parquet_tables import claim_layout, clustered, read_partitions, replace_partitions, tasks_sized_for
 
+_ROWS_PER_WORD = 16
+_MOST_WORDS = 1 << 21
+
+
+def possibly_among(rows: DataFrame, others: DataFrame, key: str, n_others: int) -> DataFrame:
+    """All ``rows`` whose ``key``, null included, is among the about ``n_others`` others, and a few more by chance.
+
+    ``rows`` are not shuffled. They are looked up in a Bloom filter of bounded size, in which each key sets three
+    bits of one 64-bit word. A crowded filter lets more rows through, and still loses none.
+    """
+    n_words = min(n_others // _ROWS_PER_WORD + 1, _MOST_WORDS)
+    word = f"pmod(shiftright(xxhash64({key}), 18), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12))
+    words = others.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+
 
 class SeenRows:
     """A table of all different rows so far, each stored once under its ``period`` and the batch that brought it.
 
-    ``period`` must follow from a row's own columns, so that equal rows meet in one partition.
+    ``period`` must follow from a row's own columns, so that equal rows meet in one partition. ``key`` names
+    a text or integer column that few rows share; stored rows whose key a batch lacks stay out of its shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: Column, layout: str):
-        self._spark, self._path, self._period = spark, path, period
+    def __init__(self, spark: SparkSession, path: str, period: Column, layout: str, key: str):
+        self._spark, self._path, self._period, self._key = spark, path, period, key
         claim_layout(spark, path, layout)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -24,13 +41,15 @@ class SeenRows:
         A batch writes only its own folders and ignores them when reading, so running it again changes nothing.
         """
         arrived = rows.withColumns({"period": self._period, "batch": F.lit(batch_id).cast("long")})
-        periods = [row.period for row in arrived.select("period").distinct().collect()]
+        n_rows = dict(arrived.groupBy("period").count().collect())
 
         def stored(condition: str) -> DataFrame:
-            return read_partitions(self._spark, self._path, arrived.schema, "period", periods).where(condition)
+            return read_partitions(self._spark, self._path, arrived.schema, "period", list(n_rows)).where(condition)
 
-        first_seen = stored(f"batch < {batch_id}").unionByName(arrived).groupBy(*rows.columns, "period")
+        earlier = stored(f"batch < {batch_id}")
+        candidates = possibly_among(earlier, rows, self._key, sum(n_rows.values()))
+        first_seen = candidates.unionByName(arrived).groupBy(*rows.columns, "period")
         new = first_seen.agg(F.min("batch").alias("batch")).where(f"batch = {batch_id}")
-        with tasks_sized_for(rows):
+        with tasks_sized_for(earlier, rows):
             replace_partitions(clustered(new, "period"), self._path, "period", "batch")
         return stored(f"batch = {batch_id}").select(*rows.columns)

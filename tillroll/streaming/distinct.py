@@ -32,7 +32,7 @@ _HOURLY_SCHEMA = (
 def _seen_by_period(spark: SparkSession, path: str, grain: Grain) -> SeenRows:
     """``grain`` is for a new table. One that exists keeps its own."""
     grain = kept_grain(spark, path, grain)
-    return SeenRows(spark, path, order_period(grain), grain.name)
+    return SeenRows(spark, path, order_period(grain), grain.name, "order_id")
 
 
 def keep_deduplicated_units(sales: DataFrame, folder: str, tables: SqlTables, grain: Grain) -> DataStreamWriter:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.filesystem import HadoopPath
 from tillroll.operators.arrivals import load_conditions
 from tillroll.session import copy_with_defaults, small_file_settings
-from tillroll.sinks.parquet_tables import replace_partitioned_table
+from tillroll.sinks.parquet_tables import SPLIT_BYTES, replace_partitioned_table
 from tillroll.sources.csv_folder import ANY_FILE_AGE
 from tillroll.sources.sales import enrich
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
@@ -42,7 +42,8 @@ class Replay:
         min_batches: int = REPLAY_LOADS,
     ):
         self.folder = folder or scratch_folder(spark, "replay")
-        self._spark = copy_with_defaults(spark, stream_settings(spark) | small_file_settings(spark))
+        splits = {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}
+        self._spark = copy_with_defaults(spark, stream_settings(spark) | small_file_settings(spark) | splits)
         self._data_dir, self._batch_bytes, self._min_batches = data_dir, batch_bytes, min_batches
 
     def run(self, job: LiveJob, source: DataFrame) -> None:
